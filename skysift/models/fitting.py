@@ -2,18 +2,17 @@
 
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.functions.numeric import TOLERANCE
+from skysift.session import side_by_side
 from skysift.storage.files import Files
 from skysift.storage.lake import Lake
 from skysift.storage.scratch import cached
@@ -21,9 +20,12 @@ from skysift.storage.scratch import cached
 # One-off runs learn from what happened before this time and predict the rest.
 HOLDOUT_FROM = "2025-03-08T00:00:00Z"
 
+# In standard deviations: far less than the distance between two cluster centres.
+_CELL_WIDTH = 0.1
 
-def fit_scaling(rows: DataFrame, features: Sequence[str]) -> list[Transformer]:
-    """Stages that standardise finite or null columns into the vector ``features``.
+
+def fit_scaling(rows: DataFrame, features: Sequence[str]) -> tuple[Transformer, VectorAssembler]:
+    """Two stages that standardise finite or null columns and gather them in a vector.
 
     A missing value becomes the mean. A feature that is constant, or missing throughout, becomes 0.
     """
@@ -33,60 +35,63 @@ def fit_scaling(rows: DataFrame, features: Sequence[str]) -> list[Transformer]:
         varies = spread is not None and spread > TOLERANCE
         scaled = f"nvl(({name} - ({mean!r}D)) / {spread!r}D, 0D)" if varies else "0D"
         terms.append(f"{scaled} AS {name}_scaled")
-    return [
+    return (
         SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__"),
         VectorAssembler(inputCols=[f"{name}_scaled" for name in features], outputCol="features"),
-    ]
+    )
 
 
 def fit_classifier(
     examples: DataFrame, features: Sequence[str], label: str, penalty: float
 ) -> PipelineModel:
-    """Scaling and a ridge logistic regression for a boolean label, both from these examples only.
+    """Scaling and a ridge logistic regression that add the ``probability`` of a boolean label.
 
-    Without examples of both labels there is nothing to learn, and the model gives the base rate.
+    Both are fitted to these examples only. Without examples of both labels there is nothing to
+    learn, and the model gives the base rate.
     """
     total, positives = examples.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, total):
-        rate = (positives + 1) / (total + 2)
-        constants = f"SELECT *, {1 - rate!r}D AS _no, {rate!r}D AS _yes FROM __THIS__"
-        assemble = VectorAssembler(inputCols=["_no", "_yes"], outputCol="chances")
-        return PipelineModel([SQLTransformer(statement=constants), assemble])
-    scaling = fit_scaling(examples, features)
-    scaled = PipelineModel(scaling).transform(examples)
-    learner = LogisticRegression(regParam=penalty, tol=1e-4, probabilityCol="chances")
+        constant = f"SELECT *, {(positives + 1) / (total + 2)!r}D AS probability FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
+    scale, assemble = fit_scaling(examples, features)
+    scaled = assemble.transform(scale.transform(examples))
+    # With so few features, this solver's Newton steps need only a handful of passes over the data.
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=penalty, tol=1e-3, predictionCol="probability"
+    )
     model = learner.fit(scaled.select("features", F.col(label).cast("double").alias("label")))
-    return PipelineModel([*scaling, model])
-
+    return PipelineModel([scale, assemble, model])
 
-def chance_of_true() -> Column:
-    """The probability in the output of a model from ``fit_classifier``."""
-    return vector_to_array("chances")[1]
 
-
-def fit_clusters(rows: DataFrame, features: Sequence[str], k: int, starts: int = 3) -> PipelineModel:
+def fit_clusters(
+    rows: DataFrame, features: Sequence[str], k: int, starts: int = 3, max_points: int = 100_000
+) -> PipelineModel:
     """Scaling and k-means that add ``cluster``, numbered by the rising mean of the first feature.
 
-    One run can settle in a poor optimum, so several run side by side and the best is kept.
+    One run can settle in a poor optimum, so several run side by side and the best is kept. Beyond
+    ``max_points`` rows, those in each cell of a fine grid are first merged into one weighted point.
+    Every row still counts, but the many passes of k-means no longer grow with the data.
     """
-    spark = rows.sparkSession
-    scaling = fit_scaling(rows, features)
-    with cached(PipelineModel(scaling).transform(rows).select(features[0], "features")) as points:
-
-        @inheritable_thread_target(spark)
-        def run(seed: int) -> KMeansModel:
-            return KMeans(k=k, seed=seed, initSteps=3, maxIter=300, tol=1e-3).fit(points)
-
-        def shortcomings(model: KMeansModel) -> tuple[int, float]:
-            return k - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost
-
-        with ThreadPoolExecutor(starts) as pool:
-            best = min(pool.map(run, range(starts)), key=shortcomings)
-        means = best.transform(points).groupBy("prediction").agg(F.avg(features[0]).alias("mean"))
-        rising = [row.prediction for row in sorted(means.collect(), key=lambda row: row.mean)]
-    number = f"int(array_position(array({', '.join(map(str, rising))}), prediction)) - 1"
+    scale, assemble = fit_scaling(rows, features)
+    axes = assemble.getInputCols()
+    points = scale.transform(rows).select(*axes, F.lit(1.0).alias("weight"))
+    if rows.count() > max_points:
+        cells = points.groupBy(*(F.floor(F.col(axis) / _CELL_WIDTH) for axis in axes))
+        points = cells.agg(*(F.avg(axis).alias(axis) for axis in axes), F.sum("weight").alias("weight"))
+
+    def shortcomings(model: KMeansModel) -> tuple[int, float]:
+        return k - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost
+
+    with cached(assemble.transform(points).select(axes[0], "features", "weight")) as points:
+        learner = partial(KMeans, k=k, weightCol="weight", initSteps=3, maxIter=300, tol=1e-3)
+        runs = [partial(learner(seed=seed).fit, points) for seed in range(starts)]
+        best = min(side_by_side(rows.sparkSession, *runs), key=shortcomings)
+        mean = F.sum(F.col(axes[0]) * F.col("weight")) / F.sum("weight")
+        means = dict(best.transform(points).groupBy("prediction").agg(mean).collect())
+    rising = ", ".join(map(str, sorted(means, key=means.get)))
+    number = f"int(array_position(array({rising}), prediction)) - 1"
     numbering = SQLTransformer(statement=f"SELECT *, {number} AS cluster FROM __THIS__")
-    return PipelineModel([*scaling, best, numbering])
+    return PipelineModel([scale, assemble, best, numbering])
 
 
 def with_clusters(

@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import finite, is_true, turn
-from skysift.models.fitting import (
-    HOLDOUT_FROM,
-    chance_of_true,
-    fit_classifier,
-    load_model,
-    save_model,
-)
+from skysift.models.fitting import HOLDOUT_FROM, fit_classifier, load_model, save_model
 from skysift.operators.samples import tracked
 from skysift.operators.timeline import with_nearby
 from skysift.operators.windows import per_window, window_ms
@@ -76,8 +70,7 @@ def train_instability(examples: DataFrame) -> PipelineModel:
 
 def predict_instability(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Each example's ``probability`` of instability, beside its label."""
-    scored = model.transform(examples)
-    return scored.select(*WINDOW_KEY, "label", chance_of_true().alias("probability"))
+    return model.transform(examples).select(*WINDOW_KEY, "label", "probability")
 
 
 def run_predict_instability(

@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import TOLERANCE, finite
-from skysift.models.fitting import (
-    HOLDOUT_FROM,
-    chance_of_true,
-    fit_classifier,
-    load_model,
-    save_model,
-)
+from skysift.models.fitting import HOLDOUT_FROM, fit_classifier, load_model, save_model
 from skysift.reports.fleet import current_entries
 from skysift.schema import ACCELEROMETER, COMMANDS, GYROSCOPE
 from skysift.sources.dataset import read_table, read_telemetry
@@ -62,8 +56,7 @@ def train_maintenance(examples: DataFrame) -> PipelineModel:
 
 def predict_maintenance(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Each flight's ``risk`` that an inspection finds a fault, beside what was found."""
-    scored = model.transform(examples)
-    return scored.select("flight_id", "fault_found", chance_of_true().alias("risk"))
+    return model.transform(examples).selectExpr("flight_id", "fault_found", "probability AS risk")
 
 
 def run_predict_maintenance(

@@ -55,32 +55,6 @@ def with_quantiles(
     return by_group_size(rows, keys, sort_each_group, narrow_down, limit)
 
 
-def column_medians(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int = GROUP_LIMIT
-) -> DataFrame:
-    """The lower median of several columns per group, as ``keys, column, median``.
-
-    A column without values in a group gives no row.
-    """
-
-    def sort_each_group(small: DataFrame) -> DataFrame:
-        lists = small.groupBy(*keys).agg(*(F.collect_list(name).alias(name) for name in columns))
-        middle = (LOWER_MEDIAN.rank(F.size("values")) - 1).cast("int")
-        return (
-            lists.unpivot(list(keys), list(columns), "column", "values")
-            .where(F.size("values") > 0)
-            .select(*keys, "column", F.get(F.sort_array("values"), middle).alias("median"))
-        )
-
-    def narrow_down(large: DataFrame, size: int) -> DataFrame:
-        values = large.unpivot(list(keys), list(columns), "column", "value")
-        return _quantiles_by_bracket(
-            values, (*keys, "column"), "value", {"median": LOWER_MEDIAN}, size
-        )
-
-    return by_group_size(rows, keys, sort_each_group, narrow_down, limit)
-
-
 def _quantiles_by_bracket(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Quantile], size: int
 ) -> DataFrame:
@@ -140,19 +114,25 @@ def with_mean_ranks(
     def rank_by_slices(large: DataFrame, _size: int) -> DataFrame:
         ranked = large
         for name in columns:
-            ranked = join_on(ranked, _ranks_of_values(large, keys, name), (*keys, name))
+            values = value_counts(large.where(F.col(name).isNotNull()), keys, name)
+            ranks = values.selectExpr(*keys, name, f"below + (count + 1) / 2 AS {name}_rank")
+            ranked = join_on(ranked, ranks, (*keys, name))
         return ranked
 
     return by_group_size(rows, keys, sort_each_group, rank_by_slices, limit)
 
 
-def _ranks_of_values(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The mean rank of each distinct value: its place in a slice plus the rows in lower slices."""
-    counts = rows.where(F.col(name).isNotNull()).groupBy(*keys, name).count()
-    counts = with_range_slices(counts, (*keys, name))
-    sizes = counts.groupBy(*keys, SLICE).agg(F.sum("count").alias("_size"))
-    below = F.sum("_size").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_size")
-    offsets = sizes.select(*keys, SLICE, below.alias("_below"))
-    last = F.col("_below") + F.sum("count").over(Window.partitionBy(*keys, SLICE).orderBy(name))
-    rank = last - (F.col("count") - 1) / 2
-    return join_on(counts, offsets, (*keys, SLICE)).select(*keys, name, rank.alias(f"{name}_rank"))
+def value_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per group and distinct value: its ``count``, and how many non-null values are ``below`` it.
+
+    That is its place within a slice of the sorted values plus the sizes of the lower slices, so no
+    task has to order a whole group.
+    """
+    counts = with_range_slices(rows.groupBy(*keys, name).count(), (*keys, name))
+    present = F.when(F.col(name).isNotNull(), F.col("count")).otherwise(0)
+    sizes = counts.groupBy(*keys, SLICE).agg(F.sum(present).alias("_size"))
+    lower = F.sum("_size").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_size")
+    within = F.sum(present).over(Window.partitionBy(SLICE, *keys).orderBy(name)) - present
+    return join_on(counts, sizes.withColumn("_lower", lower), (*keys, SLICE)).select(
+        *keys, name, "count", (F.col("_lower") + within).alias("below")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.operators.joins import join_on
-from skysift.storage.scratch import materialize
+from skysift.storage.scratch import cached, materialize
 
 # The most rows of one group that a task may hold in memory.
 GROUP_LIMIT = 50_000
@@ -14,11 +14,6 @@ GROUP_LIMIT = 50_000
 SLICE = "_slice"
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The row count of the largest group. Reads only the key columns."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -32,11 +27,11 @@ def by_group_size(
     ``crowded`` gets the others, with the size of the largest, and must keep them distributed.
     The rows are read more than once, so they should come from files.
     """
-    largest = largest_group(rows, keys)
-    if largest <= limit:
-        return ordinary(rows)
-    sizes = rows.groupBy(*keys).count()
-    large = materialize(sizes.where(F.col("count") > limit).select(*keys), "crowded-groups")
+    with cached(rows.groupBy(*keys).count().where(F.col("count") > limit)) as sizes:
+        largest = sizes.agg(F.max("count")).first()[0]
+        if largest is None:
+            return ordinary(rows)
+        large = materialize(sizes.select(*keys), "crowded-groups")
     return ordinary(join_on(rows, large, keys, "left_anti")).unionByName(
         crowded(join_on(rows, large, keys, "left_semi"), largest)
     )

@@ -18,6 +18,8 @@ from skysift.operators.skew import SLICE
 
 SLICE_MS = MINUTE_MS
 
+_SEED = "_seed"
+
 # After this many time constants an exponential weight is exactly 0 in double precision.
 _FADED = 746
 # Slices of this many time constants keep the weights within one far from underflow.
@@ -29,6 +31,11 @@ def time_slice(time: Column) -> Column:
     return F.call_function("div", time, F.lit(SLICE_MS))
 
 
+def _per_slice(keys: Sequence[str]) -> WindowSpec:
+    # Slice first: Spark sorts fastest on a leading number, while flight names all start alike.
+    return Window.partitionBy(SLICE, *keys)
+
+
 def with_nearby(
     rows: DataFrame,
     keys: Sequence[str],
@@ -44,7 +51,7 @@ def with_nearby(
     """
     at = F.col(time)
     needed_in = F.sequence(time_slice(at - ahead_ms), time_slice(at + back_ms))
-    series = Window.partitionBy(*keys, SLICE).orderBy(time)
+    series = _per_slice(keys).orderBy(time)
     return (
         rows.withColumn(SLICE, F.explode(needed_in))
         .withColumns(dict(columns(series)))
@@ -69,31 +76,38 @@ def with_previous(
         return F.last(name, ignorenulls=True).over(earlier)
 
     position = F.when(F.col(name).isNotNull(), F.struct(*order))
-    seeds = (
-        rows.groupBy(*keys, SLICE)
-        .agg(F.max_by(name, position).alias(name))
-        .withColumn(name, latest_before(Window.partitionBy(*keys).orderBy(SLICE)))
-    )
-    # A seed has no time, so it sorts first in its slice.
+    carried = latest_before(Window.partitionBy(*keys).orderBy(SLICE))
+    seeds = rows.groupBy(SLICE, *keys).agg(F.max_by(name, position).alias(name))
     return (
-        rows.unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, latest_before(Window.partitionBy(*keys, SLICE).orderBy(*order)))
-        .where(F.col(order[0]).isNotNull())
-        .drop(SLICE)
+        _seeded(rows, seeds.withColumn(name, carried))
+        .withColumn(name, latest_before(_per_slice(keys).orderBy(F.desc(_SEED), *order)))
+        .transform(_unseeded)
     )
 
 
+def _seeded(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    return rows.unionByName(seeds.withColumn(_SEED, F.lit(True)), allowMissingColumns=True)
+
+
+def _unseeded(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(_SEED).isNull()).drop(SLICE, _SEED)
+
+
 def chain_intervals(
-    intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Callable[[str], Column]]
+    intervals: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Callable[[str], Column]],
+    having: Column | None = None,
 ) -> DataFrame:
     """Join non-overlapping intervals ``[start_ms, end_ms]`` wherever one starts at another's end.
 
     ``measures`` names the other columns and how to combine them, by an aggregate that can be
-    applied to its own results, such as ``sum`` or ``max``.
+    applied to its own results, such as ``sum`` or ``max``. ``having`` selects the finished chains.
     """
+    having = F.lit(True) if having is None else having
 
     def join_within_slices(pieces: DataFrame) -> DataFrame:
-        ordered = Window.partitionBy(*keys, SLICE).orderBy("start_ms")
+        ordered = _per_slice(keys).orderBy("start_ms")
         continues = F.col("start_ms").eqNullSafe(F.lag("end_ms").over(ordered))
         return (
             pieces.withColumn("_chain", F.count_if(~continues).over(ordered))
@@ -108,8 +122,8 @@ def chain_intervals(
     chains = join_within_slices(intervals.withColumn(SLICE, time_slice(F.col("start_ms"))))
     # Only a slice's first and last chain can go on in another slice. Those meet in a null slice.
     inner = (F.col("_chain") > 1) & (time_slice(F.col("end_ms")) == F.col(SLICE))
-    regrouped = chains.withColumn(SLICE, F.when(inner, F.col(SLICE)))
-    return join_within_slices(regrouped).drop(SLICE, "_chain")
+    regrouped = chains.where(having | ~inner).withColumn(SLICE, F.when(inner, F.col(SLICE)))
+    return join_within_slices(regrouped).where(having).drop(SLICE, "_chain")
 
 
 def with_fading_average(
@@ -128,7 +142,7 @@ def with_fading_average(
         return F.coalesce(F.exp(-elapsed / fade_ms), F.lit(0.0))
 
     # The recurrence unrolls to a running sum once every term is faded to the slice's end.
-    ordered = Window.partitionBy(*keys, SLICE).orderBy(time)
+    ordered = _per_slice(keys).orderBy(time)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     weights = {
         "_own": 1 - kept(at - F.lag(time).over(ordered)),
@@ -169,12 +183,11 @@ def with_fading_average(
     seeds = (
         ends.withColumn("_part", contribution)
         .withColumns({"_recent": recent, "_next": F.lead(SLICE).over(slices)})
-        .where("_next IS NOT NULL")
         .select(*keys, time, F.col("_next").alias(SLICE), *map(faded_sum, values))
     )
     return (
-        average_within_slices(rows.unionByName(seeds, allowMissingColumns=True))
+        average_within_slices(_seeded(rows, seeds))
         .withColumns({f"{name}_before": F.lag(f"{name}_smooth").over(ordered) for name in values})
-        .where(at >= F.col(SLICE))
-        .drop(SLICE, *weights)
+        .drop(*weights)
+        .transform(_unseeded)
     )

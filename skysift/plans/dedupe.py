@@ -25,7 +25,7 @@ def dedupe_samples(samples: DataFrame) -> DataFrame:
     )
     readings = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in READINGS)
     return (
-        versions.groupBy(*SAMPLE_KEY)
+        versions.groupBy("timestamp", "seq", "flight_id")
         .agg(
             F.min(F.expr(f"struct(ingest_ts, {readings})")).alias("kept"),
             F.sum("copies").alias("copies"),

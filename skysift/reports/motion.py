@@ -21,7 +21,7 @@ def resample_attitude(samples: DataFrame, step_ms: int = 10, max_gap_ms: int = 1
     """
     for axis in ATTITUDE:
         samples = samples.where(is_finite(axis))
-    points = tracked(samples).groupBy("flight_id", "timestamp")
+    points = tracked(samples).groupBy("timestamp", "flight_id")
     points = points.agg(F.min(F.struct(*ATTITUDE)).alias("own"))
 
     def following(series: WindowSpec) -> dict[str, Column]:
@@ -74,7 +74,7 @@ def vibration_spectrum(
     point = F.struct(F.pmod("timestamp", F.lit(SECOND_MS)).alias("offset"), "az")
     return (
         signal_points(samples.where(is_finite("az")), ["az"])
-        .groupBy("flight_id", second_start)
+        .groupBy(second_start, "flight_id")
         .agg(F.count("*").alias("points"), F.collect_list(point).alias("signal"))
         .where((F.col("points") >= min_points) & F.expr("array_min(signal.az) < array_max(signal.az)"))
         .withColumn("peak", peak("signal.offset", "signal.az"))

@@ -6,51 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skysift.config import RULES, Rules
-from skysift.functions.numeric import finite, is_finite, magnitude, turn
+from skysift.functions.numeric import is_finite, magnitude, turn
 from skysift.functions.time import SECOND_MS
 from skysift.operators.joins import join_on
-from skysift.operators.ranks import LOWER_MEDIAN, UPPER_MEDIAN, column_medians, with_quantiles
+from skysift.operators.ranks import LOWER_MEDIAN, UPPER_MEDIAN, with_quantiles
 from skysift.operators.samples import signal_points, timed
 from skysift.operators.timeline import chain_intervals, with_nearby
 from skysift.operators.windows import per_window, window_start
-from skysift.schema import ACCELEROMETER, FLIGHT_KEY, GYROSCOPE, MAGNETOMETER, READINGS, WINDOW_KEY
+from skysift.schema import ACCELEROMETER, FLIGHT_KEY, GYROSCOPE, MAGNETOMETER, WINDOW_KEY
 from skysift.sources.dataset import read_telemetry
 
 
-def sensor_profile(samples: DataFrame, channels: Sequence[str] = READINGS) -> DataFrame:
-    """Per flight and channel: missing and invalid readings, and the range and spread of the rest."""
-
-    def statistics(channel: str) -> Column:
-        usable = finite(channel)
-        return F.struct(
-            F.count(channel).alias("present"),
-            F.count(usable).alias("usable"),
-            F.min(usable).alias("min"),
-            F.max(usable).alias("max"),
-            F.stddev_pop(usable).alias("std"),
-        ).alias(channel)
-
-    # Channels become rows only after aggregation, when there is one row per flight.
-    profile = (
-        samples.groupBy("flight_id")
-        .agg(F.count("*").alias("samples"), *map(statistics, channels))
-        .unpivot(["flight_id", "samples"], list(channels), "column", "stats")
-    )
-    values = samples.select("flight_id", *(finite(name).alias(name) for name in channels))
-    medians = column_medians(values, FLIGHT_KEY, channels)
-    return join_on(profile, medians, ("flight_id", "column")).selectExpr(
-        "flight_id",
-        "column AS channel",
-        "samples",
-        "samples - stats.present AS null_count",
-        "stats.present - stats.usable AS nonfinite_count",
-        "stats.min AS min_value",
-        "stats.max AS max_value",
-        "median AS median_value",
-        "stats.std AS std_value",
-    )
-
-
 def stuck_sensors(
     samples: DataFrame,
     channels: Sequence[str] = ACCELEROMETER + GYROSCOPE + MAGNETOMETER,
@@ -81,15 +47,15 @@ def stuck_sensors(
         .where("link IS NOT NULL")
         .selectExpr("flight_id", "channel", "link.*", "timestamp AS end_ms", "1L AS steps")
     )
-    runs = chain_intervals(steps, ("flight_id", "channel"), {"steps": F.sum, "stuck_value": F.max})
-    return runs.selectExpr(
+    measures, long_enough = {"steps": F.sum, "stuck_value": F.max}, F.col("steps") >= min_points - 1
+    return chain_intervals(steps, ("flight_id", "channel"), measures, long_enough).selectExpr(
         "flight_id",
         "channel",
         "start_ms AS first_ms",
         "end_ms AS last_ms",
         "steps + 1 AS points",
         "stuck_value",
-    ).where(F.col("points") >= min_points)
+    )
 
 
 def despike_gyro(
@@ -173,11 +139,6 @@ def magnetometer_disturbance(samples: DataFrame, rules: Rules = RULES) -> DataFr
     )
 
 
-def run_sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every sensor channel of every flight."""
-    return sensor_profile(read_telemetry(spark, data_dir))
-
-
 def run_stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which an inertial or magnetic sensor froze."""
     return stuck_sensors(read_telemetry(spark, data_dir))

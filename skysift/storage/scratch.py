@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skysift.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skysift-"))
     return context.getCheckpointDir()

@@ -1,20 +1,36 @@
 """What all streams share: how they are paced, watermarked, checkpointed and written."""
 
+import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skysift.functions.time import DAY_MS, MAX_EPOCH_MS, duration, event_time
 from skysift.operators.windows import STREAM_WINDOW
+from skysift.session import is_local, session_settings
 from skysift.storage.files import Files
 from skysift.storage.lake import Lake
 
 TICK = "_tick_ms"
 
+# Streams start with these settings, under spark.sql.streaming, unless the session has its own.
+_ENGINE = "org.apache.spark.sql.execution.streaming"
+_SETTINGS = {"sessionWindow.merge.sessions.in.local.partition": "true"}
+_CLUSTER_SETTINGS = {
+    # Catching up on a backlog can open more windows than fit the executors' heaps.
+    "stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
+    "stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_LOCAL_SETTINGS = {
+    # On a local disk the default manager starts a process for every file that it renames.
+    "checkpointFileManagerClass": f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager",
+}
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -100,4 +116,12 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with _STARTING, session_settings(self.lake.spark, _missing_settings(self.lake.spark)):
+            return writer.start()
+
+
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    wanted = _SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else _CLUSTER_SETTINGS)
+    named = {f"spark.sql.streaming.{name}": value for name, value in wanted.items()}
+    return {name: value for name, value in named.items() if spark.conf.get(name, None) is None}

@@ -14,8 +14,10 @@ from skysift.config import RULES, Rules
 from skysift.functions.numeric import is_true
 from skysift.functions.time import is_time
 from skysift.operators.joins import join_on
-from skysift.operators.sequence import as_silver, with_sequence_gap
+from skysift.operators.samples import timed
+from skysift.operators.sequence import SLICE_LIMIT, as_silver, slice_sizes, with_sequence_gap
 from skysift.schema import FLIGHT_KEY
+from skysift.session import side_by_side
 from skysift.sources.feeds import CSV_FOLDER
 from skysift.storage.lake import SILVER, Lake
 from skysift.storage.scratch import cached
@@ -60,26 +62,38 @@ class _SilverWriter:
             batch = batch.unionByName(self._waiting.read(batch_id), allowMissingColumns=True)
         with cached(batch):
             clock = F.greatest(F.when(is_time("timestamp"), F.col("timestamp")), TICK)
-            now = batch.agg(F.max(clock)).first()[0] or 0
+            slices = slice_sizes(batch, F.max(clock).alias("clock"))
+            now, fullest = (value or 0 for value in slices.agg(F.max("clock"), F.max("rows")).first())
+
             waits = is_true(is_time("timestamp") & (F.col("timestamp") >= now - self._lateness_ms))
             rows = batch.where(F.col(TICK).isNull()).drop(TICK)
-            self._release(rows.where(~waits), batch_id)
-            self._waiting.replace(rows.where(waits), batch_id)
+            gapped, last = self._release(rows.where(~waits), batch_id, fullest > SLICE_LIMIT)
+            side_by_side(
+                batch.sparkSession,
+                lambda: self._silver.append_batch(as_silver(gapped, self._source_kind), batch_id),
+                lambda: self._last.upsert(last, FLIGHT_KEY, batch_id),
+                lambda: self._waiting.replace(rows.where(waits), batch_id),
+            )
 
-    def _release(self, rows: DataFrame, batch_id: int) -> None:
+    def _release(self, rows: DataFrame, batch_id: int, crowded: bool) -> tuple[DataFrame, DataFrame]:
+        """The rows with their gaps, and the ``last`` position that each of their flights reaches."""
         position = F.struct("timestamp", "seq")
-        if self._last.exists(before=batch_id):
-            rows = join_on(rows, self._last.read(batch_id), FLIGHT_KEY)
-        else:
-            rows = rows.withColumn("last", F.when(F.lit(False), position))
-        fits = is_true(is_time("timestamp")) & ~is_true(position < F.col("last"))
-        flights = rows.where(fits).groupBy("flight_id", "last").agg(F.max(position).alias("newest"))
-
-        # Each flight's last written row takes part once more, as the first row's predecessor.
-        written = flights.where("last IS NOT NULL").selectExpr("flight_id", "last.*", "1 AS _again")
-        ordered = rows.where(fits).drop("last").unionByName(written, allowMissingColumns=True)
-        gapped = with_sequence_gap(ordered).where("_again IS NULL").drop("_again")
-        gapped = gapped.unionByName(rows.where(~fits).drop("last"), allowMissingColumns=True)
-
-        self._silver.append_batch(as_silver(gapped, self._source_kind), batch_id)
-        self._last.upsert(flights.selectExpr("flight_id", "newest AS last"), FLIGHT_KEY, batch_id)
+
+        def last_of(placed: DataFrame) -> DataFrame:
+            return timed(placed).groupBy("flight_id").agg(F.max(position).alias("last"))
+
+        if not self._last.exists(before=batch_id):
+            return with_sequence_gap(rows, crowded), last_of(rows)
+
+        rows = join_on(rows, self._last.read(batch_id), FLIGHT_KEY)
+        too_late = is_true(position < F.col("last"))
+        in_order = rows.where(~too_late).drop("last")
+        # Each flight's last written row takes part once more, as the next row's predecessor.
+        written = rows.selectExpr("flight_id", "last.*", "true AS _written").distinct()
+        gapped = (
+            with_sequence_gap(in_order.unionByName(written, allowMissingColumns=True), crowded)
+            .where("_written IS NULL")
+            .drop("_written")
+            .unionByName(rows.where(too_late).drop("last"), allowMissingColumns=True)
+        )
+        return gapped, last_of(in_order)
