@@ -128,7 +128,8 @@ def value_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     That is its place within a slice of the sorted values plus the sizes of the lower slices, so no
     task has to order a whole group.
     """
-    counts = with_range_slices(rows.groupBy(*keys, name).count(), (*keys, name))
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = with_range_slices(rows.groupBy(*keys, name).count(), (*keys, name), slices)
     present = F.when(F.col(name).isNotNull(), F.col("count")).otherwise(0)
     sizes = counts.groupBy(*keys, SLICE).agg(F.sum(present).alias("_size"))
     lower = F.sum("_size").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_size")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from skysift.operators.joins import join_on
 from skysift.storage.scratch import cached, materialize
 
-# The most rows of one group that a task may hold in memory.
-GROUP_LIMIT = 50_000
+# The most rows of one group that go to a single task: well under a second of work, and at most a
+# few tens of megabytes.
+GROUP_LIMIT = 250_000
 
 SLICE = "_slice"
 
@@ -37,15 +38,16 @@ def by_group_size(
     )
 
 
-def with_range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number evenly sized slices of the rows, rising with the given order.
+def with_range_slices(
+    rows: DataFrame, order: Sequence[str], slices: int, name: str = SLICE
+) -> DataFrame:
+    """Number evenly sized slices of the rows, rising with an order in which no two rows tie.
 
-    Rows that tie in the order are spread over slices too. The result is written out because the
-    cut points come from sampling and could move if a lost task were computed again.
+    The result is written out because the cut points come from sampling, and could move if the
+    rows were computed a second time.
     """
-    spread = rows.withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
-    spread = materialize(spread, "numbered").repartitionByRange(*order, "_tie")
-    return materialize(spread.withColumn(SLICE, F.spark_partition_id()).drop("_tie"), "slices")
+    spread = rows.repartitionByRange(slices, *order)
+    return materialize(spread.withColumn(name, F.spark_partition_id()), "slices")
 
 
 def refine_until_done(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -70,16 +70,30 @@ def with_previous(
     if SLICE not in rows.columns:
         rows = rows.withColumn(SLICE, time_slice(F.col(order[0])))
     rows = rows.withColumn(name, value)
+    return carry_forward(rows, slice_ends(rows, keys, order, name), keys, order, name)
+
+
+def slice_ends(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """The last non-null value of a column in each slice."""
+    position = F.when(F.col(name).isNotNull(), F.struct(*order))
+    return rows.groupBy(SLICE, *keys).agg(F.max_by(name, position).alias(name))
+
+
+def carry_forward(
+    rows: DataFrame, ends: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Replace a column by its latest earlier non-null value, given its ``slice_ends``.
+
+    An end without a slice stands for what came before all of these rows.
+    """
 
     def latest_before(ordered: WindowSpec) -> Column:
         earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
         return F.last(name, ignorenulls=True).over(earlier)
 
-    position = F.when(F.col(name).isNotNull(), F.struct(*order))
-    carried = latest_before(Window.partitionBy(*keys).orderBy(SLICE))
-    seeds = rows.groupBy(SLICE, *keys).agg(F.max_by(name, position).alias(name))
+    seeds = ends.withColumn(name, latest_before(Window.partitionBy(*keys).orderBy(SLICE)))
     return (
-        _seeded(rows, seeds.withColumn(name, carried))
+        _seeded(rows, seeds.where(F.col(name).isNotNull()))
         .withColumn(name, latest_before(_per_slice(keys).orderBy(F.desc(_SEED), *order)))
         .transform(_unseeded)
     )

@@ -14,7 +14,7 @@ from skysift.operators.windows import window_start
 from skysift.plans.rebuild import store_scores
 from skysift.schema import READINGS, SAMPLE_FIELDS, SAMPLE_KEY, WINDOW_KEY
 from skysift.sources.csv_logs import decode_csv_files
-from skysift.sources.dataset import read_table, read_telemetry, read_topic
+from skysift.sources.dataset import read_feed, read_telemetry, read_topic
 from skysift.sources.json_messages import decode_messages
 from skysift.storage.lake import Lake
 from skysift.storage.tables import VersionedTable
@@ -90,5 +90,5 @@ def run_backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a dataset's broker samples, then complete them from its uploaded CSV logs."""
     table = Lake.scratch(spark, "backfill").table("samples")
     store_received(table, decode_messages(read_topic(spark, data_dir), "value"))
-    merge_logged(table, decode_csv_files(read_table(spark, data_dir, "landing_csv")))
+    merge_logged(table, decode_csv_files(read_feed(spark, data_dir, "landing_csv")))
     return table.read()

@@ -20,10 +20,8 @@ def ingest(
     source: Source, lake: Lake, pace: Pace = CATCH_UP, rules: Rules = RULES
 ) -> list[StreamingQuery]:
     """Stream a source into bronze, and the stored bronze table into silver."""
-    bronze = start_bronze(source, lake, pace)
-    pace.wait(bronze)
-    silver = start_silver(lake.live(BRONZE).tail(), lake, pace, source.kind, rules)
-    pace.wait(silver)
+    bronze = pace.wait(start_bronze(source, lake, pace))
+    silver = pace.wait(start_silver(lake.live(BRONZE).tail(), lake, pace, source.kind, rules))
     return [bronze, silver]
 
 

@@ -10,7 +10,7 @@ from skysift.functions.time import utc_day
 from skysift.operators.samples import identified
 from skysift.schema import SAMPLE_FIELDS, SAMPLE_KEY
 from skysift.sources.csv_logs import decode_csv_files
-from skysift.sources.dataset import read_table, read_topic
+from skysift.sources.dataset import read_feed, read_topic
 from skysift.sources.json_messages import decode_json_files, decode_messages, payload_keys
 
 
@@ -54,9 +54,9 @@ def run_reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_sources(
         {
             "broker": decode_messages(read_topic(spark, data_dir), "value"),
-            "hub": decode_messages(read_table(spark, data_dir, "hub_messages"), "body"),
-            "csv": decode_csv_files(read_table(spark, data_dir, "landing_csv")),
-            "json": decode_json_files(read_table(spark, data_dir, "landing_json")),
+            "hub": decode_messages(read_feed(spark, data_dir, "hub_messages"), "body"),
+            "csv": decode_csv_files(read_feed(spark, data_dir, "landing_csv")),
+            "json": decode_json_files(read_feed(spark, data_dir, "landing_json")),
         }
     )
 

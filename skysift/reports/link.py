@@ -8,7 +8,12 @@ from skysift.functions.numeric import finite, share
 from skysift.functions.time import arrival_delay_ms
 from skysift.operators.ranks import LOWER_MEDIAN, with_quantiles
 from skysift.operators.samples import identified, tracked
-from skysift.operators.sequence import is_crowded, with_previous_sample, with_sequence_gap
+from skysift.operators.sequence import (
+    fullest_slice,
+    in_slices,
+    with_previous_sample,
+    with_sequence_gap,
+)
 from skysift.schema import FLIGHT_KEY, SAMPLE_KEY
 from skysift.sources.dataset import read_telemetry
 
@@ -44,8 +49,9 @@ def loss_by_signal(samples: DataFrame, rules: Rules = RULES, band_db: int = 5) -
         )
     )
     lost = F.col("seq") - 1 > F.col("previous.seq")
+    sliced = in_slices(distinct, fullest_slice(identified(samples)))
     return (
-        with_previous_sample(distinct, ["seq", "rssi_band", "high_emi"], is_crowded(samples))
+        with_previous_sample(sliced, ["seq", "rssi_band", "high_emi"])
         .where("seq > previous.seq")
         .groupBy("previous.rssi_band", "previous.high_emi")
         .agg(

@@ -10,6 +10,12 @@ from pyspark.sql.types import TimestampType
 
 from skysift.config import TELEMETRY_TOPIC
 from skysift.schema import sample_schema
+from skysift.storage.files import Files
+
+# Below this much Parquet per core, a feed may have too few row groups to keep every core busy.
+_FEW_ROW_GROUPS_BYTES = 32 * 2**20
+# This much compressed text is enough parsing to be worth a task of its own.
+_PARSING_TASK_BYTES = 128 * 2**10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,6 +34,22 @@ def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, "telemetry"))
 
 
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of undecoded messages or files, ready to be parsed."""
+    return spread_for_parsing(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def read_topic(spark: SparkSession, data_dir: str, topic: str = TELEMETRY_TOPIC) -> DataFrame:
     """The recorded broker messages of one topic."""
-    return read_table(spark, data_dir, "broker_messages").where(F.col("topic") == topic)
+    return read_feed(spark, data_dir, "broker_messages").where(F.col("topic") == topic)
+
+
+def spread_for_parsing(feed: DataFrame, path: str) -> DataFrame:
+    """Spread a small feed over the cores. One that fills them by its splits is not shuffled.
+
+    Parsing costs many times more than reading, and Spark cannot split a Parquet row group.
+    """
+    spark = feed.sparkSession
+    size, cores = Files(spark).size(path), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _PARSING_TASK_BYTES)
+    return feed.repartition(tasks) if tasks > 1 and size < cores * _FEW_ROW_GROUPS_BYTES else feed

@@ -20,9 +20,11 @@ class Files:
         system, location = self._open(path)
         return system.exists(location)
 
-    def is_file(self, path: str) -> bool:
+    def watchable(self, path: str) -> str:
+        """The path as a file stream takes it: a folder as it is, and a single file as a pattern."""
         system, location = self._open(path)
-        return system.isFile(location)
+        folder, slash, name = path.rpartition("/")
+        return f"{folder}{slash}{{{name}}}" if system.isFile(location) else path
 
     def absolute(self, path: str) -> str:
         """The path with its scheme, so that the catalog cannot resolve it differently."""

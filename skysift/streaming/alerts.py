@@ -4,13 +4,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skysift.config import RULES, Rules
 from skysift.operators.windows import window_ms
 from skysift.storage.lake import QC_WINDOWED, Lake
+from skysift.streaming.gold import after_scoring
 from skysift.streaming.job import CATCH_UP, Pace, StreamJob
+from skysift.streaming.replay import replayed
 
 QUALITY_ALERTS = "quality_alerts"
 
@@ -68,3 +71,8 @@ def _streaks(flags: np.ndarray, last_flag: bool, last_streak: int) -> np.ndarray
     index = np.arange(flags.size)
     changed = flags != np.concatenate([[last_flag], flags[:-1]])
     return index + 1 - np.maximum.accumulate(np.where(changed, index, -last_streak))
+
+
+def run_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a dataset's samples, and read every alert that they raised or cleared."""
+    return replayed(spark, data_dir, after_scoring(start_quality_alerts), QUALITY_ALERTS)

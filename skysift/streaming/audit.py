@@ -1,17 +1,33 @@
 """Checking what the streams have written against what went in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skysift.config import RULES, Rules
+from skysift.functions.time import utc_day
 from skysift.operators.joins import join_on
 from skysift.operators.windows import per_window
 from skysift.schema import WINDOW_KEY
+from skysift.sources.dataset import read_telemetry
 from skysift.storage.lake import FEATURES, QC_SUMMARY, QC_WINDOWED, SILVER, Lake
+from skysift.streaming.job import CATCH_UP, Pace, StreamJob
+from skysift.streaming.replay import in_deliveries
+
+WINDOW_COUNTS = "window_counts"
+
+
+def start_window_counts(
+    samples: DataFrame, lake: Lake, pace: Pace = CATCH_UP, rules: Rules = RULES
+) -> StreamingQuery:
+    """Count each window's rows under the same watermark as the gold streams."""
+    job = StreamJob(lake, WINDOW_COUNTS, pace)
+    punctual = job.on_event_time(samples, rules.lateness_ms)
+    return job.append(per_window(punctual, F.count("*").alias("count"), rules=rules))
 
 
 def late_rows(samples: DataFrame, streamed: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Per window of the samples: the rows that a streamed ``qc_windowed`` table kept and dropped.
+    """Per window of the samples: the rows that a stream kept in its ``count``, and dropped.
 
     One watermark covers all flights, so a single fast clock can make every other flight late.
     """
@@ -39,3 +55,10 @@ def rows_per_layer(lake: Lake) -> DataFrame:
         rows = rows.unionByName(other, allowMissingColumns=True)
     counts = ("silver_rows", "qc_windows", "feature_windows", "windowed_samples", "summary_rows")
     return rows.groupBy("flight_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+
+
+def run_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay a dataset day by day as it arrived, and show what the lateness allowance drops."""
+    samples = read_telemetry(spark, data_dir).select("flight_id", "timestamp", "ingest_ts")
+    lake = in_deliveries(samples, F.unix_date(utc_day("ingest_ts"))).play(start_window_counts)
+    return late_rows(samples, lake.live(WINDOW_COUNTS).read())

@@ -1,14 +1,18 @@
 """Silver to gold: the batch transforms under a watermark. Each row is appended once, when final."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skysift.config import DATABASE, RULES, Rules
 from skysift.operators.features import window_features
 from skysift.operators.quality import score_windows, summarize_quality
-from skysift.storage.catalog import register_tables
+from skysift.session import side_by_side
+from skysift.storage.catalog import qualified, register_tables
 from skysift.storage.lake import FEATURES, QC_SUMMARY, QC_WINDOWED, SILVER, Lake
 from skysift.streaming.job import CATCH_UP, Pace, StreamJob
+from skysift.streaming.replay import Start, replay_telemetry, replayed
 
 
 def start_qc_windows(
@@ -44,9 +48,40 @@ def stream_gold(
 ) -> list[StreamingQuery]:
     """Run the three gold streams from the lake's silver table."""
     silver = lake.live(SILVER)
-    scores = start_qc_windows(silver.tail(), lake, pace, rules)
-    features = start_features(silver.tail(), lake, pace, rules)
-    pace.wait(scores, features)
-    summary = start_qc_summary(lake, pace, rules, database)
-    pace.wait(summary)
-    return [scores, features, summary]
+
+    def quality() -> list[StreamingQuery]:
+        scores = pace.wait(start_qc_windows(silver.tail(), lake, pace, rules))
+        return [scores, pace.wait(start_qc_summary(lake, pace, rules, database))]
+
+    def features() -> StreamingQuery:
+        return pace.wait(start_features(silver.tail(), lake, pace, rules))
+
+    scores_and_summary, jitter = side_by_side(lake.spark, quality, features)
+    return [*scores_and_summary, jitter]
+
+
+def after_scoring(follower: Callable[[Lake, Pace], StreamingQuery]) -> Start:
+    """Put the scoring of samples in front of a stream that follows ``qc_windowed``."""
+
+    def start(samples: DataFrame, lake: Lake, pace: Pace) -> StreamingQuery:
+        pace.wait(start_qc_windows(samples, lake, pace))
+        return follower(lake, pace)
+
+    return start
+
+
+def run_stream_qc_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score a dataset's samples as a stream, and read the finished windows."""
+    return replayed(spark, data_dir, start_qc_windows, QC_WINDOWED)
+
+
+def run_stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure a dataset's jitter and interference as a stream, and read the finished windows."""
+    return replayed(spark, data_dir, start_features, FEATURES)
+
+
+def run_stream_qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and summarise a dataset's samples as two streams, and read the catalog table."""
+    replay_telemetry(spark, data_dir).play(after_scoring(start_qc_summary))
+    spark.catalog.refreshTable(qualified(DATABASE, QC_SUMMARY))
+    return spark.table(qualified(DATABASE, QC_SUMMARY))

@@ -28,6 +28,8 @@ _CLUSTER_SETTINGS = {
 _LOCAL_SETTINGS = {
     # On a local disk the default manager starts a process for every file that it renames.
     "checkpointFileManagerClass": f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager",
+    # The local file system keeps a checksum of every file already.
+    "checkpoint.fileChecksum.enabled": "false",
 }
 _STARTING = threading.Lock()
 
@@ -51,16 +53,14 @@ class Pace:
         if self.every and self.complete_until_ms is not None:
             raise ValueError("a stream that keeps running cannot be told its input is complete")
 
-    def wait(self, *queries: StreamingQuery) -> None:
-        """Wait for the queries unless they keep running. If one fails, stop the others."""
-        if self.every:
-            return
-        try:
-            for query in queries:
+    def wait(self, query: StreamingQuery) -> StreamingQuery:
+        """Wait for a query to catch up, unless it is meant to keep running."""
+        if not self.every:
+            try:
                 query.awaitTermination()
-        finally:
-            for query in queries:
+            finally:
                 query.stop()
+        return query
 
 
 CATCH_UP = Pace()
@@ -124,4 +124,7 @@ class StreamJob:
 def _missing_settings(spark: SparkSession) -> dict[str, str]:
     wanted = _SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else _CLUSTER_SETTINGS)
     named = {f"spark.sql.streaming.{name}": value for name, value in wanted.items()}
+    # A checkpoint fixes the number of state partitions for good, so a cluster gets room to grow.
+    cores = spark.sparkContext.defaultParallelism
+    named["spark.sql.shuffle.partitions"] = str(cores if is_local(spark) else max(200, 2 * cores))
     return {name: value for name, value in named.items() if spark.conf.get(name, None) is None}

@@ -1,6 +1,6 @@
 """Live gauges beside the gold tables. Each takes a stream of samples and appends final rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,7 @@ from skysift.operators.windows import STREAM_WINDOW
 from skysift.schema import SAMPLE_KEY
 from skysift.storage.lake import Lake
 from skysift.streaming.job import CATCH_UP, Pace, StreamJob
+from skysift.streaming.replay import replayed
 
 DISTINCT_SAMPLES = "distinct_samples"
 ROLLING_QUALITY = "rolling_quality"
@@ -122,3 +123,23 @@ def start_spike_anomaly_pairs(
         .select("flight_id", "spike_start", F.explode_outer("anomalies").alias("anomaly_start"))
         .withColumn("delay_ms", delay)
     )
+
+
+def run_distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a dataset's samples, and read each window's completeness without its repeats."""
+    return replayed(spark, data_dir, start_distinct_samples, DISTINCT_SAMPLES)
+
+
+def run_rolling_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a dataset's samples, and read each flight's rolling one-second score."""
+    return replayed(spark, data_dir, start_rolling_quality, ROLLING_QUALITY)
+
+
+def run_link_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a dataset's samples, and read each stretch of unbroken radio contact."""
+    return replayed(spark, data_dir, start_link_sessions, LINK_SESSIONS)
+
+
+def run_spike_anomaly_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a dataset's samples, and read each spike with the anomalies that followed it."""
+    return replayed(spark, data_dir, start_spike_anomaly_pairs, SPIKE_ANOMALY_PAIRS)

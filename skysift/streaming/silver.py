@@ -6,7 +6,7 @@ operator keyed by flight would instead pass all of a busy flight through one tas
 rows that are later than the watermark.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,15 +14,16 @@ from skysift.config import RULES, Rules
 from skysift.functions.numeric import is_true
 from skysift.functions.time import is_time
 from skysift.operators.joins import join_on
-from skysift.operators.samples import timed
-from skysift.operators.sequence import SLICE_LIMIT, as_silver, slice_sizes, with_sequence_gap
-from skysift.schema import FLIGHT_KEY
+from skysift.operators.sequence import SAMPLE_ORDER, as_silver, in_slices, slice_sizes
+from skysift.operators.timeline import carry_forward, slice_ends
+from skysift.schema import FLIGHT_KEY, SAMPLE_KEY
 from skysift.session import side_by_side
 from skysift.sources.feeds import CSV_FOLDER
 from skysift.storage.lake import SILVER, Lake
 from skysift.storage.scratch import cached
 from skysift.storage.tables import VersionedTable
 from skysift.streaming.job import CATCH_UP, TICK, Pace, StreamJob
+from skysift.streaming.replay import replayed
 
 
 def start_silver(
@@ -47,7 +48,8 @@ def start_silver(
 class _SilverWriter:
     """Writes one batch to silver, and what the next batch needs beside the checkpoint.
 
-    That state is versioned by batch, so a replayed batch starts from what it saw the first time.
+    That is the rows still waiting and each flight's last written position. Both are versioned by
+    batch, so a replayed batch starts from what it saw the first time.
     """
 
     def __init__(self, job: StreamJob, source_kind: str, lateness_ms: int):
@@ -60,40 +62,44 @@ class _SilverWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._waiting.exists(before=batch_id):
             batch = batch.unionByName(self._waiting.read(batch_id), allowMissingColumns=True)
-        with cached(batch):
-            clock = F.greatest(F.when(is_time("timestamp"), F.col("timestamp")), TICK)
-            slices = slice_sizes(batch, F.max(clock).alias("clock"))
-            now, fullest = (value or 0 for value in slices.agg(F.max("clock"), F.max("rows")).first())
-
-            waits = is_true(is_time("timestamp") & (F.col("timestamp") >= now - self._lateness_ms))
-            rows = batch.where(F.col(TICK).isNull()).drop(TICK)
-            gapped, last = self._release(rows.where(~waits), batch_id, fullest > SLICE_LIMIT)
-            side_by_side(
-                batch.sparkSession,
-                lambda: self._silver.append_batch(as_silver(gapped, self._source_kind), batch_id),
-                lambda: self._last.upsert(last, FLIGHT_KEY, batch_id),
-                lambda: self._waiting.replace(rows.where(waits), batch_id),
+        clock = F.when(is_time("timestamp"), F.col("timestamp"))
+        slices = slice_sizes(batch, F.max(clock).alias("clock"), F.max(TICK).alias(TICK))
+        settled = F.max(F.greatest("clock", TICK)) - self._lateness_ms
+        settled_ms, any_waits, fullest = slices.agg(
+            settled, F.max("clock") >= settled, F.zeroifnull(F.max("rows"))
+        ).first()
+
+        waits = is_true(clock >= settled_ms) if any_waits else F.lit(False)
+        rows = batch.where(F.col(TICK).isNull()).drop(TICK)
+        side_by_side(
+            batch.sparkSession,
+            lambda: self._release(in_slices(rows.where(~waits), fullest), batch_id),
+            lambda: self._waiting.replace(rows.where(waits), batch_id),
+        )
+
+    def _release(self, sliced: DataFrame, batch_id: int) -> None:
+        """Write rows with their gaps, and record how far they take each of their flights."""
+        position, in_order = F.struct(*SAMPLE_ORDER), F.col("timestamp").isNotNull()
+        written = self._last.read(batch_id) if self._last.exists(before=batch_id) else None
+        if written is not None:
+            sliced = join_on(sliced, written, FLIGHT_KEY)
+            in_order &= ~is_true(position < F.col("last"))
+        placed = sliced.withColumns({"in_order": in_order, "last": F.when(in_order, position)})
+
+        with cached(slice_ends(placed, FLIGHT_KEY, SAMPLE_ORDER, "last")) as ends:
+            known = ends if written is None else ends.unionByName(written, allowMissingColumns=True)
+            gapped = (
+                carry_forward(placed, known, FLIGHT_KEY, SAMPLE_ORDER, "last")
+                .withColumn("seq_gap", F.when(F.col("in_order"), F.try_subtract("seq", "last.seq")))
+                .drop("in_order", "last")
             )
+            self._silver.append_batch(as_silver(gapped, self._source_kind), batch_id)
+            # A garbled clock value must not make the rest of its flight look late.
+            reached = ends.where(is_time("last.timestamp")).groupBy("flight_id")
+            self._last.upsert(reached.agg(F.max("last").alias("last")), FLIGHT_KEY, batch_id)
 
-    def _release(self, rows: DataFrame, batch_id: int, crowded: bool) -> tuple[DataFrame, DataFrame]:
-        """The rows with their gaps, and the ``last`` position that each of their flights reaches."""
-        position = F.struct("timestamp", "seq")
-
-        def last_of(placed: DataFrame) -> DataFrame:
-            return timed(placed).groupBy("flight_id").agg(F.max(position).alias("last"))
-
-        if not self._last.exists(before=batch_id):
-            return with_sequence_gap(rows, crowded), last_of(rows)
-
-        rows = join_on(rows, self._last.read(batch_id), FLIGHT_KEY)
-        too_late = is_true(position < F.col("last"))
-        in_order = rows.where(~too_late).drop("last")
-        # Each flight's last written row takes part once more, as the next row's predecessor.
-        written = rows.selectExpr("flight_id", "last.*", "true AS _written").distinct()
-        gapped = (
-            with_sequence_gap(in_order.unionByName(written, allowMissingColumns=True), crowded)
-            .where("_written IS NULL")
-            .drop("_written")
-            .unionByName(rows.where(too_late).drop("last"), allowMissingColumns=True)
-        )
-        return gapped, last_of(in_order)
+
+def run_stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a dataset's samples into silver, and read back what silver adds to each."""
+    silver = replayed(spark, data_dir, start_silver, SILVER)
+    return silver.select(*SAMPLE_KEY, "ts", "seq_gap", "source")
