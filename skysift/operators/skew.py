@@ -32,10 +32,17 @@ def by_group_size(
         largest = sizes.agg(F.max("count")).first()[0]
         if largest is None:
             return ordinary(rows)
-        large = materialize(sizes.select(*keys), "crowded-groups")
-    return ordinary(join_on(rows, large, keys, "left_anti")).unionByName(
-        crowded(join_on(rows, large, keys, "left_semi"), largest)
-    )
+        small, large = split_groups(rows, sizes.select(*keys))
+    return ordinary(small).unionByName(crowded(large, largest))
+
+
+def split_groups(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows outside and inside the groups whose keys are listed.
+
+    The list is written out, so Spark sees its size and broadcasts it unless it is too long.
+    """
+    keys, listed = listed.columns, materialize(listed, "listed-groups")
+    return join_on(rows, listed, keys, "left_anti"), join_on(rows, listed, keys, "left_semi")
 
 
 def with_range_slices(

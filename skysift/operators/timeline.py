@@ -18,7 +18,7 @@ from skysift.operators.skew import SLICE
 
 SLICE_MS = MINUTE_MS
 
-_SEED = "_seed"
+SEED = "_seed"
 
 # After this many time constants an exponential weight is exactly 0 in double precision.
 _FADED = 746
@@ -31,11 +31,22 @@ def time_slice(time: Column) -> Column:
     return F.call_function("div", time, F.lit(SLICE_MS))
 
 
-def _per_slice(keys: Sequence[str]) -> WindowSpec:
+def per_slice(keys: Sequence[str]) -> WindowSpec:
+    """A window over each slice of each series."""
     # Slice first: Spark sorts fastest on a leading number, while flight names all start alike.
     return Window.partitionBy(SLICE, *keys)
 
 
+def seeded(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The rows together with their slices' seed rows, which are marked and may lack columns."""
+    return rows.unionByName(seeds.withColumn(SEED, F.lit(True)), allowMissingColumns=True)
+
+
+def unseeded(rows: DataFrame) -> DataFrame:
+    """The rows without their seeds and slice numbers."""
+    return rows.where(F.col(SEED).isNull()).drop(SLICE, SEED)
+
+
 def with_nearby(
     rows: DataFrame,
     keys: Sequence[str],
@@ -51,7 +62,7 @@ def with_nearby(
     """
     at = F.col(time)
     needed_in = F.sequence(time_slice(at - ahead_ms), time_slice(at + back_ms))
-    series = _per_slice(keys).orderBy(time)
+    series = per_slice(keys).orderBy(time)
     return (
         rows.withColumn(SLICE, F.explode(needed_in))
         .withColumns(dict(columns(series)))
@@ -61,50 +72,23 @@ def with_nearby(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str
 ) -> DataFrame:
-    """Add the latest non-null ``value`` among the earlier rows, however long ago that was.
-
-    ``order`` starts with the time. Rows that already have a slice column keep their slices.
-    """
-    if SLICE not in rows.columns:
-        rows = rows.withColumn(SLICE, time_slice(F.col(order[0])))
-    rows = rows.withColumn(name, value)
-    return carry_forward(rows, slice_ends(rows, keys, order, name), keys, order, name)
-
-
-def slice_ends(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """The last non-null value of a column in each slice."""
-    position = F.when(F.col(name).isNotNull(), F.struct(*order))
-    return rows.groupBy(SLICE, *keys).agg(F.max_by(name, position).alias(name))
-
-
-def carry_forward(
-    rows: DataFrame, ends: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """Replace a column by its latest earlier non-null value, given its ``slice_ends``.
-
-    An end without a slice stands for what came before all of these rows.
-    """
+    """Add the latest non-null ``value`` among the earlier rows, however long ago that was."""
 
     def latest_before(ordered: WindowSpec) -> Column:
         earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
         return F.last(name, ignorenulls=True).over(earlier)
 
-    seeds = ends.withColumn(name, latest_before(Window.partitionBy(*keys).orderBy(SLICE)))
-    return (
-        _seeded(rows, seeds.where(F.col(name).isNotNull()))
-        .withColumn(name, latest_before(_per_slice(keys).orderBy(F.desc(_SEED), *order)))
-        .transform(_unseeded)
+    rows, known = rows.withColumns({SLICE: time_slice(F.col(time)), name: value}), F.isnotnull(name)
+    seeds = (
+        rows.groupBy(SLICE, *keys)
+        .agg(F.max_by(name, F.when(known, F.col(time))).alias(name))
+        .withColumn(name, latest_before(Window.partitionBy(*keys).orderBy(SLICE)))
+        .where(known)
     )
-
-
-def _seeded(rows: DataFrame, seeds: DataFrame) -> DataFrame:
-    return rows.unionByName(seeds.withColumn(_SEED, F.lit(True)), allowMissingColumns=True)
-
-
-def _unseeded(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(_SEED).isNull()).drop(SLICE, _SEED)
+    in_slice = per_slice(keys).orderBy(F.desc(SEED), time)
+    return unseeded(seeded(rows, seeds).withColumn(name, latest_before(in_slice)))
 
 
 def chain_intervals(
@@ -121,7 +105,7 @@ def chain_intervals(
     having = F.lit(True) if having is None else having
 
     def join_within_slices(pieces: DataFrame) -> DataFrame:
-        ordered = _per_slice(keys).orderBy("start_ms")
+        ordered = per_slice(keys).orderBy("start_ms")
         continues = F.col("start_ms").eqNullSafe(F.lag("end_ms").over(ordered))
         return (
             pieces.withColumn("_chain", F.count_if(~continues).over(ordered))
@@ -156,7 +140,7 @@ def with_fading_average(
         return F.coalesce(F.exp(-elapsed / fade_ms), F.lit(0.0))
 
     # The recurrence unrolls to a running sum once every term is faded to the slice's end.
-    ordered = _per_slice(keys).orderBy(time)
+    ordered = per_slice(keys).orderBy(time)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     weights = {
         "_own": 1 - kept(at - F.lag(time).over(ordered)),
@@ -200,8 +184,8 @@ def with_fading_average(
         .select(*keys, time, F.col("_next").alias(SLICE), *map(faded_sum, values))
     )
     return (
-        average_within_slices(_seeded(rows, seeds))
+        average_within_slices(seeded(rows, seeds))
         .withColumns({f"{name}_before": F.lag(f"{name}_smooth").over(ordered) for name in values})
         .drop(*weights)
-        .transform(_unseeded)
+        .transform(unseeded)
     )

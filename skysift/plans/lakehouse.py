@@ -7,22 +7,11 @@ from skysift.config import DATABASE, RULES, Rules
 from skysift.plans.dashboard import flight_overview, publish
 from skysift.sources.dataset import table_path
 from skysift.sources.feeds import BROKER, Source
-from skysift.storage.catalog import register_tables
 from skysift.storage.compaction import compact_tables
-from skysift.storage.lake import BRONZE, GOLD_TABLES, LAYER_TABLES, Lake
-from skysift.streaming.bronze import start_bronze
+from skysift.storage.lake import GOLD_TABLES, LAYER_TABLES, Lake
 from skysift.streaming.gold import stream_gold
+from skysift.streaming.ingest import ingest
 from skysift.streaming.job import CATCH_UP, DRAIN, Pace
-from skysift.streaming.silver import start_silver
-
-
-def ingest(
-    source: Source, lake: Lake, pace: Pace = CATCH_UP, rules: Rules = RULES
-) -> list[StreamingQuery]:
-    """Stream a source into bronze, and the stored bronze table into silver."""
-    bronze = pace.wait(start_bronze(source, lake, pace))
-    silver = pace.wait(start_silver(lake.live(BRONZE).tail(), lake, pace, source.kind, rules))
-    return [bronze, silver]
 
 
 def feed_dashboard(
@@ -40,7 +29,6 @@ def feed_dashboard(
     queries = ingest(source, lake, pace, rules) + stream_gold(lake, pace, rules, database)
     gold = {name: lake.live(name) for name in GOLD_TABLES}
     if not pace.every:
-        register_tables(gold, lake, database)
         compact_tables({name: lake.live(name) for name in LAYER_TABLES}, lake)
         gold = {name: lake.table(name) for name in GOLD_TABLES}
     publish(gold, lake, database)

@@ -16,6 +16,7 @@ from skysift.operators.windows import window_ms
 from skysift.schema import ATTITUDE, FLIGHT_KEY
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.lake import Lake
+from skysift.storage.scratch import materialize
 
 INCIDENT_EXTRACTS = "incident_extracts"
 
@@ -61,7 +62,7 @@ def anomaly_attribution(features: DataFrame, related_ms: int = 500) -> DataFrame
     spike = F.coalesce(own_spike, "earlier_spike")
     since = F.col("window_ms") - spike
     return (
-        with_previous(events, FLIGHT_KEY, ["window_ms"], own_spike, "earlier_spike")
+        with_previous(events, FLIGHT_KEY, "window_ms", own_spike, "earlier_spike")
         .where("perf_anomaly")
         .select(
             "flight_id",
@@ -128,6 +129,8 @@ def run_incident_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw samples around every incident, and read back attitude and interference."""
     samples = read_telemetry(spark, data_dir)
     table = Lake.scratch(spark, INCIDENT_EXTRACTS).table(INCIDENT_EXTRACTS)
-    table.replace(incident_extracts(samples, incident_starts(window_features(samples))))
+    # Once Spark knows that the incidents are few, it does not shuffle the samples to meet them.
+    incidents = materialize(incident_starts(window_features(samples)), "incidents")
+    table.replace(incident_extracts(samples, incidents))
     shown = ("flight_id", "incident_start", "offset_ms", "seq", *ATTITUDE, "emi_noise")
     return table.read().select(*shown)

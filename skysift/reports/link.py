@@ -8,13 +8,8 @@ from skysift.functions.numeric import finite, share
 from skysift.functions.time import arrival_delay_ms
 from skysift.operators.ranks import LOWER_MEDIAN, with_quantiles
 from skysift.operators.samples import identified, tracked
-from skysift.operators.sequence import (
-    fullest_slice,
-    in_slices,
-    with_previous_sample,
-    with_sequence_gap,
-)
-from skysift.schema import FLIGHT_KEY, SAMPLE_KEY
+from skysift.operators.sequence import with_sequence_gap
+from skysift.schema import FLIGHT_KEY, RADIO, SAMPLE_KEY
 from skysift.sources.dataset import read_telemetry
 
 
@@ -40,20 +35,21 @@ def packet_loss(samples: DataFrame) -> DataFrame:
 
 def loss_by_signal(samples: DataFrame, rules: Rules = RULES, band_db: int = 5) -> DataFrame:
     """Across the fleet: how often the next message is lost, by signal band and interference."""
-    distinct = (
-        identified(samples)
+    # With clock and counter reversed, a sample's gap is its step to the next one.
+    backwards = identified(samples).selectExpr(
+        "flight_id", "~timestamp AS timestamp", "~seq AS seq", *RADIO
+    )
+    lost = F.col("step") > 1
+    return (
+        with_sequence_gap(backwards)
         .groupBy(*SAMPLE_KEY)
         .agg(
+            F.max("seq_gap").alias("step"),
             (F.floor(F.max(finite("rssi")) / band_db) * band_db).alias("rssi_band"),
             (F.max(finite("emi_noise")) > rules.spike_level).alias("high_emi"),
         )
-    )
-    lost = F.col("seq") - 1 > F.col("previous.seq")
-    sliced = in_slices(distinct, fullest_slice(identified(samples)))
-    return (
-        with_previous_sample(sliced, ["seq", "rssi_band", "high_emi"])
-        .where("seq > previous.seq")
-        .groupBy("previous.rssi_band", "previous.high_emi")
+        .where("step > 0")
+        .groupBy("rssi_band", "high_emi")
         .agg(
             F.count("*").alias("steps"),
             F.count_if(lost).alias("losses"),

@@ -61,13 +61,17 @@ class LiveTable:
         reader = self.spark.readStream.schema(self._schema())
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append from ``foreachBatch``: once per batch, and all at once by renaming a folder."""
+    def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Append from ``foreachBatch``: once per batch, and all at once by renaming a folder.
+
+        Returns the batch as it is stored.
+        """
         target = f"{self.path}/batch-{batch_id:010d}"
         if not self._files.exists(target):
             hidden = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
             rows.write.parquet(hidden)
             self._files.rename(hidden, target)
+        return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
     def _schema_files(self) -> list[str]:
         return self._files.glob(f"{self.path}/_schema-*")

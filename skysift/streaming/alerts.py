@@ -1,16 +1,24 @@
-"""Alerts on lasting poor data quality, with hysteresis so that they do not flap."""
+"""Alerts on lasting poor data quality, with hysteresis so that they do not flap.
 
-from collections.abc import Iterator
+A long enough series of poor windows calls for an open alert, and one of perfect windows for a
+closed one. A call that differs from the call before it is a transition. Slices of a flight are
+judged on their own first, and only the few windows at their edges are judged again per flight.
+"""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from skysift.config import RULES, Rules
-from skysift.operators.windows import window_ms
+from skysift.config import RULES
+from skysift.operators.joins import join_on
+from skysift.operators.skew import SLICE
+from skysift.operators.timeline import per_slice, time_slice
+from skysift.schema import FLIGHT_KEY, WINDOW_KEY
+from skysift.session import side_by_side
 from skysift.storage.lake import QC_WINDOWED, Lake
+from skysift.storage.scratch import cached
 from skysift.streaming.gold import after_scoring
 from skysift.streaming.job import CATCH_UP, Pace, StreamJob
 from skysift.streaming.replay import replayed
@@ -18,59 +26,111 @@ from skysift.streaming.replay import replayed
 QUALITY_ALERTS = "quality_alerts"
 
 
+@dataclass(frozen=True)
+class Hysteresis:
+    """How many windows in a row raise an alert by scoring below ``good_score``, or clear it."""
+
+    raise_after: int = 3
+    clear_after: int = 5
+    good_score: int = RULES.full_score
+
+    @property
+    def memory(self) -> int:
+        """How many earlier windows a call can depend on."""
+        return max(self.raise_after, self.clear_after, 2) - 1
+
+    def call(self, series: WindowSpec) -> Column:
+        """True if the windows up to this one call for an alert, false for none, or null."""
+
+        def lasts(condition: Column, windows: int) -> Column:
+            return F.count_if(condition).over(series.rowsBetween(1 - windows, 0)) == windows
+
+        poor = F.col("qc_score") < self.good_score
+        return F.when(lasts(poor, self.raise_after), True).when(lasts(~poor, self.clear_after), False)
+
+
 def start_quality_alerts(
-    lake: Lake,
-    pace: Pace = CATCH_UP,
-    rules: Rules = RULES,
-    raise_after: int = 3,
-    clear_after: int = 5,
+    lake: Lake, pace: Pace = CATCH_UP, hysteresis: Hysteresis = Hysteresis()
 ) -> StreamingQuery:
     """Follow ``qc_windowed`` and append a row whenever a flight's alert is raised or cleared.
 
-    ``raise_after`` consecutive windows below the full score raise it, and ``clear_after`` with the
-    full score clear it. Silence breaks neither series, so a flight's three values of state never
-    expire. Windows are appended in time order, and Python sees only a time and a score for each:
-    per batch, 120 bytes for each second that the flight was sending.
+    Silence breaks no series, so each flight's last few windows are carried on for good.
     """
+    job, alerts = StreamJob(lake, QUALITY_ALERTS, pace), lake.live(QUALITY_ALERTS)
+    carried = job.carried("last_windows")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(_judge_slices(batch, hysteresis)) as windows:
+            if carried.exists(before=batch_id):
+                flights = windows.select("flight_id")
+                known = join_on(carried.read(batch_id), flights, FLIGHT_KEY, "left_semi")
+                earlier = known.select("flight_id", F.inline("windows"))
+                windows = windows.unionByName(earlier, allowMissingColumns=True)
+            judged = _judge_edges(windows, hysteresis)
+            side_by_side(
+                batch.sparkSession,
+                lambda: alerts.append_batch(_transitions(judged), batch_id),
+                lambda: carried.upsert(_last_windows(judged), FLIGHT_KEY, batch_id),
+            )
+
+    scores = lake.live(QC_WINDOWED).tail().select(*WINDOW_KEY, "qc_score")
+    alerts.declare(scores.select(*WINDOW_KEY, F.lit("").alias("transition"), "qc_score").schema)
+    return job.each_batch(scores, write)
+
+
+def _series() -> WindowSpec:
+    return per_slice(FLIGHT_KEY).orderBy("window_start")
 
-    def follow(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        was_open, was_poor, carried = state.get if state.exists else (False, False, 0)
-        windows = pd.concat(batch[["window_ms", "qc_score"]] for batch in batches)
-        windows = windows.sort_values("window_ms")
-        poor = windows["qc_score"].to_numpy() < rules.full_score
-        streak = _streaks(poor, was_poor, carried)
-
-        # Every series that reaches its length calls for a state; those that change it are reported.
-        calls = np.flatnonzero(streak == np.where(poor, raise_after, clear_after))
-        states = np.concatenate([[was_open], poor[calls]])
-        changes = calls[states[1:] != states[:-1]]
-
-        state.update((bool(states[-1]), bool(poor[-1]), int(streak[-1])))
-        if changes.size:
-            transitions = np.where(poor[changes], "raised", "cleared")
-            yield windows.iloc[changes].assign(flight_id=key[0], transition=transitions)
-
-    scores = lake.live(QC_WINDOWED).tail().select("flight_id", window_ms(), "qc_score")
-    alerts = scores.groupBy("flight_id").applyInPandasWithState(
-        follow,
-        "window_ms bigint, qc_score int, flight_id string, transition string",
-        "is_open boolean, is_poor boolean, streak bigint",
-        "append",
-        GroupStateTimeout.NoTimeout,
+
+def _latest_before(value: Column) -> Column:
+    return F.last(value, ignorenulls=True).over(_series().rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _near_end(hysteresis: Hysteresis) -> Column:
+    return F.lead("window_start", hysteresis.memory).over(_series()).isNull()
+
+
+def _judge_slices(scores: DataFrame, hysteresis: Hysteresis) -> DataFrame:
+    """The transitions that a slice can tell on its own, and its edges with their slice unset.
+
+    Edges are its first and last few windows, and the first one with a call.
+    """
+    call, was_open = F.col("call"), F.col("was_open")
+    places = {
+        "call": hysteresis.call(_series()),
+        "near_start": F.row_number().over(_series()) <= hysteresis.memory,
+        "near_end": _near_end(hysteresis),
+    }
+    edge = F.col("near_start") | F.col("near_end") | (call.isNotNull() & was_open.isNull())
+    return (
+        scores.withColumn(SLICE, time_slice(F.unix_millis("window_start")))
+        .withColumns(places)
+        .withColumn("was_open", _latest_before(call))
+        .where(edge | (call != was_open))
+        .withColumn(SLICE, F.when(~edge, F.col(SLICE)))
     )
-    start = "timestamp_millis(window_ms) AS window_start"
-    return StreamJob(lake, QUALITY_ALERTS, pace).append(
-        alerts.selectExpr("flight_id", start, "transition", "qc_score")
+
+
+def _judge_edges(windows: DataFrame, hysteresis: Hysteresis) -> DataFrame:
+    """Complete ``call`` and ``was_open``, and mark each flight's last windows as ``near_end``."""
+    call = F.when(F.col("near_start"), hysteresis.call(_series())).otherwise(F.col("call"))
+    inherited = _latest_before(F.coalesce("call", "was_open"))
+    return windows.withColumn("call", call).withColumns(
+        {
+            "was_open": F.coalesce("was_open", inherited, F.lit(False)),
+            "near_end": F.col(SLICE).isNull() & _near_end(hysteresis),
+        }
     )
 
 
-def _streaks(flags: np.ndarray, last_flag: bool, last_streak: int) -> np.ndarray:
-    """For each flag, how many equal ones in a row end with it, going on from an earlier series."""
-    index = np.arange(flags.size)
-    changed = flags != np.concatenate([[last_flag], flags[:-1]])
-    return index + 1 - np.maximum.accumulate(np.where(changed, index, -last_streak))
+def _transitions(judged: DataFrame) -> DataFrame:
+    transition = F.when(F.col("call"), "raised").otherwise("cleared").alias("transition")
+    return judged.where("call != was_open").select(*WINDOW_KEY, transition, "qc_score")
+
+
+def _last_windows(judged: DataFrame) -> DataFrame:
+    window = F.struct("window_start", "qc_score", F.coalesce("call", "was_open").alias("was_open"))
+    return judged.where("near_end").groupBy("flight_id").agg(F.collect_list(window).alias("windows"))
 
 
 def run_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

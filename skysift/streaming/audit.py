@@ -1,5 +1,7 @@
 """Checking what the streams have written against what went in."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +13,10 @@ from skysift.operators.windows import per_window
 from skysift.schema import WINDOW_KEY
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.lake import FEATURES, QC_SUMMARY, QC_WINDOWED, SILVER, Lake
+from skysift.streaming.gold import stream_gold
 from skysift.streaming.job import CATCH_UP, Pace, StreamJob
-from skysift.streaming.replay import in_deliveries
+from skysift.streaming.replay import in_deliveries, replay_telemetry
+from skysift.streaming.silver import start_silver
 
 WINDOW_COUNTS = "window_counts"
 
@@ -50,11 +54,11 @@ def rows_per_layer(lake: Lake) -> DataFrame:
         FEATURES: ["1L AS feature_windows"],
         QC_SUMMARY: ["1L AS summary_rows"],
     }
-    rows, *others = (lake.live(name).read().selectExpr("flight_id", *tallies[name]) for name in tallies)
-    for other in others:
-        rows = rows.unionByName(other, allowMissingColumns=True)
+    layers = [lake.live(name).read().selectExpr("flight_id", *tallies[name]) for name in tallies]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
     counts = ("silver_rows", "qc_windows", "feature_windows", "windowed_samples", "summary_rows")
-    return rows.groupBy("flight_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
+    return rows.groupBy("flight_id").agg(*totals)
 
 
 def run_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +66,15 @@ def run_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = read_telemetry(spark, data_dir).select("flight_id", "timestamp", "ingest_ts")
     lake = in_deliveries(samples, F.unix_date(utc_day("ingest_ts"))).play(start_window_counts)
     return late_rows(samples, lake.live(WINDOW_COUNTS).read())
+
+
+def run_restart_drill(spark: SparkSession, data_dir: str, stops: int = 2) -> DataFrame:
+    """Stream a dataset into silver and gold, stopping with windows open, and count what is there.
+
+    Every stream resumes from its checkpoint, so the counts are those of an uninterrupted run.
+    """
+    feed, lake = replay_telemetry(spark, data_dir, stops + 1), Lake.scratch(spark, "restarts")
+    for pace in feed.deliveries():
+        pace.wait(start_silver(feed.stream(), lake, pace))
+        stream_gold(lake, pace)
+    return rows_per_layer(lake)

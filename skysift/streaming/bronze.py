@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skysift.functions.time import event_time
-from skysift.sources.dataset import table_path
+from skysift.schema import AIR_DATA, SAMPLE_KEY
+from skysift.sources.dataset import read_table, table_path
 from skysift.sources.feeds import BROKER, HUB, Source, read_source
 from skysift.storage.lake import BRONZE, Lake
 from skysift.streaming.job import CATCH_UP, Pace, StreamJob
 
+# When ingest was restarted to take in altitude and airspeed too.
+AIR_DATA_FROM = "2025-03-08T00:00:00Z"
+
 
 def as_bronze(samples: DataFrame) -> DataFrame:
     """Stamp decoded samples with the time they were taken in and the time they were measured."""
@@ -24,7 +28,7 @@ def start_bronze(source: Source, lake: Lake, pace: Pace = CATCH_UP) -> Streaming
 def load_bronze(spark: SparkSession, source: Source) -> DataFrame:
     """Stream all that a source holds into a new bronze table, and read it without ``ingest_ts``."""
     lake = Lake.scratch(spark, BRONZE)
-    start_bronze(source, lake).awaitTermination()
+    CATCH_UP.wait(start_bronze(source, lake))
     return lake.live(BRONZE).read().drop("ingest_ts")
 
 
@@ -36,3 +40,21 @@ def run_broker_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_hub_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest a dataset's recorded hub events."""
     return load_bronze(spark, Source(HUB, table_path(data_dir, "hub_messages")))
+
+
+def run_widened_bronze(
+    spark: SparkSession, data_dir: str, air_data_from: str = AIR_DATA_FROM
+) -> DataFrame:
+    """Ingest a dataset's hub events, restarting partway with altitude and airspeed added.
+
+    Both runs share one checkpoint and one table. Earlier rows read as null in the new columns.
+    """
+    events, lake = read_table(spark, data_dir, "hub_messages"), Lake.scratch(spark, BRONZE)
+    earlier = F.col("enqueued_ts") < F.lit(air_data_from).cast("timestamp")
+    recording = f"{lake.root}/hub"
+    for arrived, extra_readings in ((earlier, ()), (~earlier, AIR_DATA)):
+        events.where(arrived).write.mode("append").parquet(recording)
+        source = Source(HUB, recording, extra_readings=extra_readings, keep_position=True)
+        CATCH_UP.wait(start_bronze(source, lake))
+    bronze = lake.live(BRONZE).read()
+    return bronze.select("partition_no", "sequence_no", *SAMPLE_KEY, "emi_noise", *AIR_DATA)

@@ -9,26 +9,35 @@ from skysift.config import DATABASE, RULES, Rules
 from skysift.operators.features import window_features
 from skysift.operators.quality import score_windows, summarize_quality
 from skysift.session import side_by_side
-from skysift.storage.catalog import qualified, register_tables
+from skysift.storage.catalog import qualified
 from skysift.storage.lake import FEATURES, QC_SUMMARY, QC_WINDOWED, SILVER, Lake
 from skysift.streaming.job import CATCH_UP, Pace, StreamJob
 from skysift.streaming.replay import Start, replay_telemetry, replayed
 
 
 def start_qc_windows(
-    samples: DataFrame, lake: Lake, pace: Pace = CATCH_UP, rules: Rules = RULES
+    samples: DataFrame,
+    lake: Lake,
+    pace: Pace = CATCH_UP,
+    rules: Rules = RULES,
+    database: str | None = None,
 ) -> StreamingQuery:
     """Score a stream of samples into the ``qc_windowed`` table."""
     job = StreamJob(lake, QC_WINDOWED, pace)
-    return job.append(score_windows(job.on_event_time(samples, rules.lateness_ms), rules))
+    return job.append(score_windows(job.on_event_time(samples, rules.lateness_ms), rules), database)
 
 
 def start_features(
-    samples: DataFrame, lake: Lake, pace: Pace = CATCH_UP, rules: Rules = RULES
+    samples: DataFrame,
+    lake: Lake,
+    pace: Pace = CATCH_UP,
+    rules: Rules = RULES,
+    database: str | None = None,
 ) -> StreamingQuery:
     """Measure jitter and interference on a stream of samples, into the ``features`` table."""
     job = StreamJob(lake, FEATURES, pace)
-    return job.append(window_features(job.on_event_time(samples, rules.lateness_ms), rules))
+    features = window_features(job.on_event_time(samples, rules.lateness_ms), rules)
+    return job.append(features, database)
 
 
 def start_qc_summary(
@@ -37,24 +46,21 @@ def start_qc_summary(
     """Follow ``qc_windowed`` and summarise it into the catalog table ``qc_flight_summary``."""
     job = StreamJob(lake, QC_SUMMARY, pace)
     scored = job.watermark(lake.live(QC_WINDOWED).tail(), "window_end", rules.summary_lateness_ms)
-    summary, table = summarize_quality(scored, rules), lake.live(QC_SUMMARY)
-    table.declare(summary.schema)
-    register_tables({QC_SUMMARY: table}, lake, database)
-    return job.append(summary)
+    return job.append(summarize_quality(scored, rules), database)
 
 
 def stream_gold(
     lake: Lake, pace: Pace = CATCH_UP, rules: Rules = RULES, database: str = DATABASE
 ) -> list[StreamingQuery]:
-    """Run the three gold streams from the lake's silver table."""
+    """Run the three gold streams from the lake's silver table, each into a catalog table."""
     silver = lake.live(SILVER)
 
     def quality() -> list[StreamingQuery]:
-        scores = pace.wait(start_qc_windows(silver.tail(), lake, pace, rules))
+        scores = pace.wait(start_qc_windows(silver.tail(), lake, pace, rules, database))
         return [scores, pace.wait(start_qc_summary(lake, pace, rules, database))]
 
     def features() -> StreamingQuery:
-        return pace.wait(start_features(silver.tail(), lake, pace, rules))
+        return pace.wait(start_features(silver.tail(), lake, pace, rules, database))
 
     scores_and_summary, jitter = side_by_side(lake.spark, quality, features)
     return [*scores_and_summary, jitter]
@@ -83,5 +89,4 @@ def run_stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and summarise a dataset's samples as two streams, and read the catalog table."""
     replay_telemetry(spark, data_dir).play(after_scoring(start_qc_summary))
-    spark.catalog.refreshTable(qualified(DATABASE, QC_SUMMARY))
     return spark.table(qualified(DATABASE, QC_SUMMARY))

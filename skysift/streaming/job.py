@@ -12,24 +12,32 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from skysift.functions.time import DAY_MS, MAX_EPOCH_MS, duration, event_time
 from skysift.operators.windows import STREAM_WINDOW
 from skysift.session import is_local, session_settings
+from skysift.storage.catalog import qualified, register_tables
 from skysift.storage.files import Files
 from skysift.storage.lake import Lake
+from skysift.storage.tables import VersionedTable
 
 TICK = "_tick_ms"
 
-# Streams start with these settings, under spark.sql.streaming, unless the session has its own.
+# Streams start with these settings, under spark.sql, unless the session has its own.
 _ENGINE = "org.apache.spark.sql.execution.streaming"
-_SETTINGS = {"sessionWindow.merge.sessions.in.local.partition": "true"}
+_SETTINGS = {
+    "streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Landing files are tiny. At the default cost, each task would read 32 and write one as tiny.
+    "files.openCostInBytes": "512k",
+}
 _CLUSTER_SETTINGS = {
     # Catching up on a backlog can open more windows than fit the executors' heaps.
-    "stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
-    "stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "streaming.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
+    "streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _LOCAL_SETTINGS = {
     # On a local disk the default manager starts a process for every file that it renames.
-    "checkpointFileManagerClass": f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "streaming.checkpointFileManagerClass": (
+        f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     # The local file system keeps a checksum of every file already.
-    "checkpoint.fileChecksum.enabled": "false",
+    "streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _STARTING = threading.Lock()
 
@@ -81,6 +89,13 @@ class StreamJob:
     def checkpoint(self) -> str:
         return self.lake.checkpoint(self.name)
 
+    def carried(self, name: str) -> VersionedTable:
+        """A table beside the checkpoint, for rows that one batch hands on to the next.
+
+        Its versions are batch numbers, so a replayed batch starts from what it saw the first time.
+        """
+        return VersionedTable(self.lake.spark, f"{self.checkpoint}/{name}")
+
     def ticks(self, lateness_ms: int) -> DataFrame:
         """A stream of times that move the job's event time on, as its pace has promised."""
         files, folder = Files(self.lake.spark), f"{self.checkpoint}/ticks"
@@ -102,11 +117,16 @@ class StreamJob:
         """The samples that have a time, with a watermark on it as ``ts``."""
         return self.watermark(samples.withColumn("ts", event_time()), "ts", lateness_ms)
 
-    def append(self, rows: DataFrame) -> StreamingQuery:
-        """Start appending rows to the live table, each exactly once."""
+    def append(self, rows: DataFrame, database: str | None = None) -> StreamingQuery:
+        """Start appending rows to the live table, each exactly once.
+
+        Given a database, the table is registered there, and this session sees each new batch in it.
+        """
         rows, table = rows.drop(STREAM_WINDOW), self.lake.live(self.name)
         table.declare(rows.schema)
-        return self._start(rows.writeStream.format("parquet").option("path", table.path))
+        if database:
+            register_tables({self.name: table}, self.lake, database)
+        return self._start(rows.writeStream.format("parquet").option("path", table.path), database)
 
     def each_batch(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
@@ -114,17 +134,21 @@ class StreamJob:
         """Start passing batches to a function, which must be safe to repeat for a batch."""
         return self._start(rows.writeStream.foreachBatch(write).outputMode(mode))
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, database: str | None = None) -> StreamingQuery:
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         with _STARTING, session_settings(self.lake.spark, _missing_settings(self.lake.spark)):
-            return writer.start()
+            return writer.toTable(qualified(database, self.name)) if database else writer.start()
 
 
 def _missing_settings(spark: SparkSession) -> dict[str, str]:
-    wanted = _SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else _CLUSTER_SETTINGS)
-    named = {f"spark.sql.streaming.{name}": value for name, value in wanted.items()}
-    # A checkpoint fixes the number of state partitions for good, so a cluster gets room to grow.
-    cores = spark.sparkContext.defaultParallelism
-    named["spark.sql.shuffle.partitions"] = str(cores if is_local(spark) else max(200, 2 * cores))
+    local, cores = is_local(spark), spark.sparkContext.defaultParallelism
+    sized = {
+        # A checkpoint fixes the number of state partitions, so a cluster gets room to grow.
+        "shuffle.partitions": str(cores if local else max(200, 2 * cores)),
+        # By default, Spark starts one task for each new file just to look up its size.
+        "sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    wanted = _SETTINGS | (_LOCAL_SETTINGS if local else _CLUSTER_SETTINGS) | sized
+    named = {f"spark.sql.{name}": value for name, value in wanted.items()}
     return {name: value for name, value in named.items() if spark.conf.get(name, None) is None}

@@ -11,7 +11,6 @@ from skysift.operators.features import window_features
 from skysift.operators.quality import score_windows
 from skysift.operators.samples import identified, tracked
 from skysift.operators.windows import STREAM_WINDOW
-from skysift.schema import SAMPLE_KEY
 from skysift.storage.lake import Lake
 from skysift.streaming.job import CATCH_UP, Pace, StreamJob
 from skysift.streaming.replay import replayed
@@ -21,22 +20,29 @@ ROLLING_QUALITY = "rolling_quality"
 LINK_SESSIONS = "link_sessions"
 SPIKE_ANOMALY_PAIRS = "spike_anomaly_pairs"
 
+# Counter values that differ only in this many low bits form a block.
+_BLOCK_BITS = 8
+
 
 def start_distinct_samples(
     samples: DataFrame, lake: Lake, pace: Pace = CATCH_UP, rules: Rules = RULES
 ) -> StreamingQuery:
     """Judge completeness by distinct samples, so that resent ones cannot pad a window.
 
-    The window is part of the deduplication key, so a sample is remembered exactly as long as its
-    window is open.
+    A window's state is the set of its samples, so each is remembered exactly as long as the window
+    is open. Unlike ``dropDuplicates``, sets merge copies before the shuffle. There is one set per
+    block of counter values, which bounds their size even if a flight's clock has frozen.
     """
     job = StreamJob(lake, DISTINCT_SAMPLES, pace)
+    window = F.window("ts", duration(rules.window_ms)).alias("window")
+    millisecond = F.pmod("timestamp", F.lit(rules.window_ms))
+    sample = F.shiftleft(millisecond, _BLOCK_BITS) + F.pmod("seq", F.lit(2**_BLOCK_BITS))
     counts = (
         job.on_event_time(identified(samples), rules.lateness_ms)
-        .select(F.window("ts", duration(rules.window_ms)).alias("window"), *SAMPLE_KEY)
-        .dropDuplicates()
-        .groupBy("flight_id", "window")
-        .agg(F.count("*").alias("samples"))
+        .groupBy(window, "flight_id", F.shiftright("seq", _BLOCK_BITS).alias("block"))
+        .agg(F.size(F.collect_set(sample)).alias("samples"))
+        .groupBy("window", "flight_id")
+        .agg(F.sum("samples").alias("samples"))
     )
     complete = (F.col("samples") >= rules.min_samples).cast("int").alias("qc_missing_ok")
     start = F.col("window.start").alias("window_start")

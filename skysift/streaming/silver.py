@@ -13,15 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import is_true
 from skysift.functions.time import is_time
-from skysift.operators.joins import join_on
-from skysift.operators.sequence import SAMPLE_ORDER, as_silver, in_slices, slice_sizes
-from skysift.operators.timeline import carry_forward, slice_ends
+from skysift.operators.samples import timed
+from skysift.operators.sequence import (
+    as_silver,
+    fullest_slice,
+    position,
+    slice_ends,
+    with_gap_from_ends,
+)
+from skysift.operators.timeline import SLICE_MS
 from skysift.schema import FLIGHT_KEY, SAMPLE_KEY
 from skysift.session import side_by_side
 from skysift.sources.feeds import CSV_FOLDER
 from skysift.storage.lake import SILVER, Lake
 from skysift.storage.scratch import cached
-from skysift.storage.tables import VersionedTable
 from skysift.streaming.job import CATCH_UP, TICK, Pace, StreamJob
 from skysift.streaming.replay import replayed
 
@@ -48,55 +53,51 @@ def start_silver(
 class _SilverWriter:
     """Writes one batch to silver, and what the next batch needs beside the checkpoint.
 
-    That is the rows still waiting and each flight's last written position. Both are versioned by
-    batch, so a replayed batch starts from what it saw the first time.
+    That is the rows still waiting, and the position that each flight has reached.
     """
 
     def __init__(self, job: StreamJob, source_kind: str, lateness_ms: int):
         self._source_kind = source_kind
         self._lateness_ms = lateness_ms
         self._silver = job.lake.live(job.name)
-        self._waiting = VersionedTable(job.lake.spark, f"{job.checkpoint}/waiting_rows")
-        self._last = VersionedTable(job.lake.spark, f"{job.checkpoint}/last_written")
+        self._waiting = job.carried("waiting_rows")
+        self._reached = job.carried("reached")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._waiting.exists(before=batch_id):
             batch = batch.unionByName(self._waiting.read(batch_id), allowMissingColumns=True)
-        clock = F.when(is_time("timestamp"), F.col("timestamp"))
-        slices = slice_sizes(batch, F.max(clock).alias("clock"), F.max(TICK).alias(TICK))
-        settled = F.max(F.greatest("clock", TICK)) - self._lateness_ms
-        settled_ms, any_waits, fullest = slices.agg(
-            settled, F.max("clock") >= settled, F.zeroifnull(F.max("rows"))
-        ).first()
-
-        waits = is_true(clock >= settled_ms) if any_waits else F.lit(False)
+        reached = self._reached.read(batch_id) if self._reached.exists(before=batch_id) else None
         rows = batch.where(F.col(TICK).isNull()).drop(TICK)
-        side_by_side(
-            batch.sparkSession,
-            lambda: self._release(in_slices(rows.where(~waits), fullest), batch_id),
-            lambda: self._waiting.replace(rows.where(waits), batch_id),
-        )
-
-    def _release(self, sliced: DataFrame, batch_id: int) -> None:
-        """Write rows with their gaps, and record how far they take each of their flights."""
-        position, in_order = F.struct(*SAMPLE_ORDER), F.col("timestamp").isNotNull()
-        written = self._last.read(batch_id) if self._last.exists(before=batch_id) else None
-        if written is not None:
-            sliced = join_on(sliced, written, FLIGHT_KEY)
-            in_order &= ~is_true(position < F.col("last"))
-        placed = sliced.withColumns({"in_order": in_order, "last": F.when(in_order, position)})
-
-        with cached(slice_ends(placed, FLIGHT_KEY, SAMPLE_ORDER, "last")) as ends:
-            known = ends if written is None else ends.unionByName(written, allowMissingColumns=True)
-            gapped = (
-                carry_forward(placed, known, FLIGHT_KEY, SAMPLE_ORDER, "last")
-                .withColumn("seq_gap", F.when(F.col("in_order"), F.try_subtract("seq", "last.seq")))
-                .drop("in_order", "last")
-            )
-            self._silver.append_batch(as_silver(gapped, self._source_kind), batch_id)
-            # A garbled clock value must not make the rest of its flight look late.
-            reached = ends.where(is_time("last.timestamp")).groupBy("flight_id")
-            self._last.upsert(reached.agg(F.max("last").alias("last")), FLIGHT_KEY, batch_id)
+        clock = F.when(is_time("timestamp"), F.col("timestamp"))
+        times = F.max(clock).alias("clock"), F.max(TICK).alias(TICK)
+
+        with cached(slice_ends(batch, *times)) as ends:
+            settled = F.max(F.greatest("clock", TICK)) - self._lateness_ms
+            unsettled = F.when(F.max("clock") >= settled, settled)
+            wait_from_ms, fullest = ends.agg(unsettled, fullest_slice()).first()
+            waits = F.lit(False) if wait_from_ms is None else is_true(clock >= wait_from_ms)
+
+            def release() -> None:
+                gapped = with_gap_from_ends(rows.where(~waits), ends, fullest, reached)
+                written = self._silver.append_batch(as_silver(gapped, self._source_kind), batch_id)
+                self._record_progress(ends, written, wait_from_ms, batch_id)
+
+            def hold_back() -> None:
+                self._waiting.replace(rows.where(waits), batch_id)
+
+            side_by_side(batch.sparkSession, release, hold_back)
+
+    def _record_progress(
+        self, ends: DataFrame, written: DataFrame, wait_from_ms: int | None, batch_id: int
+    ) -> None:
+        lasts = ends.select("flight_id", "last.*")
+        if wait_from_ms is not None:
+            # Where a slice ends with waiting rows, its last written row has to be looked up.
+            recent = written.where(F.col("timestamp") > wait_from_ms - 2 * SLICE_MS)
+            lasts = lasts.where(F.col("timestamp") < wait_from_ms).union(recent.select(*SAMPLE_KEY))
+        # A garbled clock value must not make the rest of its flight look late.
+        flights = timed(lasts).groupBy("flight_id").agg(F.max(position()).alias("last"))
+        self._reached.upsert(flights, FLIGHT_KEY, batch_id)
 
 
 def run_stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:

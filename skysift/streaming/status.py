@@ -1,13 +1,15 @@
 """A table with one current row per flight."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skysift.operators.samples import tracked
-from skysift.schema import FLIGHT_KEY
+from skysift.schema import FLIGHT_KEY, RADIO, SAMPLE_KEY
+from skysift.sources.dataset import read_telemetry
 from skysift.storage.lake import Lake
 from skysift.streaming.job import CATCH_UP, Pace, StreamJob
+from skysift.streaming.replay import in_equal_parts
 
 FLIGHT_STATUS = "flight_status"
 
@@ -54,3 +56,10 @@ def start_flight_status(samples: DataFrame, lake: Lake, pace: Pace = CATCH_UP) -
             changed.write.format("noop").mode("append").save()
 
     return StreamJob(lake, FLIGHT_STATUS, pace).each_batch(flight_status(samples), upsert, "update")
+
+
+def run_flight_status(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Stream a dataset's samples in the order in which they arrived, and read the status table."""
+    samples = read_telemetry(spark, data_dir).select(*SAMPLE_KEY, *RADIO, "ingest_ts")
+    feed = in_equal_parts(samples, F.unix_micros("ingest_ts"), deliveries)
+    return feed.play(start_flight_status).table(FLIGHT_STATUS).read()
