@@ -15,7 +15,7 @@ from skysift.functions.numeric import TOLERANCE
 from skysift.session import side_by_side
 from skysift.storage.files import Files
 from skysift.storage.lake import Lake
-from skysift.storage.scratch import cached
+from skysift.storage.scratch import materialize
 
 # One-off runs learn from what happened before this time and predict the rest.
 HOLDOUT_FROM = "2025-03-08T00:00:00Z"
@@ -68,26 +68,29 @@ def fit_clusters(
 ) -> PipelineModel:
     """Scaling and k-means that add ``cluster``, numbered by the rising mean of the first feature.
 
-    One run can settle in a poor optimum, so several run side by side and the best is kept. Beyond
-    ``max_points`` rows, those in each cell of a fine grid are first merged into one weighted point.
-    Every row still counts, but the many passes of k-means no longer grow with the data.
+    Equal rows are merged into one weighted point, and beyond ``max_points`` rows, so are those in
+    each cell of a fine grid. Every row still counts, but the many passes of k-means no longer grow
+    with the data. One run can settle in a poor optimum, so the best of several is kept.
     """
     scale, assemble = fit_scaling(rows, features)
     axes = assemble.getInputCols()
-    points = scale.transform(rows).select(*axes, F.lit(1.0).alias("weight"))
-    if rows.count() > max_points:
-        cells = points.groupBy(*(F.floor(F.col(axis) / _CELL_WIDTH) for axis in axes))
-        points = cells.agg(*(F.avg(axis).alias(axis) for axis in axes), F.sum("weight").alias("weight"))
+    cell = axes if rows.count() <= max_points else [F.floor(F.col(a) / _CELL_WIDTH) for a in axes]
+    middle = [F.avg(axis).alias(axis) for axis in axes]
+    cells = scale.transform(rows).groupBy(F.struct(*cell)).agg(*middle, F.count("*").alias("weight"))
+    points = assemble.transform(materialize(cells.select(*axes, "weight"), "weighted-points"))
+    # Spark's k-means fails when it has fewer distinct points than clusters.
+    k = min(k, points.count())
 
     def shortcomings(model: KMeansModel) -> tuple[int, float]:
         return k - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost
 
-    with cached(assemble.transform(points).select(axes[0], "features", "weight")) as points:
-        learner = partial(KMeans, k=k, weightCol="weight", initSteps=3, maxIter=300, tol=1e-3)
-        runs = [partial(learner(seed=seed).fit, points) for seed in range(starts)]
-        best = min(side_by_side(rows.sparkSession, *runs), key=shortcomings)
-        mean = F.sum(F.col(axes[0]) * F.col("weight")) / F.sum("weight")
-        means = dict(best.transform(points).groupBy("prediction").agg(mean).collect())
+    if k < 2:
+        return PipelineModel([SQLTransformer(statement="SELECT *, 0 AS cluster FROM __THIS__")])
+    learner = partial(KMeans, k=k, weightCol="weight", initSteps=3, maxIter=300, tol=1e-3)
+    runs = [partial(learner(seed=seed).fit, points) for seed in range(starts)]
+    best = min(side_by_side(rows.sparkSession, *runs), key=shortcomings)
+    mean = F.sum(F.col(axes[0]) * F.col("weight")) / F.sum("weight")
+    means = dict(best.transform(points).groupBy("prediction").agg(mean).collect())
     rising = ", ".join(map(str, sorted(means, key=means.get)))
     number = f"int(array_position(array({rising}), prediction)) - 1"
     numbering = SQLTransformer(statement=f"SELECT *, {number} AS cluster FROM __THIS__")
@@ -98,8 +101,6 @@ def with_clusters(
     rows: DataFrame, features: Sequence[str], k: int, lake: Lake, name: str
 ) -> DataFrame:
     """Cluster the rows, save the model under ``name`` and add ``cluster`` with the saved copy."""
-    if rows.isEmpty():
-        return rows.withColumn("cluster", F.lit(0))
     save_model(fit_clusters(rows, features, k), lake, name)
     return load_model(lake, name).transform(rows).select(*rows.columns, "cluster")
 

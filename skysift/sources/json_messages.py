@@ -26,13 +26,13 @@ def with_object(messages: DataFrame, text: Column, kind: DataType, name: str) ->
     """Add the text parsed as a struct or map; null unless it is exactly one JSON object.
 
     On its own, ``from_json`` ignores whatever follows an object, and does not tell a broken
-    message from one with no known fields. Parsed as the only element of an array, it does both.
-    Unpacking that array also keeps later filters from parsing the message again.
+    message from one with no known fields. Parsed in an array, with an empty object to mark its
+    end, it does both. Unpacking that array also keeps later filters from parsing it again.
     """
     closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    wrapped = F.when(closed, F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.when(closed, F.concat(F.lit("["), text, F.lit(",{}]")))
     parsed = messages.withColumn(name, F.from_json(wrapped, ArrayType(kind), _STRICT_JSON))
-    return parsed.withColumn(name, F.explode_outer(F.when(F.size(name) == 1, F.col(name))))
+    return parsed.withColumn(name, F.explode_outer(F.when(F.size(name) == 2, F.slice(name, 1, 1))))
 
 
 def decode_messages(

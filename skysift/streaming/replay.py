@@ -63,6 +63,9 @@ def in_deliveries(rows: DataFrame, number: Column) -> Replay:
     files.make_folder(f"{root}/inbox")
     rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{root}/staged")
     staged = files.glob(f"{root}/staged/delivery=*")
+    if not staged:
+        # An empty file still makes the streams run once and create their tables.
+        rows.write.mode("append").parquet(f"{root}/inbox")
     staged.sort(key=lambda folder: int(folder.rpartition("=")[2]))
     return Replay(spark, rows.schema, f"{root}/inbox", staged)
 
