@@ -5,10 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skysift.config import DATABASE, RULES, Rules
 from skysift.plans.dashboard import flight_overview, publish
+from skysift.plans.rebuild import rebuild_gold, rebuild_silver
 from skysift.sources.dataset import table_path
-from skysift.sources.feeds import BROKER, Source
-from skysift.storage.compaction import compact_tables
-from skysift.storage.lake import GOLD_TABLES, LAYER_TABLES, Lake
+from skysift.sources.feeds import BROKER, CSV_FOLDER, Source
+from skysift.storage.compaction import Compaction, compact_tables
+from skysift.storage.lake import BRONZE, GOLD_TABLES, LAYER_TABLES, Lake
 from skysift.streaming.gold import stream_gold
 from skysift.streaming.ingest import ingest
 from skysift.streaming.job import CATCH_UP, DRAIN, Pace
@@ -27,14 +28,32 @@ def feed_dashboard(
     stopped, all five tables are compacted and the views read those snapshots.
     """
     queries = ingest(source, lake, pace, rules) + stream_gold(lake, pace, rules, database)
-    gold = {name: lake.live(name) for name in GOLD_TABLES}
-    if not pace.every:
-        compact_tables({name: lake.live(name) for name in LAYER_TABLES}, lake)
-        gold = {name: lake.table(name) for name in GOLD_TABLES}
-    publish(gold, lake, database)
+    if pace.every:
+        publish({name: lake.live(name) for name in GOLD_TABLES}, lake, database)
+    else:
+        compact_live_tables(lake)
+        publish({name: lake.table(name) for name in GOLD_TABLES}, lake, database)
     return queries
 
 
+def compact_live_tables(lake: Lake) -> dict[str, Compaction]:
+    """Write a compacted snapshot of each layer that a stream has written."""
+    layers = {name: lake.live(name) for name in LAYER_TABLES}
+    return compact_tables({name: live for name, live in layers.items() if live.exists()}, lake)
+
+
+def rebuild_from_bronze(
+    lake: Lake, source_kind: str = CSV_FOLDER, rules: Rules = RULES, database: str = DATABASE
+) -> None:
+    """Rebuild silver and gold from all of bronze, and point the views at the result.
+
+    This takes in the samples that were too late for the streams.
+    """
+    silver = rebuild_silver(lake.live(BRONZE).read(), lake, source_kind)
+    rebuild_gold(silver.read(), lake, rules)
+    publish({name: lake.table(name) for name in GOLD_TABLES}, lake, database)
+
+
 def run_messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a dataset's recorded broker messages all the way to the views, and read those."""
     recording = Source(BROKER, table_path(data_dir, "broker_messages"))
