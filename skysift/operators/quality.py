@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.config import RULES, Rules
+from skysift.functions.numeric import ColumnOrName, column
 from skysift.functions.time import duration
 from skysift.operators.windows import per_window
 from skysift.schema import ACCELEROMETER, GYROSCOPE
@@ -13,12 +14,23 @@ from skysift.sources.dataset import read_telemetry
 
 RULES_VIEW = "qc_rules"
 
+# The relative error that summing in another order can give a standard deviation.
+_ROUNDING = 1e-13
+
 
 def any_missing(channels: Sequence[str]) -> Column:
     """Whether a sample lacks at least one of these readings."""
     return F.expr(" OR ".join(f"{channel} IS NULL" for channel in channels))
 
 
+def too_noisy(spread: ColumnOrName, rules: Rules = RULES) -> Column:
+    """Whether a gyro's standard deviation reaches the noise cap. NaN does; null is undecided.
+
+    In some row orders, a deviation that equals the cap comes out a rounding step below it.
+    """
+    return column(spread) >= rules.gyro_noise_cap * (1 - _ROUNDING)
+
+
 def with_score(windows: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Add three 0/1 flags and their weighted sum, from ``count``, ``gx_std`` and ``emi_max``.
 
@@ -26,7 +38,7 @@ def with_score(windows: DataFrame, rules: Rules = RULES) -> DataFrame:
     """
     checks = {
         "qc_missing_ok": (F.col("count") < rules.min_samples, rules.completeness_points),
-        "qc_noise_ok": (F.col("gx_std") >= rules.gyro_noise_cap, rules.noise_points),
+        "qc_noise_ok": (too_noisy("gx_std", rules), rules.noise_points),
         "qc_emi_ok": (F.col("emi_max") >= rules.emi_cap, rules.emi_points),
     }
     flags = {name: F.when(failed, 0).otherwise(1) for name, (failed, _) in checks.items()}
@@ -91,7 +103,7 @@ def check_rules(metrics: DataFrame, rules: Rules = RULES) -> DataFrame:
         {
             "ok_min_samples": F.col("sample_count") >= rules.min_samples,
             "ok_no_nulls": F.col("imu_nulls") + F.col("gyro_nulls") == 0,
-            "ok_noise": F.col("gx_std") < rules.gyro_noise_cap,
+            "ok_noise": ~too_noisy("gx_std", rules),
             "ok_emi": F.col("emi_max") < rules.emi_cap,
         }
     )

@@ -20,8 +20,9 @@ DAILY_TRAFFIC = "daily_traffic"
 # A percentile's rank is off by at most one row in this many.
 PERCENTILE_ACCURACY = 5_000
 
-# Distinct counts use 2^16 registers: at most 64 KB each, with a standard error of 0.4%.
-SKETCH_BITS = 16
+# A distinct count keeps the 2^14 lowest hashes, whatever their order: at most 128 KB. It is exact
+# up to that many values, and has a standard error of 0.8% beyond.
+SKETCH_BITS = 14
 
 
 def window_quantiles(
@@ -73,8 +74,8 @@ def daily_traffic(samples: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("received"),
             # Hashed first, because a sketch would ignore a flight whose name is empty.
-            F.hll_sketch_agg(F.xxhash64("flight_id"), SKETCH_BITS).alias("flights"),
-            F.hll_sketch_agg(F.xxhash64(*SAMPLE_KEY), SKETCH_BITS).alias("samples"),
+            F.theta_sketch_agg(F.xxhash64("flight_id"), SKETCH_BITS).alias("flights"),
+            F.theta_sketch_agg(F.xxhash64(*SAMPLE_KEY), SKETCH_BITS).alias("samples"),
         )
     )
 
@@ -83,16 +84,10 @@ def traffic_to_date(days: DataFrame) -> DataFrame:
     """Distinct flights and samples per day and to date, from ``daily_traffic`` rows alone."""
     # There is one row per calendar day, so a window without partitions is small.
     so_far = Window.orderBy("ingest_day")
-    counted = ("flights", "samples")
-    return days.select(
-        "ingest_day",
-        "received",
-        *(F.hll_sketch_estimate(name).alias(name) for name in counted),
-        *(
-            F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"{name}_to_date")
-            for name in counted
-        ),
-    )
+    sketches = {name: F.col(name) for name in ("flights", "samples")}
+    sketches |= {f"{name}_to_date": F.theta_union_agg(name, SKETCH_BITS).over(so_far) for name in sketches}
+    estimates = [F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()]
+    return days.select("ingest_day", "received", *estimates)
 
 
 def scatter_sample(features: DataFrame, per_group: int = 200, seed: int = 0) -> DataFrame:

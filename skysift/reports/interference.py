@@ -8,7 +8,7 @@ from skysift.functions.correlation import pair_moments, pearson, slope
 from skysift.functions.numeric import DECIMALS, finite, is_finite, is_true, share
 from skysift.operators.features import attitude_moments, jitter_of, run_window_features
 from skysift.operators.lags import lagged_correlations
-from skysift.operators.quality import any_missing
+from skysift.operators.quality import any_missing, too_noisy
 from skysift.operators.ranks import Quantile, with_mean_ranks, with_quantiles
 from skysift.operators.windows import per_window, window_ms
 from skysift.schema import ACCELEROMETER, ATTITUDE, COMMANDS, FLIGHT_KEY, GYROSCOPE
@@ -83,7 +83,7 @@ def trusted_emi_correlation(samples: DataFrame, rules: Rules = RULES) -> DataFra
     trusted = (
         (F.count("*") >= rules.min_samples)
         & ~F.bool_or(any_missing(ACCELEROMETER + GYROSCOPE))
-        & (F.stddev_pop("gx") < rules.gyro_noise_cap)
+        & ~too_noisy(F.stddev_pop("gx"), rules)
         & is_finite(emi)
         & is_finite(jitter)
     )

@@ -9,12 +9,14 @@ from skysift.config import RULES, Rules
 from skysift.functions.numeric import is_finite, magnitude, turn
 from skysift.functions.time import SECOND_MS
 from skysift.operators.joins import join_on
+from skysift.operators.quality import too_noisy
 from skysift.operators.ranks import LOWER_MEDIAN, UPPER_MEDIAN, with_quantiles
 from skysift.operators.samples import signal_points, timed
 from skysift.operators.timeline import chain_intervals, with_nearby
 from skysift.operators.windows import per_window, window_start
 from skysift.schema import ACCELEROMETER, FLIGHT_KEY, GYROSCOPE, MAGNETOMETER, WINDOW_KEY
 from skysift.sources.dataset import read_telemetry
+from skysift.storage.scratch import materialize
 
 
 def stuck_sensors(
@@ -74,17 +76,17 @@ def despike_gyro(
     middle = F.expr("(around[int((size(around) - 1) / 2)] + around[int(size(around) / 2)]) / 2")
     points = points.withColumn("around", F.sort_array("around")).withColumn("median", middle)
     glitch = F.abs(F.col("gx") - F.col("median")) > glitch_size
-    cap = rules.gyro_noise_cap
+    clean = F.when(glitch, F.col("median")).otherwise(F.col("gx"))
     return (
         per_window(
             points,
             F.count("*").alias("points"),
             F.count_if(glitch).alias("glitches"),
             F.stddev_pop("gx").alias("gx_std_raw"),
-            F.stddev_pop(F.when(glitch, F.col("median")).otherwise(F.col("gx"))).alias("gx_std_clean"),
+            F.stddev_pop(clean).alias("gx_std_clean"),
             rules=rules,
         )
-        .withColumn("rescued", (F.col("gx_std_raw") >= cap) & (F.col("gx_std_clean") < cap))
+        .withColumn("rescued", too_noisy("gx_std_raw", rules) & ~too_noisy("gx_std_clean", rules))
         .drop("window_end")
     )
 
@@ -92,23 +94,36 @@ def despike_gyro(
 def heading_jitter(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Per window: yaw jitter measured on a line and on the circle.
 
-    A ``false_alarm`` is an anomaly that was raised only because the heading crossed north.
+    On the circle, each yaw is taken the short way from the window's lowest. A ``false_alarm`` is
+    an anomaly that was raised only because the heading crossed north.
     """
-    headings = timed(samples).where(is_finite("yaw")).select("flight_id", window_start(rules), "yaw")
-    windows = headings.groupBy(*WINDOW_KEY).agg(
-        F.stddev_pop("yaw").alias("yaw_jitter"), F.min("yaw").alias("low"), F.max("yaw").alias("high")
+    yaw, low, high = F.col("yaw"), F.min("yaw"), F.max("yaw")
+    headings = timed(samples).where(is_finite(yaw)).select("flight_id", window_start(rules), yaw)
+    # One pass is enough if no value lies half a turn from the lowest, or just those west of north.
+    west = yaw >= 180
+    around_north = (
+        (F.max(F.when(~west, yaw)) - low < 180)
+        & (F.min(F.when(west, yaw)) - low >= 180)
+        & (high - low < 540)
+    )
+    on_circle = F.when(high - low < 180, F.stddev_pop(yaw)).when(
+        around_north, F.stddev_pop(F.when(west, yaw - 360).otherwise(yaw))
     )
-    # Within half a turn the two measures agree, so only the few wider windows take a second pass.
-    wide = F.col("high") - F.col("low") >= 180
-    unwrapped = (
-        join_on(headings, windows.where(wide), WINDOW_KEY, "inner")
-        .groupBy(*WINDOW_KEY, "yaw_jitter")
-        .agg(F.stddev_pop(turn(F.col("yaw") - F.col("low"))).alias("heading_jitter"))
+    windows = headings.groupBy(*WINDOW_KEY).agg(
+        F.stddev_pop(yaw).alias("yaw_jitter"), on_circle.alias("heading_jitter"), low.alias("low")
     )
-    plain = windows.where(~wide).selectExpr(*WINDOW_KEY, "yaw_jitter", "yaw_jitter AS heading_jitter")
+    windows = materialize(windows, "headings")
+    measured = windows.where("heading_jitter IS NOT NULL").drop("low")
+    spinning = windows.where("heading_jitter IS NULL")
+    if not spinning.isEmpty():
+        measured = measured.unionByName(
+            join_on(headings, materialize(spinning, "spinning"), WINDOW_KEY, "inner")
+            .groupBy(*WINDOW_KEY, "yaw_jitter")
+            .agg(F.stddev_pop(turn(yaw - F.col("low"))).alias("heading_jitter"))
+        )
     limit = rules.anomaly_jitter
     false_alarm = (F.col("yaw_jitter") > limit) & (F.col("heading_jitter") <= limit)
-    return plain.unionByName(unwrapped).withColumn("false_alarm", false_alarm)
+    return measured.withColumn("false_alarm", false_alarm)
 
 
 def magnetometer_disturbance(samples: DataFrame, rules: Rules = RULES) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scores, rule checks and summaries at the edges of their definitions."""
 
 import math
+import random
 
 import pytest
 
@@ -31,6 +32,12 @@ def test_score(spark, samples, score):
     assert values(score_windows(frame(spark, samples)), "qc_score") == [(score,)]
 
 
+def test_noise_at_the_cap_fails_in_any_row_order(spark):
+    orders = [random.Random(seed).sample([-80.0, 80.0] * 5, 10) for seed in range(200)]
+    samples = [row for index, gx in enumerate(orders) for row in window(T0 + 100 * index, gx=gx)]
+    assert values(score_windows(frame(spark, samples)), "qc_noise_ok") == [(0,)] * 200
+
+
 def test_other_rules_give_other_windows_and_scores(spark):
     rules = Rules(window_ms=50, min_samples=5, emi_cap=0.5, emi_points=20, completeness_points=50)
     scored = score_windows(frame(spark, window(emi_noise=[0.0] * 9 + [0.6])), rules)
