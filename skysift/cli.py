@@ -62,7 +62,7 @@ def _rebuild(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Write a compacted snapshot of each streamed table."""
-    for name, done in compact_live_tables(_lake(args)).items():
+    for name, done in compact_live_tables(_lake(args), args.database).items():
         print(f"{name}: {done.files_before} files -> {done.files_after}")
 
 
@@ -147,7 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     add("gold", _gold, lake, pace, rules, database)
     add("dashboard", _dashboard, lake, kind, feed, pace, rules, database)
     add("rebuild", _rebuild, lake, kind, rules, database)
-    add("compact", _compact, lake)
+    compact = add("compact", _compact, lake)
+    compact.add_argument("--database", help="publish the snapshots' tables and views there")
     add("jobs", _jobs)
     run = add("run", _run)
     run.add_argument("job", choices=dataset_jobs(), metavar="job", help="a name from 'jobs'")

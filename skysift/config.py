@@ -1,5 +1,6 @@
 """The quality expectations and names that every job shares."""
 
+import math
 from dataclasses import dataclass
 
 TELEMETRY_TOPIC = "flight-telemetry"
@@ -16,6 +17,10 @@ class Rules:
     summary_ms: int = 600_000
     summary_lateness_ms: int = 900_000
 
+    # Windowed streams skip samples timed more than this after their own arrival. Without such a
+    # limit, one aircraft whose clock runs ahead makes every other flight late.
+    max_lead_ms: float = math.inf
+
     # A good window has at least min_samples rows and stays below both caps.
     min_samples: int = 10
     gyro_noise_cap: float = 80.0
@@ -33,8 +38,8 @@ class Rules:
     def __post_init__(self) -> None:
         if min(self.window_ms, self.summary_ms) <= 0:
             raise ValueError("window lengths must be positive")
-        if min(self.lateness_ms, self.summary_lateness_ms) < 0:
-            raise ValueError("lateness allowances cannot be negative")
+        if min(self.lateness_ms, self.summary_lateness_ms, self.max_lead_ms) < 0:
+            raise ValueError("allowances for lateness and lead cannot be negative")
 
     @property
     def full_score(self) -> int:

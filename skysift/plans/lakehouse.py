@@ -22,24 +22,22 @@ def feed_dashboard(
     rules: Rules = RULES,
     database: str = DATABASE,
 ) -> list[StreamingQuery]:
-    """Take a source through every layer to the dashboard views.
-
-    While the streams keep running, the views read their live tables. When they have caught up and
-    stopped, all five tables are compacted and the views read those snapshots.
-    """
+    """Take what is new in a source through every layer, and publish views of the live tables."""
     queries = ingest(source, lake, pace, rules) + stream_gold(lake, pace, rules, database)
-    if pace.every:
-        publish({name: lake.live(name) for name in GOLD_TABLES}, lake, database)
-    else:
-        compact_live_tables(lake)
-        publish({name: lake.table(name) for name in GOLD_TABLES}, lake, database)
+    publish({name: lake.live(name) for name in GOLD_TABLES}, lake, database)
     return queries
 
 
-def compact_live_tables(lake: Lake) -> dict[str, Compaction]:
-    """Write a compacted snapshot of each layer that a stream has written."""
+def compact_live_tables(lake: Lake, database: str | None = None) -> dict[str, Compaction]:
+    """Write a compacted snapshot of each layer that a stream has written.
+
+    Given a database, its gold tables and views then read those snapshots.
+    """
     layers = {name: lake.live(name) for name in LAYER_TABLES}
-    return compact_tables({name: live for name, live in layers.items() if live.exists()}, lake)
+    done = compact_tables({name: live for name, live in layers.items() if live.exists()}, lake)
+    if database:
+        publish({name: done[name].table for name in GOLD_TABLES if name in done}, lake, database)
+    return done
 
 
 def rebuild_from_bronze(
@@ -55,7 +53,9 @@ def rebuild_from_bronze(
 
 
 def run_messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a dataset's recorded broker messages all the way to the views, and read those."""
+    """Take a dataset's recorded broker messages through every layer, and read the views."""
     recording = Source(BROKER, table_path(data_dir, "broker_messages"))
-    feed_dashboard(recording, Lake.scratch(spark, "dashboard"), DRAIN)
+    lake = Lake.scratch(spark, "dashboard")
+    feed_dashboard(recording, lake, DRAIN)
+    compact_live_tables(lake, DATABASE)
     return flight_overview(spark)

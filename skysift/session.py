@@ -4,7 +4,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +42,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block. A stream started there keeps them while it runs."""
@@ -58,6 +63,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like ``session_settings``, but the session keeps any value that it has of its own."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that small ones do not leave executors idle."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:

@@ -10,6 +10,7 @@ from pyspark.sql.types import TimestampType
 
 from skysift.config import TELEMETRY_TOPIC
 from skysift.schema import sample_schema
+from skysift.session import cores
 from skysift.storage.files import Files
 
 # Below this much Parquet per core, a feed may have too few row groups to keep every core busy.
@@ -49,7 +50,6 @@ def spread_for_parsing(feed: DataFrame, path: str) -> DataFrame:
 
     Parsing costs many times more than reading, and Spark cannot split a Parquet row group.
     """
-    spark = feed.sparkSession
-    size, cores = Files(spark).size(path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _PARSING_TASK_BYTES)
-    return feed.repartition(tasks) if tasks > 1 and size < cores * _FEW_ROW_GROUPS_BYTES else feed
+    size, at_once = Files(feed.sparkSession).size(path), cores(feed.sparkSession)
+    tasks = min(at_once, size // _PARSING_TASK_BYTES)
+    return feed.repartition(tasks) if tasks > 1 and size < at_once * _FEW_ROW_GROUPS_BYTES else feed

@@ -34,9 +34,13 @@ class Lake:
         return LiveTable(self.spark, f"{self.root}/live/{name}")
 
     def table(self, name: str) -> VersionedTable:
-        """The table that batch jobs write, or the compacted snapshot of the live one."""
+        """The table that batch jobs write."""
         return VersionedTable(self.spark, f"{self.root}/tables/{name}")
 
+    def snapshot(self, name: str) -> VersionedTable:
+        """The compacted copy of the live table."""
+        return VersionedTable(self.spark, f"{self.root}/snapshots/{name}")
+
     def checkpoint(self, name: str) -> str:
         """Where the stream that writes the named table keeps its progress and state."""
         return f"{self.root}/checkpoints/{name}"

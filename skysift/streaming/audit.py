@@ -26,7 +26,7 @@ def start_window_counts(
 ) -> StreamingQuery:
     """Count each window's rows under the same watermark as the gold streams."""
     job = StreamJob(lake, WINDOW_COUNTS, pace)
-    punctual = job.on_event_time(samples, rules.lateness_ms)
+    punctual = job.on_event_time(samples, rules)
     return job.append(per_window(punctual, F.count("*").alias("count"), rules=rules))
 
 

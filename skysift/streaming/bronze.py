@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skysift.functions.time import event_time
 from skysift.schema import AIR_DATA, SAMPLE_KEY
+from skysift.session import cores, fallback_settings
 from skysift.sources.dataset import read_table, table_path
 from skysift.sources.feeds import BROKER, HUB, Source, read_source
 from skysift.storage.lake import BRONZE, Lake
@@ -20,15 +21,24 @@ def as_bronze(samples: DataFrame) -> DataFrame:
     return samples.withColumns({"ingest_ts": F.current_timestamp(), "event_ts": event_time()})
 
 
-def start_bronze(source: Source, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Append the source's new messages or files to the bronze table."""
-    return StreamJob(lake, BRONZE, pace).append(as_bronze(read_source(lake.spark, source)))
+def stream_bronze(source: Source, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Append the source's new messages or files to bronze, waiting as long as the pace says."""
+    spark = lake.spark
+    # With a backlog of tiny files, Spark would start one task per file just to look up its size,
+    # and then write one tiny bronze file for every 32 of them.
+    backlog = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    with fallback_settings(spark, {} if source.kind in (BROKER, HUB) else backlog):
+        samples = as_bronze(read_source(spark, source))
+        return pace.wait(StreamJob(lake, BRONZE, pace).append(samples))
 
 
 def load_bronze(spark: SparkSession, source: Source) -> DataFrame:
     """Stream all that a source holds into a new bronze table, and read it without ``ingest_ts``."""
     lake = Lake.scratch(spark, BRONZE)
-    CATCH_UP.wait(start_bronze(source, lake))
+    stream_bronze(source, lake)
     return lake.live(BRONZE).read().drop("ingest_ts")
 
 
@@ -55,6 +65,6 @@ def run_widened_bronze(
     for arrived, extra_readings in ((earlier, ()), (~earlier, AIR_DATA)):
         events.where(arrived).write.mode("append").parquet(recording)
         source = Source(HUB, recording, extra_readings=extra_readings, keep_position=True)
-        CATCH_UP.wait(start_bronze(source, lake))
+        stream_bronze(source, lake)
     bronze = lake.live(BRONZE).read()
     return bronze.select("partition_no", "sequence_no", *SAMPLE_KEY, "emi_noise", *AIR_DATA)

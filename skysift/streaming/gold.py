@@ -24,7 +24,7 @@ def start_qc_windows(
 ) -> StreamingQuery:
     """Score a stream of samples into the ``qc_windowed`` table."""
     job = StreamJob(lake, QC_WINDOWED, pace)
-    return job.append(score_windows(job.on_event_time(samples, rules.lateness_ms), rules), database)
+    return job.append(score_windows(job.on_event_time(samples, rules), rules), database)
 
 
 def start_features(
@@ -36,8 +36,7 @@ def start_features(
 ) -> StreamingQuery:
     """Measure jitter and interference on a stream of samples, into the ``features`` table."""
     job = StreamJob(lake, FEATURES, pace)
-    features = window_features(job.on_event_time(samples, rules.lateness_ms), rules)
-    return job.append(features, database)
+    return job.append(window_features(job.on_event_time(samples, rules), rules), database)
 
 
 def start_qc_summary(

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skysift.config import RULES, Rules
 from skysift.sources.feeds import Source
 from skysift.storage.lake import BRONZE, Lake
-from skysift.streaming.bronze import start_bronze
+from skysift.streaming.bronze import stream_bronze
 from skysift.streaming.job import CATCH_UP, Pace
 from skysift.streaming.silver import start_silver
 
@@ -17,6 +17,6 @@ def ingest(
 
     Each of the two streams has its own checkpoint, so a run without new input adds no rows.
     """
-    bronze = pace.wait(start_bronze(source, lake, pace))
+    bronze = stream_bronze(source, lake, pace)
     silver = pace.wait(start_silver(lake.live(BRONZE).tail(), lake, pace, source.kind, rules))
     return [bronze, silver]

@@ -1,5 +1,6 @@
 """What all streams share: how they are paced, watermarked, checkpointed and written."""
 
+import math
 import threading
 import uuid
 from collections.abc import Callable
@@ -9,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skysift.functions.time import DAY_MS, MAX_EPOCH_MS, duration, event_time
+from skysift.config import Rules
+from skysift.functions.time import DAY_MS, MAX_EPOCH_MS, arrival_delay_ms, duration, event_time
+from skysift.operators.samples import timed
 from skysift.operators.windows import STREAM_WINDOW
-from skysift.session import is_local, session_settings
+from skysift.session import cores, fallback_settings, is_local
 from skysift.storage.catalog import qualified, register_tables
 from skysift.storage.files import Files
 from skysift.storage.lake import Lake
@@ -21,11 +24,7 @@ TICK = "_tick_ms"
 
 # Streams start with these settings, under spark.sql, unless the session has its own.
 _ENGINE = "org.apache.spark.sql.execution.streaming"
-_SETTINGS = {
-    "streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Landing files are tiny. At the default cost, each task would read 32 and write one as tiny.
-    "files.openCostInBytes": "512k",
-}
+_SETTINGS = {"streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 _CLUSTER_SETTINGS = {
     # Catching up on a backlog can open more windows than fit the executors' heaps.
     "streaming.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
@@ -113,9 +112,11 @@ class StreamJob:
         is_tick = F.unix_millis(column).eqNullSafe(F.col(TICK))
         return both.withWatermark(column, duration(lateness_ms)).where(~is_tick).drop(TICK)
 
-    def on_event_time(self, samples: DataFrame, lateness_ms: int) -> DataFrame:
-        """The samples that have a time, with a watermark on it as ``ts``."""
-        return self.watermark(samples.withColumn("ts", event_time()), "ts", lateness_ms)
+    def on_event_time(self, samples: DataFrame, rules: Rules) -> DataFrame:
+        """The samples that have a believable time, with a watermark on it as ``ts``."""
+        if rules.max_lead_ms < math.inf:
+            samples = timed(samples).where(arrival_delay_ms() >= -rules.max_lead_ms)
+        return self.watermark(samples.withColumn("ts", event_time()), "ts", rules.lateness_ms)
 
     def append(self, rows: DataFrame, database: str | None = None) -> StreamingQuery:
         """Start appending rows to the live table, each exactly once.
@@ -137,18 +138,13 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, database: str | None = None) -> StreamingQuery:
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with _STARTING, session_settings(self.lake.spark, _missing_settings(self.lake.spark)):
+        with _STARTING, fallback_settings(self.lake.spark, _stream_settings(self.lake.spark)):
             return writer.toTable(qualified(database, self.name)) if database else writer.start()
 
 
-def _missing_settings(spark: SparkSession) -> dict[str, str]:
-    local, cores = is_local(spark), spark.sparkContext.defaultParallelism
-    sized = {
-        # A checkpoint fixes the number of state partitions, so a cluster gets room to grow.
-        "shuffle.partitions": str(cores if local else max(200, 2 * cores)),
-        # By default, Spark starts one task for each new file just to look up its size.
-        "sources.parallelPartitionDiscovery.parallelism": str(cores),
-    }
-    wanted = _SETTINGS | (_LOCAL_SETTINGS if local else _CLUSTER_SETTINGS) | sized
-    named = {f"spark.sql.{name}": value for name, value in wanted.items()}
-    return {name: value for name, value in named.items() if spark.conf.get(name, None) is None}
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    local = is_local(spark)
+    wanted = _SETTINGS | (_LOCAL_SETTINGS if local else _CLUSTER_SETTINGS)
+    # A checkpoint fixes the number of state partitions for good, so a cluster gets room to grow.
+    wanted["shuffle.partitions"] = str(cores(spark) if local else max(200, 2 * cores(spark)))
+    return {f"spark.sql.{name}": value for name, value in wanted.items()}

@@ -38,7 +38,7 @@ def start_distinct_samples(
     millisecond = F.pmod("timestamp", F.lit(rules.window_ms))
     sample = F.shiftleft(millisecond, _BLOCK_BITS) + F.pmod("seq", F.lit(2**_BLOCK_BITS))
     counts = (
-        job.on_event_time(identified(samples), rules.lateness_ms)
+        job.on_event_time(identified(samples), rules)
         .groupBy(window, "flight_id", F.shiftright("seq", _BLOCK_BITS).alias("block"))
         .agg(F.size(F.collect_set(sample)).alias("samples"))
         .groupBy("window", "flight_id")
@@ -60,7 +60,7 @@ def start_rolling_quality(
     job = StreamJob(lake, ROLLING_QUALITY, pace)
     span = F.window(STREAM_WINDOW, duration(span_ms), duration(rules.window_ms)).alias("span")
     return job.append(
-        score_windows(job.on_event_time(samples, rules.lateness_ms), rules)
+        score_windows(job.on_event_time(samples, rules), rules)
         .groupBy("flight_id", span)
         .agg(
             F.count("*").alias("windows"),
@@ -87,7 +87,7 @@ def start_link_sessions(
     # The extra microsecond keeps a session open for a sample exactly silence_ms after its last.
     session = F.session_window("ts", f"{silence_ms * 1000 + 1} microseconds").alias("session")
     sessions = (
-        job.on_event_time(tracked(samples), rules.lateness_ms)
+        job.on_event_time(tracked(samples), rules)
         .groupBy("flight_id", session)
         .agg(
             F.min("timestamp").alias("first_ms"),
@@ -118,7 +118,7 @@ def start_spike_anomaly_pairs(
     span = F.window(STREAM_WINDOW, duration(span_ms), duration(rules.window_ms)).alias("span")
     delay = F.unix_millis("anomaly_start") - F.unix_millis("spike_start")
     return job.append(
-        window_features(job.on_event_time(tracked(samples), rules.lateness_ms), rules)
+        window_features(job.on_event_time(tracked(samples), rules), rules)
         .where("emi_spike OR perf_anomaly")
         .groupBy("flight_id", span)
         .agg(

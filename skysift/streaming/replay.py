@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from skysift.session import cores
 from skysift.sources.dataset import read_telemetry, table_path
 from skysift.storage.files import Files
 from skysift.storage.lake import Lake
@@ -80,7 +81,7 @@ def in_equal_parts(rows: DataFrame, order: Column, parts: int) -> Replay:
 def replay_telemetry(spark: SparkSession, data_dir: str, min_deliveries: int = 1) -> Replay:
     """A replay of a dataset's samples in the order of their own clocks."""
     samples, path = read_telemetry(spark, data_dir), table_path(data_dir, "telemetry")
-    budget = DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    budget = DELIVERY_BYTES_PER_CORE * cores(spark)
     parts = max(min_deliveries, math.ceil(Files(spark).size(path) / budget))
     if parts == 1:
         return Replay(spark, samples.schema, path)

@@ -25,9 +25,10 @@ def test_a_rebuild_takes_in_what_the_streams_dropped(spark, lake, tmp_path, data
     main(["gold", lake.root, "--drain", f"@{arguments}"])
     assert summary() == [(2, 100.0)]
 
-    main(["compact", lake.root])
-    assert "bronze: 3 files -> 1" in capsys.readouterr().out
     main(["rebuild", lake.root, f"@{arguments}"])
+    main(["compact", lake.root, f"--database={database}_snapshot"])
+    assert "bronze: 3 files -> 1" in capsys.readouterr().out
+    assert spark.table(f"{database}_snapshot.emi_vs_jitter").count() == 2
     assert summary() == [(3, 90.0)]
 
 

@@ -16,7 +16,7 @@ from skysift.schema import AIR_DATA, SAMPLE_FIELDS, SAMPLE_KEY
 from skysift.sources.feeds import BROKER, CSV_FOLDER, HUB, JSON_FOLDER, Source, read_source
 from skysift.storage.lake import BRONZE, SILVER
 from skysift.storage.tables import VersionedTable
-from skysift.streaming.bronze import start_bronze
+from skysift.streaming.bronze import stream_bronze
 from skysift.streaming.ingest import ingest
 from skysift.streaming.job import CATCH_UP, DRAIN, Pace
 from skysift.streaming.silver import start_silver
@@ -45,7 +45,7 @@ def test_a_restart_loads_only_what_is_new(lake, tmp_path, kind):
     for arrivals, stored in (([1], 1), ([], 1), ([2, 3], 3)):
         for seq in arrivals:
             deliver(tmp_path / "feed", kind, seq)
-        CATCH_UP.wait(start_bronze(Source(kind, str(tmp_path / "feed")), lake))
+        stream_bronze(Source(kind, str(tmp_path / "feed")), lake)
         bronze = lake.live(BRONZE).read()
         assert values(bronze, "seq", "event_ts") == [(n, 10_000 * n) for n in range(1, stored + 1)]
     assert bronze.columns == [*SAMPLE_FIELDS, "ingest_ts", "event_ts"]

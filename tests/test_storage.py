@@ -120,7 +120,7 @@ def test_compaction_keeps_every_row_and_gives_each_file_its_own_flights(spark, l
     done = compact_tables({"bronze": table}, lake, Files(spark).size(table.folder()) // 4 + 1)
 
     assert_same_rows(table.read(), samples)
-    assert values(compaction_report(done, lake)) == [("bronze", samples.count(), 10, 20, 4)]
+    assert values(compaction_report(done)) == [("bronze", samples.count(), 10, 20, 4)]
     per_file = table.read().groupBy("_metadata.file_name")
     ranges = values(per_file.agg(F.min("flight_id"), F.max("flight_id")).drop("file_name"))
     assert all(high <= low for (_, high), (low, _) in zip(ranges, ranges[1:]))

@@ -1,17 +1,22 @@
 """The gold streams and live monitors: lateness, restarts and replayed batches."""
 
+import math
 import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from skysift.config import Rules
 from skysift.functions.time import DAY_MS, MINUTE_MS
 from skysift.operators.quality import score_windows
 from skysift.plain_sql import load_sql
 from skysift.plans.lakehouse import feed_dashboard
+from skysift.reports.lateness import lateness_tradeoff
+from skysift.sources.dataset import read_telemetry
 from skysift.sources.feeds import JSON_FOLDER, Source
 from skysift.storage.lake import QC_SUMMARY, QC_WINDOWED, Lake
-from skysift.streaming import job, monitors, replay
+from skysift.streaming import audit, job, monitors, replay
 from skysift.streaming.alerts import QUALITY_ALERTS, Hysteresis, start_quality_alerts
 from skysift.streaming.gold import start_qc_summary, start_qc_windows
 from skysift.streaming.job import CATCH_UP, DRAIN, Pace
@@ -44,6 +49,23 @@ def test_a_window_takes_late_rows_until_it_closes_and_is_appended_once(lake, inb
     assert run({"A": [5001]}, DRAIN) == [*closed, (4000, 1), (5000, 2)]
 
 
+@pytest.mark.parametrize(("max_lead_ms", "scored"), [(math.inf, "fast"), (MINUTE_MS, "on time")])
+def test_a_fast_clock_makes_other_flights_late_unless_its_lead_is_limited(
+    lake, inbox, max_lead_ms, scored
+):
+    arrivals = [sample(T0 + DAY_MS, 0, "fast", delay_ms=-DAY_MS), sample(T0 + 5, 0, "on time")]
+    for row, pace in zip(arrivals, (CATCH_UP, DRAIN)):
+        inbox.deliver([row])
+        pace.wait(start_qc_windows(inbox.stream(), lake, pace, Rules(max_lead_ms=max_lead_ms)))
+    assert values(lake.live(QC_WINDOWED).read(), "flight_id") == [(scored,)]
+
+
+def test_the_lateness_report_predicts_what_a_stream_drops(spark, odd_dataset):
+    dropped = audit.run_late_rows(spark, odd_dataset).agg(F.sum("dropped"))
+    predicted = lateness_tradeoff(read_telemetry(spark, odd_dataset), [2000], batch_ms=DAY_MS)
+    assert values(predicted, "dropped") == values(dropped) != [(0,)]
+
+
 def test_a_stream_that_keeps_running_cannot_be_complete():
     with pytest.raises(ValueError):
         Pace(every="1 second", complete_until_ms=T0)
