@@ -1,4 +1,4 @@
-"""The command line. Arguments can also be read from ``@FILE``, which keeps credentials out of it."""
+"""The command line. Credentials and other arguments can also be read from ``@FILE``."""
 
 import argparse
 import dataclasses
@@ -28,14 +28,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     args.command(args)
     if getattr(args, "every", None):
-        build_session().streams.awaitAnyTermination()
+        _session().streams.awaitAnyTermination()
 
 
 def dataset_jobs() -> dict[str, Job]:
     """Every ``run_<name>(spark, data_dir)`` function of the package, by that name."""
-    modules = pkgutil.walk_packages(skysift.__path__, "skysift.")
-    members = (item for info in modules for item in vars(importlib.import_module(info.name)).items())
-    return {name.removeprefix("run_"): job for name, job in members if name.startswith("run_")}
+    jobs = {}
+    for module in pkgutil.walk_packages(skysift.__path__, "skysift."):
+        for name, member in vars(importlib.import_module(module.name)).items():
+            if name.startswith("run_"):
+                jobs[name.removeprefix("run_")] = member
+    return jobs
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -74,15 +77,19 @@ def _jobs(_: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run one job or report on a dataset."""
-    result = dataset_jobs()[args.job](build_session(), args.data_dir)
+    result = dataset_jobs()[args.job](_session(), args.data_dir)
     if args.out:
         result.write.parquet(args.out)
     else:
         result.show(truncate=False)
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake(build_session(), args.lake)
+    return Lake(_session(), args.lake)
 
 
 def _source(args: argparse.Namespace) -> Source:
@@ -135,7 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--rule", type=_rule, **repeated, help="NAME=VALUE, such as emi_cap=0.7")
     database.add_argument("--database", default=DATABASE, help="where tables and views are named")
 
-    parser = argparse.ArgumentParser("skysift", description=skysift.__doc__, fromfile_prefix_chars="@")
+    parser = argparse.ArgumentParser(
+        "skysift", description=skysift.__doc__, fromfile_prefix_chars="@"
+    )
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command: Callable, *shared: argparse.ArgumentParser):

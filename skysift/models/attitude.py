@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import finite, heading, is_true, turn
 from skysift.functions.time import SECOND_MS, floor_to
+from skysift.operators.fading import with_fading_average
 from skysift.operators.samples import tracked
-from skysift.operators.timeline import with_fading_average, with_nearby
+from skysift.operators.timeline import with_nearby
 from skysift.operators.windows import per_window
 from skysift.schema import ACCELEROMETER, ATTITUDE, FLIGHT_KEY, GYROSCOPE, MAGNETOMETER
 from skysift.sources.dataset import read_telemetry

@@ -75,9 +75,9 @@ def fit_clusters(
     scale, assemble = fit_scaling(rows, features)
     axes = assemble.getInputCols()
     cell = axes if rows.count() <= max_points else [F.floor(F.col(a) / _CELL_WIDTH) for a in axes]
-    middle = [F.avg(axis).alias(axis) for axis in axes]
-    cells = scale.transform(rows).groupBy(F.struct(*cell)).agg(*middle, F.count("*").alias("weight"))
-    points = assemble.transform(materialize(cells.select(*axes, "weight"), "weighted-points"))
+    cells = scale.transform(rows).groupBy(F.struct(*cell))
+    merged = cells.agg(*(F.avg(axis).alias(axis) for axis in axes), F.count("*").alias("weight"))
+    points = assemble.transform(materialize(merged.select(*axes, "weight"), "weighted-points"))
     # Spark's k-means fails when it has fewer distinct points than clusters.
     k = min(k, points.count())
 

@@ -38,14 +38,14 @@ def flight_wear(samples: DataFrame, rules: Rules = RULES, min_readings: int = 3)
         samples.groupBy("flight_id", window)
         .agg(F.avg(finite("emi_noise")).alias("emi"), *map(shake, _WEAR_SHOWS_IN))
         .groupBy("flight_id")
-        .agg(*(F.expr(f"avg({name}) FILTER (WHERE window IS NOT NULL) AS {name}") for name in FEATURES))
+        .agg(*(F.avg(F.when(F.isnotnull("window"), F.col(name))).alias(name) for name in FEATURES))
     )
 
 
 def maintenance_examples(samples: DataFrame, flight_log: DataFrame) -> DataFrame:
     """Each logged flight's wear, with the time and the finding of its current log entry."""
-    entries = current_entries(flight_log.select("flight_id", "entry_id", "logged_ts", "fault_found"))
-    return flight_wear(samples).join(entries.drop("entry_id"), "flight_id")
+    entries = current_entries(flight_log, "logged_ts", "fault_found")
+    return flight_wear(samples).join(entries, "flight_id")
 
 
 def train_maintenance(examples: DataFrame) -> PipelineModel:

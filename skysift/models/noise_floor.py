@@ -61,7 +61,7 @@ def _clip_in_tasks(windows: DataFrame) -> DataFrame:
         return pd.DataFrame(map(_clip, flights), columns=_RESULT)
 
     flights = windows.groupBy("flight_id").agg(F.collect_list("noise").alias("noise"))
-    return flights.select("flight_id", clip("noise").alias("result")).select("flight_id", "result.*")
+    return flights.withColumn("result", clip("noise")).select("flight_id", "result.*")
 
 
 def _clip_distributed(windows: DataFrame, _size: int) -> DataFrame:

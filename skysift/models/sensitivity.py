@@ -105,7 +105,9 @@ def _fit_distributed(points: DataFrame, parts: int) -> DataFrame:
     miss = F.abs(y - F.col("next_intercept") - F.col("next_slope") * x)
     loss = F.avg(F.when(miss <= KNEE, miss * miss / 2).otherwise(KNEE * (miss - KNEE / 2)))
     weight = KNEE / F.greatest(miss, F.lit(KNEE))
-    mean_x, mean_y, mean_xx, mean_xy = (F.sum(weight * v) / F.sum(weight) for v in (x, y, x * x, x * y))
+    mean_x, mean_y, mean_xx, mean_xy = (
+        F.sum(weight * term) / F.sum(weight) for term in (x, y, x * x, x * y)
+    )
     slope = (mean_xy - mean_x * mean_y) / (mean_xx - mean_x * mean_x)
 
     def step(flights: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def interference_signatures(
     at least as many days. Its ``lift`` is its share of the site's episodes over its share of all
     episodes: well above 1, the source is likely to be at the site.
     """
-    sites = current_entries(flight_log.select("flight_id", "entry_id", "site"))
+    sites = current_entries(flight_log, "site")
     found = (
         with_clusters(materialize(episodes, "episodes"), FEATURES, signatures, lake, MODEL)
         .join(sites, "flight_id", "left")

@@ -102,7 +102,7 @@ def _quantiles_by_bracket(
 def with_mean_ranks(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int = GROUP_LIMIT
 ) -> DataFrame:
-    """Add ``<column>_rank``: each non-null value's rank in its group. Ties share their mean rank."""
+    """Add ``<column>_rank``: each non-null value's rank in its group. Ties get their mean."""
 
     def sort_each_group(small: DataFrame) -> DataFrame:
         for name in columns:

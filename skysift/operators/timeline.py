@@ -13,18 +13,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skysift.functions.time import MINUTE_MS, floor_to
+from skysift.functions.numeric import ColumnOrName
+from skysift.functions.time import MINUTE_MS
 from skysift.operators.skew import SLICE
 
 SLICE_MS = MINUTE_MS
 
 SEED = "_seed"
 
-# After this many time constants an exponential weight is exactly 0 in double precision.
-_FADED = 746
-# Slices of this many time constants keep the weights within one far from underflow.
-_FADE_SLICE = 60
-
 
 def time_slice(time: Column) -> Column:
     """The number of the slice that holds a time."""
@@ -37,6 +33,16 @@ def per_slice(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(SLICE, *keys)
 
 
+def earlier(ordered: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def latest_before(value: ColumnOrName, ordered: WindowSpec) -> Column:
+    """The last non-null value among the rows before the current one."""
+    return F.last(value, ignorenulls=True).over(earlier(ordered))
+
+
 def seeded(rows: DataFrame, seeds: DataFrame) -> DataFrame:
     """The rows together with their slices' seed rows, which are marked and may lack columns."""
     return rows.unionByName(seeds.withColumn(SEED, F.lit(True)), allowMissingColumns=True)
@@ -75,20 +81,16 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str
 ) -> DataFrame:
     """Add the latest non-null ``value`` among the earlier rows, however long ago that was."""
-
-    def latest_before(ordered: WindowSpec) -> Column:
-        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(name, ignorenulls=True).over(earlier)
-
-    rows, known = rows.withColumns({SLICE: time_slice(F.col(time)), name: value}), F.isnotnull(name)
+    rows = rows.withColumns({SLICE: time_slice(F.col(time)), name: value})
+    known = F.col(name).isNotNull()
     seeds = (
         rows.groupBy(SLICE, *keys)
         .agg(F.max_by(name, F.when(known, F.col(time))).alias(name))
-        .withColumn(name, latest_before(Window.partitionBy(*keys).orderBy(SLICE)))
+        .withColumn(name, latest_before(name, Window.partitionBy(*keys).orderBy(SLICE)))
         .where(known)
     )
     in_slice = per_slice(keys).orderBy(F.desc(SEED), time)
-    return unseeded(seeded(rows, seeds).withColumn(name, latest_before(in_slice)))
+    return unseeded(seeded(rows, seeds).withColumn(name, latest_before(name, in_slice)))
 
 
 def chain_intervals(
@@ -122,70 +124,3 @@ def chain_intervals(
     inner = (F.col("_chain") > 1) & (time_slice(F.col("end_ms")) == F.col(SLICE))
     regrouped = chains.where(having | ~inner).withColumn(SLICE, F.when(inner, F.col(SLICE)))
     return join_within_slices(regrouped).where(having).drop(SLICE, "_chain")
-
-
-def with_fading_average(
-    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], fade_ms: int
-) -> DataFrame:
-    """Add ``<value>_smooth``, an exponential average over the series' whole history.
-
-    It starts at the first value. Each later row keeps ``exp(-elapsed / fade_ms)`` of the average
-    so far, which is added as ``<value>_before``, and takes the rest from its own value.
-    Times must be distinct within a series, and values finite.
-    """
-    at, slice_ms = F.col(time), _FADE_SLICE * fade_ms
-    rows = rows.withColumn(SLICE, floor_to(time, slice_ms))
-
-    def kept(elapsed: Column) -> Column:
-        return F.coalesce(F.exp(-elapsed / fade_ms), F.lit(0.0))
-
-    # The recurrence unrolls to a running sum once every term is faded to the slice's end.
-    ordered = per_slice(keys).orderBy(time)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    weights = {
-        "_own": 1 - kept(at - F.lag(time).over(ordered)),
-        "_to_end": kept(F.col(SLICE) + slice_ms - at),
-    }
-    averages = {}
-    for name in values:
-        own = F.col("_own") * F.col(name)
-        past = F.try_divide(F.sum(own * F.col("_to_end")).over(earlier), F.col("_to_end"))
-        averages[f"{name}_smooth"] = own + F.coalesce(past, F.lit(0.0))
-
-    def average_within_slices(pieces: DataFrame) -> DataFrame:
-        return pieces.withColumns(weights).withColumns(averages)
-
-    ends = (
-        average_within_slices(rows)
-        .groupBy(*keys, SLICE)
-        .agg(
-            F.max(time).alias(time),
-            *(F.min_by(name, time).alias(f"{name}_first") for name in values),
-            *(F.max_by(f"{name}_smooth", time).alias(name) for name in values),
-        )
-    )
-    # On its own, a slice lets its first value stand in for all history. Take that share out, and
-    # the true average at a slice's end is the faded sum of what each slice so far contributes.
-    slices = Window.partitionBy(*keys).orderBy(time)
-    history = kept(at - F.lag(time).over(slices))
-    contribution = F.struct(
-        time, *((F.col(name) - history * F.col(f"{name}_first")).alias(name) for name in values)
-    )
-    recent = F.collect_list("_part").over(slices.rangeBetween(-_FADED * fade_ms, 0))
-
-    def faded_sum(name: str) -> Column:
-        return F.aggregate(
-            "_recent", F.lit(0.0), lambda total, part: total + part[name] * kept(at - part[time])
-        ).alias(name)
-
-    seeds = (
-        ends.withColumn("_part", contribution)
-        .withColumns({"_recent": recent, "_next": F.lead(SLICE).over(slices)})
-        .select(*keys, time, F.col("_next").alias(SLICE), *map(faded_sum, values))
-    )
-    return (
-        average_within_slices(seeded(rows, seeds))
-        .withColumns({f"{name}_before": F.lag(f"{name}_smooth").over(ordered) for name in values})
-        .drop(*weights)
-        .transform(unseeded)
-    )

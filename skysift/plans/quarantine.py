@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.schema import SAMPLE_FIELDS, SAMPLE_KEY, sample_schema
+from skysift.schema import SAMPLE, SAMPLE_FIELDS, SAMPLE_KEY
 from skysift.sources.dataset import read_topic
 from skysift.sources.json_messages import decode_leniently, payload_text, with_object
 from skysift.storage.lake import Lake
@@ -29,7 +29,7 @@ def validate_messages(messages: DataFrame, lake: Lake) -> None:
 
     The quarantine keeps each rejected message's position, reason and untouched payload.
     """
-    decoded = with_object(messages, payload_text("value"), sample_schema(), "sample")
+    decoded = with_object(messages, payload_text("value"), SAMPLE, "sample")
     reason = rejection_reason(F.col("sample"))
     evidence = F.when(reason.isNotNull(), F.col("value"))
     judged = decoded.select(*POSITION, "sample.*", reason.alias("reason"), evidence.alias("value"))

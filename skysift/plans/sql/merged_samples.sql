@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT timestamp, seq, flight_id, side, max(COLUMNS(* EXCLUDE (timestamp, seq, flight_id, side)))
+    SELECT timestamp, seq, flight_id, side,
+           max(COLUMNS(* EXCLUDE (timestamp, seq, flight_id, side)))
     FROM (
         SELECT fields.*, 'stream' AS side FROM {{decoded_broker_messages}}
         UNION ALL

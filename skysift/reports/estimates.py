@@ -84,10 +84,14 @@ def traffic_to_date(days: DataFrame) -> DataFrame:
     """Distinct flights and samples per day and to date, from ``daily_traffic`` rows alone."""
     # There is one row per calendar day, so a window without partitions is small.
     so_far = Window.orderBy("ingest_day")
-    sketches = {name: F.col(name) for name in ("flights", "samples")}
-    sketches |= {f"{name}_to_date": F.theta_union_agg(name, SKETCH_BITS).over(so_far) for name in sketches}
-    estimates = [F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()]
-    return days.select("ingest_day", "received", *estimates)
+    counted = ("flights", "samples")
+    unions = {f"{name}_to_date": F.theta_union_agg(name, SKETCH_BITS) for name in counted}
+    return days.select(
+        "ingest_day",
+        "received",
+        *(F.theta_sketch_estimate(name).alias(name) for name in counted),
+        *(F.theta_sketch_estimate(unions[name].over(so_far)).alias(name) for name in unions),
+    )
 
 
 def scatter_sample(features: DataFrame, per_group: int = 200, seed: int = 0) -> DataFrame:

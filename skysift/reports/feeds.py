@@ -1,14 +1,15 @@
 """What the feeds delivered, before any of it is stored."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skysift.functions.time import utc_day
 from skysift.operators.samples import identified
-from skysift.schema import SAMPLE_FIELDS, SAMPLE_KEY
+from skysift.schema import SAMPLE, SAMPLE_FIELDS, SAMPLE_KEY
 from skysift.sources.csv_logs import decode_csv_files
 from skysift.sources.dataset import read_feed, read_topic
 from skysift.sources.json_messages import decode_json_files, decode_messages, payload_keys
@@ -51,12 +52,15 @@ def payload_key_drift(messages: DataFrame) -> DataFrame:
 
 def run_reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what the broker, the hub and the two landing folders delivered per flight."""
+    # Spark cannot prune what a decoder parses, so the readings are left out of its schema.
+    key = StructType([SAMPLE[name] for name in SAMPLE_KEY])
+    feed = partial(read_feed, spark, data_dir)
     return reconcile_sources(
         {
-            "broker": decode_messages(read_topic(spark, data_dir), "value"),
-            "hub": decode_messages(read_feed(spark, data_dir, "hub_messages"), "body"),
-            "csv": decode_csv_files(read_feed(spark, data_dir, "landing_csv")),
-            "json": decode_json_files(read_feed(spark, data_dir, "landing_json")),
+            "broker": decode_messages(read_topic(spark, data_dir), "value", schema=key),
+            "hub": decode_messages(feed("hub_messages"), "body", schema=key),
+            "csv": decode_csv_files(feed("landing_csv"), key),
+            "json": decode_json_files(feed("landing_json"), key),
         }
     )
 

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.config import RULES, Rules
-from skysift.functions.numeric import is_finite
+from skysift.functions.numeric import is_finite, is_true
 from skysift.functions.time import floor_to
 from skysift.operators.quality import run_scored_windows
 from skysift.operators.samples import tracked
 from skysift.sources.dataset import read_table, read_telemetry
 
 
-def current_entries(flight_log: DataFrame) -> DataFrame:
-    """Each flight's latest log entry. A correction is a new entry with a higher ``entry_id``."""
-    fields = [name for name in flight_log.columns if name != "flight_id"]
+def current_entries(flight_log: DataFrame, *fields: str) -> DataFrame:
+    """These fields of each flight's latest log entry. A correction has a higher ``entry_id``."""
     latest = F.max_by(F.struct(*fields), "entry_id").alias("entry")
     return flight_log.groupBy("flight_id").agg(latest).select("flight_id", "entry.*")
 
@@ -29,7 +28,7 @@ def fleet_comparison(scored: DataFrame, flight_log: DataFrame, rules: Rules = RU
         F.sum("qc_score").alias("points"),
         F.count_if(F.col("emi_max") > rules.spike_level).alias("spikes"),
     )
-    entries = current_entries(flight_log.select("flight_id", "entry_id", "aircraft_id", "site"))
+    entries = current_entries(flight_log, "aircraft_id", "site")
     scope = (
         F.when(F.grouping("aircraft_id") == 0, "aircraft")
         .when(F.grouping("site") == 0, "site")
@@ -73,29 +72,25 @@ def calibrated_emi(
     so a window's lowest and highest reading are enough to find its highest level, and samples are
     reduced to those before any shuffle. A window in which a calibration starts is cut in pieces.
     """
-    periods = calibration_periods(calibrations)
-    cuts = periods.groupBy(floor_to("from_ms", rules.window_ms).alias("window_ms"))
-    cuts = cuts.agg(F.collect_set("from_ms").alias("cuts"))
-    latest_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("timestamp")))
-    pieces = (
-        tracked(samples)
-        .where(is_finite("emi_noise"))
-        .withColumn("window_ms", floor_to("timestamp", rules.window_ms))
-        .join(cuts, "window_ms", "left")
-        .groupBy("flight_id", "window_ms", F.coalesce(latest_cut, "window_ms").alias("piece_ms"))
-        .agg(F.count("*").alias("rows"), F.min("emi_noise").alias("low"), F.max("emi_noise").alias("high"))
+    periods = calibration_periods(calibrations).withColumnRenamed("aircraft_id", "owner")
+    aircraft = current_entries(flight_log, "aircraft_id")
+    start = F.col("piece_ms")
+    in_force = (
+        (F.col("aircraft_id") == F.col("owner"))
+        & (start >= F.col("from_ms"))
+        & ~is_true(start >= F.col("until_ms"))
     )
-    aircraft = current_entries(flight_log.select("flight_id", "entry_id", "aircraft_id"))
-    in_force = F.expr("aircraft_id = owner AND piece_ms >= from_ms AND (piece_ms < until_ms) IS NOT FALSE")
+    corrected = [F.col("gain") * F.col(end) + F.col("bias") for end in ("low", "high")]
     return (
-        pieces.join(aircraft, "flight_id", "left")
-        .join(periods.withColumnRenamed("aircraft_id", "owner"), in_force, "left")
+        _window_pieces(samples, periods, rules)
+        .join(aircraft, "flight_id", "left")
+        .join(periods, in_force, "left")
         .groupBy("flight_id", "window_ms")
         .agg(
             F.sum("rows").alias("samples"),
-            F.sum(F.expr("IF(owner IS NULL, 0, rows)")).alias("calibrated"),
+            F.sum(F.nvl2("owner", "rows", F.lit(0))).alias("calibrated"),
             F.max("high").alias("raw"),
-            F.max(F.expr("nvl(greatest(gain * low + bias, gain * high + bias), high)")).alias("level"),
+            F.max(F.coalesce(F.greatest(*corrected), "high")).alias("level"),
         )
         .groupBy("flight_id")
         .agg(
@@ -109,6 +104,25 @@ def calibrated_emi(
     )
 
 
+def _window_pieces(samples: DataFrame, periods: DataFrame, rules: Rules) -> DataFrame:
+    """The count and range of the readings in each window, cut wherever any period starts."""
+    windows = periods.groupBy(floor_to("from_ms", rules.window_ms).alias("window_ms"))
+    cuts = windows.agg(F.collect_set("from_ms").alias("cuts"))
+    latest_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("timestamp")))
+    return (
+        tracked(samples)
+        .where(is_finite("emi_noise"))
+        .withColumn("window_ms", floor_to("timestamp", rules.window_ms))
+        .join(cuts, "window_ms", "left")
+        .groupBy("flight_id", "window_ms", F.coalesce(latest_cut, "window_ms").alias("piece_ms"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("emi_noise").alias("low"),
+            F.max("emi_noise").alias("high"),
+        )
+    )
+
+
 def run_fleet_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data quality and interference across aircraft and sites, beside the whole fleet."""
     flight_log = read_table(spark, data_dir, "flight_log")

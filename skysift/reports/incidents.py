@@ -54,7 +54,7 @@ def emi_episodes(features: DataFrame) -> DataFrame:
 
 
 def anomaly_attribution(features: DataFrame, related_ms: int = 500) -> DataFrame:
-    """For every anomaly: the flight's latest spike so far, and whether it is recent enough to blame."""
+    """For every anomaly: the flight's latest spike, and whether it is recent enough to blame."""
     own_spike = F.when(F.col("emi_spike"), F.col("window_ms"))
     events = features.where("emi_spike OR perf_anomaly").select(
         "flight_id", window_ms(), "emi_spike", "perf_anomaly"

@@ -39,7 +39,7 @@ def anomaly_given_emi(features: DataFrame) -> DataFrame:
 
 
 def servo_emi_correlation(features: DataFrame) -> DataFrame:
-    """Per flight and control surface: how closely and how steeply its jitter follows interference."""
+    """Per flight and control surface: how closely and steeply its jitter follows interference."""
     moments = [
         pair_moments(finite("emi_avg"), finite(jitter_of(command))).alias(command)
         for command in COMMANDS
@@ -67,7 +67,10 @@ def lagged_emi_correlation(
     A peak at a positive lag says that jitter follows interference.
     """
     series = features.select(
-        "flight_id", window_ms(), finite("emi_avg").alias("emi"), finite("roll_jitter").alias("roll")
+        "flight_id",
+        window_ms(),
+        finite("emi_avg").alias("emi"),
+        finite("roll_jitter").alias("roll"),
     )
     pairs = {"roll": ("emi", "roll")}
     return lagged_correlations(series, "window_ms", pairs, min_lag_ms, max_lag_ms).drop("pair")
@@ -87,9 +90,8 @@ def trusted_emi_correlation(samples: DataFrame, rules: Rules = RULES) -> DataFra
         & is_finite(emi)
         & is_finite(jitter)
     )
-    windows = per_window(
-        samples, F.when(trusted, emi).alias("emi"), F.when(trusted, jitter).alias("jitter"), rules=rules
-    )
+    measures = F.when(trusted, emi).alias("emi"), F.when(trusted, jitter).alias("jitter")
+    windows = per_window(samples, *measures, rules=rules)
     windows = materialize(windows.select("flight_id", "emi", "jitter"), "trusted-windows")
     levels = windows.withColumns({"x": F.round("emi", DECIMALS), "y": F.round("jitter", DECIMALS)})
     by_value = pearson("values")

@@ -15,6 +15,7 @@ from skysift.functions.time import (
     floor_to,
 )
 from skysift.operators.samples import timed
+from skysift.operators.timeline import earlier
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.scratch import materialize
 
@@ -71,9 +72,8 @@ def _latest_clocks(arrivals: DataFrame) -> DataFrame:
     batches = batches.agg(*(F.max(clock).alias(name) for name, clock in clocks.items()))
 
     # The running maximum goes over one row per hour, and then over the batches within each hour.
-    earlier = (Window.unboundedPreceding, -1)
-    by_hour = Window.orderBy("hour").rowsBetween(*earlier)
-    in_hour = Window.partitionBy("hour").orderBy("batch").rowsBetween(*earlier)
+    by_hour = earlier(Window.orderBy("hour"))
+    in_hour = earlier(Window.partitionBy("hour").orderBy("batch"))
     until_hour = [F.max(F.max(name)).over(by_hour).alias(f"{name}_earlier") for name in clocks]
     latest = [F.greatest(F.max(n).over(in_hour), f"{n}_earlier").alias(n) for n in clocks]
     return batches.join(batches.groupBy("hour").agg(*until_hour), "hour").select("batch", *latest)

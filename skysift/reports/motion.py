@@ -32,18 +32,22 @@ def resample_attitude(samples: DataFrame, step_ms: int = 10, max_gap_ms: int = 1
     now = F.col("timestamp")
     first = floor_to(now + (step_ms - 1), step_ms)
     last = now + F.coalesce(F.col("gap") - 1, F.lit(0))
+    grid = F.when(first <= last, F.sequence(first, last, F.lit(step_ms)))
     interpolated = F.col("grid_ms") > now
 
     def angle(axis: str) -> Column:
         own = F.col("own")[axis]
         change = F.col("next")[axis] - own
         progress = (F.col("grid_ms") - now) / F.col("gap")
-        between = heading(own + turn(change) * progress) if axis == "yaw" else own + change * progress
+        if axis == "yaw":
+            between = heading(own + turn(change) * progress)
+        else:
+            between = own + change * progress
         return F.when(interpolated, between).otherwise(own).alias(axis)
 
     return (
         with_nearby(points, FLIGHT_KEY, "timestamp", following, ahead_ms=max_gap_ms)
-        .withColumn("grid_ms", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step_ms)))))
+        .withColumn("grid_ms", F.explode(grid))
         .select("flight_id", "grid_ms", *map(angle, ATTITUDE), interpolated.alias("interpolated"))
     )
 
@@ -76,7 +80,8 @@ def vibration_spectrum(
         signal_points(samples.where(is_finite("az")), ["az"])
         .groupBy(second_start, "flight_id")
         .agg(F.count("*").alias("points"), F.collect_list(point).alias("signal"))
-        .where((F.col("points") >= min_points) & F.expr("array_min(signal.az) < array_max(signal.az)"))
+        .where(F.col("points") >= min_points)
+        .where(F.array_min("signal.az") < F.array_max("signal.az"))
         .withColumn("peak", peak("signal.offset", "signal.az"))
         .select("flight_id", "second_start", "points", "peak.*")
     )

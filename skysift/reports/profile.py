@@ -90,12 +90,13 @@ def _profile_from_counts(samples: DataFrame, channels: Sequence[str]) -> DataFra
     middle = LOWER_MEDIAN.rank(F.col("usable"))
     offset = finite(value) - F.col("total") / F.col("usable")
     spread = F.sqrt(F.sum(offset * offset * count / F.col("usable")))
+    constant = F.col("min_value") == F.col("max_value")
     return (
         join_on(counts, totals, keys)
         .groupBy(*totals.drop("usable", "total").columns)
         .agg(
             F.max(F.when(F.col("below") < middle, value)).alias("median_value"),
-            F.when(F.col("min_value") == F.col("max_value"), 0.0).otherwise(spread).alias("std_value"),
+            F.when(constant, 0.0).otherwise(spread).alias("std_value"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from skysift.config import RULES, Rules
@@ -12,7 +12,7 @@ from skysift.operators.joins import join_on
 from skysift.operators.quality import too_noisy
 from skysift.operators.ranks import LOWER_MEDIAN, UPPER_MEDIAN, with_quantiles
 from skysift.operators.samples import signal_points, timed
-from skysift.operators.timeline import chain_intervals, with_nearby
+from skysift.operators.timeline import chain_intervals, latest_before, with_nearby
 from skysift.operators.windows import per_window, window_start
 from skysift.schema import ACCELEROMETER, FLIGHT_KEY, GYROSCOPE, MAGNETOMETER, WINDOW_KEY
 from skysift.sources.dataset import read_telemetry
@@ -31,12 +31,10 @@ def stuck_sensors(
     """
 
     def links(series: WindowSpec) -> dict[str, Column]:
-        earlier = series.rowsBetween(Window.unboundedPreceding, -1)
-
         def link(channel: str) -> Column:
             value, now = F.col(channel), F.col("timestamp")
-            since = F.max(F.when(value.isNotNull(), now)).over(earlier)
-            same = (value == F.last(value, True).over(earlier)) & (now - since <= max_step_ms)
+            since = latest_before(F.when(value.isNotNull(), now), series)
+            same = (value == latest_before(value, series)) & (now - since <= max_step_ms)
             return F.when(same, F.struct(since.alias("start_ms"), value.alias("stuck_value")))
 
         return {channel: link(channel) for channel in channels}

@@ -10,7 +10,8 @@ SELECT flight_id,
        min(delay) AS min_delay_ms,
        median_delay_ms,
        count(*) FILTER (delay > median_delay_ms + 2000) AS stragglers,
-       CASE WHEN median_delay_ms < -2000 THEN 'ahead' WHEN min(delay) > 2000 THEN 'behind' ELSE 'ok' END
+       CASE WHEN median_delay_ms < -2000 THEN 'ahead'
+            WHEN min(delay) > 2000 THEN 'behind' ELSE 'ok' END
            AS clock
 FROM delays
 GROUP BY flight_id, median_delay_ms

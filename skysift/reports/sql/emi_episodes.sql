@@ -1,5 +1,7 @@
 WITH spikes AS (
-    SELECT *, window_ms - 100 * row_number() OVER (PARTITION BY flight_id ORDER BY window_ms) AS episode
+    SELECT *,
+           window_ms - 100 * row_number() OVER (PARTITION BY flight_id ORDER BY window_ms)
+               AS episode
     FROM {{window_metrics}}
     WHERE emi_spike
 )

@@ -18,7 +18,8 @@ SELECT allowance_ms,
        count(*) FILTER (ahead OR behind_if_limited >= allowance_ms) AS dropped_if_limited,
        dropped / samples AS dropped_share
 FROM (
-    SELECT *, unnest([0, 500, 2000, 10000, 60000, 900000, 3600000, 86400000])::BIGINT AS allowance_ms
+    SELECT *,
+           unnest([0, 500, 2000, 10000, 60000, 900000, 3600000, 86400000])::BIGINT AS allowance_ms
     FROM judged
 )
 GROUP BY allowance_ms

@@ -8,6 +8,7 @@ SELECT flight_id, channel,
        stddev_pop(v) FILTER (isfinite(v)) AS std_value
 FROM telemetry
 UNPIVOT INCLUDE NULLS (v FOR channel IN (
-    ax, ay, az, gx, gy, gz, mx, my, mz, roll, pitch, yaw, cmd_ail, cmd_elev, cmd_rud, rssi, emi_noise
+    ax, ay, az, gx, gy, gz, mx, my, mz,
+    roll, pitch, yaw, cmd_ail, cmd_elev, cmd_rud, rssi, emi_noise
 ))
 GROUP BY ALL

@@ -4,7 +4,8 @@ WITH points AS (
     WHERE flight_id IS NOT NULL AND timestamp IS NOT NULL AND isfinite(v)
     GROUP BY ALL
 ), marked AS (
-    SELECT *, (v = lag(v) OVER w AND timestamp - lag(timestamp) OVER w <= 1000) IS NOT TRUE AS starts
+    SELECT *,
+           (v = lag(v) OVER w AND timestamp - lag(timestamp) OVER w <= 1000) IS NOT TRUE AS starts
     FROM points
     WINDOW w AS (PARTITION BY flight_id, channel ORDER BY timestamp)
 ), numbered AS (

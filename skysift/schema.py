@@ -29,3 +29,6 @@ def sample_schema(extra_readings: Sequence[str] = ()) -> StructType:
     for name in (*READINGS, *extra_readings):
         schema.add(name, DoubleType())
     return schema
+
+
+SAMPLE = sample_schema()

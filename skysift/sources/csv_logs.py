@@ -4,12 +4,11 @@ Spark's CSV reader applies one column order to all files. Each firmware version
 columns in its own order, so here every file is read by its own header.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from skysift.schema import sample_schema
+from skysift.schema import SAMPLE
 
 # A comma and the cell after it: either a quoted cell, in which "" is a quote, or a plain one.
 _CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
@@ -26,26 +25,27 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(cells, unquote)).otherwise(F.split(line, ","))
 
 
-def decode_csv_files(files: DataFrame, extra_readings: Sequence[str] = ()) -> DataFrame:
+def decode_csv_files(files: DataFrame, schema: StructType = SAMPLE) -> DataFrame:
     """The samples in CSV files, given as one row with its ``content`` per file.
 
     Every non-empty line after a file's first gives a sample. Unknown columns and surplus cells are
     ignored; a field whose cell is absent, empty or not of its type is null.
     """
-    schema = sample_schema(extra_readings)
-    names = F.array(*map(F.lit, schema.names))
-    positions = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    fields = [
-        f"try_cast(nullif(get(cells, positions[{index}]), '') AS {field.dataType.simpleString()})"
-        f" AS `{field.name}`"
-        for index, field in enumerate(schema)
-    ]
+
+    def typed(index: int, field: StructField) -> Column:
+        cell = F.expr(f"get(cells, positions[{index}])")
+        is_text = isinstance(field.dataType, StringType)
+        value = F.nullif(cell, F.lit("")) if is_text else cell.try_cast(field.dataType)
+        return value.alias(field.name)
+
+    positions = [F.array_position("header", name).cast("int") - 1 for name in schema.names]
     return (
         files.select(F.split("content", r"\r?\n").alias("lines"))
         .withColumn("header", split_cells(F.col("lines")[0]))
-        .select("lines", positions.alias("positions"))
-        .select("positions", F.posexplode("lines").alias("number", "line"))
+        .select("lines", F.array(*positions).alias("positions"))
+        # For an inner explode, Spark would add a filter that splits each file twice more.
+        .select("positions", F.posexplode_outer("lines").alias("number", "line"))
         .where("number > 0 AND line != ''")
         .select("positions", split_cells(F.col("line")).alias("cells"))
-        .selectExpr(*fields)
+        .select(*(typed(index, field) for index, field in enumerate(schema)))
     )

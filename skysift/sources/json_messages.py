@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from skysift.functions.numeric import ColumnOrName, column
-from skysift.schema import SAMPLE_FIELDS, SAMPLE_KEY, sample_schema
+from skysift.schema import SAMPLE, SAMPLE_FIELDS, SAMPLE_KEY
 from skysift.sources.dataset import read_telemetry
 
 # What older firmware calls these fields.
@@ -29,25 +29,21 @@ def with_object(messages: DataFrame, text: Column, kind: DataType, name: str) ->
     message from one with no known fields. Parsed in an array, with an empty object to mark its
     end, it does both. Unpacking that array also keeps later filters from parsing it again.
     """
-    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    closed = text.endswith("}") | F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
     wrapped = F.when(closed, F.concat(F.lit("["), text, F.lit(",{}]")))
     parsed = messages.withColumn(name, F.from_json(wrapped, ArrayType(kind), _STRICT_JSON))
     return parsed.withColumn(name, F.explode_outer(F.when(F.size(name) == 2, F.slice(name, 1, 1))))
 
 
 def decode_messages(
-    messages: DataFrame,
-    payload: str,
-    keep: Sequence[str] = (),
-    extra_readings: Sequence[str] = (),
+    messages: DataFrame, payload: str, keep: Sequence[str] = (), schema: StructType = SAMPLE
 ) -> DataFrame:
     """One row per message: the ``keep`` columns, then the sample's fields.
 
     Keys are case-sensitive and unknown ones are ignored. A missing or mistyped field is null, and
     an unreadable message gives null in every field.
     """
-    decoded = with_object(messages, payload_text(payload), sample_schema(extra_readings), "sample")
-    return decoded.select(*keep, "sample.*")
+    return with_object(messages, payload_text(payload), schema, "sample").select(*keep, "sample.*")
 
 
 def decode_leniently(messages: DataFrame, payload: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -65,18 +61,19 @@ def decode_leniently(messages: DataFrame, payload: str, keep: Sequence[str] = ()
         return text.try_cast(field.dataType).alias(field.name)
 
     parsed = with_object(messages, payload_text(payload), as_text, "fields")
-    return parsed.select(*keep, *map(typed, sample_schema()))
+    return parsed.select(*keep, *map(typed, SAMPLE))
 
 
-def decode_json_lines(lines: DataFrame, extra_readings: Sequence[str] = ()) -> DataFrame:
+def decode_json_lines(lines: DataFrame, schema: StructType = SAMPLE) -> DataFrame:
     """One sample per ``line`` that is not blank."""
     filled = lines.where(~F.col("line").rlike(r"\A *\r?\z"))
-    return decode_messages(filled, "line", extra_readings=extra_readings)
+    return decode_messages(filled, "line", schema=schema)
 
 
-def decode_json_files(files: DataFrame) -> DataFrame:
+def decode_json_files(files: DataFrame, schema: StructType = SAMPLE) -> DataFrame:
     """The samples in JSON-lines files, given as one row with its ``content`` per file."""
-    return decode_json_lines(files.select(F.explode(F.split("content", "\n")).alias("line")))
+    lines = files.select(F.explode(F.split("content", "\n")).alias("line"))
+    return decode_json_lines(lines, schema)
 
 
 def payload_keys(messages: DataFrame, payload: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -84,8 +81,11 @@ def payload_keys(messages: DataFrame, payload: str, keep: Sequence[str] = ()) ->
 
     A key that a message repeats counts once, by its last value.
     """
-    # Parsed into a map of text, "1" and 1 look alike, so every string gets a leading mark first.
-    marked = F.regexp_replace(payload_text(payload), _JSON_STRING, '"s$1"')
+    # Parsed into a map of text, "1" and 1 look alike, so every string gets a leading space first.
+    # Unless quotes can be escaped, one after every quote does that, and is much cheaper.
+    text = payload_text(payload)
+    marked = F.when(text.contains("\\"), F.regexp_replace(text, _JSON_STRING, '" $1"'))
+    marked = marked.otherwise(F.replace(text, F.lit('"'), F.lit('" ')))
     parsed = with_object(
         messages.select(*keep, marked.alias("marked")),
         F.col("marked"),
@@ -102,7 +102,7 @@ def payload_keys(messages: DataFrame, payload: str, keep: Sequence[str] = ()) ->
     first = F.substring("value", 1, 1)
     kind = (
         F.when(first.isNull(), "null")
-        .when(first == "s", "string")
+        .when(first == " ", "string")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .when(first.isin("t", "f"), "boolean")

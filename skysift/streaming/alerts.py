@@ -7,14 +7,14 @@ judged on their own first, and only the few windows at their edges are judged ag
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skysift.config import RULES
 from skysift.operators.joins import join_on
 from skysift.operators.skew import SLICE
-from skysift.operators.timeline import per_slice, time_slice
+from skysift.operators.timeline import latest_before, per_slice, time_slice
 from skysift.schema import FLIGHT_KEY, WINDOW_KEY
 from skysift.session import side_by_side
 from skysift.storage.lake import QC_WINDOWED, Lake
@@ -46,7 +46,8 @@ class Hysteresis:
             return F.count_if(condition).over(series.rowsBetween(1 - windows, 0)) == windows
 
         poor = F.col("qc_score") < self.good_score
-        return F.when(lasts(poor, self.raise_after), True).when(lasts(~poor, self.clear_after), False)
+        raises, clears = lasts(poor, self.raise_after), lasts(~poor, self.clear_after)
+        return F.when(raises, True).when(clears, False)
 
 
 def start_quality_alerts(
@@ -82,10 +83,6 @@ def _series() -> WindowSpec:
     return per_slice(FLIGHT_KEY).orderBy("window_start")
 
 
-def _latest_before(value: Column) -> Column:
-    return F.last(value, ignorenulls=True).over(_series().rowsBetween(Window.unboundedPreceding, -1))
-
-
 def _near_end(hysteresis: Hysteresis) -> Column:
     return F.lead("window_start", hysteresis.memory).over(_series()).isNull()
 
@@ -105,7 +102,7 @@ def _judge_slices(scores: DataFrame, hysteresis: Hysteresis) -> DataFrame:
     return (
         scores.withColumn(SLICE, time_slice(F.unix_millis("window_start")))
         .withColumns(places)
-        .withColumn("was_open", _latest_before(call))
+        .withColumn("was_open", latest_before(call, _series()))
         .where(edge | (call != was_open))
         .withColumn(SLICE, F.when(~edge, F.col(SLICE)))
     )
@@ -114,7 +111,7 @@ def _judge_slices(scores: DataFrame, hysteresis: Hysteresis) -> DataFrame:
 def _judge_edges(windows: DataFrame, hysteresis: Hysteresis) -> DataFrame:
     """Complete ``call`` and ``was_open``, and mark each flight's last windows as ``near_end``."""
     call = F.when(F.col("near_start"), hysteresis.call(_series())).otherwise(F.col("call"))
-    inherited = _latest_before(F.coalesce("call", "was_open"))
+    inherited = latest_before(F.coalesce("call", "was_open"), _series())
     return windows.withColumn("call", call).withColumns(
         {
             "was_open": F.coalesce("was_open", inherited, F.lit(False)),
@@ -130,7 +127,8 @@ def _transitions(judged: DataFrame) -> DataFrame:
 
 def _last_windows(judged: DataFrame) -> DataFrame:
     window = F.struct("window_start", "qc_score", F.coalesce("call", "was_open").alias("was_open"))
-    return judged.where("near_end").groupBy("flight_id").agg(F.collect_list(window).alias("windows"))
+    flights = judged.where("near_end").groupBy("flight_id")
+    return flights.agg(F.collect_list(window).alias("windows"))
 
 
 def run_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,4 +6,6 @@ SELECT flight_id,
 FROM telemetry
 WHERE flight_id IS NOT NULL AND timestamp IS NOT NULL
 WINDOW flight AS (PARTITION BY flight_id)
-QUALIFY row_number() OVER (flight ORDER BY timestamp DESC, seq DESC NULLS LAST, rssi DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    flight ORDER BY timestamp DESC, seq DESC NULLS LAST, rssi DESC NULLS LAST
+) = 1

@@ -6,10 +6,10 @@ WITH arrivals AS (
     WHERE timestamp IS NOT NULL
 ), limits AS (
     SELECT delivery,
-           max(max(timestamp)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-               - 2000 AS limit_ms
+           max(max(timestamp)) OVER earlier - 2000 AS limit_ms
     FROM arrivals
     GROUP BY delivery
+    WINDOW earlier AS (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT flight_id,
        epoch_ms(window_ms) AS window_start,

@@ -4,7 +4,8 @@ WITH marked AS (
     WHERE flight_id IS NOT NULL AND timestamp IS NOT NULL
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (silence > 2000) OVER (PARTITION BY flight_id ORDER BY timestamp) AS contact
+           count(*) FILTER (silence > 2000)
+               OVER (PARTITION BY flight_id ORDER BY timestamp) AS contact
     FROM marked
 )
 SELECT flight_id, min(timestamp) AS first_ms, max(timestamp) AS last_ms, count(*) AS samples,

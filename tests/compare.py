@@ -49,7 +49,9 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
         for name, values in zip(table.column_names, table.columns)
     }
     exact = {name: v for name, v in columns.items() if not pa.types.is_floating(v.type)}
-    coarse = {name: v.cast(pa.float32(), safe=False) for name, v in columns.items() if name not in exact}
+    coarse = {
+        name: v.cast(pa.float32(), safe=False) for name, v in columns.items() if name not in exact
+    }
     keys = pa.table({**exact, **coarse})
     order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
     return pa.table(columns).take(order)

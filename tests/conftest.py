@@ -31,6 +31,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Hours and days are UTC in any session, so the tests run 5:45 hours away from it.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -39,12 +41,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def awkward_time_zone(spark) -> None:
-    """Hours and days are UTC in any session, so tests run 5:45 hours away from it."""
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-
-
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -66,8 +66,12 @@ def write_odd_dataset(folder: Path, seed: int = 1, empty: bool = False) -> None:
             (index % 2, index // 2, row["ingest_ts"], _payload(rng, row))
             for index, row in enumerate(rng.choices(sent, k=400))
         ],
-        "landing_csv": [(f"{n}.csv", _csv_file(rng, rng.choices(sent, k=5 * n))) for n in range(14)],
-        "landing_json": [(f"{n}.json", _json_file(rng, rng.choices(sent, k=9 * n))) for n in range(8)],
+        "landing_csv": [
+            (f"{n}.csv", _csv_file(rng, rng.choices(sent, k=5 * n))) for n in range(14)
+        ],
+        "landing_json": [
+            (f"{n}.json", _json_file(rng, rng.choices(sent, k=9 * n))) for n in range(8)
+        ],
         "flight_log": _flight_log(rng),
         "emi_calibrations": _calibrations(rng),
     }
@@ -119,7 +123,8 @@ def _burst(rng: random.Random, flight_id: str | None, now: int) -> list[dict]:
 
 
 def _message(rng: random.Random, row: dict) -> str:
-    fields = {name: row[name] for name in SAMPLE_FIELDS if row[name] is not None or rng.random() < 0.5}
+    written = [name for name in SAMPLE_FIELDS if row[name] is not None or rng.random() < 0.5]
+    fields = {name: row[name] for name in written}
     text = json.dumps(fields, ensure_ascii=rng.random() < 0.5)
     if rng.random() < 0.7:
         return text

@@ -1,5 +1,6 @@
 """Building small tables of samples by hand."""
 
+import json
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skysift.schema import READINGS
+from skysift.sources.feeds import BROKER, HUB, JSON_FOLDER
 
 # 2025-03-03 00:00 UTC, the start of a window, a period, an hour and a day.
 T0 = 1_740_960_000_000
@@ -64,6 +66,22 @@ def nulls_first(row: Iterable) -> list[tuple]:
     return [(value is not None, value) for value in row]
 
 
+def deliver(folder: Path, kind: str, seq: int, **more) -> None:
+    """Add one sample to a folder, in the form that this kind of source reads."""
+    fields = {"flight_id": "A", "timestamp": T0 + 10_000 * seq, "seq": seq, **more}
+    message, path = json.dumps(fields), folder / f"part-{seq}"
+    folder.mkdir(exist_ok=True)
+    if kind == BROKER:
+        topics = ["flight-telemetry", "flight-status"]
+        pq.write_table(pa.table({"topic": topics, "value": [message.encode()] * 2}), path)
+    elif kind == HUB:
+        pq.write_table(pa.table({"body": [message.encode()]}), path)
+    elif kind == JSON_FOLDER:
+        path.write_text(f"{message}\r\n\r\n")
+    else:
+        path.write_text(f"{','.join(fields)}\n{','.join(map(str, fields.values()))}")
+
+
 class Inbox:
     """A watched folder that tests drop batches of samples into."""
 

@@ -4,8 +4,7 @@ import pytest
 
 from skysift.cli import dataset_jobs, main
 from skysift.sources.feeds import CSV_FOLDER
-from tests.samples import values
-from tests.test_ingest import deliver
+from tests.samples import deliver, values
 
 
 def test_a_rebuild_takes_in_what_the_streams_dropped(spark, lake, tmp_path, database, capsys):

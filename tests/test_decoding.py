@@ -7,7 +7,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
-from skysift.schema import READINGS, SAMPLE_FIELDS
+from skysift.schema import READINGS, SAMPLE_FIELDS, sample_schema
 from skysift.sources.csv_logs import decode_csv_files
 from skysift.sources.dataset import read_telemetry
 from skysift.sources.json_messages import (
@@ -80,11 +80,12 @@ def test_blank_json_lines_are_skipped_and_bad_ones_stay_alone(spark):
     assert filled(decode_json_files(files(spark, content, ""))) == [{"seq": 1}, {}, {"seq": 3}]
 
 
-def test_payload_keys_tell_kinds_of_value_apart(spark):
-    payload = r'{"a": 1, "b": "1", "c": NaN, "d": "true", "e": true, "f": null, "g": {"x": 1}, '
-    payload += r'"h": [], "q\"": "{", "": 0, "a": "last"}'
+@pytest.mark.parametrize("key", [" spaced ", 'an "escaped" one'])
+def test_payload_keys_tell_kinds_of_value_apart(spark, key):
+    payload = '{"a": 1, "b" : "1", "c": NaN, "d": "true", "e": true, "f": null, "g": {"x": 1}, '
+    payload += json.dumps(key) + ': "{", "h": [], "": 0, "a": "last"}'
     assert dict(values(payload_keys(messages(spark, payload, "[1]", None), "value"))) == {
-        **dict.fromkeys(["a", "b", "d", 'q"'], "string"),
+        **dict.fromkeys(["a", "b", "d", key], "string"),
         **dict.fromkeys(["c", ""], "number"),
         **{"e": "boolean", "f": "null", "g": "object", "h": "array"},
     }
@@ -115,11 +116,15 @@ def test_a_whole_dataset_survives_the_round_trip(spark, odd_dataset):
         pytest.param("", [], id="empty"),
         pytest.param("seq,ax\r\n", [], id="only a header"),
         pytest.param("ax,Seq,x,seq\n1,2,3,4", [{"ax": 1.0, "seq": 4}], id="exact names"),
-        pytest.param("seq,ax\r\n1\r\n\r\n2,3,4\r\n", [{"seq": 1}, {"seq": 2, "ax": 3}], id="ragged"),
+        pytest.param(
+            "seq,ax\r\n1\r\n\r\n2,3,4\r\n", [{"seq": 1}, {"seq": 2, "ax": 3}], id="ragged"
+        ),
         pytest.param("seq,ax\novf,1\n1.5,ovf\n,\n", [{"ax": 1.0}, {}, {}], id="not numbers"),
         pytest.param("seq\n1\nseq\n2", [{"seq": 1}, {}, {"seq": 2}], id="repeated header"),
         pytest.param("\nseq\n1", [{}, {}], id="empty header"),
-        pytest.param('"seq",flight_id\n"1","a,""b"""', [dict(seq=1, flight_id='a,"b"')], id="quoted"),
+        pytest.param(
+            '"seq",flight_id\n"1","a,""b"""', [{"seq": 1, "flight_id": 'a,"b"'}], id="quoted"
+        ),
         pytest.param('flight_id\n a \n""', [{"flight_id": " a "}, {}], id="white space is kept"),
     ],
 )
@@ -129,7 +134,7 @@ def test_csv_files(spark, content, samples):
 
 def test_each_csv_file_is_read_by_its_own_header(spark):
     logs = files(spark, "seq,ax\n1,2", "altitude,ax,seq\n9,NaN,3")
-    assert filled(decode_csv_files(logs, ["altitude"])) == [
+    assert filled(decode_csv_files(logs, sample_schema(["altitude"]))) == [
         {"seq": 1, "ax": 2.0},
         pytest.approx({"seq": 3, "ax": math.nan, "altitude": 9.0}, nan_ok=True),
     ]

@@ -1,12 +1,9 @@
 """Feeds into bronze and silver: restarts, batch cuts and schema changes."""
 
-import json
 import random
 from pathlib import Path
 from unittest.mock import MagicMock
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -20,24 +17,8 @@ from skysift.streaming.bronze import stream_bronze
 from skysift.streaming.ingest import ingest
 from skysift.streaming.job import CATCH_UP, DRAIN, Pace
 from skysift.streaming.silver import start_silver
-from tests.samples import T0, sample, values, window
-from tests.test_sequence import plain_gaps
-
-
-def deliver(folder: Path, kind: str, seq: int, **more) -> None:
-    """Add one sample to a folder, in the form that this kind of source reads."""
-    fields = {"flight_id": "A", "timestamp": T0 + 10_000 * seq, "seq": seq, **more}
-    message, path = json.dumps(fields), folder / f"part-{seq}"
-    folder.mkdir(exist_ok=True)
-    if kind == BROKER:
-        topics = ["flight-telemetry", "flight-status"]
-        pq.write_table(pa.table({"topic": topics, "value": [message.encode()] * 2}), path)
-    elif kind == HUB:
-        pq.write_table(pa.table({"body": [message.encode()]}), path)
-    elif kind == JSON_FOLDER:
-        path.write_text(f"{message}\r\n\r\n")
-    else:
-        path.write_text(f"{','.join(fields)}\n{','.join(map(str, fields.values()))}")
+from tests.brute_force import plain_gaps
+from tests.samples import T0, deliver, sample, values, window
 
 
 @pytest.mark.parametrize("kind", [BROKER, HUB, CSV_FOLDER, JSON_FOLDER])
@@ -84,7 +65,10 @@ def test_a_live_connector_gets_the_callers_options(spark, kind, columns):
     assert read_source(session, source).first()[:4] == (3, 9, None, 1)
     session.readStream.format.assert_called_once_with(kind)
     reader.options.assert_called_once_with(password="made-up")
-    assert [call.args for call in reader.option.call_args_list] == {BROKER: [("subscribe", "t")], HUB: []}[kind]
+    if kind == BROKER:
+        reader.option.assert_called_once_with("subscribe", "t")
+    else:
+        reader.option.assert_not_called()
     assert "made-up" not in repr(source)
 
 

@@ -16,6 +16,13 @@ from skysift.operators.skew import GROUP_LIMIT
 from skysift.plain_sql import load_sql
 from skysift.schema import WINDOW_KEY
 from skysift.sources.dataset import read_telemetry
+from tests.brute_force import (
+    area_under_curve,
+    huber_loss,
+    least_loss,
+    plain_k_means_cost,
+    squared_distances,
+)
 from tests.compare import assert_same_rows, dataset, run_sql
 from tests.samples import T0, frame, sample, values, window
 
@@ -28,12 +35,6 @@ BEHAVIOUR = f"""
 """
 
 
-def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
-    """The chance that a random positive example scores above a random negative one."""
-    labels = labels.astype(bool)
-    return (scores.rank()[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
-
-
 def beside_behaviour(result, data_dir: str) -> tuple[pd.DataFrame, np.ndarray]:
     """A result with one row per behaviour window, and those windows' four features."""
     found = result.withColumn("window_ms", F.unix_millis("window_start")).toPandas()
@@ -43,19 +44,6 @@ def beside_behaviour(result, data_dir: str) -> tuple[pd.DataFrame, np.ndarray]:
     return both, both[list("abcd")].to_numpy()
 
 
-def squared_distances(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-
-def plain_k_means_cost(points: np.ndarray, seed: int) -> float:
-    starts = np.random.default_rng(seed).choice(points, 4, replace=False)
-    distances, labels = ((points[:, None] - starts) ** 2).sum(axis=2), None
-    while not np.array_equal(labels, labels := distances.argmin(axis=1)):
-        distances = squared_distances(points, labels)
-    return distances.min(axis=1).sum()
-
-
 def assert_good_clustering(features: np.ndarray, labels: np.ndarray) -> None:
     points = (features - features.mean(axis=0)) / features.std(axis=0)
     assert np.all(np.diff([points[labels == state, 0].mean() for state in range(4)]) > 0)
@@ -88,7 +76,8 @@ def test_few_distinct_windows_each_get_a_state_that_the_saved_model_repeats(spar
 
 
 def test_distances_are_those_from_the_normal_windows(spark, large_or_odd):
-    found, features = beside_behaviour(states.run_unusual_windows(spark, large_or_odd), large_or_odd)
+    distances = states.run_unusual_windows(spark, large_or_odd)
+    found, features = beside_behaviour(distances, large_or_odd)
     assert found["normal"].equals(found["calm"])
     offsets = features - features[found["calm"]].mean(axis=0)
     inverse = np.linalg.inv(np.cov(features[found["calm"]].T, bias=True))
@@ -106,20 +95,6 @@ def test_there_is_no_distance_without_an_inverse(spark, rows):
     assert values(distances, "distance") == [(None,)] * 20
 
 
-def huber_loss(x: np.ndarray, y: np.ndarray, intercept, slope) -> np.ndarray:
-    miss = np.abs(y - np.asarray(intercept)[..., None] - slope * x)
-    return np.where(miss <= 0.5, miss**2 / 2, 0.5 * (miss - 0.25)).mean(axis=-1)
-
-
-def least(losses, low: float = -1e4, high: float = 1e4) -> float:
-    """The least value of a convex function, by ever finer grids."""
-    for _ in range(14):
-        grid = np.linspace(low, high, 11)
-        found = losses(grid)
-        low, high = grid[np.clip(np.argmin(found) + np.array([-1, 1]), 0, 10)]
-    return min(found)
-
-
 @pytest.mark.parametrize("limit", [GROUP_LIMIT, 60], ids=["in one task", "spread"])
 def test_robust_lines_reach_the_least_loss(spark, odd_dataset, limit):
     features = run_window_features(spark, odd_dataset).fillna("none", "flight_id")
@@ -136,13 +111,6 @@ def test_robust_lines_reach_the_least_loss(spark, odd_dataset, limit):
         assert line[4] <= 1.0001 * least_loss(x, y)
 
 
-def least_loss(x: np.ndarray, y: np.ndarray) -> float:
-    def best_with(slope: float) -> float:
-        return least(lambda intercepts: huber_loss(x, y, intercepts, slope))
-
-    return least(lambda slopes: list(map(best_with, slopes)))
-
-
 def test_instability_is_predicted_for_every_held_out_example(spark, odd_dataset):
     examples = f"""
         WITH w AS ({load_sql("window_metrics")})
@@ -175,7 +143,8 @@ def test_instability_features_do_not_look_ahead(spark):
 def test_every_flight_logged_later_gets_a_risk(spark, odd_dataset):
     flights = f"""
         SELECT flight_id, fault_found FROM ({load_sql("current_log_entries")})
-        WHERE logged_ts >= '2025-03-08 00:00:00+00' AND flight_id IN (SELECT flight_id FROM telemetry)
+        WHERE logged_ts >= '2025-03-08 00:00:00+00'
+          AND flight_id IN (SELECT flight_id FROM telemetry)
     """
     predicted = maintenance.run_predict_maintenance(spark, odd_dataset)
     assert_same_rows(predicted.drop("risk"), run_sql(flights, odd_dataset))
@@ -235,7 +204,8 @@ def test_signatures_tell_two_planted_sources_apart(spark, lake):
     samples, log = [sample(T0, flight_id="not logged", emi_noise=0.85, rssi=None)], []
     for index, site in enumerate([*sources] * 3):
         start, flight = T0 + index * DAY_MS, f"F{index}"
-        samples += window(start, 30, flight) + window(start + 300, flight_id=flight, **sources[site])
+        samples += window(start, 30, flight)
+        samples += window(start + 300, flight_id=flight, **sources[site])
         log.append((index, flight, site))
     flight_log = spark.createDataFrame(log, "entry_id long, flight_id string, site string")
     episodes = signatures.episode_traits(frame(spark, samples))

@@ -28,7 +28,8 @@ def plan(spark, odd_dataset, capsys):
 
 
 @pytest.mark.parametrize(
-    "job", [quality.run_scored_windows, quality.run_quality_rule_checks, features.run_window_features]
+    "job",
+    [quality.run_scored_windows, quality.run_quality_rule_checks, features.run_window_features],
 )
 def test_windows_take_one_shuffle_after_a_partial_aggregation(plan, job):
     steps = re.findall(r"\b(\w*Aggregate|Exchange)\b", plan(job))

@@ -130,10 +130,10 @@ def test_exporting_a_day_again_leaves_the_other_days_untouched(spark, tmp_path):
         return export_history(score_windows(frame(spark, samples)), str(tmp_path))
 
     def first_day() -> dict[Path, float]:
-        return {path: path.stat().st_mtime for path in (tmp_path / "event_day=2025-03-03").iterdir()}
+        return {path: path.stat().st_mtime for path in tmp_path.glob("event_day=2025-03-03/*")}
 
     export(window(T0 + DAY_MS - 100, rows=20))
     before = first_day()
     history = export(window(T0 + DAY_MS, rows=3))
     assert values(history, "second_start", "samples") == [(DAY_MS - 1000, 10), (DAY_MS, 3)]
-    assert first_day() == before
+    assert before and first_day() == before

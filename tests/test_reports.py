@@ -92,7 +92,8 @@ def test_clocks_are_judged_by_their_typical_and_least_delay(spark):
 def test_a_dropout_lowers_the_strict_score_and_a_pause_does_not(spark):
     starts = [CUT - 100, CUT + 10_000, CUT + 20_200]
     scored = score_windows(frame(spark, [row for start in starts for row in window(start)]))
-    assert values(scores.dropout_aware_quality(scored)) == [("A", 3, 1, 100, 10_000, 100, 300 / 103)]
+    rescored = scores.dropout_aware_quality(scored)
+    assert values(rescored) == [("A", 3, 1, 100, 10_000, 100, 300 / 103)]
 
 
 def test_a_lasting_incident_is_cut_out_once_around_its_start(spark):
@@ -104,7 +105,9 @@ def test_a_lasting_incident_is_cut_out_once_around_its_start(spark):
 
 
 def test_a_calibration_applies_from_the_middle_of_a_window(spark):
-    log = spark.createDataFrame([("A", 1, 5), ("A", 2, 7)], ["flight_id", "entry_id", "aircraft_id"])
+    log = spark.createDataFrame(
+        [("A", 1, 5), ("A", 2, 7)], ["flight_id", "entry_id", "aircraft_id"]
+    )
     start = datetime.fromtimestamp((T0 + 50) / 1000, UTC)
     calibrations = spark.createDataFrame(
         [(1, 7, start, 9.0, 9.0), (2, 7, start, 2.0, None), (3, 5, start, 9.0, 9.0)],

@@ -159,7 +159,8 @@ def test_registering_again_follows_the_table_and_copies_nothing(spark, tmp_path,
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None)
     stored = scratch.materialize(spark.range(3).coalesce(1), "numbers")
-    assert (shared or spark.sparkContext.getCheckpointDir()).split(":")[-1] in stored.inputFiles()[0]
+    folder = shared or spark.sparkContext.getCheckpointDir()
+    assert folder.split(":")[-1] in stored.inputFiles()[0]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

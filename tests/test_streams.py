@@ -21,9 +21,9 @@ from skysift.streaming.alerts import QUALITY_ALERTS, Hysteresis, start_quality_a
 from skysift.streaming.gold import start_qc_summary, start_qc_windows
 from skysift.streaming.job import CATCH_UP, DRAIN, Pace
 from skysift.streaming.status import FLIGHT_STATUS, start_flight_status
+from tests.brute_force import plain_alerts
 from tests.compare import assert_same_rows, run_sql
-from tests.samples import T0, frame, nulls_first, sample, values, window
-from tests.test_ingest import deliver
+from tests.samples import T0, deliver, frame, sample, values, window
 
 
 def forget_last_commit(lake: Lake, name: str) -> None:
@@ -131,7 +131,8 @@ def test_a_repeat_is_recognised_across_a_restart(lake, inbox):
     for pace in (CATCH_UP, DRAIN):
         inbox.deliver(window(rows=9) + frozen_clock)
         pace.wait(monitors.start_distinct_samples(inbox.stream(), lake, pace))
-    assert values(lake.live(monitors.DISTINCT_SAMPLES).read()) == [("A", 0, 9, 0), ("A", 100, 600, 1)]
+    counts = lake.live(monitors.DISTINCT_SAMPLES).read()
+    assert values(counts) == [("A", 0, 9, 0), ("A", 100, 600, 1)]
 
 
 def test_a_silence_of_exactly_the_limit_does_not_end_a_session(lake, inbox):
@@ -152,19 +153,6 @@ def test_status_is_neither_set_back_by_a_late_sample_nor_counted_twice(lake, inb
     assert values(lake.table(FLIGHT_STATUS).read()) == [("A", 2, T0, T0 + 5, 5, -60.0, 0.9)]
 
 
-def plain_alerts(windows: list[tuple], hysteresis: Hysteresis) -> list[tuple]:
-    """Each flight's transitions, from one pass over ``(start, flight, is_poor)`` in time order."""
-    states, transitions = {}, []
-    for start, flight, poor in windows:
-        is_open, streak = states.get(flight, (False, 0))
-        streak = streak + 1 if poor != is_open else 0
-        if streak == (hysteresis.clear_after if is_open else hysteresis.raise_after):
-            is_open, streak = poor, 0
-            transitions.append((flight, start - T0, "raised" if poor else "cleared"))
-        states[flight] = is_open, streak
-    return sorted(transitions, key=nulls_first)
-
-
 @pytest.mark.parametrize("hysteresis", [Hysteresis(), Hysteresis(1, 1), Hysteresis(7, 2)], ids=str)
 def test_alerts_carry_across_slices_silences_and_replayed_batches(spark, lake, hysteresis):
     rng, now, poor, windows = random.Random(6), T0, {}, []

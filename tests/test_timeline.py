@@ -7,14 +7,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from skysift.operators.fading import with_fading_average
 from skysift.operators.lags import lagged_correlations
-from skysift.operators.timeline import (
-    SLICE_MS,
-    chain_intervals,
-    with_fading_average,
-    with_nearby,
-    with_previous,
-)
+from skysift.operators.timeline import SLICE_MS, chain_intervals, with_nearby, with_previous
 from tests.samples import nulls_first, values
 
 KEY = ["flight_id"]
@@ -99,7 +94,7 @@ def test_the_fading_average_equals_its_recurrence(series, points, fade_ms):
 def test_an_echo_correlates_at_its_lag_across_a_cut_and_a_hole(spark):
     rng = random.Random(2)
     cause = {time: rng.random() for time in range(SLICE_MS - 2000, SLICE_MS + 2000, 100)}
-    rows = [("A", t, value, cause.get(t - 300)) for t, value in cause.items() if t != SLICE_MS + 900]
+    rows = [("A", t, cause[t], cause.get(t - 300)) for t in cause if t != SLICE_MS + 900]
     series = spark.createDataFrame(rows, "flight_id string, time long, cause double, echo double")
     lags = lagged_correlations(series, "time", {"pair": ("cause", "echo")}, -200, 500)
     assert values(lags, "lag_ms") == [(lag,) for lag in range(-200, 501, 100)]
