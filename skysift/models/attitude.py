@@ -1,13 +1,16 @@
 """A second opinion on the aircraft's attitude, from its raw sensors.
 
-This is a complementary filter. Gravity gives roll and pitch, and the magnetic field a heading; both
-are noisy but do not drift. The gyro gives smooth changes but drifts. At each step the filter turns
-its angle by the gyro's rate and then moves it part of the way to the measured angle:
+This is a complementary smoother. Gravity gives roll and pitch, and the magnetic field a heading;
+both are noisy but do not drift. The summed gyro rates are smooth but drift. So the gyro gives the
+shape of the motion, and the measurements shortly before and after give its level:
 
-    fused = keep * (fused + rate * elapsed) + (1 - keep) * measured
+    fused = gyro + nearby mean of (measured - gyro)
 
-Written for the difference from the aircraft's own angle, that is a fading average of small values
-which do not wrap around the circle, and it can be computed in independent slices of a flight.
+All three are taken relative to the aircraft's own angle. They are then small values that do not
+wrap around the circle, and can be computed in independent slices of a flight.
+
+Raw sensors are mounted askew, bent by the airframe's iron and sometimes dead. So each flight's are
+first calibrated against the aircraft's own angles, at the times when there is no interference.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
@@ -16,7 +19,6 @@ from pyspark.sql import functions as F
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import finite, heading, is_true, turn
 from skysift.functions.time import SECOND_MS, floor_to
-from skysift.operators.fading import with_fading_average
 from skysift.operators.samples import tracked
 from skysift.operators.timeline import with_nearby
 from skysift.operators.windows import per_window
@@ -24,13 +26,17 @@ from skysift.schema import ACCELEROMETER, ATTITUDE, FLIGHT_KEY, GYROSCOPE, MAGNE
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.scratch import materialize
 
-# The filter runs at 50 Hz, the slowest rate at which aircraft send.
+# The smoother runs at 50 Hz, the slowest rate at which aircraft send.
 STEP_MS = 20
 # The gyro is not integrated across a longer silence than this.
 MAX_STEP_MS = 100
 # Gyro readings beyond this many degrees a second are glitches.
 MAX_RATE = 1000.0
 
+# Ridge terms, which keep a calibration neutral for a flight that hardly turns.
+_GYRO_RIDGE = 1.0
+_COMPASS_RIDGE = 0.01
+
 # Angles in radians from gravity, then from the magnetic field turned into the horizontal plane.
 _TILT = {"roll_measured": "atan2(ay, az)", "pitch_measured": "atan2(-ax, hypot(ay, az))"}
 _COMPASS = """atan2(
@@ -50,39 +56,44 @@ _RATES = {
 def fuse_attitude(
     samples: DataFrame,
     rules: Rules = RULES,
-    fade_ms: int = 200,
-    tilt_limit: float = 10.0,
-    heading_limit: float = 30.0,
+    radius_ms: int = 200,
+    tilt_limit: float = 2.0,
+    heading_limit: float = 10.0,
 ) -> DataFrame:
-    """Per window: the fused angles at its end, and the mean drift of the aircraft's own from them.
+    """Per window: the fused angles at its end, and how far the aircraft's own are from them.
 
-    An angle is null where its sensors or the aircraft's own value are missing. ``drifting`` says
-    that a drift is beyond its limit, in degrees, and ``under_emi`` that this is during a spike.
+    An angle's ``drift`` is the mean difference in degrees, and its ``error`` the root mean square.
+    All are null where the angle's sensors or the aircraft's own value are missing. ``drifting``
+    says that an error is beyond its limit, and ``under_emi`` that this is during a spike.
     """
-    steps = materialize(_filter_inputs(_steps(samples), fade_ms), "attitude-steps")
-    pulls = [f"{axis}_pull" for axis in ATTITUDE]
-    filtered = with_fading_average(steps, FLIGHT_KEY, "timestamp", pulls, fade_ms)
+    steps = materialize(_comparisons(_steps(samples)), "attitude-steps")
+    calibrations = _calibrations(steps.where(~is_true(F.col("emi") > rules.spike_level)))
+    calibrated = steps.join(materialize(calibrations, "sensor-calibrations"), "flight_id", "left")
+    residuals = [residual for axis in ATTITUDE for residual in _residuals(axis)]
 
-    fused, drifts = [], []
-    for axis in ATTITUDE:
-        correction = F.when(F.col(axis).isNotNull(), F.col(f"{axis}_pull_smooth"))
-        angle = (heading if axis == "yaw" else turn)(F.col(axis) + correction)
-        when_known = F.when(correction.isNotNull(), F.col("timestamp"))
-        fused.append(F.max_by(angle, when_known).alias(f"fused_{axis}"))
-        drifts.append(F.avg(-correction).alias(f"{axis}_drift"))
-
-    tilted = F.greatest(F.abs("roll_drift"), F.abs("pitch_drift")) > tilt_limit
-    drifting = is_true(tilted | (F.abs("yaw_drift") > heading_limit))
+    def corrections(series: WindowSpec) -> dict[str, Column]:
+        nearby, columns = series.rangeBetween(-radius_ms, radius_ms), {}
+        for axis in ATTITUDE:
+            gyro = F.sum(f"{axis}_surplus").over(series)
+            columns[f"{axis}_fix"] = gyro + F.avg(F.col(f"{axis}_offset") - gyro).over(nearby)
+        return columns
+
+    inputs = calibrated.select("flight_id", "timestamp", "emi", *ATTITUDE, *residuals)
+    smoothed = with_nearby(inputs, FLIGHT_KEY, "timestamp", corrections, radius_ms, radius_ms)
+
+    measures = [measure for axis in ATTITUDE for measure in _window_measures(axis)]
+    tilted = F.greatest("roll_error", "pitch_error") > tilt_limit
+    drifting = is_true(tilted | (F.col("yaw_error") > heading_limit))
     spike = is_true(F.col("emi_max") > rules.spike_level)
     return (
-        per_window(filtered, *fused, *drifts, F.max("emi").alias("emi_max"), rules=rules)
+        per_window(smoothed, *measures, F.max("emi").alias("emi_max"), rules=rules)
         .withColumns({"drifting": drifting, "under_emi": drifting & spike})
         .drop("window_end")
     )
 
 
 def _steps(samples: DataFrame) -> DataFrame:
-    """Mean readings per filter step, with the angles that the sensors imply."""
+    """Mean readings per step, with the angles that the sensors imply."""
 
     def mean_angle(axis: str) -> Column:
         radians = F.radians(finite(axis))
@@ -102,26 +113,68 @@ def _steps(samples: DataFrame) -> DataFrame:
     )
 
 
-def _filter_inputs(steps: DataFrame, fade_ms: int) -> DataFrame:
-    """Per step and angle: the ``pull`` whose fading average is fused minus the aircraft's angle."""
+def _comparisons(steps: DataFrame) -> DataFrame:
+    """Per step and angle: measured minus own, and the change by the gyro and in the own angle."""
 
-    def pulls(series: WindowSpec) -> dict[str, Column]:
-        elapsed = F.col("timestamp") - F.lag("timestamp").over(series)
-        columns = {}
+    def compare(series: WindowSpec) -> dict[str, Column]:
+        silence = F.col("timestamp") - F.lag("timestamp").over(series)
+        columns = {"elapsed": F.when(silence <= MAX_STEP_MS, silence)}
         for axis in ATTITUDE:
             own, rate = F.col(axis), F.expr(_RATES[axis])
-            disagreement = turn(F.degrees(f"{axis}_measured") - own)
-            surplus = rate * elapsed / SECOND_MS - turn(own - F.lag(own).over(series))
-            # The average weighs its input by 1 - keep, and the gyro's surplus needs keep.
-            usable = (elapsed <= MAX_STEP_MS) & (F.abs(rate) < MAX_RATE)
-            by_gyro = F.when(usable, surplus / F.expm1(elapsed / fade_ms))
-            columns[f"{axis}_pull"] = F.zeroifnull(disagreement + F.zeroifnull(by_gyro))
+            by_gyro = F.when(F.abs(rate) < MAX_RATE, rate * columns["elapsed"] / SECOND_MS)
+            columns[f"{axis}_offset"] = turn(F.degrees(f"{axis}_measured") - own)
+            columns[f"{axis}_by_gyro"] = by_gyro
+            columns[f"{axis}_change"] = turn(own - F.lag(own).over(series))
         return columns
 
-    checked = [f"IF({axis}_measured IS NULL, NULL, {axis}) AS {axis}" for axis in ATTITUDE]
-    return with_nearby(steps, FLIGHT_KEY, "timestamp", pulls, back_ms=MAX_STEP_MS).selectExpr(
-        "flight_id", "timestamp", "emi", *checked, *(f"{axis}_pull" for axis in ATTITUDE)
-    )
+    compared = with_nearby(steps, FLIGHT_KEY, "timestamp", compare, back_ms=MAX_STEP_MS)
+    return compared.drop(*ACCELEROMETER, *GYROSCOPE, *MAGNETOMETER, *_TILT, "yaw_measured")
+
+
+def _calibrations(calm: DataFrame) -> DataFrame:
+    """Per flight, by least squares: each angle's ``bias`` and gyro ``scale``, and compass terms.
+
+    Iron in the airframe adds an error that goes with the sine and the cosine of the heading.
+    """
+    fits = {}
+    for axis in ATTITUDE:
+        change = F.col(f"{axis}_change")
+        by_gyro = F.when(change.isNotNull(), F.col(f"{axis}_by_gyro"))
+        agreement, size = (F.sum(by_gyro * other) + _GYRO_RIDGE for other in (change, by_gyro))
+        fits |= {f"{axis}_bias": F.avg(f"{axis}_offset"), f"{axis}_scale": agreement / size}
+
+    yaw = F.when(F.isnotnull("yaw_offset"), F.radians("yaw"))
+    sin, cos = F.sin(yaw), F.cos(yaw)
+    sin_sin, cos_cos = F.var_pop(sin) + _COMPASS_RIDGE, F.var_pop(cos) + _COMPASS_RIDGE
+    sin_cos = F.covar_pop(sin, cos)
+    sin_error, cos_error = F.covar_pop(sin, "yaw_offset"), F.covar_pop(cos, "yaw_offset")
+    determinant = sin_sin * cos_cos - sin_cos * sin_cos
+    fits["per_sin"] = (sin_error * cos_cos - cos_error * sin_cos) / determinant
+    fits["per_cos"] = (cos_error * sin_sin - sin_error * sin_cos) / determinant
+    fits["yaw_bias"] -= fits["per_sin"] * F.avg(sin) + fits["per_cos"] * F.avg(cos)
+    return calm.groupBy("flight_id").agg(*(fit.alias(name) for name, fit in fits.items()))
+
+
+def _residuals(axis: str) -> list[Column]:
+    """By how much the calibrated measurement, and the gyro's change, exceed the aircraft's own."""
+    bias = F.col(f"{axis}_bias")
+    if axis == "yaw":
+        bias += F.expr("per_sin * sin(radians(yaw)) + per_cos * cos(radians(yaw))")
+    by_gyro = F.col(f"{axis}_by_gyro") * F.coalesce(f"{axis}_scale", F.lit(1.0))
+    return [
+        turn(F.col(f"{axis}_offset") - F.zeroifnull(bias)).alias(f"{axis}_offset"),
+        F.zeroifnull(by_gyro - F.col(f"{axis}_change")).alias(f"{axis}_surplus"),
+    ]
+
+
+def _window_measures(axis: str) -> list[Column]:
+    correction = F.when(F.isnotnull(axis), F.col(f"{axis}_fix"))
+    fused = (heading if axis == "yaw" else turn)(F.col(axis) + correction)
+    return [
+        F.max_by(fused, F.when(correction.isNotNull(), F.col("timestamp"))).alias(f"fused_{axis}"),
+        F.avg(-correction).alias(f"{axis}_drift"),
+        F.sqrt(F.avg(correction * correction)).alias(f"{axis}_error"),
+    ]
 
 
 def run_fuse_attitude(spark: SparkSession, data_dir: str) -> DataFrame:

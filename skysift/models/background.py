@@ -19,12 +19,12 @@ def smooth_emi(
     measured = samples.where(is_finite("emi_noise"))
     windows = per_window(measured, F.avg("emi_noise").alias("emi"), rules=rules)
     series = windows.select("flight_id", window_ms(), "emi")
-    return with_fading_average(series, FLIGHT_KEY, "window_ms", ["emi"], fade_ms).select(
+    return with_fading_average(series, FLIGHT_KEY, "window_ms", "emi", fade_ms).select(
         "flight_id",
         F.timestamp_millis("window_ms").alias("window_start"),
         F.col("emi").alias("emi_avg"),
-        "emi_smooth",
-        is_true(F.col("emi") - F.col("emi_before") > surge_size).alias("surge"),
+        F.col("average").alias("emi_smooth"),
+        is_true(F.col("emi") - F.col("average_before") > surge_size).alias("surge"),
     )
 
 

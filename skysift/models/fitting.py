@@ -11,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysift.functions.numeric import TOLERANCE
+from skysift.functions.numeric import TOLERANCE, finite
 from skysift.session import side_by_side
 from skysift.storage.files import Files
 from skysift.storage.lake import Lake
@@ -29,7 +29,7 @@ def fit_scaling(rows: DataFrame, features: Sequence[str]) -> tuple[Transformer,
 
     A missing value becomes the mean. A feature that is constant, or missing throughout, becomes 0.
     """
-    moments = [F.array(F.avg(name), F.stddev_pop(name)) for name in features]
+    moments = [F.array(F.avg(name), finite(F.stddev_pop(name))) for name in features]
     terms = []
     for name, (mean, spread) in zip(features, rows.agg(*moments).first()):
         varies = spread is not None and spread > TOLERANCE

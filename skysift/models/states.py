@@ -70,7 +70,8 @@ def unusual_windows(windows: DataFrame) -> DataFrame:
 def _mahalanobis(mean: list[float], covariance: np.ndarray) -> Column:
     spread = np.sqrt(covariance.diagonal())
     if (
-        spread.min() <= TOLERANCE
+        not np.isfinite(covariance).all()
+        or spread.min() <= TOLERANCE
         or np.linalg.eigvalsh(covariance / np.outer(spread, spread)).min() < _SINGULAR
     ):
         return F.lit(None).cast("double")

@@ -1,4 +1,4 @@
-"""Exponential averages over a series' whole history, computed in independent slices of time.
+"""An exponential average over a series' whole history, computed in independent slices of time.
 
 The average is a linear recurrence. Each slice is first averaged as if nothing came before it. From
 one summary per slice follows the true average at every slice's end, and that seeds the next slice.
@@ -21,27 +21,26 @@ _SLICE_LENGTH = 60
 
 
 def with_fading_average(
-    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], fade_ms: int
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, fade_ms: int
 ) -> DataFrame:
-    """Add ``<value>_smooth``, an exponential average over the series' whole history.
+    """Add ``average``, an exponential average over the series' whole history.
 
     It starts at the first value. Each later row keeps ``exp(-elapsed / fade_ms)`` of the average
-    so far, which is added as ``<value>_before``, and takes the rest from its own value.
+    so far, which is added as ``average_before``, and takes the rest from its own value.
     Times must be distinct epoch milliseconds within a series, and values finite.
     """
-    fading = _Fading(keys, time, values, fade_ms)
+    fading = _Fading(keys, time, value, fade_ms)
     sliced = rows.withColumn(SLICE, floor_to(time, _SLICE_LENGTH * fade_ms))
     averaged = fading.within_slices(seeded(sliced, fading.seeds(sliced)))
-    ordered = per_slice(keys).orderBy(time)
-    before = {f"{name}_before": F.lag(f"{name}_smooth").over(ordered) for name in values}
-    return unseeded(averaged.withColumns(before))
+    before = F.lag("average").over(per_slice(keys).orderBy(time))
+    return unseeded(averaged.withColumn("average_before", before))
 
 
 @dataclass(frozen=True)
 class _Fading:
     keys: Sequence[str]
     time: str
-    values: Sequence[str]
+    value: str
     fade_ms: int
 
     def kept(self, elapsed: Column) -> Column:
@@ -49,46 +48,30 @@ class _Fading:
         return F.zeroifnull(F.exp(-elapsed / self.fade_ms))
 
     def within_slices(self, sliced: DataFrame) -> DataFrame:
-        """Add the averages, starting afresh in each slice."""
+        """Add the ``average``, starting afresh in each slice."""
         now, ordered = F.col(self.time), per_slice(self.keys).orderBy(self.time)
-        weights = {
-            "_own": 1 - self.kept(now - F.lag(now).over(ordered)),
-            "_to_end": self.kept(F.col(SLICE) + _SLICE_LENGTH * self.fade_ms - now),
-        }
-
-        def average(name: str) -> Column:
-            # The recurrence unrolls to a running sum once every term is faded to the slice's end.
-            own, to_end = F.col("_own") * F.col(name), F.col("_to_end")
-            past = F.sum(own * to_end).over(earlier(ordered))
-            return own + F.zeroifnull(F.try_divide(past, to_end))
-
-        averages = {f"{name}_smooth": average(name) for name in self.values}
-        return sliced.withColumns(weights).withColumns(averages).drop(*weights)
+        own = (1 - self.kept(now - F.lag(now).over(ordered))) * F.col(self.value)
+        # The recurrence unrolls to a running sum once every term is faded to the slice's end.
+        to_end = self.kept(F.col(SLICE) + _SLICE_LENGTH * self.fade_ms - now)
+        past = F.try_divide(F.sum(own * to_end).over(earlier(ordered)), to_end)
+        return sliced.withColumn("average", own + F.zeroifnull(past))
 
     def seeds(self, sliced: DataFrame) -> DataFrame:
-        """For each slice: a row with the time and the true averages of the last row before it."""
-        time, values = self.time, self.values
+        """For each slice: a row with the time and the true average of the last row before it."""
+        now, ordered = F.col(self.time), Window.partitionBy(*self.keys).orderBy(self.time)
         slices = self.within_slices(sliced).groupBy(*self.keys, SLICE)
         ends = slices.agg(
-            F.max(time).alias(time),
-            *(F.min_by(name, time).alias(f"{name}_first") for name in values),
-            *(F.max_by(f"{name}_smooth", time).alias(name) for name in values),
+            F.max(now).alias(self.time),
+            F.min_by(self.value, now).alias("first"),
+            F.max_by("average", now).alias("average"),
         )
         # On its own, a slice lets its first value stand in for all history. Take that share out,
         # and the true average is the faded sum of what each slice so far contributes.
-        ordered = Window.partitionBy(*self.keys).orderBy(time)
-        history = self.kept(F.col(time) - F.lag(time).over(ordered))
-        own = [(F.col(name) - history * F.col(f"{name}_first")).alias(name) for name in values]
-        recent = F.collect_list("_part").over(ordered.rangeBetween(-_FADED * self.fade_ms, 0))
-
-        def faded_sum(name: str) -> Column:
-            def add(total: Column, part: Column) -> Column:
-                return total + part[name] * self.kept(F.col(time) - part[time])
-
-            return F.aggregate("_recent", F.lit(0.0), add).alias(name)
-
-        return (
-            ends.withColumn("_part", F.struct(time, *own))
-            .withColumns({"_recent": recent, "_next": F.lead(SLICE).over(ordered)})
-            .select(*self.keys, time, F.col("_next").alias(SLICE), *map(faded_sum, values))
+        own = F.col("average") - self.kept(now - F.lag(now).over(ordered)) * F.col("first")
+        part = F.struct(now.alias("time"), own.alias("own"))
+        parts = F.collect_list(part).over(ordered.rangeBetween(-_FADED * self.fade_ms, 0))
+        average = F.aggregate(
+            "parts", F.lit(0.0), lambda total, p: total + p["own"] * self.kept(now - p["time"])
         )
+        following = ends.withColumns({"parts": parts, SLICE: F.lead(SLICE).over(ordered)})
+        return following.select(*self.keys, now, SLICE, average.alias(self.value))

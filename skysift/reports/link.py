@@ -17,7 +17,7 @@ def packet_loss(samples: DataFrame) -> DataFrame:
     """Per flight: messages received, repeated and lost, and counter resets, which lose nothing."""
     gap = F.col("seq_gap")
     missed = F.when(gap > 1, gap - 1).otherwise(0)
-    sent = F.col("lost") + F.col("received") - F.col("repeats")
+    sent = F.col("lost").cast("double") + F.col("received") - F.col("repeats")
     return (
         with_sequence_gap(identified(samples).select(*SAMPLE_KEY))
         .groupBy("flight_id")
@@ -26,7 +26,8 @@ def packet_loss(samples: DataFrame) -> DataFrame:
             F.count_if(gap == 0).alias("repeats"),
             F.count_if(gap < 0).alias("resets"),
             F.count_if(gap > 1).alias("loss_events"),
-            F.sum(missed).alias("lost"),
+            # One flight's garbled counters must not fail the report for all.
+            F.try_sum(missed).alias("lost"),
             F.max(missed).alias("longest_loss"),
         )
         .withColumn("loss_rate", F.col("lost") / sent)
@@ -39,13 +40,14 @@ def loss_by_signal(samples: DataFrame, rules: Rules = RULES, band_db: int = 5) -
     backwards = identified(samples).selectExpr(
         "flight_id", "~timestamp AS timestamp", "~seq AS seq", *RADIO
     )
+    band = F.try_multiply(F.floor(F.max(finite("rssi")) / band_db), F.lit(band_db))
     lost = F.col("step") > 1
     return (
         with_sequence_gap(backwards)
         .groupBy(*SAMPLE_KEY)
         .agg(
             F.max("seq_gap").alias("step"),
-            (F.floor(F.max(finite("rssi")) / band_db) * band_db).alias("rssi_band"),
+            band.alias("rssi_band"),
             (F.max(finite("emi_noise")) > rules.spike_level).alias("high_emi"),
         )
         .where("step > 0")

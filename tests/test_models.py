@@ -84,12 +84,16 @@ def test_distances_are_those_from_the_normal_windows(spark, large_or_odd):
     assert np.allclose(found["distance"], np.sqrt((offsets @ inverse * offsets).sum(axis=1)))
 
 
-@pytest.mark.parametrize("rows", [9, 10], ids=["no normal window", "pitch mirrors roll"])
-def test_there_is_no_distance_without_an_inverse(spark, rows):
+@pytest.mark.parametrize(
+    ("rows", "emi"),
+    [(9, 0.5), (10, 0.5), (10, -1e300)],
+    ids=["no normal window", "pitch mirrors roll", "garbled readings"],
+)
+def test_there_is_no_distance_without_an_inverse(spark, rows, emi):
     rng, samples = random.Random(1), []
     for start in range(T0, T0 + 2000, 100):
         swing = [0.0, rng.random()]
-        noise = {"gx": [0.0, rng.random()], "emi_noise": rng.random() / 2}
+        noise = {"gx": [0.0, rng.random()], "emi_noise": rng.random() * emi}
         samples += window(start, rows, roll=swing, pitch=swing, **noise)
     distances = states.unusual_windows(states.behaviour_windows(frame(spark, samples)))
     assert values(distances, "distance") == [(None,)] * 20
@@ -188,6 +192,21 @@ def test_fused_attitude_holds_while_the_aircrafts_own_drifts(spark):
     assert list(fused["under_emi"]) == [False] * 140 + [True] * 10
 
 
+def test_a_skewed_mount_a_weak_gyro_and_iron_near_the_compass_are_calibrated_out(spark):
+    samples = [banked_turn(ms, roll_error=4.0) for ms in range(0, 24_000, 20)]
+    for row in samples:
+        row |= {"gy": row["gy"] / 2, "gz": row["gz"] / 2, "mx": row["mx"] + 4}
+    fused = attitude.fuse_attitude(frame(spark, samples)).toPandas()
+    assert fused["roll_error"].max() < 1e-6 and fused["yaw_error"].max() < 2
+    assert not fused["drifting"].any()
+
+
+def test_the_aircrafts_own_attitude_drifts_mostly_under_interference(spark):
+    fused = attitude.run_fuse_attitude(spark, dataset("sf0.1")).toPandas()
+    calm, disturbed = fused.groupby(fused["emi_max"] > 0.8)["drifting"].mean()
+    assert calm < 0.1 and disturbed > 5 * calm
+
+
 def test_fusion_reports_every_window_and_no_invalid_angle(spark, odd_dataset):
     fused = attitude.run_fuse_attitude(spark, odd_dataset)
     windows = run_window_features(spark, odd_dataset).dropna(subset="flight_id")

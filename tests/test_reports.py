@@ -82,6 +82,12 @@ def test_repeats_and_resets_are_not_losses(spark):
     assert values(link.packet_loss(frame(spark, samples))) == [("A", 6, 1, 1, 2, 4, 3, 4 / 9)]
 
 
+def test_garbled_counters_and_signals_do_not_fail_the_link_reports(spark):
+    rows = [sample(T0 + index, index % 2 * 2**62, rssi=-1e300) for index in range(6)]
+    assert values(link.packet_loss(frame(spark, rows)), "loss_events", "lost") == [(3, None)]
+    assert values(link.loss_by_signal(frame(spark, rows)), "rssi_band", "losses") == [(None, 3)]
+
+
 def test_clocks_are_judged_by_their_typical_and_least_delay(spark):
     delays = {"ahead": [-5000, -2001, 0], "behind": [2001, 9000], "ok": [-9000, 10, 2011]}
     samples = [sample(T0, 0, name, delay) for name in delays for delay in delays[name]]

@@ -85,8 +85,8 @@ def test_the_fading_average_equals_its_recurrence(series, points, fade_ms):
         before.append(average)
         after.append(state[flight][1])
 
-    found = with_fading_average(series, KEY, "time", ["value"], fade_ms)
-    found = values(found, "flight_id", "time", "value_before", "value_smooth")
+    found = with_fading_average(series, KEY, "time", "value", fade_ms)
+    found = values(found, "flight_id", "time", "average_before", "average")
     assert [row[2] for row in found] == pytest.approx(before, abs=1e-12)
     assert [row[3] for row in found] == pytest.approx(after, abs=1e-12)
 
