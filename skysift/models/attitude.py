@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import finite, heading, is_true, turn
 from skysift.functions.time import SECOND_MS, floor_to
+from skysift.operators.joins import lookup
 from skysift.operators.samples import tracked
 from skysift.operators.timeline import with_nearby
 from skysift.operators.windows import per_window
@@ -68,7 +69,7 @@ def fuse_attitude(
     """
     steps = materialize(_comparisons(_steps(samples)), "attitude-steps")
     calibrations = _calibrations(steps.where(~is_true(F.col("emi") > rules.spike_level)))
-    calibrated = steps.join(materialize(calibrations, "sensor-calibrations"), "flight_id", "left")
+    calibrated = steps.join(lookup(calibrations, "sensor-calibrations"), "flight_id", "left")
     residuals = [residual for axis in ATTITUDE for residual in _residuals(axis)]
 
     def corrections(series: WindowSpec) -> dict[str, Column]:

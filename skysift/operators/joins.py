@@ -1,17 +1,31 @@
-"""Joins in which null is a key like any other, as it is in ``groupBy``."""
+"""Joining large tables with what is known about their groups."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skysift.storage.files import Files
+from skysift.storage.scratch import scratch_folder, write_and_read
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on null-safe equality of the keys, keeping the left side's key columns.
+# The most Parquet that is sent to every executor.
+BROADCAST_BYTES = 10 * 2**20
 
-    Put the larger side on the left. There is no broadcast hint: Spark broadcasts the right side
-    while it is under its size threshold, and beyond that shuffles and splits skewed partitions.
-    """
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join with null as a key like any other, as in ``groupBy``. The left side's keys are kept."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def lookup(rows: DataFrame, label: str) -> DataFrame:
+    """Write out the smaller side of a join, and have it broadcast if it measures small enough.
+
+    The larger side is then not shuffled, however skewed it is. Beyond that size, both sides are,
+    and adaptive execution splits the partitions of hot keys.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    stored = write_and_read(rows, folder)
+    fits = Files(rows.sparkSession).size(folder) <= BROADCAST_BYTES
+    return F.broadcast(stored) if fits else stored

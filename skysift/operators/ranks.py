@@ -7,9 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysift.operators.joins import join_on
+from skysift.operators.joins import join_on, lookup
 from skysift.operators.skew import GROUP_LIMIT, SLICE, by_group_size, with_range_slices
-from skysift.storage.scratch import materialize
 
 
 class Quantile(NamedTuple):
@@ -82,7 +81,7 @@ def _quantiles_by_bracket(
     zone = sum((v >= low).cast("int") for low in bounds[::2])
     zone += sum((v > high).cast("int") for high in bounds[1::2])
     counts = (
-        join_on(values, materialize(sketched, "brackets"), keys)
+        join_on(values, lookup(sketched, "brackets"), keys)
         .groupBy(*keys, "_size", zone.alias("_zone"), F.when(inside, v).alias(value))
         .count()
     )
@@ -96,7 +95,7 @@ def _quantiles_by_bracket(
 
     found = counts.withColumn("_reached", reached).groupBy(*keys)
     picks = [pick(quantile).alias(name) for name, quantile in quantiles.items()]
-    return materialize(found.agg(*picks), "quantiles")
+    return lookup(found.agg(*picks), "quantiles")
 
 
 def with_mean_ranks(

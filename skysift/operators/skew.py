@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysift.operators.joins import join_on
+from skysift.operators.joins import join_on, lookup
 from skysift.storage.scratch import cached, materialize
 
 # The most rows of one group that go to a single task: well under a second of work, and at most a
@@ -37,11 +37,8 @@ def by_group_size(
 
 
 def split_groups(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows outside and inside the groups whose keys are listed.
-
-    The list is written out, so Spark sees its size and broadcasts it unless it is too long.
-    """
-    keys, listed = listed.columns, materialize(listed, "listed-groups")
+    """The rows outside and inside the groups whose keys are listed."""
+    keys, listed = listed.columns, lookup(listed, "listed-groups")
     return join_on(rows, listed, keys, "left_anti"), join_on(rows, listed, keys, "left_semi")
 
 
@@ -62,8 +59,8 @@ def refine_until_done(start: DataFrame, step: Callable[[DataFrame], DataFrame])
 
     ``step`` gets the unfinished groups' state and returns their next, with a ``done`` flag.
     """
-    state = materialize(step(start), "iteration")
+    state = lookup(step(lookup(start, "iteration")), "iteration")
     while not state.where("NOT done").isEmpty():
         advanced = step(state.where("NOT done"))
-        state = materialize(advanced.unionByName(state.where("done")), "iteration")
+        state = lookup(advanced.unionByName(state.where("done")), "iteration")
     return state

@@ -10,13 +10,14 @@ from skysift.functions.time import event_time
 from skysift.operators.joins import join_on
 from skysift.operators.quality import score_windows
 from skysift.operators.samples import identified, timed
-from skysift.operators.windows import window_start
+from skysift.operators.windows import window_ms, window_start
 from skysift.plans.rebuild import store_scores
 from skysift.schema import READINGS, SAMPLE_FIELDS, SAMPLE_KEY, WINDOW_KEY
 from skysift.sources.csv_logs import decode_csv_files
 from skysift.sources.dataset import read_feed, read_telemetry, read_topic
 from skysift.sources.json_messages import decode_messages
 from skysift.storage.lake import Lake
+from skysift.storage.scratch import materialize
 from skysift.storage.tables import VersionedTable
 
 
@@ -31,10 +32,13 @@ def repair_windows(
     """Score the windows that late samples fall in again, and upsert them. Returns the version.
 
     ``samples`` must include the late ones. Windows are scored from all their rows and not adjusted
-    by the late ones, so repeating a repair changes nothing.
+    by the late ones, so repeating a repair changes nothing. Only the span of time that the late
+    samples cover is read.
     """
-    touched = timed(late).select("flight_id", window_start(rules)).distinct()
-    repaired = join_on(score_windows(samples, rules), touched, WINDOW_KEY, "left_semi")
+    touched = materialize(timed(late).select("flight_id", window_start(rules)).distinct(), "late")
+    start_ms, end_ms = touched.agg(F.min(window_ms()), F.max(window_ms()) + rules.window_ms).first()
+    span = F.col("timestamp").between(start_ms, end_ms)
+    repaired = join_on(score_windows(samples.where(span), rules), touched, WINDOW_KEY, "left_semi")
     return scores.upsert(repaired, WINDOW_KEY)
 
 

@@ -38,23 +38,32 @@ def refresh_correlations(days: DataFrame, lake: Lake) -> None:
         stored = join_on(current.read(), days.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
         parts = parts.unionByName(stored.select(*days.columns, F.lit(False).alias("is_new")))
 
-    # A flight has one row per day here, so a window over the whole flight is small.
-    flight = Window.partitionBy("flight_id")
-    so_far = flight.orderBy("refresh_day")
-    covered = F.max(F.when(~F.col("is_new"), F.col("refresh_day"))).over(flight)
-    totals = {axis: pooled_moments(axis, so_far) for axis in ATTITUDE}
-    states = (
-        parts.withColumn("covered", covered)
+    states = materialize(_state_after_each_new_day(parts), "correlation-states")
+    shown = (*HISTORY_KEY, "windows", *attitude_correlations())
+    # History first: if the job stops between the two writes, the next refresh redoes both.
+    lake.table(HISTORY).upsert(states.select(*shown), HISTORY_KEY)
+    current.upsert(states.where("is_latest").select(*shown, *ATTITUDE), FLIGHT_KEY)
+
+
+def _state_after_each_new_day(parts: DataFrame) -> DataFrame:
+    # A flight has one row per day and axis here, so a window over the whole flight is small.
+    series = Window.partitionBy("flight_id", "axis")
+    so_far = series.orderBy("refresh_day")
+    totals = {
+        "windows": F.sum("windows").over(so_far),
+        "moments": pooled_moments("moments", so_far),
+        "is_latest": F.lead("refresh_day").over(so_far).isNull(),
+    }
+    return (
+        parts.unpivot([*HISTORY_KEY, "windows", "is_new"], list(ATTITUDE), "axis", "moments")
+        .withColumn("covered", F.max(F.when(~F.col("is_new"), F.col("refresh_day"))).over(series))
         .where("NOT is_new OR covered IS NULL OR refresh_day > covered")
-        .withColumns({"windows": F.sum("windows").over(so_far), **totals})
-        .withColumn("is_latest", F.lead("refresh_day").over(so_far).isNull())
+        .withColumns(totals)
         .where("is_new")
-        .select(*HISTORY_KEY, "windows", *attitude_correlations(), *ATTITUDE, "is_latest")
+        .groupBy(*HISTORY_KEY, "windows", "is_latest")
+        .pivot("axis", list(ATTITUDE))
+        .agg(F.first("moments"))
     )
-    states = materialize(states, "correlation-states")
-    # History first: if the job stops between the two writes, the next refresh redoes both.
-    lake.table(HISTORY).upsert(states.drop(*ATTITUDE, "is_latest"), HISTORY_KEY)
-    current.upsert(states.where("is_latest").drop("is_latest"), FLIGHT_KEY)
 
 
 def run_refresh_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from skysift.functions.time import HOUR_MS
 from skysift.operators.joins import join_on
 from skysift.plans.rebuild import store_features, store_scores, store_summary
 from skysift.schema import FLIGHT_KEY
+from skysift.session import side_by_side
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.catalog import qualified, register_tables
-from skysift.storage.lake import FEATURES, GOLD_TABLES, QC_SUMMARY, QC_WINDOWED, Lake
+from skysift.storage.lake import FEATURES, GOLD_TABLES, QC_WINDOWED, Lake
 from skysift.storage.tables import Table
 
 # Each view's gold table and definition. Hours are UTC hours in any session time zone.
@@ -101,10 +102,7 @@ def run_emi_vs_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_register_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register a dataset's gold tables, and count their rows by catalog name."""
     lake, samples = Lake.scratch(spark, "gold"), read_telemetry(spark, data_dir)
-    tables = {
-        QC_WINDOWED: store_scores(samples, lake),
-        QC_SUMMARY: store_summary(lake),
-        FEATURES: store_features(samples, lake),
-    }
-    register_tables(tables, lake)
+    side_by_side(spark, lambda: store_scores(samples, lake), lambda: store_features(samples, lake))
+    store_summary(lake)
+    register_tables({name: lake.table(name) for name in GOLD_TABLES}, lake)
     return registered_rows(spark)

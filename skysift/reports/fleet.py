@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import is_finite, is_true
 from skysift.functions.time import floor_to
+from skysift.operators.joins import lookup
 from skysift.operators.quality import run_scored_windows
 from skysift.operators.samples import tracked
 from skysift.sources.dataset import read_table, read_telemetry
@@ -72,8 +73,8 @@ def calibrated_emi(
     so a window's lowest and highest reading are enough to find its highest level, and samples are
     reduced to those before any shuffle. A window in which a calibration starts is cut in pieces.
     """
-    periods = calibration_periods(calibrations).withColumnRenamed("aircraft_id", "owner")
-    aircraft = current_entries(flight_log, "aircraft_id")
+    periods = lookup(calibration_periods(calibrations), "calibration-periods")
+    aircraft = lookup(current_entries(flight_log, "aircraft_id"), "aircraft")
     start = F.col("piece_ms")
     in_force = (
         (F.col("aircraft_id") == F.col("owner"))
@@ -84,7 +85,7 @@ def calibrated_emi(
     return (
         _window_pieces(samples, periods, rules)
         .join(aircraft, "flight_id", "left")
-        .join(periods, in_force, "left")
+        .join(periods.withColumnRenamed("aircraft_id", "owner"), in_force, "left")
         .groupBy("flight_id", "window_ms")
         .agg(
             F.sum("rows").alias("samples"),

@@ -9,14 +9,13 @@ from skysift.config import RULES, Rules
 from skysift.functions.numeric import is_true
 from skysift.functions.time import SECOND_MS, floor_to
 from skysift.operators.features import run_window_features, window_features
-from skysift.operators.joins import join_on
+from skysift.operators.joins import join_on, lookup
 from skysift.operators.samples import timed
 from skysift.operators.timeline import chain_intervals, with_nearby, with_previous
 from skysift.operators.windows import window_ms
 from skysift.schema import ATTITUDE, FLIGHT_KEY
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.lake import Lake
-from skysift.storage.scratch import materialize
 
 INCIDENT_EXTRACTS = "incident_extracts"
 
@@ -101,7 +100,7 @@ def incident_extracts(
     return (
         join_on(
             timed(samples).withColumn("bucket", floor_to("timestamp", margin_ms)),
-            incidents.withColumn("bucket", buckets),
+            lookup(incidents.withColumn("bucket", buckets), "incidents"),
             ("flight_id", "bucket"),
             "inner",
         )
@@ -129,8 +128,6 @@ def run_incident_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw samples around every incident, and read back attitude and interference."""
     samples = read_telemetry(spark, data_dir)
     table = Lake.scratch(spark, INCIDENT_EXTRACTS).table(INCIDENT_EXTRACTS)
-    # Once Spark knows that the incidents are few, it does not shuffle the samples to meet them.
-    incidents = materialize(incident_starts(window_features(samples)), "incidents")
-    table.replace(incident_extracts(samples, incidents))
+    table.replace(incident_extracts(samples, incident_starts(window_features(samples))))
     shown = ("flight_id", "incident_start", "offset_ms", "seq", *ATTITUDE, "emi_noise")
     return table.read().select(*shown)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.functions.numeric import finite, is_finite
-from skysift.operators.joins import join_on
+from skysift.operators.joins import join_on, lookup
 from skysift.operators.ranks import LOWER_MEDIAN, value_counts
 from skysift.operators.skew import GROUP_LIMIT, by_group_size
 from skysift.schema import FLIGHT_KEY, READINGS
@@ -92,7 +92,7 @@ def _profile_from_counts(samples: DataFrame, channels: Sequence[str]) -> DataFra
     spread = F.sqrt(F.sum(offset * offset * count / F.col("usable")))
     constant = F.col("min_value") == F.col("max_value")
     return (
-        join_on(counts, totals, keys)
+        join_on(counts, lookup(totals, "channel-totals"), keys)
         .groupBy(*totals.drop("usable", "total").columns)
         .agg(
             F.max(F.when(F.col("below") < middle, value)).alias("median_value"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import is_finite, magnitude, turn
 from skysift.functions.time import SECOND_MS
-from skysift.operators.joins import join_on
+from skysift.operators.joins import join_on, lookup
 from skysift.operators.quality import too_noisy
 from skysift.operators.ranks import LOWER_MEDIAN, UPPER_MEDIAN, with_quantiles
 from skysift.operators.samples import signal_points, timed
@@ -115,7 +115,7 @@ def heading_jitter(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
     spinning = windows.where("heading_jitter IS NULL")
     if not spinning.isEmpty():
         measured = measured.unionByName(
-            join_on(headings, materialize(spinning, "spinning"), WINDOW_KEY, "inner")
+            join_on(headings, lookup(spinning, "spinning"), WINDOW_KEY, "inner")
             .groupBy(*WINDOW_KEY, "yaw_jitter")
             .agg(F.stddev_pop(turn(yaw - F.col("low"))).alias("heading_jitter"))
         )

@@ -32,13 +32,15 @@ def _shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into the shared folder, and read them from there.
 
-    This cuts the lineage like ``checkpoint()``, but later steps can still prune columns, and
-    Spark knows the true size when it decides whether a join may broadcast them.
+    This cuts the lineage like ``checkpoint()``, but later steps can still prune columns.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows, from the new folder that they are first written to."""
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -4,22 +4,23 @@ import re
 
 import pytest
 
-from skysift.models import background
-from skysift.operators import features, quality
+from skysift.models import attitude, background
+from skysift.operators import features, joins, quality
 from skysift.reports import estimates, fleet, incidents, interference, link, motion, scores, sensors
 from skysift.session import session_settings
 from skysift.sources.dataset import read_topic
 
 
 @pytest.fixture
-def plan(spark, odd_dataset, capsys):
+def plan(spark, odd_dataset, capsys, monkeypatch):
     """A job's physical plan, as it is when no table is small enough to broadcast."""
 
-    def of(job) -> str:
+    def of(job, broadcast_bytes: int = 0) -> str:
         settings = {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.maxMetadataStringLength": "1000",
         }
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
         with session_settings(spark, settings):
             job(spark, odd_dataset).explain()
         return capsys.readouterr().out
@@ -49,6 +50,11 @@ def test_a_report_reads_only_the_readings_it_needs(plan, job, columns):
     assert set(re.findall(r"(\w+):", schema)) == {"flight_id", "timestamp", *columns}
 
 
+def test_samples_are_not_shuffled_to_meet_a_lookup_that_measures_small(plan):
+    joined = re.findall(r"\w+Join", plan(fleet.run_calibrated_emi, joins.BROADCAST_BYTES))
+    assert joined == ["BroadcastHashJoin"] * 3
+
+
 def test_the_topic_filter_reaches_the_scan(plan):
     assert "EqualTo(topic,flight-telemetry)" in plan(read_topic)
 
@@ -61,6 +67,7 @@ def test_a_limit_per_group_applies_before_the_shuffle_too(plan, job):
 @pytest.mark.parametrize(
     "job",
     [
+        attitude.run_fuse_attitude,
         background.run_smooth_emi,
         fleet.run_calibrated_emi,
         fleet.run_fleet_comparison,
@@ -72,7 +79,7 @@ def test_a_limit_per_group_applies_before_the_shuffle_too(plan, job):
         sensors.run_heading_jitter,
     ],
 )
-def test_no_python_no_nested_loops_and_no_forced_broadcast(plan, job):
+def test_no_python_no_nested_loops_and_no_unchecked_broadcast(plan, job):
     assert not re.search(r"Python|InPandas|InArrow|Cartesian|Broadcast|SinglePartition", plan(job))
 
 
