@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 import skysift
 from skysift.config import DATABASE, RULES, TELEMETRY_TOPIC, Rules
@@ -19,6 +20,7 @@ from skysift.storage.lake import GOLD_TABLES, Lake
 from skysift.streaming.gold import stream_gold
 from skysift.streaming.ingest import ingest
 from skysift.streaming.job import DRAIN, Pace
+from skysift.streaming.progress import batch_reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -26,9 +28,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. With ``--every`` it returns only when one of its streams stops or fails."""
     args = _parser().parse_args(argv)
-    args.command(args)
-    if getattr(args, "every", None):
-        _session().streams.awaitAnyTermination()
+    for line in batch_reports(args.command(args) or []):
+        print(line, flush=True)
 
 
 def dataset_jobs() -> dict[str, Job]:
@@ -41,21 +42,22 @@ def dataset_jobs() -> dict[str, Job]:
     return jobs
 
 
-def _ingest(args: argparse.Namespace) -> None:
+def _ingest(args: argparse.Namespace) -> list[StreamingQuery]:
     """Stream a feed into bronze, and bronze into silver."""
-    ingest(_source(args), _lake(args), _pace(args), _rules(args))
+    return ingest(_source(args), _lake(args), _pace(args), _rules(args))
 
 
-def _gold(args: argparse.Namespace) -> None:
+def _gold(args: argparse.Namespace) -> list[StreamingQuery]:
     """Stream silver into the gold tables, and publish the dashboard views over them."""
     lake = _lake(args)
-    stream_gold(lake, _pace(args), _rules(args), args.database)
+    queries = stream_gold(lake, _pace(args), _rules(args), args.database)
     publish({name: lake.live(name) for name in GOLD_TABLES}, lake, args.database)
+    return queries
 
 
-def _dashboard(args: argparse.Namespace) -> None:
+def _dashboard(args: argparse.Namespace) -> list[StreamingQuery]:
     """Take a feed through every layer to the dashboard views."""
-    feed_dashboard(_source(args), _lake(args), _pace(args), _rules(args), args.database)
+    return feed_dashboard(_source(args), _lake(args), _pace(args), _rules(args), args.database)
 
 
 def _rebuild(args: argparse.Namespace) -> None:

@@ -78,10 +78,9 @@ def interference_signatures(
     at least as many days. Its ``lift`` is its share of the site's episodes over its share of all
     episodes: well above 1, the source is likely to be at the site.
     """
-    sites = current_entries(flight_log, "site")
     found = (
         with_clusters(materialize(episodes, "episodes"), FEATURES, signatures, lake, MODEL)
-        .join(sites, "flight_id", "left")
+        .join(_sites(flight_log), "flight_id", "left")
         .groupBy("site", F.col("cluster").alias("signature"))
         .agg(
             F.count("*").alias("episodes"),
@@ -103,6 +102,14 @@ def interference_signatures(
     )
 
 
+def _sites(flight_log: DataFrame) -> DataFrame:
+    """Each flight's site. The log is kept by hand, so names that differ only in case are one."""
+    name = F.upper("site").alias("name")
+    spellings = flight_log.groupBy(name).agg(F.max("site").alias("site"))
+    flights = current_entries(flight_log, "site").select("flight_id", name)
+    return flights.join(spellings, "name").drop("name")
+
+
 def run_interference_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of interference episode at each site, and which of them keep coming back."""
     episodes = episode_traits(read_telemetry(spark, data_dir))

@@ -50,7 +50,8 @@ class Pace:
             stream takes in what is there and stops; the next run resumes from the checkpoint.
         complete_until_ms: A promise that every sample timed before this is there already. Windows
             close only when later samples arrive, so when the whole fleet has landed, its last
-            windows stay open until a run makes this promise.
+            windows stay open until a run makes this promise. It takes effect after the run's first
+            batch, so such a run must not limit the rate at which it reads samples.
     """
 
     every: str | None = None
@@ -138,6 +139,7 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, database: str | None = None) -> StreamingQuery:
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        writer = writer.queryName(f"{self.name} in {self.lake.root}")
         with _STARTING, fallback_settings(self.lake.spark, _stream_settings(self.lake.spark)):
             return writer.toTable(qualified(database, self.name)) if database else writer.start()
 

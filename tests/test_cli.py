@@ -1,9 +1,13 @@
 """The command line, from a landing folder to the views."""
 
+import re
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from skysift.cli import dataset_jobs, main
 from skysift.sources.feeds import CSV_FOLDER
+from skysift.storage.tables import LiveTable
 from tests.samples import deliver, values
 
 
@@ -23,6 +27,7 @@ def test_a_rebuild_takes_in_what_the_streams_dropped(spark, lake, tmp_path, data
     main(["ingest", lake.root, f"--path={feed}", "--option=maxFilesPerTrigger=1", "--drain"])
     main(["gold", lake.root, "--drain", f"@{arguments}"])
     assert summary() == [(2, 100.0)]
+    assert re.search(r"qc_windowed in .*: batch \d.* 1 dropped as late", capsys.readouterr().out)
 
     main(["rebuild", lake.root, f"@{arguments}"])
     main(["compact", lake.root, f"--database={database}_snapshot"])
@@ -31,6 +36,14 @@ def test_a_rebuild_takes_in_what_the_streams_dropped(spark, lake, tmp_path, data
     assert summary() == [(3, 90.0)]
 
 
+def test_streams_that_keep_running_all_end_when_one_fails(spark, lake, tmp_path, monkeypatch):
+    deliver(tmp_path / "feed", CSV_FOLDER, 1)
+    monkeypatch.delattr(LiveTable, "append_batch")
+    with pytest.raises(StreamingQueryException, match="append_batch"):
+        main(["ingest", lake.root, f"--path={tmp_path / 'feed'}", "--every=100 milliseconds"])
+    assert not spark.streams.active
+
+
 def test_a_report_can_be_listed_shown_and_written(spark, odd_dataset, tmp_path, capsys):
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(dataset_jobs())

@@ -48,27 +48,26 @@ def test_the_default_source_is_a_landing_folder_and_needs_its_path(spark):
 
 
 @pytest.mark.parametrize(
-    ("kind", "columns"),
+    ("kind", "columns", "added"),
     [
-        (BROKER, "partition int, offset long, value binary"),
-        (HUB, "partition string, sequenceNumber long, body binary"),
+        (
+            BROKER,
+            "partition int, offset long, value binary",
+            {"subscribe": "t", "startingOffsets": "earliest", "minPartitions": "64"},
+        ),
+        (HUB, "partition string, sequenceNumber long, body binary", {}),
     ],
 )
-def test_a_live_connector_gets_the_callers_options(spark, kind, columns):
-    session, reader = MagicMock(), MagicMock()
-    session.readStream.format.return_value = reader
-    reader.options.return_value = reader.option.return_value = reader
-    reader.load.return_value = spark.createDataFrame([(3, 9, b'{"seq": 1}')], columns)
+def test_a_live_connector_gets_the_callers_options(spark, kind, columns, added):
+    session = MagicMock(**{"sparkContext.defaultParallelism": 64})
+    options = session.readStream.format.return_value.options
+    options.return_value.load.return_value = spark.createDataFrame([(3, 9, b'{"seq": 1}')], columns)
     # The credential is made up for the test.
     source = Source(kind, options={"password": "made-up"}, topic="t", keep_position=True)
 
     assert read_source(session, source).first()[:4] == (3, 9, None, 1)
     session.readStream.format.assert_called_once_with(kind)
-    reader.options.assert_called_once_with(password="made-up")
-    if kind == BROKER:
-        reader.option.assert_called_once_with("subscribe", "t")
-    else:
-        reader.option.assert_not_called()
+    options.assert_called_once_with(password="made-up", **added)
     assert "made-up" not in repr(source)
 
 

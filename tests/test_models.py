@@ -225,7 +225,7 @@ def test_signatures_tell_two_planted_sources_apart(spark, lake):
         start, flight = T0 + index * DAY_MS, f"F{index}"
         samples += window(start, 30, flight)
         samples += window(start + 300, flight_id=flight, **sources[site])
-        log.append((index, flight, site))
+        log.append((index, flight, site if index else site.upper()))
     flight_log = spark.createDataFrame(log, "entry_id long, flight_id string, site string")
     episodes = signatures.episode_traits(frame(spark, samples))
     found = signatures.interference_signatures(episodes, flight_log, lake, signatures=2)
