@@ -11,6 +11,7 @@ from skysift.functions.time import utc_day
 from skysift.operators.joins import join_on
 from skysift.operators.windows import per_window
 from skysift.schema import WINDOW_KEY
+from skysift.session import side_by_side
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.lake import FEATURES, QC_SUMMARY, QC_WINDOWED, SILVER, Lake
 from skysift.streaming.gold import stream_gold
@@ -71,10 +72,17 @@ def run_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_restart_drill(spark: SparkSession, data_dir: str, stops: int = 2) -> DataFrame:
     """Stream a dataset into silver and gold, stopping with windows open, and count what is there.
 
-    Every stream resumes from its checkpoint, so the counts are those of an uninterrupted run.
+    Every stream resumes from its checkpoint, so the counts are those of an uninterrupted run. As
+    in live operation, gold reads silver while silver's next batch is being written.
     """
     feed, lake = replay_telemetry(spark, data_dir, stops + 1), Lake.scratch(spark, "restarts")
-    for pace in feed.deliveries():
+
+    def stream_silver(pace: Pace) -> None:
         pace.wait(start_silver(feed.stream(), lake, pace))
-        stream_gold(lake, pace)
+
+    following = []
+    for pace in feed.deliveries():
+        side_by_side(spark, partial(stream_silver, pace), *following)
+        following = [partial(stream_gold, lake, pace)]
+    side_by_side(spark, *following)
     return rows_per_layer(lake)

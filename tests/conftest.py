@@ -34,6 +34,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # Hours and days are UTC in any session, so the tests run 5:45 hours away from it.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Some tests lose shuffle output far more often than a cluster would put up with.
+            "spark.stage.maxConsecutiveAttempts": "50",
         },
     )
     session.sparkContext.setLogLevel("OFF")
