@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skysift.operators.joins import join_on, lookup
 from skysift.operators.skew import GROUP_LIMIT, SLICE, by_group_size, with_range_slices
+from skysift.storage.scratch import materialize
 
 
 class Quantile(NamedTuple):
@@ -49,6 +50,8 @@ def with_quantiles(
         return small.withColumns(places).withColumns(shared).drop(*places)
 
     def narrow_down(large: DataFrame, size: int) -> DataFrame:
+        # Spark does not split a skewed join that directly follows another on the same keys.
+        large = materialize(large, "large-groups")
         return join_on(large, _quantiles_by_bracket(large, keys, value, quantiles, size), keys)
 
     return by_group_size(rows, keys, sort_each_group, narrow_down, limit)

@@ -71,6 +71,8 @@ def with_nearby(
     series = per_slice(keys).orderBy(time)
     return (
         rows.withColumn(SLICE, F.explode(needed_in))
+        # After a join on the keys, the window would be content with a whole series per task.
+        .repartition(SLICE, *keys)
         .withColumns(dict(columns(series)))
         .where(F.col(SLICE) == time_slice(at))
         .drop(SLICE)

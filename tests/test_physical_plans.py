@@ -55,6 +55,11 @@ def test_samples_are_not_shuffled_to_meet_a_lookup_that_measures_small(plan):
     assert joined == ["BroadcastHashJoin"] * 3
 
 
+def test_a_join_on_the_flight_does_not_undo_its_slices(plan):
+    below_window = plan(attitude.run_fuse_attitude).rpartition("Window [")[2]
+    assert re.search(r"Exchange hashpartitioning\((\w+)", below_window)[1] == "_slice"
+
+
 def test_the_topic_filter_reaches_the_scan(plan):
     assert "EqualTo(topic,flight-telemetry)" in plan(read_topic)
 
