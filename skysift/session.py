@@ -12,14 +12,18 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Joins rely on adaptive execution to split the partition of a hot key, such as a very long flight.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 DEFAULT_SETTINGS = {
+    **SKEW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins on flight_id rely on adaptive execution to split the partition of a very long flight.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression triples the time to build a plan.
