@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import finite, is_true, turn
 from skysift.models.fitting import HOLDOUT_FROM, fit_classifier, load_model, save_model
+from skysift.operators.features import too_shaky
 from skysift.operators.samples import tracked
 from skysift.operators.timeline import with_nearby
 from skysift.operators.windows import per_window, window_ms
@@ -41,7 +42,7 @@ def instability_examples(
     jitter = F.greatest(*map(F.stddev_pop, ATTITUDE))
     windows = per_window(
         tracked(samples),
-        is_true(jitter > rules.anomaly_jitter).alias("anomaly"),
+        is_true(too_shaky(jitter, rules)).alias("anomaly"),
         F.avg(emi).alias("emi"),
         F.coalesce(F.avg(F.when(second_half, emi)), F.avg(emi)).alias("emi_late"),
         # A heading about to cross north will read as yaw jitter.

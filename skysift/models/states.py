@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import TOLERANCE, is_finite
 from skysift.models.fitting import with_clusters
+from skysift.operators.features import too_shaky
 from skysift.operators.quality import too_noisy
 from skysift.operators.windows import per_window
 from skysift.schema import WINDOW_KEY
@@ -34,7 +35,7 @@ def behaviour_windows(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
         (F.count("*") >= rules.min_samples)
         & (F.max("emi_noise") < rules.emi_cap)
         & ~too_noisy(gyro, rules)
-        & (F.greatest(roll, pitch) <= rules.anomaly_jitter)
+        & ~too_shaky(F.greatest(roll, pitch), rules)
     )
     named = [value.alias(name) for name, value in zip(FEATURES, values)]
     windows = per_window(samples, normal.alias("normal"), *named, rules=rules)

@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 
 from skysift.config import RULES, Rules
 from skysift.functions.correlation import pair_moments, pearson
-from skysift.functions.numeric import share
+from skysift.functions.numeric import ColumnOrName, column, share
 from skysift.operators.windows import per_window
 from skysift.schema import ATTITUDE, COMMANDS
 from skysift.sources.dataset import read_telemetry
 
+# The relative error that summing in another order can give the deviation of angles up to 360.
+_ROUNDING = 1e-12
+
+
+def too_shaky(jitter: ColumnOrName, rules: Rules = RULES) -> Column:
+    """Whether an angle's jitter exceeds the limit. NaN does; null is undecided.
+
+    In some row orders, a deviation that equals the limit comes out a rounding step above it.
+    """
+    return column(jitter) > rules.anomaly_jitter * (1 + _ROUNDING)
+
 
 def jitter_of(channel: str) -> str:
     """The feature column that holds the jitter of an attitude angle or a command."""
@@ -32,7 +43,7 @@ def window_features(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
         F.avg("emi_noise").alias("emi_avg"),
         rules=rules,
     )
-    shaky = [F.col(jitter_of(axis)) > rules.anomaly_jitter for axis in ATTITUDE]
+    shaky = [too_shaky(jitter_of(axis), rules) for axis in ATTITUDE]
     return measured.withColumns(
         {
             "perf_anomaly": reduce(operator.or_, shaky),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import is_finite, magnitude, turn
 from skysift.functions.time import SECOND_MS
+from skysift.operators.features import too_shaky
 from skysift.operators.joins import join_on, lookup
 from skysift.operators.quality import too_noisy
 from skysift.operators.ranks import LOWER_MEDIAN, UPPER_MEDIAN, with_quantiles
@@ -119,8 +120,7 @@ def heading_jitter(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
             .groupBy(*WINDOW_KEY, "yaw_jitter")
             .agg(F.stddev_pop(turn(yaw - F.col("low"))).alias("heading_jitter"))
         )
-    limit = rules.anomaly_jitter
-    false_alarm = (F.col("yaw_jitter") > limit) & (F.col("heading_jitter") <= limit)
+    false_alarm = too_shaky("yaw_jitter", rules) & ~too_shaky("heading_jitter", rules)
     return measured.withColumn("false_alarm", false_alarm)
 
 
