@@ -20,9 +20,6 @@ from skysift.storage.scratch import materialize
 # One-off runs learn from what happened before this time and predict the rest.
 HOLDOUT_FROM = "2025-03-08T00:00:00Z"
 
-# In standard deviations: far less than the distance between two cluster centres.
-_CELL_WIDTH = 0.1
-
 
 def fit_scaling(rows: DataFrame, features: Sequence[str]) -> tuple[Transformer, VectorAssembler]:
     """Two stages that standardise finite or null columns and gather them in a vector.
@@ -64,20 +61,17 @@ def fit_classifier(
 
 
 def fit_clusters(
-    rows: DataFrame, features: Sequence[str], k: int, starts: int = 3, max_points: int = 100_000
+    rows: DataFrame, features: Sequence[str], k: int, starts: int = 3
 ) -> PipelineModel:
     """Scaling and k-means that add ``cluster``, numbered by the rising mean of the first feature.
 
-    Equal rows are merged into one weighted point, and beyond ``max_points`` rows, so are those in
-    each cell of a fine grid. Every row still counts, but the many passes of k-means no longer grow
-    with the data. One run can settle in a poor optimum, so the best of several is kept.
+    It is fitted to all rows, with equal ones merged into one weighted point. One run can settle in
+    a poor optimum, so the best of several is kept.
     """
     scale, assemble = fit_scaling(rows, features)
     axes = assemble.getInputCols()
-    cell = axes if rows.count() <= max_points else [F.floor(F.col(a) / _CELL_WIDTH) for a in axes]
-    cells = scale.transform(rows).groupBy(F.struct(*cell))
-    merged = cells.agg(*(F.avg(axis).alias(axis) for axis in axes), F.count("*").alias("weight"))
-    points = assemble.transform(materialize(merged.select(*axes, "weight"), "weighted-points"))
+    merged = scale.transform(rows).groupBy(*axes).agg(F.count("*").alias("weight"))
+    points = assemble.transform(materialize(merged, "weighted-points"))
     # Spark's k-means fails when it has fewer distinct points than clusters.
     k = min(k, points.count())
 

@@ -26,8 +26,7 @@ MIN_WINDOWS = 20
 MIN_EMI_RANGE = 0.01
 
 # Iteration stops when a step lowers the loss by no more than this fraction.
-_SETTLED_IN_TASK = 1e-13
-_SETTLED_DISTRIBUTED = 1e-9
+_SETTLED = 1e-9
 
 _LINE = ("intercept", "slope", "loss")
 
@@ -35,14 +34,14 @@ _LINE = ("intercept", "slope", "loss")
 def robust_emi_slope(features: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame:
     """Per flight: the ``intercept`` and ``slope`` with the least mean Huber ``loss``.
 
-    A flight of up to ``limit`` windows is fitted within one task. A longer one starts from the
-    mean line of its parts and is refined with one distributed aggregation per step.
+    Every flight starts from its least-squares line and takes the same steps to the same stop. Up
+    to ``limit`` windows they run within one task, and beyond that as one aggregation each.
     """
     points = features.where(is_finite("emi_avg") & is_finite("roll_jitter"))
-    points = points.selectExpr("flight_id", "window_start", "emi_avg AS x", "roll_jitter AS y")
+    points = points.selectExpr("flight_id", "emi_avg AS x", "roll_jitter AS y")
 
-    def fit_long_flights(rows: DataFrame, size: int) -> DataFrame:
-        return _fit_distributed(materialize(rows, "long-flights"), math.ceil(size / limit))
+    def fit_long_flights(rows: DataFrame, _size: int) -> DataFrame:
+        return _fit_distributed(materialize(rows, "long-flights"))
 
     def fit_short_flights(rows: DataFrame) -> DataFrame:
         return _with_line(_fittable(_gather(rows))).select("flight_id", "windows", *_LINE)
@@ -51,8 +50,8 @@ def robust_emi_slope(features: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame
     return by_group_size(points, FLIGHT_KEY, fit_short_flights, fit_long_flights, limit)
 
 
-def _gather(points: DataFrame, *parts: str) -> DataFrame:
-    return points.groupBy("flight_id", *parts).agg(
+def _gather(points: DataFrame) -> DataFrame:
+    return points.groupBy("flight_id").agg(
         F.count("*").alias("windows"),
         F.min("x").alias("low"),
         F.max("x").alias("high"),
@@ -74,7 +73,7 @@ def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
         intercept = mean_y - slope * mean_x
         miss = np.abs(y - intercept - slope * x)
         loss = np.where(miss <= KNEE, miss * miss / 2, KNEE * (miss - KNEE / 2)).mean()
-        if not previous - loss > _SETTLED_IN_TASK * loss:
+        if not previous - loss > _SETTLED * loss:
             return intercept, slope, loss
         weights, previous = KNEE / np.maximum(miss, KNEE), loss
 
@@ -87,19 +86,14 @@ def _with_line(groups: DataFrame) -> DataFrame:
     return groups.withColumn("line", fit("points.x", "points.y")).select("*", "line.*")
 
 
-def _fit_distributed(points: DataFrame, parts: int) -> DataFrame:
-    spread = points.withColumn("part", F.pmod(F.xxhash64("window_start"), F.lit(parts)))
-    start = (
-        _with_line(_gather(spread, "part"))
-        .groupBy("flight_id")
-        .agg(
-            F.sum("windows").alias("windows"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            F.avg("intercept").alias("next_intercept"),
-            F.avg("slope").alias("next_slope"),
-            F.lit(math.inf).alias("loss"),
-        )
+def _fit_distributed(points: DataFrame) -> DataFrame:
+    start = points.groupBy("flight_id").agg(
+        F.count("*").alias("windows"),
+        F.min("x").alias("low"),
+        F.max("x").alias("high"),
+        F.regr_intercept("y", "x").alias("next_intercept"),
+        F.regr_slope("y", "x").alias("next_slope"),
+        F.lit(math.inf).alias("loss"),
     )
     x, y = F.col("x"), F.col("y")
     miss = F.abs(y - F.col("next_intercept") - F.col("next_slope") * x)
@@ -121,7 +115,7 @@ def _fit_distributed(points: DataFrame, parts: int) -> DataFrame:
                 loss.alias("loss"),
                 (mean_y - slope * mean_x).alias("next_intercept"),
                 slope.alias("next_slope"),
-                (F.max(flights["loss"]) <= loss * (1 + _SETTLED_DISTRIBUTED)).alias("done"),
+                (F.max(flights["loss"]) <= loss * (1 + _SETTLED)).alias("done"),
             )
         )
 

@@ -52,12 +52,12 @@ def with_quantiles(
     def narrow_down(large: DataFrame, size: int) -> DataFrame:
         # Spark does not split a skewed join that directly follows another on the same keys.
         large = materialize(large, "large-groups")
-        return join_on(large, _quantiles_by_bracket(large, keys, value, quantiles, size), keys)
+        return join_on(large, quantiles_by_bracket(large, keys, value, quantiles, size), keys)
 
     return by_group_size(rows, keys, sort_each_group, narrow_down, limit)
 
 
-def _quantiles_by_bracket(
+def quantiles_by_bracket(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Quantile], size: int
 ) -> DataFrame:
     """Exact quantiles from two aggregations, neither of which gathers a group.

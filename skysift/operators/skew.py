@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skysift.operators.joins import join_on, lookup
 from skysift.storage.scratch import cached, materialize
+from skysift.storage.workspace import workspace
 
 # The most rows of one group that go to a single task: well under a second of work, and at most a
 # few tens of megabytes.
@@ -59,8 +60,9 @@ def refine_until_done(start: DataFrame, step: Callable[[DataFrame], DataFrame])
 
     ``step`` gets the unfinished groups' state and returns their next, with a ``done`` flag.
     """
-    state = lookup(step(lookup(start, "iteration")), "iteration")
-    while not state.where("NOT done").isEmpty():
-        advanced = step(state.where("NOT done"))
-        state = lookup(advanced.unionByName(state.where("done")), "iteration")
-    return state
+    with workspace(start.sparkSession, "iteration") as work:
+        state = work.store(step(work.store(start, "start")), "state")
+        while not state.where("NOT done").isEmpty():
+            advanced = step(state.where("NOT done"))
+            state = work.store(advanced.unionByName(state.where("done")), "state")
+        return materialize(state, "refined")

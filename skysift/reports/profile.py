@@ -2,22 +2,17 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.functions.numeric import finite, is_finite
-from skysift.operators.joins import join_on, lookup
-from skysift.operators.ranks import LOWER_MEDIAN, value_counts
+from skysift.functions.numeric import finite
+from skysift.operators.joins import join_on
+from skysift.operators.ranks import LOWER_MEDIAN, quantiles_by_bracket
 from skysift.operators.skew import GROUP_LIMIT, by_group_size
 from skysift.schema import FLIGHT_KEY, READINGS
 from skysift.sources.dataset import read_telemetry
 
-_PROFILE = """
-    flight_id string, channel string, samples bigint, null_count bigint, nonfinite_count bigint,
-    min_value double, max_value double, median_value double, std_value double
-"""
+_CHANNEL_KEY = ("flight_id", "channel")
 
 
 def sensor_profile(
@@ -25,82 +20,52 @@ def sensor_profile(
 ) -> DataFrame:
     """Per flight and channel: missing and invalid readings, and the range and spread of the rest.
 
-    The median is exact, the lower middle value for an even count. A flight of up to ``limit``
-    samples is profiled within one task. A longer one is profiled from the counts of its distinct
-    readings, which are few, since sensors have a fixed resolution.
+    One aggregate gives all but the median, which is exact: the lower middle value for an even
+    count. It is found by sorting for up to ``limit`` samples, and by counting ranks beyond that.
     """
-    return by_group_size(
-        samples.select("flight_id", *channels),
+    totals = samples.groupBy("flight_id").agg(*map(_statistics, channels))
+    totals = totals.unpivot("flight_id", list(channels), "channel", "statistics")
+    medians = by_group_size(
+        samples.select("flight_id", *(finite(name).alias(name) for name in channels)),
         FLIGHT_KEY,
-        lambda short: short.groupBy("flight_id").applyInArrow(_profile_flight, _PROFILE),
-        lambda long, _size: _profile_from_counts(long, channels),
+        lambda short: _medians_by_sorting(short, channels),
+        lambda long, size: _medians_by_rank(long, channels, size),
         limit,
     )
+    return join_on(totals, medians, _CHANNEL_KEY).select(
+        *_CHANNEL_KEY, "statistics.extent.*", "median_value", "statistics.std_value"
+    )
 
 
-def _profile_flight(flight: pa.Table) -> pa.Table:
-    readings = flight.drop_columns("flight_id")
-    values = np.array([channel.to_numpy() for channel in readings.columns])
-    usable = np.isfinite(values)
-    counts = usable.sum(axis=1)
-    nulls = np.array([channel.null_count for channel in readings.columns])
-    ascending = np.sort(np.where(usable, values, np.inf))
-
-    def at_rank(rank: np.ndarray | int) -> np.ndarray:
-        return np.where(counts, ascending[np.arange(counts.size), rank - 1], 0.0)
-
-    def mean(terms: np.ndarray) -> np.ndarray:
-        return terms.sum(axis=1, where=usable) / np.maximum(counts, 1)
-
-    median = at_rank((counts + 1) // 2)
-    offsets = values - median[:, None]
-    statistics = {
-        "min_value": at_rank(1),
-        "max_value": at_rank(counts),
-        "median_value": median,
-        "std_value": np.sqrt(mean(offsets * offsets) - mean(offsets) ** 2),
-    }
-    return pa.table(
-        {
-            "flight_id": pa.repeat(flight["flight_id"][0], counts.size),
-            "channel": readings.column_names,
-            "samples": np.full(counts.size, flight.num_rows),
-            "null_count": nulls,
-            "nonfinite_count": flight.num_rows - nulls - counts,
-            **{name: pa.array(value, mask=counts == 0) for name, value in statistics.items()},
-        }
+def _statistics(channel: str) -> Column:
+    usable = finite(channel)
+    low, high = F.min(usable), F.max(usable)
+    extent = F.struct(
+        F.count("*").alias("samples"),
+        (F.count("*") - F.count(channel)).alias("null_count"),
+        (F.count(channel) - F.count(usable)).alias("nonfinite_count"),
+        low.alias("min_value"),
+        high.alias("max_value"),
     )
+    spread = F.when(low == high, 0.0).otherwise(F.stddev_pop(usable))
+    return F.struct(extent.alias("extent"), spread.alias("std_value")).alias(channel)
 
 
-def _profile_from_counts(samples: DataFrame, channels: Sequence[str]) -> DataFrame:
-    keys, value, count = ("flight_id", "channel"), F.col("value"), F.col("count")
-    # Times 0, an infinity is NaN too. Invalid readings then all sort after the usable ones.
-    readings = samples.unpivot("flight_id", list(channels), "channel", "value")
-    readings = readings.withColumn("value", F.coalesce(finite(value), value * 0))
-    counts = value_counts(readings, keys, "value")
-    totals = counts.groupBy(*keys).agg(
-        F.sum(count).alias("samples"),
-        F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
-        F.sum(F.when(F.isnan(value), count).otherwise(0)).alias("nonfinite_count"),
-        F.min(finite(value)).alias("min_value"),
-        F.max(finite(value)).alias("max_value"),
-        F.sum(F.when(is_finite(value), count)).alias("usable"),
-        F.sum(finite(value) * count).alias("total"),
-    )
-    middle = LOWER_MEDIAN.rank(F.col("usable"))
-    offset = finite(value) - F.col("total") / F.col("usable")
-    spread = F.sqrt(F.sum(offset * offset * count / F.col("usable")))
-    constant = F.col("min_value") == F.col("max_value")
+def _medians_by_sorting(readings: DataFrame, channels: Sequence[str]) -> DataFrame:
+    middle = F.get(F.sort_array("values"), LOWER_MEDIAN.rank(F.size("values")).cast("int") - 1)
     return (
-        join_on(counts, lookup(totals, "channel-totals"), keys)
-        .groupBy(*totals.drop("usable", "total").columns)
-        .agg(
-            F.max(F.when(F.col("below") < middle, value)).alias("median_value"),
-            F.when(constant, 0.0).otherwise(spread).alias("std_value"),
-        )
+        readings.groupBy("flight_id")
+        .agg(*(F.collect_list(name).alias(name) for name in channels))
+        .unpivot("flight_id", list(channels), "channel", "values")
+        .select(*_CHANNEL_KEY, middle.alias("median_value"))
     )
 
 
+def _medians_by_rank(readings: DataFrame, channels: Sequence[str], size: int) -> DataFrame:
+    values = readings.unpivot("flight_id", list(channels), "channel", "value")
+    return quantiles_by_bracket(values, _CHANNEL_KEY, "value", {"median_value": LOWER_MEDIAN}, size)
+
+
 def run_sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and invalid readings, range and spread for every channel of every flight."""
     return sensor_profile(read_telemetry(spark, data_dir))

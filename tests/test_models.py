@@ -58,11 +58,10 @@ def test_flight_states_are_about_as_tight_as_the_best_of_ten_runs(spark, large_o
     assert_good_clustering(features, found["state"].to_numpy())
 
 
-def test_clustering_merged_points_is_as_good(spark):
-    windows = states.behaviour_windows(read_telemetry(spark, dataset("sf0.1")))
-    labelled = fit_clusters(windows, states.FEATURES, 4, max_points=100).transform(windows)
-    found, features = beside_behaviour(labelled.select(*WINDOW_KEY, "cluster"), dataset("sf0.1"))
-    assert_good_clustering(features, found["cluster"].to_numpy())
+def test_four_close_points_among_many_rows_get_four_clusters(spark):
+    rows = spark.range(100_001).selectExpr("id % 2 * 100D + id % 4 / 1000 AS x")
+    labelled = fit_clusters(rows, ["x"], 4).transform(rows)
+    assert [n for _, n in values(labelled.select("x", "cluster").distinct())] == [0, 1, 2, 3]
 
 
 @pytest.mark.parametrize("levels", [[0.1], [0.1, 0.5], [0.1] * 300 + [0.2, 0.3, 0.9]], ids=len)
