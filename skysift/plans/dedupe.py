@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.operators.samples import identified
-from skysift.operators.skew import split_groups
 from skysift.schema import READINGS, SAMPLE_FIELDS, SAMPLE_KEY
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.lake import Lake
@@ -16,20 +15,13 @@ def dedupe_samples(samples: DataFrame) -> DataFrame:
     """Keep each sample's earliest copy whole, and count its ``copies`` and distinct ``versions``.
 
     Copies taken in at the same time are ordered by their readings, nulls last, so the choice does
-    not depend on row order. Few samples have copies, and only those are compared in full: a count
-    over hashes of the key finds them.
+    not depend on row order. Both aggregates combine rows before they shuffle, so endless resends do
+    not fill a task.
     """
-    hashed = identified(samples).withColumn("key_hash", F.xxhash64(*SAMPLE_KEY))
-    repeats = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
-    single, repeated = split_groups(hashed, repeats)
-    kept = single.selectExpr(*SAMPLE_FIELDS, "ingest_ts", "1L AS copies", "1L AS versions")
-    return kept.unionByName(_earliest_copies(repeated))
-
-
-def _earliest_copies(samples: DataFrame) -> DataFrame:
-    """Both steps combine rows before they shuffle, so endless resends do not fill a task."""
-    versions = samples.groupBy(*SAMPLE_FIELDS).agg(
-        F.min("ingest_ts").alias("ingest_ts"), F.count("*").alias("copies")
+    versions = (
+        identified(samples)
+        .groupBy(*SAMPLE_FIELDS)
+        .agg(F.min("ingest_ts").alias("ingest_ts"), F.count("*").alias("copies"))
     )
     readings = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in READINGS)
     return (

@@ -6,9 +6,11 @@ import pytest
 
 from skysift.models import attitude, background
 from skysift.operators import features, joins, quality
+from skysift.plans.dedupe import dedupe_samples
 from skysift.reports import estimates, fleet, incidents, interference, link, motion, scores, sensors
+from skysift.reports.profile import run_sensor_profile
 from skysift.session import session_settings
-from skysift.sources.dataset import read_topic
+from skysift.sources.dataset import read_telemetry, read_topic
 
 
 @pytest.fixture
@@ -60,6 +62,11 @@ def test_a_join_on_the_flight_does_not_undo_its_slices(plan):
     assert re.search(r"Exchange hashpartitioning\((\w+)", below_window)[1] == "_slice"
 
 
+def test_deduplication_is_one_scan_without_a_join(plan):
+    steps = plan(lambda spark, folder: dedupe_samples(read_telemetry(spark, folder)))
+    assert steps.count("FileScan") == 1 and "Join" not in steps
+
+
 def test_the_topic_filter_reaches_the_scan(plan):
     assert "EqualTo(topic,flight-telemetry)" in plan(read_topic)
 
@@ -81,6 +88,7 @@ def test_a_limit_per_group_applies_before_the_shuffle_too(plan, job):
         link.run_loss_by_signal,
         link.run_packet_loss,
         motion.run_command_response_lag,
+        run_sensor_profile,
         sensors.run_heading_jitter,
     ],
 )
