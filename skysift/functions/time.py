@@ -13,6 +13,8 @@ DAY_MS = 24 * HOUR_MS
 # Spark keeps timestamps as 64-bit microseconds, which overflow a little beyond this.
 MAX_EPOCH_MS = 9 * 10**15
 
+_LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
+
 
 def is_time(epoch_ms: ColumnOrName) -> Column:
     """Whether a clock value fits a timestamp. One garbled value must not fail a whole job."""
@@ -24,9 +26,16 @@ def event_time(epoch_ms: ColumnOrName = "timestamp") -> Column:
     return F.when(is_time(epoch_ms), F.timestamp_millis(epoch_ms))
 
 
+def minus(epoch_ms: ColumnOrName, other_ms: Column | int) -> Column:
+    """A difference that stops at the ends of the 64-bit range, where a garbled clock may lie."""
+    value, other = column(epoch_ms), F.lit(other_ms)
+    nearest_end = F.when(value > other, _LONG_MAX).when(value < other, _LONG_MIN)
+    return F.coalesce(F.try_subtract(value, other), nearest_end)
+
+
 def floor_to(epoch_ms: ColumnOrName, step_ms: int) -> Column:
     """The start of the epoch-aligned span that holds the given millisecond."""
-    return column(epoch_ms) - F.pmod(epoch_ms, F.lit(step_ms))
+    return minus(epoch_ms, F.pmod(epoch_ms, F.lit(step_ms)))
 
 
 def start_of(time: ColumnOrName, step_ms: int) -> Column:
@@ -41,7 +50,7 @@ def utc_day(time: ColumnOrName) -> Column:
 
 def arrival_delay_ms() -> Column:
     """How long after its own clock a sample was taken in; negative if that clock runs ahead."""
-    return F.unix_millis("ingest_ts") - F.col("timestamp")
+    return minus(F.unix_millis("ingest_ts"), F.col("timestamp"))
 
 
 def duration(milliseconds: int) -> str:

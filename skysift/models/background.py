@@ -7,6 +7,7 @@ from skysift.config import RULES, Rules
 from skysift.functions.numeric import is_finite, is_true
 from skysift.functions.time import SECOND_MS
 from skysift.operators.fading import with_fading_average
+from skysift.operators.samples import dated
 from skysift.operators.windows import per_window, window_ms
 from skysift.schema import FLIGHT_KEY
 from skysift.sources.dataset import read_telemetry
@@ -16,7 +17,7 @@ def smooth_emi(
     samples: DataFrame, rules: Rules = RULES, fade_ms: int = SECOND_MS, surge_size: float = 0.3
 ) -> DataFrame:
     """Per window: mean interference, its fading average, and whether it surged above that."""
-    measured = samples.where(is_finite("emi_noise"))
+    measured = dated(samples).where(is_finite("emi_noise"))
     windows = per_window(measured, F.avg("emi_noise").alias("emi"), rules=rules)
     series = windows.select("flight_id", window_ms(), "emi")
     return with_fading_average(series, FLIGHT_KEY, "window_ms", "emi", fade_ms).select(

@@ -30,8 +30,8 @@ def jitter_of(channel: str) -> str:
     return f"{channel.removeprefix('cmd_')}_jitter"
 
 
-def window_features(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """The ``features`` table: jitter, interference and two flags for every window.
+def window_features(samples: DataFrame, rules: Rules = RULES, *more: Column) -> DataFrame:
+    """The ``features`` table: jitter, interference, any ``more`` and two flags for every window.
 
     Jitter is the plain population standard deviation, so a heading that crosses north reads as a
     large one. A flag is null where missing readings leave it undecided.
@@ -41,6 +41,7 @@ def window_features(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
         *(F.stddev_pop(channel).alias(jitter_of(channel)) for channel in ATTITUDE + COMMANDS),
         F.max("emi_noise").alias("emi_max"),
         F.avg("emi_noise").alias("emi_avg"),
+        *more,
         rules=rules,
     )
     shaky = [too_shaky(jitter_of(axis), rules) for axis in ATTITUDE]

@@ -46,7 +46,7 @@ def with_score(windows: DataFrame, rules: Rules = RULES) -> DataFrame:
     return windows.withColumns({**flags, "qc_score": score})
 
 
-def sensor_stats(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
+def sensor_stats(samples: DataFrame, rules: Rules = RULES, *more: Column) -> DataFrame:
     """Per window: rows, the spread of each inertial axis, interference and best signal."""
     return per_window(
         samples,
@@ -55,13 +55,14 @@ def sensor_stats(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
         F.max("emi_noise").alias("emi_max"),
         F.avg("emi_noise").alias("emi_avg"),
         F.max("rssi").alias("rssi_max"),
+        *more,
         rules=rules,
     )
 
 
-def score_windows(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """The ``qc_windowed`` table: every window's statistics, flags and score."""
-    return with_score(sensor_stats(samples, rules), rules)
+def score_windows(samples: DataFrame, rules: Rules = RULES, *more: Column) -> DataFrame:
+    """The ``qc_windowed`` table: each window's statistics, any ``more``, flags and score."""
+    return with_score(sensor_stats(samples, rules, *more), rules)
 
 
 def summarize_quality(scored: DataFrame, rules: Rules = RULES) -> DataFrame:

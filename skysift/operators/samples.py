@@ -10,7 +10,12 @@ from skysift.functions.time import is_time
 
 
 def timed(samples: DataFrame) -> DataFrame:
-    """Samples with a usable clock value."""
+    """Samples with a clock value, however wrong it may be."""
+    return samples.where("timestamp IS NOT NULL")
+
+
+def dated(samples: DataFrame) -> DataFrame:
+    """Samples whose clock value fits a timestamp, for results that are keyed by one."""
     return samples.where(is_time("timestamp"))
 
 

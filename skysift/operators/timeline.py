@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skysift.functions.numeric import ColumnOrName
-from skysift.functions.time import MINUTE_MS
+from skysift.functions.time import MINUTE_MS, minus
 from skysift.operators.skew import SLICE
 
 SLICE_MS = MINUTE_MS
@@ -67,15 +67,17 @@ def with_nearby(
     or ``lead`` finds beyond the reach may or may not be, and has to be ignored.
     """
     at = F.col(time)
-    needed_in = F.sequence(time_slice(at - ahead_ms), time_slice(at + back_ms))
-    series = per_slice(keys).orderBy(time)
+    needed_in = F.sequence(time_slice(minus(at, ahead_ms)), time_slice(minus(at, -back_ms)))
+    # Counted from its slice, no time is so large that the bounds of a range frame overflow.
+    series = per_slice(keys).orderBy("_offset")
     return (
         rows.withColumn(SLICE, F.explode(needed_in))
         # After a join on the keys, the window would be content with a whole series per task.
         .repartition(SLICE, *keys)
+        .withColumn("_offset", at - F.col(SLICE) * SLICE_MS)
         .withColumns(dict(columns(series)))
         .where(F.col(SLICE) == time_slice(at))
-        .drop(SLICE)
+        .drop(SLICE, "_offset")
     )
 
 

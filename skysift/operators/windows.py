@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysift.config import RULES, Rules
-from skysift.functions.time import duration, floor_to
+from skysift.functions.time import duration, event_time, floor_to, is_time
 from skysift.operators.samples import timed
 
 # On a stream, the struct column that carries the watermark on to a further aggregation.
@@ -12,8 +12,8 @@ STREAM_WINDOW = "_window"
 
 
 def window_start(rules: Rules = RULES) -> Column:
-    """The start of the half-open, epoch-aligned window that holds a timed sample."""
-    return F.timestamp_millis(floor_to("timestamp", rules.window_ms)).alias("window_start")
+    """The start of the half-open, epoch-aligned window that holds a sample."""
+    return event_time(floor_to("timestamp", rules.window_ms)).alias("window_start")
 
 
 def per_window(samples: DataFrame, *measures: Column, rules: Rules = RULES) -> DataFrame:
@@ -21,7 +21,8 @@ def per_window(samples: DataFrame, *measures: Column, rules: Rules = RULES) -> D
 
     Samples without a time are skipped, repeats count, and samples without a flight form a flight
     of their own. The window is part of the shuffle key, so long flights spread evenly.
-    A stream must have a watermark on ``ts``.
+    Where the clock is beyond the range of timestamps, the window has null bounds.
+    A stream must have a watermark on ``ts``, and cannot hold such windows.
     """
     if samples.isStreaming:
         key = F.window("ts", duration(rules.window_ms))
@@ -29,8 +30,8 @@ def per_window(samples: DataFrame, *measures: Column, rules: Rules = RULES) -> D
     else:
         # A plain number is a cheaper hash key than Spark's window struct.
         samples, key = timed(samples), floor_to("timestamp", rules.window_ms)
-        start = F.timestamp_millis(STREAM_WINDOW)
-        end = F.timestamp_millis(F.col(STREAM_WINDOW) + rules.window_ms)
+        start_ms = F.when(is_time(STREAM_WINDOW), F.col(STREAM_WINDOW))
+        start, end = F.timestamp_millis(start_ms), F.timestamp_millis(start_ms + rules.window_ms)
     grouped = samples.groupBy("flight_id", key.alias(STREAM_WINDOW)).agg(*measures)
     rest = grouped.columns[2:] + ([STREAM_WINDOW] if samples.isStreaming else [])
     return grouped.select("flight_id", start.alias("window_start"), end.alias("window_end"), *rest)
@@ -39,3 +40,20 @@ def per_window(samples: DataFrame, *measures: Column, rules: Rules = RULES) -> D
 def window_ms() -> Column:
     """A window's start in epoch milliseconds, for arithmetic along a flight's timeline."""
     return F.unix_millis("window_start").alias("window_ms")
+
+
+def exact_window_ms(rules: Rules = RULES) -> Column:
+    """A measure for ``per_window``: ``window_ms``, also for a window with null bounds."""
+    return floor_to(F.min("timestamp"), rules.window_ms).alias("window_ms")
+
+
+def dated_windows(windows: DataFrame) -> DataFrame:
+    """The windows that have bounds, for results that are keyed by a timestamp."""
+    return windows.where("window_start IS NOT NULL")
+
+
+def on_timeline(windows: DataFrame) -> DataFrame:
+    """Windows with ``window_ms``: all that were measured with it, or else the dated ones."""
+    if "window_ms" in windows.columns:
+        return windows
+    return dated_windows(windows).withColumn("window_ms", window_ms())

@@ -9,7 +9,7 @@ from skysift.config import RULES, Rules
 from skysift.functions.time import event_time
 from skysift.operators.joins import join_on
 from skysift.operators.quality import score_windows
-from skysift.operators.samples import identified, timed
+from skysift.operators.samples import dated, identified
 from skysift.operators.windows import window_ms, window_start
 from skysift.plans.rebuild import store_scores
 from skysift.schema import READINGS, SAMPLE_FIELDS, SAMPLE_KEY, WINDOW_KEY
@@ -35,7 +35,7 @@ def repair_windows(
     by the late ones, so repeating a repair changes nothing. Only the span of time that the late
     samples cover is read.
     """
-    touched = materialize(timed(late).select("flight_id", window_start(rules)).distinct(), "late")
+    touched = materialize(dated(late).select("flight_id", window_start(rules)).distinct(), "late")
     start_ms, end_ms = touched.agg(F.min(window_ms()), F.max(window_ms()) + rules.window_ms).first()
     span = F.col("timestamp").between(start_ms, end_ms)
     repaired = join_on(score_windows(samples.where(span), rules), touched, WINDOW_KEY, "left_semi")

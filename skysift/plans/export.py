@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from skysift.functions.time import SECOND_MS, start_of, utc_day
 from skysift.operators.quality import run_scored_windows
+from skysift.operators.windows import dated_windows
 from skysift.storage.scratch import scratch_folder
 
 
 def second_history(scored: DataFrame) -> DataFrame:
     """Roll scored windows up to whole seconds, dated by ``event_day``."""
     return (
-        scored.groupBy("flight_id", start_of("window_start", SECOND_MS).alias("second_start"))
+        dated_windows(scored)
+        .groupBy("flight_id", start_of("window_start", SECOND_MS).alias("second_start"))
         .agg(
             F.count("*").alias("windows"),
             F.sum("count").alias("samples"),

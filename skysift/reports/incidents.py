@@ -10,9 +10,9 @@ from skysift.functions.numeric import is_true
 from skysift.functions.time import SECOND_MS, floor_to
 from skysift.operators.features import run_window_features, window_features
 from skysift.operators.joins import join_on, lookup
-from skysift.operators.samples import timed
+from skysift.operators.samples import dated
 from skysift.operators.timeline import chain_intervals, with_nearby, with_previous
-from skysift.operators.windows import window_ms
+from skysift.operators.windows import dated_windows, window_ms
 from skysift.schema import ATTITUDE, FLIGHT_KEY
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.lake import Lake
@@ -27,7 +27,7 @@ def spike_chains(
 
     Each measure is how to combine a value, such as ``sum``, and that value for one window.
     """
-    spikes = features.where("emi_spike").select(
+    spikes = dated_windows(features.where("emi_spike")).select(
         "flight_id",
         F.unix_millis("window_start").alias("start_ms"),
         F.unix_millis("window_end").alias("end_ms"),
@@ -55,7 +55,7 @@ def emi_episodes(features: DataFrame) -> DataFrame:
 def anomaly_attribution(features: DataFrame, related_ms: int = 500) -> DataFrame:
     """For every anomaly: the flight's latest spike, and whether it is recent enough to blame."""
     own_spike = F.when(F.col("emi_spike"), F.col("window_ms"))
-    events = features.where("emi_spike OR perf_anomaly").select(
+    events = dated_windows(features.where("emi_spike OR perf_anomaly")).select(
         "flight_id", window_ms(), "emi_spike", "perf_anomaly"
     )
     spike = F.coalesce(own_spike, "earlier_spike")
@@ -99,7 +99,7 @@ def incident_extracts(
     rest = [name for name in samples.columns if name != "flight_id"]
     return (
         join_on(
-            timed(samples).withColumn("bucket", floor_to("timestamp", margin_ms)),
+            dated(samples).withColumn("bucket", floor_to("timestamp", margin_ms)),
             lookup(incidents.withColumn("bucket", buckets), "incidents"),
             ("flight_id", "bucket"),
             "inner",

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from skysift.config import RULES, Rules
 from skysift.functions.correlation import pair_moments, pearson, slope
 from skysift.functions.numeric import DECIMALS, finite, is_finite, is_true, share
-from skysift.operators.features import attitude_moments, jitter_of, run_window_features
+from skysift.operators.features import (
+    attitude_moments,
+    jitter_of,
+    run_window_features,
+    window_features,
+)
 from skysift.operators.lags import lagged_correlations
 from skysift.operators.quality import any_missing, too_noisy
 from skysift.operators.ranks import Quantile, with_mean_ranks, with_quantiles
-from skysift.operators.windows import per_window, window_ms
+from skysift.operators.windows import exact_window_ms, on_timeline, per_window
 from skysift.schema import ACCELEROMETER, ATTITUDE, COMMANDS, FLIGHT_KEY, GYROSCOPE
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.scratch import materialize
@@ -66,9 +71,9 @@ def lagged_emi_correlation(
 
     A peak at a positive lag says that jitter follows interference.
     """
-    series = features.select(
+    series = on_timeline(features).select(
         "flight_id",
-        window_ms(),
+        "window_ms",
         finite("emi_avg").alias("emi"),
         finite("roll_jitter").alias("roll"),
     )
@@ -169,7 +174,8 @@ def run_servo_emi_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_lagged_emi_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether roll jitter follows interference, and how much later."""
-    return lagged_emi_correlation(run_window_features(spark, data_dir))
+    samples = read_telemetry(spark, data_dir)
+    return lagged_emi_correlation(window_features(samples, RULES, exact_window_ms()))
 
 
 def run_trusted_emi_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from skysift.functions.time import (
     arrival_delay_ms,
     floor_to,
 )
-from skysift.operators.samples import timed
+from skysift.operators.samples import dated
 from skysift.operators.timeline import earlier
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.scratch import materialize
@@ -35,7 +35,7 @@ def lateness_tradeoff(
     this rule skips because their clock runs ahead.
     """
     window_end = floor_to("timestamp", rules.window_ms) + rules.window_ms
-    arrivals = timed(samples).groupBy(
+    arrivals = dated(samples).groupBy(
         floor_to(F.unix_millis("ingest_ts"), batch_ms).alias("batch"),
         window_end.alias("window_end"),
         (arrival_delay_ms() < -max_lead_ms).alias("ahead"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import finite, share
-from skysift.functions.time import arrival_delay_ms
+from skysift.functions.time import arrival_delay_ms, minus
 from skysift.operators.ranks import LOWER_MEDIAN, with_quantiles
 from skysift.operators.samples import identified, tracked
 from skysift.operators.sequence import with_sequence_gap
@@ -80,7 +80,7 @@ def clock_offsets(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
             F.count("*").alias("samples"),
             F.min("delay").alias("min_delay_ms"),
             F.max("median").alias("median_delay_ms"),
-            F.count_if(F.col("delay") - F.col("median") > allowance).alias("stragglers"),
+            F.count_if(minus("delay", F.col("median")) > allowance).alias("stragglers"),
         )
         .withColumn("clock", verdict)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skysift.functions.numeric import DECIMALS, finite, heading, is_finite, turn
 from skysift.functions.time import SECOND_MS, floor_to
 from skysift.operators.lags import lagged_correlations
-from skysift.operators.samples import signal_points, tracked
+from skysift.operators.samples import dated, signal_points, tracked
 from skysift.operators.timeline import with_nearby
 from skysift.schema import ATTITUDE, COMMANDS, FLIGHT_KEY, GYROSCOPE
 from skysift.sources.dataset import read_telemetry
@@ -30,7 +30,7 @@ def resample_attitude(samples: DataFrame, step_ms: int = 10, max_gap_ms: int = 1
 
     # Each point yields the grid times from itself up to, but not including, the next point.
     now = F.col("timestamp")
-    first = floor_to(now + (step_ms - 1), step_ms)
+    first = F.try_add(now, F.pmod(-(now % step_ms), F.lit(step_ms)))
     last = now + F.coalesce(F.col("gap") - 1, F.lit(0))
     grid = F.when(first <= last, F.sequence(first, last, F.lit(step_ms)))
     interpolated = F.col("grid_ms") > now
@@ -77,7 +77,7 @@ def vibration_spectrum(
     second_start = F.timestamp_millis(floor_to("timestamp", SECOND_MS)).alias("second_start")
     point = F.struct(F.pmod("timestamp", F.lit(SECOND_MS)).alias("offset"), "az")
     return (
-        signal_points(samples.where(is_finite("az")), ["az"])
+        signal_points(dated(samples).where(is_finite("az")), ["az"])
         .groupBy(second_start, "flight_id")
         .agg(F.count("*").alias("points"), F.collect_list(point).alias("signal"))
         .where(F.col("points") >= min_points)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import share
 from skysift.functions.time import SECOND_MS
-from skysift.operators.quality import any_missing, run_scored_windows, with_score
+from skysift.operators.quality import any_missing, run_scored_windows, score_windows, with_score
 from skysift.operators.timeline import with_nearby
-from skysift.operators.windows import per_window, window_ms
+from skysift.operators.windows import exact_window_ms, on_timeline, per_window
 from skysift.schema import ACCELEROMETER, FLIGHT_KEY, GYROSCOPE
 from skysift.sources.dataset import read_telemetry
 
@@ -55,7 +55,7 @@ def dropout_aware_quality(
     ``max_dropout_ms`` is a pause in sending and does not count.
     """
     windows = with_nearby(
-        scored.select("flight_id", window_ms(), "qc_score"),
+        on_timeline(scored).select("flight_id", "window_ms", "qc_score"),
         FLIGHT_KEY,
         "window_ms",
         lambda series: {"previous_ms": F.lag("window_ms").over(series)},
@@ -123,7 +123,8 @@ def run_worst_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_dropout_aware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's total dropouts, and its score once they are counted."""
-    return dropout_aware_quality(run_scored_windows(spark, data_dir))
+    samples = read_telemetry(spark, data_dir)
+    return dropout_aware_quality(score_windows(samples, RULES, exact_window_ms()))
 
 
 def run_score_versus_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from skysift.operators.features import too_shaky
 from skysift.operators.joins import join_on, lookup
 from skysift.operators.quality import too_noisy
 from skysift.operators.ranks import LOWER_MEDIAN, UPPER_MEDIAN, with_quantiles
-from skysift.operators.samples import signal_points, timed
+from skysift.operators.samples import dated, signal_points
 from skysift.operators.timeline import chain_intervals, latest_before, with_nearby
 from skysift.operators.windows import per_window, window_start
 from skysift.schema import ACCELEROMETER, FLIGHT_KEY, GYROSCOPE, MAGNETOMETER, WINDOW_KEY
@@ -97,7 +97,7 @@ def heading_jitter(samples: DataFrame, rules: Rules = RULES) -> DataFrame:
     an anomaly that was raised only because the heading crossed north.
     """
     yaw, low, high = F.col("yaw"), F.min("yaw"), F.max("yaw")
-    headings = timed(samples).where(is_finite(yaw)).select("flight_id", window_start(rules), yaw)
+    headings = dated(samples).where(is_finite(yaw)).select("flight_id", window_start(rules), yaw)
     # One pass is enough if no value lies half a turn from the lowest, or just those west of north.
     west = yaw >= 180
     around_north = (

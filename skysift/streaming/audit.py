@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skysift.config import RULES, Rules
 from skysift.functions.time import utc_day
 from skysift.operators.joins import join_on
+from skysift.operators.samples import dated
 from skysift.operators.windows import per_window
 from skysift.schema import WINDOW_KEY
 from skysift.session import side_by_side
@@ -36,7 +37,7 @@ def late_rows(samples: DataFrame, streamed: DataFrame, rules: Rules = RULES) ->
 
     One watermark covers all flights, so a single fast clock can make every other flight late.
     """
-    totals = per_window(samples, F.count("*").alias("total"), rules=rules)
+    totals = per_window(dated(samples), F.count("*").alias("total"), rules=rules)
     kept = F.coalesce("count", F.lit(0))
     return join_on(totals, streamed.select(*WINDOW_KEY, "count"), WINDOW_KEY).select(
         *WINDOW_KEY, kept.alias("kept"), (F.col("total") - kept).alias("dropped")

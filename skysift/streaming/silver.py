@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import is_true
 from skysift.functions.time import is_time
-from skysift.operators.samples import timed
+from skysift.operators.samples import dated
 from skysift.operators.sequence import (
     as_silver,
     fullest_slice,
@@ -96,7 +96,7 @@ class _SilverWriter:
             recent = written.where(F.col("timestamp") > wait_from_ms - 2 * SLICE_MS)
             lasts = lasts.where(F.col("timestamp") < wait_from_ms).union(recent.select(*SAMPLE_KEY))
         # A garbled clock value must not make the rest of its flight look late.
-        flights = timed(lasts).groupBy("flight_id").agg(F.max(position()).alias("last"))
+        flights = dated(lasts).groupBy("flight_id").agg(F.max(position()).alias("last"))
         self._reached.upsert(flights, FLIGHT_KEY, batch_id)
 
 

@@ -56,9 +56,9 @@ def test_windows_are_half_open_and_aligned_to_the_epoch(spark):
     assert counts == [(-100, 1), (0, 2), (100, 1), (4100, 1)]
 
 
-def test_a_garbled_clock_value_does_not_fail_the_job(spark):
+def test_a_garbled_clock_value_gives_a_window_without_bounds(spark):
     scored = score_windows(frame(spark, map(sample, [T0, 2**63 - 1, -(2**63)])))
-    assert values(scored, "window_start") == [(0,)]
+    assert values(scored, "window_start", "count") == [(None, 1), (None, 1), (0, 1)]
 
 
 def test_flights_are_told_apart_by_their_exact_name(spark):
