@@ -199,7 +199,10 @@ def _settle_copies(table: pa.Table) -> list[pa.Table]:
     table = table.sort_by(_CORPUS_ORDER)
     _, codes = Texts.of(table["text"]).distinct()
     earliest = run_starts(np.maximum.accumulate(codes))
-    return [table.filter(earliest), _joined(table.select(_SPAN_COLUMNS).filter(~earliest))]
+    # A repeated row brings the same stretch at the same place, which is not a copy of itself.
+    elsewhere = np.any([run_starts(table[name].to_numpy()) for name, _ in _CORPUS_ORDER], axis=0)
+    copies = table.select(_SPAN_COLUMNS).filter(elsewhere & ~earliest)
+    return [table.filter(earliest), _joined(copies)]
 
 
 def _joined(spans: pa.Table) -> pa.Table:

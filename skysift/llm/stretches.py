@@ -33,9 +33,10 @@ def cut_stretches(texts: Texts, width: int) -> Stretches:
     """Stretches that hold every window of every text exactly once, in order."""
     changes, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for offset in range(0, len(texts.data) - width + 1, _SWEEP):
-        changed, smallest = _anchor_changes(texts.data[offset : offset + _SWEEP + width - 1], width)
-        changes.append(changed + offset)
-        anchors.append(smallest)
+        # Sweeps overlap by a window, so that a text is cut alike wherever it lies in its batch.
+        changed, smallest = _anchor_changes(texts.data[offset : offset + _SWEEP + width], width)
+        changes.append(changed[offset > 0 :] + offset)
+        anchors.append(smallest[offset > 0 :])
     changes, anchors = np.concatenate(changes), np.concatenate(anchors)
 
     stops = np.maximum(texts.bounds[1:] - width + 1, texts.bounds[:-1])
