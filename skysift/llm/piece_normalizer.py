@@ -23,12 +23,13 @@ class Aligned(NamedTuple):
 
     texts: Texts
     origins: np.ndarray
-    # Where each source text ends, without the white space that was trimmed from it.
+    # Where each source text begins and ends, without the white space that is trimmed from it.
+    begins: np.ndarray
     ends: np.ndarray
 
     def keep(self, kept: np.ndarray) -> "Aligned":
         texts = Texts(self.texts.data[kept], running_total(kept)[self.texts.bounds])
-        return Aligned(texts, self.origins[kept], self.ends)
+        return self._replace(texts=texts, origins=self.origins[kept])
 
 
 def space_marks(texts: Texts) -> np.ndarray:
@@ -58,7 +59,10 @@ class Normalizer:
 
     def _apply_rules(self, texts: Texts) -> Aligned:
         if not self.character_map:
-            return Aligned(texts, np.arange(len(texts.data), dtype=np.int32), texts.bounds[1:])
+            origins = np.arange(len(texts.data), dtype=np.int32)
+            origins = np.maximum.accumulate(origins * ~texts.continuations())
+            begins = self._begins(texts, origins, texts.data == _SPACE)
+            return Aligned(texts, origins, begins, texts.bounds[1:])
         trie_bytes = int.from_bytes(self.character_map[:4], "little")
         trie = np.frombuffer(self.character_map, "<u4", trie_bytes // 4, 4).astype(np.int64)
         replacements = np.frombuffer(self.character_map, np.uint8, offset=4 + trie_bytes)
@@ -71,9 +75,17 @@ class Normalizer:
         replaced = terminators[np.searchsorted(terminators, value)] - value
         lengths = np.where(matched > 0, replaced, sizes) * applies
         sources = np.where(matched > 0, len(texts.data) + value, starts)
-        data = np.concatenate([texts.data, replacements])[ranges(sources, lengths)]
+        pool = np.concatenate([texts.data, replacements])
         bounds = running_total(lengths)[np.searchsorted(starts, texts.bounds)]
-        return Aligned(Texts(data, bounds), np.repeat(starts, lengths), texts.bounds[1:])
+        begins = self._begins(texts, starts, ~applies | (lengths == 1) & (pool[sources] == _SPACE))
+        mapped = Texts(pool[ranges(sources, lengths)], bounds)
+        return Aligned(mapped, np.repeat(starts, lengths), begins, texts.bounds[1:])
+
+    def _begins(self, texts: Texts, places: np.ndarray, is_space: np.ndarray) -> np.ndarray:
+        if not self.remove_extra_whitespaces:
+            return texts.bounds[:-1]
+        others = np.append(places[~is_space], len(texts.data))
+        return others[np.searchsorted(others, texts.bounds[:-1])]
 
 
 def _longest_rules(trie: np.ndarray, texts: Texts, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,11 +140,10 @@ def _trim_ends(aligned: Aligned) -> Aligned:
 
 def _prefix_space(aligned: Aligned, prefixed: np.ndarray) -> Aligned:
     texts = aligned.texts
-    first = np.append(aligned.origins, np.int32(0))[texts.bounds[:-1]]
-    origin = np.where(np.diff(texts.bounds) > 0, first, aligned.ends)[prefixed]
     places = texts.bounds[:-1][prefixed]
     longer = Texts(np.insert(texts.data, places, _SPACE), texts.bounds + running_total(prefixed))
-    return Aligned(longer, np.insert(aligned.origins, places, origin), aligned.ends)
+    origins = np.insert(aligned.origins, places, aligned.begins[prefixed])
+    return aligned._replace(texts=longer, origins=origins)
 
 
 def _mark_spaces(aligned: Aligned) -> Aligned:
@@ -140,4 +151,5 @@ def _mark_spaces(aligned: Aligned) -> Aligned:
     space = texts.data == _SPACE
     data = np.frombuffer(texts.data.tobytes().replace(b" ", SPACE_MARK), np.uint8)
     bounds = texts.bounds + extra * running_total(texts.count(space))
-    return Aligned(Texts(data, bounds), np.repeat(aligned.origins, 1 + extra * space), aligned.ends)
+    origins = np.repeat(aligned.origins, 1 + extra * space)
+    return aligned._replace(texts=Texts(data, bounds), origins=origins)
