@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.llm.arrays import ranges, running_total
-from skysift.llm.pruned_graph import Graph, GraphSettings
+from skysift.llm.pruned_graph import Graph, GraphSettings, build_graph
 from skysift.llm.texts import lists
 from skysift.operators.joins import lookup
 from skysift.sources.dataset import read_table
@@ -38,7 +38,7 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
     def build(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         distinct, node = np.unique(_matrix(shard), axis=0, return_inverse=True)
         node, ids = np.unique(np.column_stack([node, shard["vec_id"].to_numpy()]), axis=0).T
-        graph, nodes = Graph.build(distinct, settings), np.arange(len(distinct))
+        graph, nodes = build_graph(distinct, settings), np.arange(len(distinct))
         used = graph.edges[nodes] != graph.none
         columns = {
             "dimensions": pa.repeat(key[0], len(nodes)),

@@ -2,6 +2,9 @@
 
 Points are inserted in batches. A greedy search for each proposes neighbours, robust pruning keeps
 a diverse few of them, and those link back. All searches of a batch advance in step, as arrays.
+
+The inner product is no distance, so the graph is built on the vectors inverted in a sphere (Zhou et
+al., 2019). That moves the long ones, which answer most queries, to its well-connected middle.
 """
 
 from dataclasses import dataclass
@@ -12,6 +15,8 @@ from skysift.llm.arrays import ranges, sorted_distinct
 
 _BATCH = 512
 _ENTRY_POINTS = 16
+# Lengths and squared distances below this are rounding noise.
+_SHORTEST = 1e-7
 
 
 @dataclass(frozen=True)
@@ -29,42 +34,22 @@ class Graph:
     """Points and their outgoing edges. Rows of edges are padded with the number of points."""
 
     def __init__(self, vectors: np.ndarray, edges: np.ndarray, entries: np.ndarray):
-        """One more coordinate puts all vectors on a sphere, where nearest means largest product."""
         scaled = vectors / np.abs(vectors).max()
-        squares = np.square(scaled).sum(axis=1, keepdims=True)
-        lifted = np.hstack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-        self.points = np.vstack([lifted, np.zeros(lifted.shape[1])]).astype(np.float32)
+        self.vectors = np.pad(scaled, ((0, 1), (0, 0))).astype(np.float32)
         self.edges = np.vstack([edges, np.full(edges.shape[1], len(vectors))])
         self.entries = entries
         self.none = len(vectors)
 
-    @classmethod
-    def build(cls, vectors: np.ndarray, settings: GraphSettings) -> "Graph":
-        """A graph in which every one of the distinct vectors can be reached from an entry point."""
-        size = len(vectors)
-        order = np.random.default_rng(0).permutation(size)
-        # Room for half as many edges again saves pruning after every new one.
-        graph = cls(vectors, np.full((size, settings.degree * 3 // 2), size), order[:1])
-        done = 1
-        while done < size:
-            batch = order[done : done + min(done // 4 + 1, _BATCH)]
-            _, visited = graph._walk(graph.points[batch], settings.build_beam)
-            graph._keep_diverse(batch, visited, settings)
-            graph._link_back(batch, settings)
-            done += len(batch)
-            graph.entries = order[: min(done, _ENTRY_POINTS)]
-        graph.entries = np.append(graph.entries, graph._unreachable())
-        return graph
-
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query, the points with the largest inner products that a beam search finds."""
         scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        directions = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-        return self._walk(np.pad(directions, ((0, 0), (0, 1))).astype(np.float32), beam)[0]
+        return self.walk(self.vectors, scaled.astype(np.float32), beam)[0]
 
-    def _walk(self, targets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The final beams, and the points that were expanded on the way."""
-        # An entry packs distance, point and whether it was expanded, so one sort ranks a beam.
+    def walk(
+        self, points: np.ndarray, targets: np.ndarray, width: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Seek each target's largest products: the final beams, and the points expanded so far."""
+        # An entry packs its cost, point and whether it was expanded, so one sort ranks a beam.
         vacant = int(np.float32(np.inf).view(np.int32)) << 32 | self.none << 1 | 1
         beams = np.full((len(targets), width), vacant)
         seen = np.zeros((len(targets), self.none + 1), bool)
@@ -75,9 +60,9 @@ class Graph:
             fresh = ~seen[rows[:, None], reached]
             searcher, point = rows[np.nonzero(fresh)[0]], reached[fresh]
             seen[searcher, point] = True
-            distance = np.abs(2 - np.einsum("ij,ij->i", self.points[point], targets[searcher]))
+            cost = -np.einsum("ij,ij->i", points[point], targets[searcher])
             arrivals = np.full(reached.shape, vacant)
-            arrivals[fresh] = distance.view(np.int32).astype(np.int64) << 32 | point << 1
+            arrivals[fresh] = _sortable(cost) << 32 | point << 1
             beams[rows] = np.sort(np.hstack([beams[rows], arrivals]), axis=1)[:, :width]
 
             waiting = beams[rows] & 1 == 0
@@ -89,24 +74,69 @@ class Graph:
             reached = self.edges[visited[-1][rows]]
         return (beams & 0xFFFFFFFF) >> 1, np.column_stack(visited)
 
-    def _keep_diverse(self, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings) -> None:
+
+def build_graph(vectors: np.ndarray, settings: GraphSettings) -> Graph:
+    """A graph in which every one of the distinct vectors can be reached from an entry point."""
+    size = len(vectors)
+    # Room for half as many edges again saves pruning after every new one.
+    graph = Graph(vectors, np.full((size, settings.degree * 3 // 2), size), np.zeros(0, np.int64))
+    builder = _Builder(graph, settings)
+    order, done = np.random.default_rng(0).permutation(size), 1
+    graph.entries = order[:done]
+    while done < size:
+        batch = order[done : done + min(done // 4 + 1, _BATCH)]
+        builder.insert(batch)
+        done += len(batch)
+    graph.entries = np.append(graph.entries, builder.unreachable())
+    return graph
+
+
+def _sortable(values: np.ndarray) -> np.ndarray:
+    """Integers in the order of the given 32-bit floats."""
+    bits = values.view(np.int32)
+    return (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64)
+
+
+class _Builder:
+    """Adds edges to a graph, by the distances between its inverted vectors."""
+
+    def __init__(self, graph: Graph, settings: GraphSettings):
+        self.graph, self.settings = graph, settings
+        self.edges, self.none = graph.edges, graph.none
+        squares = np.square(graph.vectors).sum(axis=1, keepdims=True)
+        inverted = graph.vectors / np.maximum(squares, _SHORTEST**2)
+        self.squares = np.square(inverted).sum(axis=1)
+        # The product of a point and a target is their squared distance, negated.
+        ones = np.ones_like(self.squares)
+        self.points = np.column_stack([2 * inverted, -self.squares, -ones])
+        self.targets = np.column_stack([inverted, ones, self.squares])
+
+    def insert(self, batch: np.ndarray) -> None:
+        """Link new points into the graph. The longest vectors so far become its entry points."""
+        _, visited = self.graph.walk(self.points, self.targets[batch], self.settings.build_beam)
+        self._keep_diverse(batch, visited)
+        self._link_back(batch)
+        contenders = np.append(self.graph.entries, batch)
+        self.graph.entries = contenders[np.argsort(self.squares[contenders])[:_ENTRY_POINTS]]
+
+    def _keep_diverse(self, nodes: np.ndarray, candidates: np.ndarray) -> None:
         """Robust pruning: take the nearest candidate, rule out those it shadows, and repeat.
 
         A strict pass comes before the relaxed one, so that a dense cluster cannot take all edges.
         """
-        distance = 1 - np.einsum("ijk,ik->ij", self.points[candidates], self.points[nodes])
+        distance = -np.einsum("ijk,ik->ij", self.points[candidates], self.targets[nodes])
         by_distance = np.argsort(distance, axis=1, kind="stable")
         candidates = np.take_along_axis(candidates, by_distance, axis=1)
-        distance = np.maximum(np.take_along_axis(distance, by_distance, axis=1), 1e-6)
-        points = self.points[candidates]
-        between = np.maximum(1 - points @ points.transpose(0, 2, 1), 1e-6)
+        distance = np.maximum(np.take_along_axis(distance, by_distance, axis=1), _SHORTEST)
+        between = -self.points[candidates] @ self.targets[candidates].transpose(0, 2, 1)
+        between = np.maximum(between, _SHORTEST)
         shadow = np.where(candidates == self.none, np.inf, 0)
         kept = np.zeros(len(nodes), np.int64)
         self.edges[nodes] = self.none
-        for relaxation in (1, settings.alpha**2):
+        for relaxation in (1, self.settings.alpha**2):
             while True:
                 free = shadow < relaxation
-                rows = np.flatnonzero(free.any(axis=1) & (kept < settings.degree))
+                rows = np.flatnonzero(free.any(axis=1) & (kept < self.settings.degree))
                 if not len(rows):
                     break
                 pick = free[rows].argmax(axis=1)
@@ -115,7 +145,7 @@ class Graph:
                 shadow[rows] = np.maximum(shadow[rows], distance[rows] / between[rows, pick])
                 shadow[rows, pick] = np.inf
 
-    def _link_back(self, batch: np.ndarray, settings: GraphSettings) -> None:
+    def _link_back(self, batch: np.ndarray) -> None:
         room = self.edges.shape[1]
         row, column = np.nonzero(self.edges[batch] != self.none)
         ends = self.edges[batch[row], column]
@@ -129,11 +159,12 @@ class Graph:
         # Rows of like length are pruned together, so that one hub does not widen all of them.
         widths = -(-degrees // room) * room
         for width in sorted_distinct(widths[degrees > room]):
-            self._keep_diverse(targets[widths == width], merged[widths == width, :width], settings)
+            self._keep_diverse(targets[widths == width], merged[widths == width, :width])
 
-    def _unreachable(self) -> np.ndarray:
+    def unreachable(self) -> np.ndarray:
+        """The points that no path from an entry point leads to."""
         reached = np.zeros(self.none + 1, bool)
-        frontier = np.append(self.entries, self.none)
+        frontier = np.append(self.graph.entries, self.none)
         while len(frontier):
             reached[frontier] = True
             frontier = sorted_distinct(self.edges[frontier].ravel())
