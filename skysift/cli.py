@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 import skysift
+from skysift import models, operators, plans, reports, sources, streaming
 from skysift.config import DATABASE, RULES, TELEMETRY_TOPIC, Rules
 from skysift.plans.dashboard import publish
 from skysift.plans.lakehouse import compact_live_tables, feed_dashboard, rebuild_from_bronze
+from skysift.plans.upkeep import repair_live_gold
 from skysift.session import build_session
 from skysift.sources.feeds import BROKER, CSV_FOLDER, HUB, JSON_FOLDER, Source
 from skysift.storage.lake import GOLD_TABLES, Lake
@@ -33,12 +35,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def dataset_jobs() -> dict[str, Job]:
-    """Every ``run_<name>(spark, data_dir)`` function of the package, by that name."""
+    """Every ``run_<name>(spark, data_dir)`` function for telemetry, by that name."""
     jobs = {}
-    for module in pkgutil.walk_packages(skysift.__path__, "skysift."):
-        for name, member in vars(importlib.import_module(module.name)).items():
-            if name.startswith("run_"):
-                jobs[name.removeprefix("run_")] = member
+    for package in (models, operators, plans, reports, sources, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(module.name)).items():
+                if name.startswith("run_"):
+                    jobs[name.removeprefix("run_")] = member
     return jobs
 
 
@@ -66,11 +69,16 @@ def _rebuild(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Write a compacted snapshot of each streamed table."""
-    for name, done in compact_live_tables(_lake(args), args.database).items():
+    """Merge the small files that the streams have written since the last time."""
+    for name, done in compact_live_tables(_lake(args)).items():
         print(f"{name}: {done.files_before} files -> {done.files_after}")
 
 
+def _repair(args: argparse.Namespace) -> None:
+    """Put the samples that the streams dropped as late into the live window tables."""
+    repair_live_gold(_lake(args), _rules(args), args.since)
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the jobs and reports that run on a dataset."""
     for name, job in sorted(dataset_jobs().items()):
@@ -158,8 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     add("gold", _gold, lake, pace, rules, database)
     add("dashboard", _dashboard, lake, kind, feed, pace, rules, database)
     add("rebuild", _rebuild, lake, kind, rules, database)
-    compact = add("compact", _compact, lake)
-    compact.add_argument("--database", help="publish the snapshots' tables and views there")
+    add("compact", _compact, lake)
+    repair = add("repair", _repair, lake, rules)
+    repair.add_argument("--since", type=_epoch_ms, help="look only at windows from this ISO time")
     add("jobs", _jobs)
     run = add("run", _run)
     run.add_argument("job", choices=dataset_jobs(), metavar="job", help="a name from 'jobs'")

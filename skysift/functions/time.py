@@ -38,6 +38,12 @@ def floor_to(epoch_ms: ColumnOrName, step_ms: int) -> Column:
     return minus(epoch_ms, F.pmod(epoch_ms, F.lit(step_ms)))
 
 
+def span_number(epoch_ms: ColumnOrName, step_ms: int) -> Column:
+    """The milliseconds divided by the step, rounded down."""
+    below_zero = (column(epoch_ms) % step_ms < 0).cast("int")
+    return F.call_function("div", column(epoch_ms), F.lit(step_ms)) - below_zero
+
+
 def start_of(time: ColumnOrName, step_ms: int) -> Column:
     """The start of the epoch-aligned span that holds the given timestamp."""
     return F.timestamp_millis(floor_to(F.unix_millis(time), step_ms))

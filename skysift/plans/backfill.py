@@ -1,13 +1,15 @@
 """Repairing stored tables with data that came late, writing only the rows that change."""
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.config import RULES, Rules
-from skysift.functions.time import event_time
-from skysift.operators.joins import join_on
+from skysift.functions.time import event_time, utc_day
+from skysift.operators.joins import join_on, lookup
 from skysift.operators.quality import score_windows
 from skysift.operators.samples import dated, identified
 from skysift.operators.windows import window_ms, window_start
@@ -16,9 +18,12 @@ from skysift.schema import READINGS, SAMPLE_FIELDS, SAMPLE_KEY, WINDOW_KEY
 from skysift.sources.csv_logs import decode_csv_files
 from skysift.sources.dataset import read_feed, read_telemetry, read_topic
 from skysift.sources.json_messages import decode_messages
-from skysift.storage.lake import Lake
-from skysift.storage.scratch import materialize
-from skysift.storage.tables import VersionedTable
+from skysift.storage.catalog import refresh_registered
+from skysift.storage.lake import QC_WINDOWED, Lake
+from skysift.storage.tables import Table, VersionedTable
+
+# A scan's filter names this many days at most. Anything before them is read too.
+_LISTED_DAYS = 64
 
 
 def arrived_late(rules: Rules = RULES) -> Column:
@@ -26,20 +31,31 @@ def arrived_late(rules: Rules = RULES) -> Column:
     return F.col("ingest_ts") > event_time() + timedelta(milliseconds=rules.lateness_ms)
 
 
-def repair_windows(
-    scores: VersionedTable, samples: DataFrame, late: DataFrame, rules: Rules = RULES
-) -> int:
+def repair_windows(scores: Table, samples: DataFrame, late: DataFrame, rules: Rules = RULES) -> int:
     """Score the windows that late samples fall in again, and upsert them. Returns the version.
 
     ``samples`` must include the late ones. Windows are scored from all their rows and not adjusted
-    by the late ones, so repeating a repair changes nothing. Only the span of time that the late
-    samples cover is read.
+    by the late ones, so repeating a repair changes nothing. The views show the result at once.
     """
-    touched = materialize(dated(late).select("flight_id", window_start(rules)).distinct(), "late")
-    start_ms, end_ms = touched.agg(F.min(window_ms()), F.max(window_ms()) + rules.window_ms).first()
-    span = F.col("timestamp").between(start_ms, end_ms)
-    repaired = join_on(score_windows(samples.where(span), rules), touched, WINDOW_KEY, "left_semi")
-    return scores.upsert(repaired, WINDOW_KEY)
+    touched = dated(late).select("flight_id", window_start(rules)).distinct()
+    version = scores.upsert(score_windows(samples_of(touched, samples, rules), rules), WINDOW_KEY)
+    refresh_registered(scores, QC_WINDOWED)
+    return version
+
+
+def samples_of(windows: DataFrame, samples: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """The samples in the listed windows. Only the parts of the days that hold those are read."""
+    windows = lookup(windows.select(*WINDOW_KEY), "touched-windows")
+    days = windows.groupBy(utc_day("window_start")).agg(
+        F.min(window_ms()).alias("first"), (F.max(window_ms()) + rules.window_ms - 1).alias("last")
+    )
+    spans = days.select("first", "last").orderBy(F.desc("first")).limit(_LISTED_DAYS).collect()
+    wanted = [F.col("timestamp").between(*span) for span in spans]
+    if len(spans) == _LISTED_DAYS:
+        wanted.append(F.col("timestamp") < spans[-1].first)
+    nearby = samples.where(reduce(operator.or_, wanted, F.lit(False)))
+    placed = nearby.withColumn("window_start", window_start(rules))
+    return join_on(placed, windows, WINDOW_KEY, "left_semi").drop("window_start")
 
 
 def compare_scores(after: DataFrame, before: DataFrame) -> DataFrame:

@@ -28,16 +28,10 @@ def feed_dashboard(
     return queries
 
 
-def compact_live_tables(lake: Lake, database: str | None = None) -> dict[str, Compaction]:
-    """Write a compacted snapshot of each layer that a stream has written.
-
-    Given a database, its gold tables and views then read those snapshots.
-    """
+def compact_live_tables(lake: Lake) -> dict[str, Compaction]:
+    """Compact what the streams have appended to each layer since the last time."""
     layers = {name: lake.live(name) for name in LAYER_TABLES}
-    done = compact_tables({name: live for name, live in layers.items() if live.exists()}, lake)
-    if database:
-        publish({name: done[name].table for name in GOLD_TABLES if name in done}, lake, database)
-    return done
+    return compact_tables({name: live for name, live in layers.items() if live.exists()}, lake)
 
 
 def rebuild_from_bronze(
@@ -57,5 +51,5 @@ def run_messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     recording = Source(BROKER, table_path(data_dir, "broker_messages"))
     lake = Lake.scratch(spark, "dashboard")
     feed_dashboard(recording, lake, DRAIN)
-    compact_live_tables(lake, DATABASE)
+    compact_live_tables(lake)
     return flight_overview(spark)

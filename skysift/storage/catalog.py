@@ -1,11 +1,20 @@
-"""Making stored tables available to SQL users by name."""
+"""Making stored tables available to SQL users by name.
 
-from collections.abc import Mapping
+A table that is one plain folder becomes an external table. One that has several parts becomes a
+view over them. Each entry records the table that it stands for, so it is never taken for another's.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import SparkSession
 
 from skysift.config import DATABASE
 from skysift.storage.files import Files
 from skysift.storage.lake import Lake
-from skysift.storage.tables import Table
+from skysift.storage.scratch import is_scratch
+from skysift.storage.tables import BATCH, VERSION, LiveTable, Table, VersionedTable
+
+_SOURCE_PROPERTY = "skysift.table"
 
 
 def qualified(*parts: str) -> str:
@@ -13,22 +22,123 @@ def qualified(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def stream_target(database: str, name: str) -> str:
+    """The external table that a registered live table's stream appends to."""
+    return qualified(database, f"{name}_appended")
+
+
 def register_tables(tables: Mapping[str, Table], lake: Lake, database: str = DATABASE) -> None:
-    """Register each table over its folder, with its stored schema. No data is copied.
+    """Register each table over its folders, with its stored schema. No data is written.
 
-    Safe to repeat: whatever exists is kept, and is pointed at the table's current folder in case a
-    rebuild or a compaction has written a newer one.
+    Safe to repeat. A name that stands for a table of this lake, or of a one-off run, is pointed at
+    the given table. A name that stands for anything else is left alone, and raises ValueError.
     """
     spark, files = lake.spark, Files(lake.spark)
-    home = _literal(files.absolute(f"{lake.root}/database"))
+    root = files.absolute(lake.root)
+    home = _literal(f"{root}/database")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION {home}")
     for name, table in tables.items():
-        entry, folder = qualified(database, name), files.absolute(table.folder())
-        if spark.catalog.tableExists(entry):
-            spark.sql(f"ALTER TABLE {entry} SET LOCATION {_literal(folder)}")
-            spark.catalog.refreshTable(entry)
-        else:
-            spark.catalog.createTable(entry, folder, "parquet", table.read().schema)
+        source = _source_of(spark, qualified(database, name))
+        if source is not None and not (source.startswith(f"{root}/") or is_scratch(source)):
+            raise _taken(qualified(database, name))
+        _register(table, database, name, known=source == files.absolute(table.path))
+
+
+def refresh_registered(table: Table, name: str) -> None:
+    """Show a repair or a compaction in every database that has the table under this name."""
+    path = Files(table.spark).absolute(table.path)
+    for database in table.spark.catalog.listDatabases():
+        if _source_of(table.spark, qualified(database.name, name)) == path:
+            _register(table, database.name, name, known=True)
+
+
+def _register(table: Table, database: str, name: str, known: bool) -> None:
+    if isinstance(table, VersionedTable):
+        _register_versions(table, qualified(database, name))
+    elif known:
+        table.spark.catalog.refreshTable(stream_target(database, name))
+        table.spark.catalog.refreshTable(qualified(database, name))
+    else:
+        _register_live(table, database, name)
+
+
+def _register_versions(table: VersionedTable, entry: str) -> None:
+    base, *changes = table.folders()
+    if not changes:
+        _define_table(table, entry, table.read().schema.toDDL(), base)
+        return
+    rows, *changed = (f"SELECT * FROM {qualified('parquet', part)}" for part in (base, *changes))
+    _define_view(table, entry, _overlay(rows, " UNION ALL ".join(changed), table.keys))
+
+
+def _register_live(table: LiveTable, database: str, name: str) -> None:
+    appended = stream_target(database, name)
+    compacted = qualified(database, f"{name}_compacted")
+    repairs = qualified(database, f"{name}_repairs")
+    columns, nested = table.schema(), "OPTIONS (recursiveFileLookup true)"
+    _define_table(table, appended, columns, table.path, f"PARTITIONED BY ({BATCH} long)")
+    _define_table(table, compacted, f"{columns}, {BATCH} long", table.compacted_path, nested)
+    rows = f"""
+        SELECT * EXCEPT ({BATCH}) FROM {compacted}
+        UNION ALL
+        SELECT * EXCEPT ({BATCH}) FROM {appended}
+        WHERE {BATCH} > (SELECT nvl(max({BATCH}), -1) FROM {compacted})
+    """
+    if table.keys:
+        _define_table(table, repairs, f"{columns}, {VERSION} long", table.repairs_path, nested)
+        rows = _overlay(rows, f"SELECT * FROM {repairs}", table.keys)
+    _define_view(table, qualified(database, name), rows)
+
+
+def _overlay(rows: str, changes: str, keys: Sequence[str]) -> str:
+    keys = list(map(qualified, keys))
+    same_key = " AND ".join(f"stored.{key} <=> changed.{key}" for key in keys)
+    age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {VERSION} DESC)"
+    return f"""
+        SELECT * FROM ({rows}) stored ANTI JOIN ({changes}) changed ON {same_key}
+        UNION ALL
+        SELECT * EXCEPT ({VERSION}, _age) FROM (SELECT *, {age} AS _age FROM ({changes}))
+        WHERE _age = 1
+    """
+
+
+def _define_table(table: Table, entry: str, columns: str, folder: str, layout: str = "") -> None:
+    _drop(table.spark, entry)
+    table.spark.sql(
+        f"CREATE TABLE {entry} ({columns}) USING parquet {layout}"
+        f" LOCATION {_literal(folder)} {_properties(table)}"
+    )
+
+
+def _define_view(table: Table, entry: str, query: str) -> None:
+    _drop(table.spark, entry)
+    table.spark.sql(f"CREATE VIEW {entry} {_properties(table)} AS {query}")
+
+
+def _drop(spark: SparkSession, entry: str) -> None:
+    """Drop an entry that was registered here. Those own no data, so none is removed."""
+    source = _source_of(spark, entry)
+    if source == "":
+        raise _taken(entry)
+    if source:
+        is_view = spark.catalog.getTable(entry).tableType == "VIEW"
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {entry}")
+
+
+def _source_of(spark: SparkSession, entry: str) -> str | None:
+    """The path of the entry's table. It is empty for a foreign entry, and None without one."""
+    if not spark.catalog.tableExists(entry):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {entry}").collect()).get(_SOURCE_PROPERTY, "")
+
+
+def _properties(table: Table) -> str:
+    path = Files(table.spark).absolute(table.path)
+    return f"TBLPROPERTIES ({_literal(_SOURCE_PROPERTY)} = {_literal(path)})"
+
+
+def _taken(entry: str) -> ValueError:
+    return ValueError(f"{entry} stands for other data: drop it, or use another database")
 
 
 def _literal(text: str) -> str:

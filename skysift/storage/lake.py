@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from skysift.schema import WINDOW_KEY
 from skysift.storage.scratch import scratch_folder
 from skysift.storage.tables import LiveTable, VersionedTable
 
@@ -30,17 +31,14 @@ class Lake:
         return cls(spark, scratch_folder(spark, label))
 
     def live(self, name: str) -> LiveTable:
-        """The table that a stream appends to."""
-        return LiveTable(self.spark, f"{self.root}/live/{name}")
+        """The table that a stream appends to. Those with a row per window can be repaired."""
+        keys = WINDOW_KEY if name in (QC_WINDOWED, FEATURES) else ()
+        return LiveTable(self.spark, f"{self.root}/live/{name}", keys)
 
     def table(self, name: str) -> VersionedTable:
         """The table that batch jobs write."""
         return VersionedTable(self.spark, f"{self.root}/tables/{name}")
 
-    def snapshot(self, name: str) -> VersionedTable:
-        """The compacted copy of the live table."""
-        return VersionedTable(self.spark, f"{self.root}/snapshots/{name}")
-
     def checkpoint(self, name: str) -> str:
         """Where the stream that writes the named table keeps its progress and state."""
         return f"{self.root}/checkpoints/{name}"

@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from skysift.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH = "skysift-scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the folder that the cluster shares."""
-    return f"{_shared_folder(spark).rstrip('/')}/skysift/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_folder(spark).rstrip('/')}/{_SCRATCH}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def is_scratch(path: str) -> bool:
+    """Whether a path lies in a scratch folder, of this session or an earlier one."""
+    return f"/{_SCRATCH}/" in path
 
 
 def _shared_folder(spark: SparkSession) -> str:

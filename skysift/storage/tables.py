@@ -4,6 +4,7 @@ Each table has one writer at a time and any number of readers.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -18,22 +19,31 @@ from skysift.storage.files import Files, OwnFolders
 # Readers merge at most this many sets of changes. Beyond that the table is written whole again.
 MAX_PENDING_CHANGES = 16
 
+# The partition column of a live table: a number that rises from each batch to the next.
+BATCH = "_batch"
+# The column that orders the sets of changed rows.
+VERSION = "_version"
+
 
 class LiveTable:
-    """An append-only folder that one stream writes and others read or follow."""
+    """A folder that one stream appends to and others follow, and two folders for its upkeep.
 
-    def __init__(self, spark: SparkSession, path: str):
+    The stream's own files are never touched, since its followers would take rewritten ones for new
+    rows. Compaction copies all batches up to some number into ``compacted_path``, after which
+    readers skip those batches. Rows in ``repairs_path`` take the place of others with their key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self.keys = tuple(keys)
+        self.compacted_path = f"{path}.compacted"
+        self.repairs_path = f"{path}.repairs"
         self._files = Files(spark)
 
     def exists(self) -> bool:
         return bool(self._schema_files())
 
-    def folder(self) -> str:
-        """The folder that holds the table's rows as plain Parquet."""
-        return self.path
-
     def declare(self, schema: StructType) -> None:
         """Record the writer's columns, so that readers can start before there is any data.
 
@@ -46,37 +56,84 @@ class LiveTable:
         if lost:
             raise ValueError(f"{self.path} has columns that the writer drops or retypes: {lost}")
         if columns != stored:
+            self._files.make_folder(self.compacted_path)
+            self._files.make_folder(self.repairs_path)
             self._files.write_text(f"{self.path}/_schema-{len(history):04d}", json.dumps(columns))
 
     def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self.spark.read.schema(self._schema()).parquet(self.path, recursiveFileLookup=True)
+        """The rows of all finished batches, as repaired."""
+        compacted = self._runs(self.compacted_path)
+        rows = self.appended_after(_last_number(compacted))
+        if compacted:
+            rows = self.spark.read.schema(self.schema()).parquet(*compacted).union(rows)
+        if repairs := self._runs(self.repairs_path):
+            changes = self.spark.read.schema(f"{self.schema()}, {VERSION} long").parquet(*repairs)
+            rows = _overlay(rows, _newest(changes, self.keys), self.keys)
+        return rows
+
+    def appended_after(self, batch: int) -> DataFrame:
+        """The rows that the stream has appended since the given batch."""
+        appended = self.spark.read.schema(f"{self.schema()}, {BATCH} long").parquet(self.path)
+        return appended.where(F.col(BATCH) > batch).drop(BATCH)
+
+    def last_batch(self) -> int:
+        """The latest batch with files, or -1."""
+        return max(_batches_of(self.appended_after(-1)), default=-1) if self.exists() else -1
 
     def tail(self) -> DataFrame:
-        """A stream of the stored rows and of those appended later.
+        """A stream of the appended rows and of those appended later. It sees no repairs.
 
         It takes the writer's batches whole. Rows within one are unordered, so a rate limit here
-        would make some of them late; limit the rate at the first source instead.
+        would make some of them late.
         """
-        reader = self.spark.readStream.schema(self._schema())
+        reader = self.spark.readStream.schema(self.schema())
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Append from ``foreachBatch``: once per batch, and all at once by renaming a folder.
-
-        Returns the batch as it is stored.
-        """
-        target = f"{self.path}/batch-{batch_id:010d}"
+        """Append from ``foreachBatch``, once per batch. Returns the batch as it is stored."""
+        target = f"{self.path}/{BATCH}={batch_id}"
         if not self._files.exists(target):
-            hidden = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
-            rows.write.parquet(hidden)
-            self._files.rename(hidden, target)
+            self._add_folder(rows, target)
         return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> int:
+        """Insert or replace rows that the stream will not write any more. Returns the version."""
+        if tuple(keys) != self.keys:
+            raise ValueError(f"{self.path} is not keyed by {list(keys)}")
+        version = _last_number(self._runs(self.repairs_path)) + 1
+        self._add_folder(_stamped(changes, version), f"{self.repairs_path}/run-{version:019d}")
+        return version
+
+    def uncompacted(self) -> "Uncompacted":
+        """The finished batches that no compaction has covered yet."""
+        covered = _last_number(self._runs(self.compacted_path))
+        rows = self.appended_after(covered)
+        fresh = [number for number in _batches_of(rows) if number > covered]
+        size = sum(self._files.size(f"{self.path}/{BATCH}={number}") for number in set(fresh))
+        return Uncompacted(rows, len(fresh), size, max(fresh, default=None))
+
+    def add_compacted(self, rows: DataFrame, last_batch: int) -> None:
+        """Let these rows stand for the uncompacted batches up to the given one."""
+        marked = rows.withColumn(BATCH, F.lit(last_batch).cast("long"))
+        self._add_folder(marked, f"{self.compacted_path}/run-{last_batch:019d}")
+
+    def compacted_files(self) -> int:
+        return len(self._files.glob(f"{self.compacted_path}/run-*/*.parquet"))
+
+    def _runs(self, folder: str) -> list[str]:
+        return self._files.glob(f"{folder}/run-*")
+
+    def _add_folder(self, rows: DataFrame, target: str) -> None:
+        """Write where no reader looks, and then rename, so that the rows appear all at once."""
+        hidden = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
+        rows.write.parquet(hidden)
+        self._files.rename(hidden, target)
+
     def _schema_files(self) -> list[str]:
         return self._files.glob(f"{self.path}/_schema-*")
 
-    def _schema(self) -> str:
+    def schema(self) -> str:
+        """The declared columns, in SQL."""
         history = self._schema_files()
         if not history:
             raise FileNotFoundError(f"no stream has written to {self.path}")
@@ -84,6 +141,15 @@ class LiveTable:
         return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+class Uncompacted(NamedTuple):
+    """Rows of a live table, the number and bytes of their files, and their last batch."""
+
+    rows: DataFrame
+    files: int
+    size: int
+    last_batch: int | None
+
+
 class _Version(NamedTuple):
     number: int
     whole: bool
@@ -107,23 +173,22 @@ class VersionedTable:
     def exists(self, before: int | None = None) -> bool:
         return bool(self._versions(before))
 
-    def folder(self) -> str:
-        """The folder that holds the table's rows as plain Parquet, merging changes if need be."""
-        self._merge_changes(beyond=0)
-        return self._current()[0].folder
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The columns by which rows have been upserted."""
+        return tuple(json.loads(self._files.read_text(f"{self.path}/_keys")))
+
+    def folders(self) -> list[str]:
+        """The folder of the latest whole version, and those of the changes made to it since."""
+        return [version.folder for version in self._current()]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
         base, *later = self._current(before)
         if not later:
             return self._scan(base)
-        keys = json.loads(self._files.read_text(f"{self.path}/_keys"))
-        changes = self._scan(*later)
-        if len(later) > 1:
-            newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = changes.where("_age = 1")
-        return _overlay(self._scan(base), changes.drop("_version", "_age"), keys)
+        changes, keys = self._scan(*later), self.keys
+        return _overlay(self._scan(base), _newest(changes, keys) if later[1:] else changes, keys)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Make these rows the table's content. Returns the version."""
@@ -139,9 +204,8 @@ class VersionedTable:
             return self.replace(changes, version)
         version = self.next_version() if version is None else version
         if version >= self.next_version():
-            stamped = changes.withColumn("_version", F.lit(version).cast("long"))
-            self._write(stamped, version, whole=False)
-            self._merge_changes(beyond=MAX_PENDING_CHANGES)
+            self._write(_stamped(changes, version), version, whole=False)
+            self._merge_changes()
         return version
 
     def next_version(self) -> int:
@@ -149,16 +213,18 @@ class VersionedTable:
         versions = self._versions()
         return versions[-1].number + 1 if versions else 0
 
-    def _merge_changes(self, beyond: int) -> None:
+    def _merge_changes(self) -> None:
         _, *pending = self._current()
-        if len(pending) > beyond:
-            self._write(self.read(), pending[-1].number, whole=True)
+        if len(pending) > MAX_PENDING_CHANGES:
+            # In key order, Parquet's statistics let a reader of a few keys skip the others.
+            merged = self.read().sortWithinPartitions(*self.keys)
+            self._write(merged, pending[-1].number, whole=True)
 
     def _declare_keys(self, keys: list[str]) -> None:
         marker = f"{self.path}/_keys"
         if not self._files.exists(marker):
             self._files.write_text(marker, json.dumps(keys))
-        elif json.loads(self._files.read_text(marker)) != keys:
+        elif self.keys != tuple(keys):
             raise ValueError(f"{self.path} is not keyed by {keys}")
 
     def _write(self, rows: DataFrame, version: int, whole: bool) -> None:
@@ -198,5 +264,25 @@ class VersionedTable:
 Table = LiveTable | VersionedTable
 
 
+def _batches_of(appended: DataFrame) -> list[int]:
+    """The batch of each file in the scan's snapshot, whatever its filter."""
+    return [int(re.findall(rf"{BATCH}=(\d+)", name)[-1]) for name in appended.inputFiles()]
+
+
+def _last_number(runs: list[str]) -> int:
+    return int(runs[-1].rpartition("-")[2]) if runs else -1
+
+
+def _stamped(changes: DataFrame, version: int) -> DataFrame:
+    return changes.withColumn(VERSION, F.lit(version).cast("long"))
+
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(VERSION))
+    aged = changes.withColumn("_age", F.row_number().over(newest_first))
+    return aged.where("_age = 1").drop("_age")
+
+
 def _overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_on(rows, changes.select(*keys), keys, "left_anti").unionByName(changes)
+    kept = join_on(rows, changes.select(*keys), keys, "left_anti")
+    return kept.unionByName(changes.drop(VERSION))

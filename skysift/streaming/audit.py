@@ -29,7 +29,7 @@ def start_window_counts(
     """Count each window's rows under the same watermark as the gold streams."""
     job = StreamJob(lake, WINDOW_COUNTS, pace)
     punctual = job.on_event_time(samples, rules)
-    return job.append(per_window(punctual, F.count("*").alias("count"), rules=rules))
+    return job.append_windows(per_window(punctual, F.count("*").alias("count"), rules=rules), rules)
 
 
 def late_rows(samples: DataFrame, streamed: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -79,7 +79,8 @@ def run_restart_drill(spark: SparkSession, data_dir: str, stops: int = 2) -> Dat
     feed, lake = replay_telemetry(spark, data_dir, stops + 1), Lake.scratch(spark, "restarts")
 
     def stream_silver(pace: Pace) -> None:
-        pace.wait(start_silver(feed.stream(), lake, pace))
+        # The replay goes by the samples' own clocks, so their recorded arrival does not apply.
+        pace.wait(start_silver(feed.stream().drop("ingest_ts"), lake, pace))
 
     following = []
     for pace in feed.deliveries():

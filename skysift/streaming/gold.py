@@ -1,6 +1,7 @@
 """Silver to gold: the batch transforms under a watermark. Each row is appended once, when final."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +11,14 @@ from skysift.operators.features import window_features
 from skysift.operators.quality import score_windows, summarize_quality
 from skysift.session import side_by_side
 from skysift.storage.catalog import qualified
-from skysift.storage.lake import FEATURES, QC_SUMMARY, QC_WINDOWED, SILVER, Lake
+from skysift.storage.lake import FEATURES, QC_SUMMARY, QC_WINDOWED, Lake
+from skysift.streaming.backlog import Backlog, Step
 from skysift.streaming.job import CATCH_UP, Pace, StreamJob
 from skysift.streaming.replay import Start, replay_telemetry, replayed
 
+# Steps come at the pace of the stream that cuts them, so the window streams take them up at once.
+_EAGER = Pace(every="200 milliseconds")
+
 
 def start_qc_windows(
     samples: DataFrame,
@@ -24,7 +29,8 @@ def start_qc_windows(
 ) -> StreamingQuery:
     """Score a stream of samples into the ``qc_windowed`` table."""
     job = StreamJob(lake, QC_WINDOWED, pace)
-    return job.append(score_windows(job.on_event_time(samples, rules), rules), database)
+    scored = score_windows(job.on_event_time(samples, rules), rules)
+    return job.append_windows(scored, rules, database)
 
 
 def start_features(
@@ -36,33 +42,81 @@ def start_features(
 ) -> StreamingQuery:
     """Measure jitter and interference on a stream of samples, into the ``features`` table."""
     job = StreamJob(lake, FEATURES, pace)
-    return job.append(window_features(job.on_event_time(samples, rules), rules), database)
+    features = window_features(job.on_event_time(samples, rules), rules)
+    return job.append_windows(features, rules, database)
 
 
 def start_qc_summary(
     lake: Lake, pace: Pace = CATCH_UP, rules: Rules = RULES, database: str = DATABASE
 ) -> StreamingQuery:
     """Follow ``qc_windowed`` and summarise it into the catalog table ``qc_flight_summary``."""
-    job = StreamJob(lake, QC_SUMMARY, pace)
-    scored = job.watermark(lake.live(QC_WINDOWED).tail(), "window_end", rules.summary_lateness_ms)
-    return job.append(summarize_quality(scored, rules), database)
+    job, scored = StreamJob(lake, QC_SUMMARY, pace), lake.live(QC_WINDOWED).tail()
+    scored = job.watermark(scored, "window_end", rules.summary_lateness_ms, rules)
+    return job.append_windows(summarize_quality(scored, rules), rules, database)
 
 
-def stream_gold(
-    lake: Lake, pace: Pace = CATCH_UP, rules: Rules = RULES, database: str = DATABASE
+def stream_windows(
+    samples: DataFrame,
+    lake: Lake,
+    pace: Pace = CATCH_UP,
+    rules: Rules = RULES,
+    database: str | None = None,
 ) -> list[StreamingQuery]:
-    """Run the three gold streams from the lake's silver table, each into a catalog table."""
-    silver = lake.live(SILVER)
+    """Run the streams of scores and of features side by side, waiting as long as the pace says."""
+
+    def run(start: Callable[..., StreamingQuery]) -> StreamingQuery:
+        return pace.wait(start(samples, lake, pace, rules, database))
 
-    def quality() -> list[StreamingQuery]:
-        scores = pace.wait(start_qc_windows(silver.tail(), lake, pace, rules, database))
-        return [scores, pace.wait(start_qc_summary(lake, pace, rules, database))]
+    return side_by_side(lake.spark, partial(run, start_qc_windows), partial(run, start_features))
 
-    def features() -> StreamingQuery:
-        return pace.wait(start_features(silver.tail(), lake, pace, rules, database))
 
-    scores_and_summary, jitter = side_by_side(lake.spark, quality, features)
-    return [*scores_and_summary, jitter]
+def stream_gold(
+    lake: Lake,
+    pace: Pace = CATCH_UP,
+    rules: Rules = RULES,
+    database: str = DATABASE,
+    step_ms: int | None = None,
+) -> list[StreamingQuery]:
+    """Run the three gold streams from the lake's silver table, each into a catalog table.
+
+    However much is waiting in silver, the streams hold the windows of only one step at a time.
+    """
+    backlog = Backlog(lake, step_ms)
+    if pace.every:
+        windows = stream_windows(backlog.stream(), lake, _EAGER, rules, database)
+        queries = [backlog.follow_silver(pace, partial(_hand_over, backlog, windows)), *windows]
+    else:
+        queries = [CATCH_UP.wait(backlog.follow_silver(CATCH_UP))]
+        queries += [query for _, ran in work_off(backlog, pace, rules, database) for query in ran]
+    return [*queries, pace.wait(start_qc_summary(lake, pace, rules, database))]
+
+
+def work_off(
+    backlog: Backlog, pace: Pace = CATCH_UP, rules: Rules = RULES, database: str | None = None
+) -> Iterator[tuple[Step | None, list[StreamingQuery]]]:
+    """Run both window streams over each waiting step, and yield it once they have committed it.
+
+    The pace applies to the last run. A run without a step completes an interrupted one.
+    """
+    run = partial(stream_windows, backlog.stream(), backlog.lake, rules=rules, database=database)
+    steps = backlog.waiting()
+    if backlog.was_interrupted() or not steps:
+        yield None, run(CATCH_UP if steps else pace)
+    for step in steps:
+        with backlog.delivering(step):
+            ran = run(pace if step is steps[-1] else CATCH_UP)
+        yield step, ran
+
+
+def _hand_over(backlog: Backlog, running: list[StreamingQuery]) -> None:
+    for step in backlog.waiting():
+        with backlog.delivering(step):
+            for query in running:
+                # The first wait can end with a batch that looked for files before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                if not query.isActive:
+                    raise RuntimeError(f"{query.name} stopped in the middle of a step")
 
 
 def after_scoring(follower: Callable[[Lake, Pace], StreamingQuery]) -> Start:

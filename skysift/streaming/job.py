@@ -12,16 +12,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skysift.config import Rules
 from skysift.functions.time import DAY_MS, MAX_EPOCH_MS, arrival_delay_ms, duration, event_time
-from skysift.operators.samples import timed
 from skysift.operators.windows import STREAM_WINDOW
 from skysift.session import cores, fallback_settings, is_local
-from skysift.storage.catalog import qualified, register_tables
+from skysift.storage.catalog import register_tables, stream_target
 from skysift.storage.files import Files
 from skysift.storage.lake import Lake
-from skysift.storage.tables import VersionedTable
+from skysift.storage.tables import BATCH, VersionedTable
 
 TICK = "_tick_ms"
 
+# Spark's watermark starts at the epoch and would drop all that is timed before it. Inside a stream,
+# times are therefore moved on by about this much, some 3,800 years.
+_HEADROOM_MS = 12 * 10**13
+
 # Streams start with these settings, under spark.sql, unless the session has its own.
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 _SETTINGS = {"streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -105,9 +108,15 @@ class StreamJob:
             files.write_text(f"{folder}/{uuid.uuid4().hex}", str(tick))
         return self.lake.spark.readStream.text(folder).selectExpr(f"bigint(value) AS {TICK}")
 
-    def watermark(self, rows: DataFrame, column: str, lateness_ms: int) -> DataFrame:
-        """Put a watermark on a timestamp column that follows both the rows and the ticks."""
-        ticks = self.ticks(lateness_ms).withColumn(column, F.timestamp_millis(TICK))
+    def watermark(self, rows: DataFrame, column: str, lateness_ms: int, rules: Rules) -> DataFrame:
+        """Put a watermark on a timestamp column that follows both the rows and the ticks.
+
+        The column is moved by a whole number of windows, which ``append_windows`` takes back.
+        """
+        shift = _shift_ms(rules)
+        rows = rows.withColumn(column, F.timestamp_millis(F.unix_millis(column) + shift))
+        ticks = self.ticks(lateness_ms).withColumn(TICK, F.col(TICK) + shift)
+        ticks = ticks.withColumn(column, F.timestamp_millis(TICK))
         both = rows.unionByName(ticks, allowMissingColumns=True)
         # This condition involves the event time, so Spark applies it only after the watermark.
         is_tick = F.unix_millis(column).eqNullSafe(F.col(TICK))
@@ -116,19 +125,31 @@ class StreamJob:
     def on_event_time(self, samples: DataFrame, rules: Rules) -> DataFrame:
         """The samples that have a believable time, with a watermark on it as ``ts``."""
         if rules.max_lead_ms < math.inf:
-            samples = timed(samples).where(arrival_delay_ms() >= -rules.max_lead_ms)
-        return self.watermark(samples.withColumn("ts", event_time()), "ts", rules.lateness_ms)
+            samples = samples.where(arrival_delay_ms() >= -rules.max_lead_ms)
+        samples = samples.withColumn("ts", event_time())
+        return self.watermark(samples, "ts", rules.lateness_ms, rules)
 
     def append(self, rows: DataFrame, database: str | None = None) -> StreamingQuery:
         """Start appending rows to the live table, each exactly once.
 
         Given a database, the table is registered there, and this session sees each new batch in it.
         """
-        rows, table = rows.drop(STREAM_WINDOW), self.lake.live(self.name)
+        table = self.lake.live(self.name)
         table.declare(rows.schema)
         if database:
             register_tables({self.name: table}, self.lake, database)
-        return self._start(rows.writeStream.format("parquet").option("path", table.path), database)
+        # In a stream this is the time at which the batch was planned, also when it is replayed.
+        writer = rows.withColumn(BATCH, F.unix_millis(F.current_timestamp())).writeStream
+        writer = writer.format("parquet").partitionBy(BATCH).option("path", table.path)
+        return self._start(writer, database)
+
+    def append_windows(
+        self, rows: DataFrame, rules: Rules, database: str | None = None
+    ) -> StreamingQuery:
+        """Like ``append``, for rows whose timestamps all derive from the watermarked column."""
+        times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        restored = {t: F.timestamp_millis(F.unix_millis(t) - _shift_ms(rules)) for t in times}
+        return self.append(rows.drop(STREAM_WINDOW).withColumns(restored), database)
 
     def each_batch(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
@@ -141,7 +162,13 @@ class StreamJob:
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         writer = writer.queryName(f"{self.name} in {self.lake.root}")
         with _STARTING, fallback_settings(self.lake.spark, _stream_settings(self.lake.spark)):
-            return writer.toTable(qualified(database, self.name)) if database else writer.start()
+            if database:
+                return writer.toTable(stream_target(database, self.name))
+            return writer.start()
+
+
+def _shift_ms(rules: Rules) -> int:
+    return _HEADROOM_MS - _HEADROOM_MS % math.lcm(rules.window_ms, rules.summary_ms)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -46,7 +46,7 @@ def start_distinct_samples(
     )
     complete = (F.col("samples") >= rules.min_samples).cast("int").alias("qc_missing_ok")
     start = F.col("window.start").alias("window_start")
-    return job.append(counts.select("flight_id", start, "samples", complete))
+    return job.append_windows(counts.select("flight_id", start, "samples", complete), rules)
 
 
 def start_rolling_quality(
@@ -59,7 +59,7 @@ def start_rolling_quality(
     """Average window scores over a span that slides by one window: a steadier live gauge."""
     job = StreamJob(lake, ROLLING_QUALITY, pace)
     span = F.window(STREAM_WINDOW, duration(span_ms), duration(rules.window_ms)).alias("span")
-    return job.append(
+    spans = (
         score_windows(job.on_event_time(samples, rules), rules)
         .groupBy("flight_id", span)
         .agg(
@@ -69,6 +69,7 @@ def start_rolling_quality(
         )
         .selectExpr("flight_id", "span.start AS span_start", "windows", "qc_avg", "qc_min")
     )
+    return job.append_windows(spans, rules)
 
 
 def start_link_sessions(
@@ -97,7 +98,7 @@ def start_link_sessions(
             F.max(finite("emi_noise")).alias("emi_peak"),
         )
     )
-    return job.append(sessions.drop("session"))
+    return job.append_windows(sessions.drop("session"), rules)
 
 
 def start_spike_anomaly_pairs(
@@ -117,7 +118,7 @@ def start_spike_anomaly_pairs(
     span_ms = (within_ms // rules.window_ms + 1) * rules.window_ms
     span = F.window(STREAM_WINDOW, duration(span_ms), duration(rules.window_ms)).alias("span")
     delay = F.unix_millis("anomaly_start") - F.unix_millis("spike_start")
-    return job.append(
+    pairs = (
         window_features(job.on_event_time(tracked(samples), rules), rules)
         .where("emi_spike OR perf_anomaly")
         .groupBy("flight_id", span)
@@ -129,6 +130,7 @@ def start_spike_anomaly_pairs(
         .select("flight_id", "spike_start", F.explode_outer("anomalies").alias("anomaly_start"))
         .withColumn("delay_ms", delay)
     )
+    return job.append_windows(pairs, rules)
 
 
 def run_distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:

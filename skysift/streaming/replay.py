@@ -1,12 +1,11 @@
 """Playing stored samples back to the streams, to load history or to try other rules on it.
 
-A stream holds every window of a batch in its state until the next batch closes it. A table that
-the cluster can take in one batch is therefore read where it lies, and a larger one is first cut
-into deliveries that follow each other in time. No row is added, changed or left out.
+A stream holds every window of a batch in its state until the next batch closes it. The table is
+therefore cut into bounded deliveries that follow each other in time, and the stream resumes from
+its checkpoint for each. No row is added, changed or left out.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,39 +13,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skysift.session import cores
-from skysift.sources.dataset import read_telemetry, table_path
+from skysift.sources.dataset import read_telemetry
 from skysift.storage.files import Files
 from skysift.storage.lake import Lake
 from skysift.storage.scratch import scratch_folder
+from skysift.streaming.backlog import equal_parts
 from skysift.streaming.job import CATCH_UP, DRAIN, Pace
 
-# One delivery gives each of the cluster's cores about this much Parquet to read.
-DELIVERY_BYTES_PER_CORE = 128 * 2**20
-
 Start = Callable[[DataFrame, Lake, Pace], StreamingQuery]
 
 
 @dataclass(frozen=True)
 class Replay:
-    """A watched path, and the staged folders that are to arrive in it one by one."""
+    """A watched folder, and the numbered folders that are to arrive in it one by one."""
 
     spark: SparkSession
     schema: StructType
     inbox: str
-    staged: Sequence[str] = ()
+    staged: Mapping[int, str]
 
     def stream(self) -> DataFrame:
         """The rows that have arrived, and those that arrive later."""
         reader = self.spark.readStream.schema(self.schema)
-        return reader.parquet(Files(self.spark).watchable(self.inbox), recursiveFileLookup=True)
+        return reader.parquet(self.inbox, recursiveFileLookup=True)
+
+    def arrived(self, number: int | None = None) -> DataFrame:
+        """The rows of one delivery that has been made, or of all so far."""
+        folder = self.inbox if number is None else f"{self.inbox}/{number}"
+        return self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+
+    def deliver(self, number: int) -> None:
+        """Make one delivery, which may be empty."""
+        if number in self.staged:
+            Files(self.spark).rename(self.staged[number], f"{self.inbox}/{number}")
 
     def deliveries(self) -> Iterator[Pace]:
         """Make each delivery in turn, and yield the pace at which to run the streams for it."""
-        for index, folder in enumerate(self.staged):
+        for index, number in enumerate(sorted(self.staged)):
             if index:
                 yield CATCH_UP
-            Files(self.spark).rename(folder, f"{self.inbox}/{index:06d}")
+            self.deliver(number)
         yield DRAIN
 
     def play(self, start: Start) -> Lake:
@@ -63,29 +69,21 @@ def in_deliveries(rows: DataFrame, number: Column) -> Replay:
     files, root = Files(spark), scratch_folder(spark, "deliveries")
     files.make_folder(f"{root}/inbox")
     rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{root}/staged")
-    staged = files.glob(f"{root}/staged/delivery=*")
+    staged = {int(path.rpartition("=")[2]): path for path in files.glob(f"{root}/staged/*=*")}
     if not staged:
         # An empty file still makes the streams run once and create their tables.
         rows.write.mode("append").parquet(f"{root}/inbox")
-    staged.sort(key=lambda folder: int(folder.rpartition("=")[2]))
     return Replay(spark, rows.schema, f"{root}/inbox", staged)
 
 
-def in_equal_parts(rows: DataFrame, order: Column, parts: int) -> Replay:
+def in_equal_parts(rows: DataFrame, order: Column, at_least: int) -> Replay:
     """A replay in about equal deliveries by a numeric order. Rows without one come first."""
-    fractions = [part / parts for part in range(1, parts + 1)]
-    cuts = rows.agg(F.percentile_approx(order, fractions)).first()[0] or [0]
-    return in_deliveries(rows, F.size(F.filter(F.lit(cuts), lambda cut: order > cut)))
+    return in_deliveries(rows, equal_parts(rows, order, at_least))
 
 
-def replay_telemetry(spark: SparkSession, data_dir: str, min_deliveries: int = 1) -> Replay:
+def replay_telemetry(spark: SparkSession, data_dir: str, min_deliveries: int = 2) -> Replay:
     """A replay of a dataset's samples in the order of their own clocks."""
-    samples, path = read_telemetry(spark, data_dir), table_path(data_dir, "telemetry")
-    budget = DELIVERY_BYTES_PER_CORE * cores(spark)
-    parts = max(min_deliveries, math.ceil(Files(spark).size(path) / budget))
-    if parts == 1:
-        return Replay(spark, samples.schema, path)
-    return in_equal_parts(samples, F.col("timestamp"), parts)
+    return in_equal_parts(read_telemetry(spark, data_dir), F.col("timestamp"), min_deliveries)
 
 
 def replayed(spark: SparkSession, data_dir: str, start: Start, table: str) -> DataFrame:

@@ -4,15 +4,21 @@ A row's gap is known only when no earlier row can still arrive, so rows wait out
 allowance. Each batch then goes through the same sliced operator as a batch rebuild. A stateful
 operator keyed by flight would instead pass all of a busy flight through one task, and drop the
 rows that are later than the watermark.
+
+Each flight's rows are released by its own clock. The last rows before a silence are released by the
+fleet's, in which no sample counts as later than its arrival, so one fast clock hurries no other.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skysift.config import RULES, Rules
 from skysift.functions.numeric import is_true
 from skysift.functions.time import is_time
+from skysift.operators.joins import join_on
 from skysift.operators.samples import dated
 from skysift.operators.sequence import (
     as_silver,
@@ -30,6 +36,9 @@ from skysift.storage.scratch import cached
 from skysift.streaming.job import CATCH_UP, TICK, Pace, StreamJob
 from skysift.streaming.replay import replayed
 
+# The positions that flights have reached are stored by shard, so a batch can skip most of them.
+_SHARDS = 2**16
+
 
 def start_silver(
     bronze: DataFrame,
@@ -62,42 +71,71 @@ class _SilverWriter:
         self._silver = job.lake.live(job.name)
         self._waiting = job.carried("waiting_rows")
         self._reached = job.carried("reached")
+        self._ahead = job.carried("clocks_ahead")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._waiting.exists(before=batch_id):
             batch = batch.unionByName(self._waiting.read(batch_id), allowMissingColumns=True)
-        reached = self._reached.read(batch_id) if self._reached.exists(before=batch_id) else None
         rows = batch.where(F.col(TICK).isNull()).drop(TICK)
-        clock = F.when(is_time("timestamp"), F.col("timestamp"))
-        times = F.max(clock).alias("clock"), F.max(TICK).alias(TICK)
+        arrival = F.unix_millis("ingest_ts") if "ingest_ts" in rows.columns else _clock()
+        believed = F.coalesce(TICK, F.when(_clock() > arrival, arrival).otherwise(_clock()))
+        times = F.max(_clock()).alias("clock"), F.max(believed).alias("believed")
 
         with cached(slice_ends(batch, *times)) as ends:
-            settled = F.max(F.greatest("clock", TICK)) - self._lateness_ms
-            unsettled = F.when(F.max("clock") >= settled, settled)
-            wait_from_ms, fullest = ends.agg(unsettled, fullest_slice()).first()
-            waits = F.lit(False) if wait_from_ms is None else is_true(clock >= wait_from_ms)
+            summary = F.max("believed"), F.max("clock"), fullest_slice(), F.collect_set(_shard())
+            fleet_ms, latest_ms, fullest, shards = ends.agg(*summary).first()
+            with_limit = self._limits(ends, fleet_ms, latest_ms, batch_id)
+            waits = is_true(_clock() >= F.col("_wait_from"))
 
             def release() -> None:
-                gapped = with_gap_from_ends(rows.where(~waits), ends, fullest, reached)
+                settled = with_limit(rows).where(~waits).drop("_wait_from")
+                gapped = with_gap_from_ends(settled, ends, fullest, self._known(shards, batch_id))
                 written = self._silver.append_batch(as_silver(gapped, self._source_kind), batch_id)
-                self._record_progress(ends, written, wait_from_ms, batch_id)
+                lasts = with_limit(ends.select("flight_id", "last.*")).where(~waits)
+                # Where a slice ends with waiting rows, its last written row has to be looked up.
+                recent = with_limit(written.select(*SAMPLE_KEY))
+                recent = recent.where(F.col("timestamp") > F.col("_wait_from") - 2 * SLICE_MS)
+                self._record_progress(lasts.unionByName(recent), batch_id)
 
             def hold_back() -> None:
-                self._waiting.replace(rows.where(waits), batch_id)
+                self._waiting.replace(with_limit(rows).where(waits).drop("_wait_from"), batch_id)
 
             side_by_side(batch.sparkSession, release, hold_back)
 
-    def _record_progress(
-        self, ends: DataFrame, written: DataFrame, wait_from_ms: int | None, batch_id: int
-    ) -> None:
-        lasts = ends.select("flight_id", "last.*")
-        if wait_from_ms is not None:
-            # Where a slice ends with waiting rows, its last written row has to be looked up.
-            recent = written.where(F.col("timestamp") > wait_from_ms - 2 * SLICE_MS)
-            lasts = lasts.where(F.col("timestamp") < wait_from_ms).union(recent.select(*SAMPLE_KEY))
+    def _limits(
+        self, ends: DataFrame, fleet_ms: int | None, latest_ms: int | None, batch_id: int
+    ) -> Callable[[DataFrame], DataFrame]:
+        """A transform that adds ``_wait_from``, the time from which a flight's rows must wait."""
+        if latest_ms is None or latest_ms < fleet_ms - self._lateness_ms:
+            return lambda rows: rows.withColumn("_wait_from", F.lit(None).cast("long"))
+        by_fleet = F.lit(fleet_ms - self._lateness_ms).cast("long")
+        if latest_ms <= fleet_ms:
+            return lambda rows: rows.withColumn("_wait_from", by_fleet)
+        by_own = (F.max("clock") - self._lateness_ms).alias("_wait_from")
+        flights = ends.where(F.col("clock") > fleet_ms).groupBy("flight_id").agg(by_own)
+        self._ahead.replace(flights, batch_id)
+        ahead, limit = self._ahead.read(), F.coalesce("_wait_from", by_fleet)
+        return lambda rows: join_on(rows, ahead, FLIGHT_KEY).withColumn("_wait_from", limit)
+
+    def _known(self, shards: list[int], batch_id: int) -> DataFrame | None:
+        if not shards or not self._reached.exists(before=batch_id):
+            return None
+        listed = ", ".join(map(str, shards))
+        return self._reached.read(batch_id).where(f"shard IN ({listed})").drop("shard")
+
+    def _record_progress(self, lasts: DataFrame, batch_id: int) -> None:
         # A garbled clock value must not make the rest of its flight look late.
         flights = dated(lasts).groupBy("flight_id").agg(F.max(position()).alias("last"))
-        self._reached.upsert(flights, FLIGHT_KEY, batch_id)
+        flights = flights.withColumn("shard", _shard())
+        self._reached.upsert(flights, ("shard", *FLIGHT_KEY), batch_id)
+
+
+def _clock() -> Column:
+    return F.when(is_time("timestamp"), F.col("timestamp"))
+
+
+def _shard() -> Column:
+    return F.pmod(F.hash("flight_id"), F.lit(_SHARDS))
 
 
 def run_stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:

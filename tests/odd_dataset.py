@@ -99,7 +99,8 @@ def odd_samples(rng: random.Random) -> list[dict]:
 
 
 def _burst(rng: random.Random, flight_id: str | None, now: int) -> list[dict]:
-    clock_error = -T0 if flight_id == "unset clock" else 0
+    # The unset clock's first burst lies before 1970, and its second crosses the epoch.
+    clock_error = -T0 - 2 * MINUTE_MS if flight_id == "unset clock" else 0
     step, seq, emi = rng.choice([5, 7, 10, 10, 20]), rng.randrange(3) * 500, rng.random()
     broken = {rng.choice(READINGS): rng.choice([None, 0.0, 1.25])}
     rows = []

@@ -11,7 +11,7 @@ from skysift.storage.tables import LiveTable
 from tests.samples import deliver, values
 
 
-def test_a_rebuild_takes_in_what_the_streams_dropped(spark, lake, tmp_path, database, capsys):
+def test_repair_and_rebuild_take_in_what_streams_dropped(spark, lake, tmp_path, database, capsys):
     def summary() -> list[tuple]:
         return values(spark.table(f"{database}.flight_summary"), "windows", "qc_avg")
 
@@ -29,10 +29,16 @@ def test_a_rebuild_takes_in_what_the_streams_dropped(spark, lake, tmp_path, data
     assert summary() == [(2, 100.0)]
     assert re.search(r"qc_windowed in .*: batch \d.* 1 dropped as late", capsys.readouterr().out)
 
-    main(["rebuild", lake.root, f"@{arguments}"])
-    main(["compact", lake.root, f"--database={database}_snapshot"])
+    main(["compact", lake.root])
     assert "bronze: 3 files -> 1" in capsys.readouterr().out
-    assert spark.table(f"{database}_snapshot.emi_vs_jitter").count() == 2
+    assert spark.table(f"{database}.emi_vs_jitter").count() == 2
+
+    for since, repaired in (("00:00:15", [(2, 100.0)]), ("00:00:00", [(3, 90.0)])):
+        main(["repair", lake.root, "--rule=min_samples=1", f"--since=2025-03-03T{since}"])
+        assert summary() == repaired
+    assert spark.table(f"{database}.emi_vs_jitter").count() == 3
+
+    main(["rebuild", lake.root, f"@{arguments}"])
     assert summary() == [(3, 90.0)]
 
 

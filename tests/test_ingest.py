@@ -110,6 +110,20 @@ def test_gaps_do_not_depend_on_how_the_stream_is_cut(lake, inbox):
     assert values(lake.live(SILVER).read(), *SAMPLE_KEY, "seq_gap") == plain_gaps(rows)
 
 
+def test_a_fast_clock_leaves_the_gaps_of_other_flights_alone(lake, inbox):
+    def fast(offset: int, seq: int) -> dict:
+        return sample(T0 + DAY_MS + offset, seq, "fast", delay_ms=-DAY_MS)
+
+    first = [sample(T0, 1), sample(T0 + 20, 3), fast(-5000, 1), fast(0, 2), fast(20, 4)]
+    second = [sample(T0 + 10, 2), fast(10, 3)]
+    inbox.deliver(first)
+    CATCH_UP.wait(start_silver(inbox.stream(), lake))
+    assert values(lake.live(SILVER).read(), "flight_id", "seq") == [("fast", 1)]
+    inbox.deliver(second)
+    DRAIN.wait(start_silver(inbox.stream(), lake, DRAIN))
+    assert values(lake.live(SILVER).read(), *SAMPLE_KEY, "seq_gap") == plain_gaps(first + second)
+
+
 def test_a_very_late_row_is_kept_without_a_gap_and_disturbs_no_other(lake, inbox):
     pace = Pace(complete_until_ms=T0 + DAY_MS)
     for times in ({10: 10, 30: 30}, {-DAY_MS: 1, -DAY_MS + 1: 2, 20: 20, 25: 25, 30: 30, 40: 33}):

@@ -15,8 +15,10 @@ from skysift.plans.dashboard import publish
 from skysift.plans.dedupe import dedupe_samples
 from skysift.plans.export import export_history
 from skysift.plans.rebuild import CORRELATION_VIEW, rebuild_gold, rebuild_silver, store_scores
+from skysift.session import session_settings
 from skysift.sources.dataset import read_telemetry
 from skysift.storage.lake import FEATURES, GOLD_TABLES, QC_SUMMARY, QC_WINDOWED
+from skysift.storage.scratch import write_and_read
 from tests.compare import assert_same_rows
 from tests.samples import T0, frame, sample, values, window
 
@@ -70,6 +72,27 @@ def test_a_repair_writes_only_touched_windows_and_can_be_repeated(spark, lake):
     assert spark.read.parquet(f"{scores.path}/v*-changes-*").count() == 2 * 2
 
 
+def test_a_repair_reaches_the_views(spark, lake, database):
+    samples = frame(spark, window(rows=9) + [sample(T0 + 90, delay_ms=DAY_MS)])
+    late = backfill.arrived_late()
+    publish({QC_WINDOWED: store_scores(samples.where(~late), lake)}, lake, database)
+    assert values(spark.table(f"{database}.flight_summary"), "qc_avg") == [(60.0,)]
+    backfill.repair_windows(lake.table(QC_WINDOWED), samples, samples.where(late))
+    assert values(spark.table(f"{database}.flight_summary"), "qc_avg") == [(100.0,)]
+
+
+@pytest.mark.parametrize("listed_days", [1, 64])
+def test_a_repair_reads_only_the_touched_days(spark, tmp_path, monkeypatch, capsys, listed_days):
+    monkeypatch.setattr(backfill, "_LISTED_DAYS", listed_days)
+    times = [5, T0, T0 + DAY_MS, T0 + 2 * DAY_MS]
+    samples = write_and_read(frame(spark, map(sample, times)), str(tmp_path / "samples"))
+    chosen = backfill.samples_of(score_windows(frame(spark, map(sample, times[::3]))), samples)
+    assert values(chosen, "timestamp") == [(5,), (T0 + 2 * DAY_MS,)]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        chosen.explain()
+    assert f"GreaterThanOrEqual(timestamp,{T0 + 2 * DAY_MS})" in capsys.readouterr().out
+
+
 def test_logs_fill_gaps_but_never_overrule_and_can_be_merged_again(spark, lake):
     table = lake.table("samples")
     backfill.store_received(table, frame(spark, [sample(1, ax=None, ay=1.0), sample(2)]))

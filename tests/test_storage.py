@@ -27,6 +27,10 @@ def failing(rows):
     return rows.union(rows.coalesce(1).where(F.raise_error("made to fail").isNull()))
 
 
+def quarter_of(table) -> int:
+    return Files(table.spark).size(table.folders()[0]) // 4 + 1
+
+
 def test_a_replaced_table_holds_only_its_new_rows(spark, lake):
     table = lake.table("t")
     assert not table.exists()
@@ -45,7 +49,7 @@ def test_the_latest_upsert_of_a_key_wins_and_null_is_a_key(spark, lake):
     table.upsert(pairs(spark, ("b", 3), ("c", 3)), ["key"])
     expected = [(None, 2), ("a", 1), ("b", 3), ("c", 3)]
     assert values(lake.table("t").read()) == expected
-    assert values(spark.read.parquet(table.folder())) == expected
+    assert len(table.folders()) == 3
     with pytest.raises(ValueError, match="not keyed by"):
         table.upsert(pairs(spark), ["value"])
 
@@ -117,7 +121,7 @@ def test_a_live_table_can_gain_columns_but_not_lose_or_retype_them(spark, lake):
 def test_compaction_keeps_every_row_and_gives_each_file_its_own_flights(spark, lake, odd_dataset):
     samples, table = read_telemetry(spark, odd_dataset), lake.table("bronze")
     table.replace(samples.repartition(20))
-    done = compact_tables({"bronze": table}, lake, Files(spark).size(table.folder()) // 4 + 1)
+    done = compact_tables({"bronze": table}, lake, quarter_of(table))
 
     assert_same_rows(table.read(), samples)
     assert values(compaction_report(done)) == [("bronze", samples.count(), 10, 20, 4)]
@@ -126,10 +130,19 @@ def test_compaction_keeps_every_row_and_gives_each_file_its_own_flights(spark, l
     assert all(high <= low for (_, high), (low, _) in zip(ranges, ranges[1:]))
 
 
+def test_a_table_is_compacted_again_only_after_a_change(spark, lake):
+    table = lake.table("samples")
+    table.replace(frame(spark, map(sample, range(100))).repartition(4))
+    compacted = compact_table(table).table.folders()
+    assert compact_table(lake.table("samples")).table.folders() == compacted
+    table.upsert(frame(spark, map(sample, (99, 100))), ["timestamp"])
+    assert compact_table(table).files_after == 1 and table.read().count() == 101
+
+
 def test_compaction_spreads_copies_of_one_sample(spark, lake):
     table = lake.table("bronze")
     table.replace(frame(spark, [sample(T0)] * 4000).repartition(8))
-    compact_table(table, table, Files(spark).size(table.folder()) // 4 + 1)
+    compact_table(table, quarter_of(table))
     sizes = [n for n, in values(table.read().groupBy("_metadata.file_name").count(), "count")]
     assert sum(sizes) == 4000 and max(sizes) < 1500
 
@@ -140,7 +153,7 @@ def test_a_failed_compaction_leaves_the_table_complete(spark, lake, monkeypatch)
     replace = table.replace
     monkeypatch.setattr(table, "replace", lambda rows: replace(failing(rows)))
     with pytest.raises(SparkRuntimeException):
-        compact_table(table, table)
+        compact_table(table)
     assert_same_rows(lake.table("bronze").read(), samples)
 
 
@@ -156,6 +169,34 @@ def test_registering_again_follows_the_table_and_copies_nothing(spark, tmp_path,
             assert registered.inputFiles() == table.read().inputFiles()
 
 
+def test_registering_shows_upserts_and_new_columns_without_writing(spark, lake, database):
+    table = lake.table("t")
+    for value in (1, 2, 3):
+        table.upsert(pairs(spark, (None, value), (str(value), value)), ["key"])
+    stored = sorted(Path(table.path).rglob("*"))
+    register_tables({"t": table}, lake, database)
+    assert values(spark.table(qualified(database, "t"))) == values(table.read())
+    assert sorted(Path(table.path).rglob("*")) == stored
+
+    table.replace(table.read().withColumn("extra", F.lit(1)))
+    register_tables({"t": table}, lake, database)
+    assert_same_rows(spark.table(qualified(database, "t")), table.read())
+
+
+def test_a_name_is_taken_over_only_from_a_one_off_run(spark, lake, database):
+    def register(owner: Lake, name: str, value: int) -> None:
+        owner.table(name).replace(pairs(spark, ("a", value)))
+        register_tables({name: owner.table(name)}, owner, database)
+
+    register(Lake.scratch(spark, "trial"), "t", 1)
+    register(lake, "t", 2)
+    pairs(spark, ("a", 2)).write.saveAsTable(qualified(database, "foreign"))
+    for owner, name in ((Lake.scratch(spark, "trial"), "t"), (lake, "foreign")):
+        with pytest.raises(ValueError, match="stands for other data"):
+            register(owner, name, 3)
+        assert values(spark.table(qualified(database, name))) == [("a", 2)]
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None)
     stored = scratch.materialize(spark.range(3).coalesce(1), "numbers")

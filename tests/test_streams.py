@@ -16,7 +16,7 @@ from skysift.reports.lateness import lateness_tradeoff
 from skysift.sources.dataset import read_telemetry
 from skysift.sources.feeds import JSON_FOLDER, Source
 from skysift.storage.lake import QC_SUMMARY, QC_WINDOWED, Lake
-from skysift.streaming import audit, job, monitors, replay
+from skysift.streaming import audit, backlog, job, monitors, replay
 from skysift.streaming.alerts import QUALITY_ALERTS, Hysteresis, start_quality_alerts
 from skysift.streaming.gold import start_qc_summary, start_qc_windows
 from skysift.streaming.job import CATCH_UP, DRAIN, Pace
@@ -116,10 +116,10 @@ def test_monitors_resume_from_the_state_store_of_a_cluster(
     assert list(Path(lake.checkpoint(table).removeprefix("file:")).rglob("*.changelog"))
 
 
-def test_a_table_too_large_for_one_batch_is_replayed_in_several(spark, odd_dataset, monkeypatch):
-    size = Path(odd_dataset, "telemetry.parquet").stat().st_size
+def test_a_larger_table_is_replayed_in_more_deliveries(spark, odd_dataset, monkeypatch):
+    size = read_telemetry(spark, odd_dataset).count()
     budget = size / 2.5 / spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(replay, "DELIVERY_BYTES_PER_CORE", budget)
+    monkeypatch.setattr(backlog, "STEP_ROWS_PER_CORE", budget)
     feed = replay.replay_telemetry(spark, odd_dataset)
     assert len(feed.staged) == 3
     scored = feed.play(start_qc_windows).live(QC_WINDOWED).read()
