@@ -6,13 +6,15 @@ shape of the motion, and the measurements shortly before and after give its leve
 
     fused = gyro + nearby mean of (measured - gyro)
 
-All three are taken relative to the aircraft's own angle. They are then small values that do not
-wrap around the circle, and can be computed in independent slices of a flight.
+Interference bends the field and shakes the accelerometer, but spares the gyro. During a spike, the
+level is therefore carried over from the calm before and after it.
 
-Raw sensors are mounted askew, bent by the airframe's iron and sometimes dead. So each flight's are
-first calibrated against the aircraft's own angles, at the times when there is no interference.
+The aircraft's own angles play no part in the estimate. They are only compared with it.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from skysift.config import RULES, Rules
 from skysift.functions.numeric import finite, heading, is_true, turn
 from skysift.functions.time import SECOND_MS, floor_to
 from skysift.operators.joins import lookup
-from skysift.operators.samples import tracked
+from skysift.operators.samples import dated, tracked
 from skysift.operators.timeline import with_nearby
 from skysift.operators.windows import per_window
 from skysift.schema import ACCELEROMETER, ATTITUDE, FLIGHT_KEY, GYROSCOPE, MAGNETOMETER
@@ -34,9 +36,8 @@ MAX_STEP_MS = 100
 # Gyro readings beyond this many degrees a second are glitches.
 MAX_RATE = 1000.0
 
-# Ridge terms, which keep a calibration neutral for a flight that hardly turns.
+# Keeps the gyro's scale at 1 for a flight that hardly turns.
 _GYRO_RIDGE = 1.0
-_COMPASS_RIDGE = 0.01
 
 # Angles in radians from gravity, then from the magnetic field turned into the horizontal plane.
 _TILT = {"roll_measured": "atan2(ay, az)", "pitch_measured": "atan2(-ax, hypot(ay, az))"}
@@ -58,123 +59,146 @@ def fuse_attitude(
     samples: DataFrame,
     rules: Rules = RULES,
     radius_ms: int = 200,
+    bridge_ms: int = 2500,
     tilt_limit: float = 2.0,
     heading_limit: float = 10.0,
 ) -> DataFrame:
     """Per window: the fused angles at its end, and how far the aircraft's own are from them.
 
-    An angle's ``drift`` is the mean difference in degrees, and its ``error`` the root mean square.
-    All are null where the angle's sensors or the aircraft's own value are missing. ``drifting``
-    says that an error is beyond its limit, and ``under_emi`` that this is during a spike.
+    A fused angle is null only where its sensors are missing. An angle's ``drift`` is the mean
+    difference in degrees, its ``error`` the root mean square, and its ``offset`` the flight's mean
+    drift without interference, as a skewed mount would cause. ``drifting`` says that an error is
+    beyond its limit, and ``under_emi`` that during a spike it is so even apart from the offset.
     """
-    steps = materialize(_comparisons(_steps(samples)), "attitude-steps")
-    calibrations = _calibrations(steps.where(~is_true(F.col("emi") > rules.spike_level)))
-    calibrated = steps.join(lookup(calibrations, "sensor-calibrations"), "flight_id", "left")
-    residuals = [residual for axis in ATTITUDE for residual in _residuals(axis)]
-
-    def corrections(series: WindowSpec) -> dict[str, Column]:
-        nearby, columns = series.rangeBetween(-radius_ms, radius_ms), {}
-        for axis in ATTITUDE:
-            gyro = F.sum(f"{axis}_surplus").over(series)
-            columns[f"{axis}_fix"] = gyro + F.avg(F.col(f"{axis}_offset") - gyro).over(nearby)
-        return columns
-
-    inputs = calibrated.select("flight_id", "timestamp", "emi", *ATTITUDE, *residuals)
-    smoothed = with_nearby(inputs, FLIGHT_KEY, "timestamp", corrections, radius_ms, radius_ms)
+    calm = ~is_true(F.col("emi") > rules.spike_level)
+    steps = materialize(_changes(_steps(samples), bridge_ms), "attitude-steps")
+    steps = steps.join(lookup(_gyro_scales(steps.where(calm)), "gyro-scales"), "flight_id", "left")
+    fused = _smooth(steps.withColumn("calm", calm), radius_ms, bridge_ms)
 
     measures = [measure for axis in ATTITUDE for measure in _window_measures(axis)]
-    tilted = F.greatest("roll_error", "pitch_error") > tilt_limit
-    drifting = is_true(tilted | (F.col("yaw_error") > heading_limit))
-    spike = is_true(F.col("emi_max") > rules.spike_level)
-    return (
-        per_window(smoothed, *measures, F.max("emi").alias("emi_max"), rules=rules)
-        .withColumns({"drifting": drifting, "under_emi": drifting & spike})
-        .drop("window_end")
-    )
+    windows = per_window(fused, *measures, F.max("emi").alias("emi"), rules=rules)
+    windows = materialize(windows.drop("window_end"), "attitude-windows")
+    offsets = [_mean_angle(F.col(f"{axis}_drift")).alias(f"{axis}_offset") for axis in ATTITUDE]
+    offsets = lookup(windows.where(calm).groupBy("flight_id").agg(*offsets), "attitude-offsets")
 
+    drifting = beyond_offset = F.lit(False)
+    for axis, limit in zip(ATTITUDE, (tilt_limit, tilt_limit, heading_limit)):
+        drift, error, offset = (F.col(f"{axis}_{part}") for part in ("drift", "error", "offset"))
+        drifting |= error > limit
+        beyond_offset |= error**2 - drift**2 + turn(drift - offset) ** 2 > limit**2
+    flags = {"drifting": is_true(drifting), "under_emi": is_true(drifting & beyond_offset & ~calm)}
+    judged = windows.join(offsets, "flight_id", "left").withColumns(flags)
+    return judged.withColumnRenamed("emi", "emi_max")
 
-def _steps(samples: DataFrame) -> DataFrame:
-    """Mean readings per step, with the angles that the sensors imply."""
 
-    def mean_angle(axis: str) -> Column:
-        radians = F.radians(finite(axis))
-        return F.degrees(F.atan2(F.avg(F.sin(radians)), F.avg(F.cos(radians)))).alias(axis)
+def _mean_angle(degrees: Column, frame: WindowSpec | None = None) -> Column:
+    means = F.avg(F.sin(F.radians(degrees))), F.avg(F.cos(F.radians(degrees)))
+    return F.degrees(F.atan2(*(mean.over(frame) if frame else mean for mean in means)))
+
 
-    return (
-        tracked(samples)
+def _steps(samples: DataFrame) -> DataFrame:
+    """Mean readings per step, with the angles and their rates that the sensors imply."""
+    steps = (
+        tracked(dated(samples))
         .groupBy("flight_id", floor_to("timestamp", STEP_MS).alias("timestamp"))
         .agg(
             *(F.avg(finite(name)).alias(name) for name in ACCELEROMETER + MAGNETOMETER),
             *(F.avg(F.when(F.abs(name) < MAX_RATE, F.col(name))).alias(name) for name in GYROSCOPE),
-            *map(mean_angle, ATTITUDE),
+            *(_mean_angle(finite(axis)).alias(axis) for axis in ATTITUDE),
             F.max(finite("emi_noise")).alias("emi"),
         )
         .withColumns({name: F.expr(formula) for name, formula in _TILT.items()})
         .withColumn("yaw_measured", F.expr(_COMPASS))
     )
+    rates = {axis: F.expr(formula) for axis, formula in _RATES.items()}
+    return steps.select(
+        "flight_id",
+        "timestamp",
+        "emi",
+        *ATTITUDE,
+        *(F.degrees(f"{axis}_measured").alias(f"{axis}_measured") for axis in ATTITUDE),
+        *(F.when(F.abs(r) < MAX_RATE, r).alias(f"{axis}_rate") for axis, r in rates.items()),
+    )
 
 
-def _comparisons(steps: DataFrame) -> DataFrame:
-    """Per step and angle: measured minus own, and the change by the gyro and in the own angle."""
+def _changes(steps: DataFrame, bridge_ms: int) -> DataFrame:
+    """Per step and angle: the change since the step before, as ``measured`` and ``by_gyro``."""
 
-    def compare(series: WindowSpec) -> dict[str, Column]:
-        silence = F.col("timestamp") - F.lag("timestamp").over(series)
-        columns = {"elapsed": F.when(silence <= MAX_STEP_MS, silence)}
+    def changes(series: WindowSpec) -> dict[str, Column]:
+        elapsed, columns = F.col("timestamp") - F.lag("timestamp").over(series), {}
         for axis in ATTITUDE:
-            own, rate = F.col(axis), F.expr(_RATES[axis])
-            by_gyro = F.when(F.abs(rate) < MAX_RATE, rate * columns["elapsed"] / SECOND_MS)
-            columns[f"{axis}_offset"] = turn(F.degrees(f"{axis}_measured") - own)
-            columns[f"{axis}_by_gyro"] = by_gyro
-            columns[f"{axis}_change"] = turn(own - F.lag(own).over(series))
+            angle, rate = F.col(f"{axis}_measured"), F.col(f"{axis}_rate")
+            earlier_rate = F.lag(rate).over(series)
+            turned = F.coalesce((rate + earlier_rate) / 2, rate, earlier_rate) * elapsed / SECOND_MS
+            measured = turn(angle - F.lag(angle).over(series))
+            columns[f"{axis}_by_gyro"] = F.when(elapsed <= MAX_STEP_MS, turned)
+            columns[f"{axis}_change"] = F.when(elapsed <= bridge_ms, measured)
         return columns
 
-    compared = with_nearby(steps, FLIGHT_KEY, "timestamp", compare, back_ms=MAX_STEP_MS)
-    return compared.drop(*ACCELEROMETER, *GYROSCOPE, *MAGNETOMETER, *_TILT, "yaw_measured")
+    changed = with_nearby(steps, FLIGHT_KEY, "timestamp", changes, back_ms=bridge_ms)
+    return changed.drop(*(f"{axis}_rate" for axis in ATTITUDE))
 
 
-def _calibrations(calm: DataFrame) -> DataFrame:
-    """Per flight, by least squares: each angle's ``bias`` and gyro ``scale``, and compass terms.
+def _gyro_scales(calm: DataFrame) -> DataFrame:
+    """Per flight and angle: the factor by which the gyro best explains the measured changes.
 
-    Iron in the airframe adds an error that goes with the sine and the cosine of the heading.
+    It is near 0 for a gyro that shows only noise, which leaves the estimate to the other sensors.
     """
-    fits = {}
+    scales = []
     for axis in ATTITUDE:
         change = F.col(f"{axis}_change")
         by_gyro = F.when(change.isNotNull(), F.col(f"{axis}_by_gyro"))
         agreement, size = (F.sum(by_gyro * other) + _GYRO_RIDGE for other in (change, by_gyro))
-        fits |= {f"{axis}_bias": F.avg(f"{axis}_offset"), f"{axis}_scale": agreement / size}
-
-    yaw = F.when(F.isnotnull("yaw_offset"), F.radians("yaw"))
-    sin, cos = F.sin(yaw), F.cos(yaw)
-    sin_sin, cos_cos = F.var_pop(sin) + _COMPASS_RIDGE, F.var_pop(cos) + _COMPASS_RIDGE
-    sin_cos = F.covar_pop(sin, cos)
-    sin_error, cos_error = F.covar_pop(sin, "yaw_offset"), F.covar_pop(cos, "yaw_offset")
-    determinant = sin_sin * cos_cos - sin_cos * sin_cos
-    fits["per_sin"] = (sin_error * cos_cos - cos_error * sin_cos) / determinant
-    fits["per_cos"] = (cos_error * sin_sin - sin_error * sin_cos) / determinant
-    fits["yaw_bias"] -= fits["per_sin"] * F.avg(sin) + fits["per_cos"] * F.avg(cos)
-    return calm.groupBy("flight_id").agg(*(fit.alias(name) for name, fit in fits.items()))
-
-
-def _residuals(axis: str) -> list[Column]:
-    """By how much the calibrated measurement, and the gyro's change, exceed the aircraft's own."""
-    bias = F.col(f"{axis}_bias")
-    if axis == "yaw":
-        bias += F.expr("per_sin * sin(radians(yaw)) + per_cos * cos(radians(yaw))")
-    by_gyro = F.col(f"{axis}_by_gyro") * F.coalesce(f"{axis}_scale", F.lit(1.0))
-    return [
-        turn(F.col(f"{axis}_offset") - F.zeroifnull(bias)).alias(f"{axis}_offset"),
-        F.zeroifnull(by_gyro - F.col(f"{axis}_change")).alias(f"{axis}_surplus"),
-    ]
+        scales.append((agreement / size).alias(f"{axis}_scale"))
+    return calm.groupBy("flight_id").agg(*scales)
+
+
+def _smooth(steps: DataFrame, radius_ms: int, bridge_ms: int) -> DataFrame:
+    """Add each angle's ``fused`` value: the summed gyro plus the level of the nearest anchors."""
+    now = F.col("timestamp")
+
+    def gyro(axis: str, series: WindowSpec) -> dict[str, Column]:
+        by_gyro = F.col(f"{axis}_by_gyro") * F.coalesce(f"{axis}_scale", F.lit(1.0))
+        return {"gyro": F.sum(F.coalesce(by_gyro, f"{axis}_change", F.lit(0.0))).over(series)}
+
+    def levels(axis: str, series: WindowSpec) -> dict[str, Column]:
+        level = F.col(f"{axis}_measured") - F.col(f"{axis}_gyro")
+        trusted, nearby = F.when(F.col("calm"), level), series.rangeBetween(-radius_ms, radius_ms)
+        anchor = F.struct(now.alias("time"), _mean_angle(trusted, nearby).alias("level"))
+        return {"anchor": F.when(trusted.isNotNull(), anchor), "rough": _mean_angle(level, nearby)}
+
+    def anchors(axis: str, series: WindowSpec) -> dict[str, Column]:
+        nearest = F.last(f"{axis}_anchor", ignorenulls=True)
+        return {"before": nearest.over(series), "after": nearest.over(series.orderBy(now.desc()))}
+
+    def for_each_angle(stage: Callable, series: WindowSpec) -> dict[str, Column]:
+        return {f"{a}_{name}": value for a in ATTITUDE for name, value in stage(a, series).items()}
+
+    def fused(axis: str) -> Column:
+        level = _between(F.col(f"{axis}_before"), F.col(f"{axis}_after"), now, bridge_ms)
+        return F.col(f"{axis}_gyro") + F.coalesce(level, f"{axis}_rough")
+
+    stages = [partial(for_each_angle, stage) for stage in (gyro, levels, anchors)]
+    reach_ms = bridge_ms + radius_ms
+    anchored = with_nearby(steps, FLIGHT_KEY, "timestamp", stages, reach_ms, reach_ms)
+    return anchored.withColumns({f"{axis}_fused": fused(axis) for axis in ATTITUDE})
+
+
+def _between(before: Column, after: Column, now: Column, bridge_ms: int) -> Column:
+    """The level on the line between two anchors, or that of the only one within reach."""
+    since, until = now - before["time"], after["time"] - now
+    early = F.when(since <= bridge_ms, before["level"])
+    late = F.when(until <= bridge_ms, after["level"])
+    return F.coalesce(early + turn(late - early) * F.try_divide(since, since + until), early, late)
 
 
 def _window_measures(axis: str) -> list[Column]:
-    correction = F.when(F.isnotnull(axis), F.col(f"{axis}_fix"))
-    fused = (heading if axis == "yaw" else turn)(F.col(axis) + correction)
+    fused = (heading if axis == "yaw" else turn)(F.col(f"{axis}_fused"))
+    drift = turn(F.col(axis) - F.col(f"{axis}_fused"))
     return [
-        F.max_by(fused, F.when(correction.isNotNull(), F.col("timestamp"))).alias(f"fused_{axis}"),
-        F.avg(-correction).alias(f"{axis}_drift"),
-        F.sqrt(F.avg(correction * correction)).alias(f"{axis}_error"),
+        F.max_by(fused, F.when(fused.isNotNull(), F.col("timestamp"))).alias(f"fused_{axis}"),
+        F.avg(drift).alias(f"{axis}_drift"),
+        F.sqrt(F.avg(drift * drift)).alias(f"{axis}_error"),
     ]
 
 

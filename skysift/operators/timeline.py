@@ -21,6 +21,8 @@ SLICE_MS = MINUTE_MS
 
 SEED = "_seed"
 
+Columns = Callable[[WindowSpec], Mapping[str, Column]]
+
 
 def time_slice(time: Column) -> Column:
     """The number of the slice that holds a time."""
@@ -57,28 +59,29 @@ def with_nearby(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    columns: Columns | Sequence[Columns],
     back_ms: int = 0,
     ahead_ms: int = 0,
 ) -> DataFrame:
     """Add window-function columns that look a bounded time back or ahead.
 
     ``columns`` gets the series in time order. Every row within reach is there; a row that ``lag``
-    or ``lead`` finds beyond the reach may or may not be, and has to be ignored.
+    or ``lead`` finds beyond the reach may or may not be, and has to be ignored. Of several such
+    functions, each can use the columns of those before it.
     """
     at = F.col(time)
     needed_in = F.sequence(time_slice(minus(at, ahead_ms)), time_slice(minus(at, -back_ms)))
     # Counted from its slice, no time is so large that the bounds of a range frame overflow.
     series = per_slice(keys).orderBy("_offset")
-    return (
+    sliced = (
         rows.withColumn(SLICE, F.explode(needed_in))
         # After a join on the keys, the window would be content with a whole series per task.
         .repartition(SLICE, *keys)
         .withColumn("_offset", at - F.col(SLICE) * SLICE_MS)
-        .withColumns(dict(columns(series)))
-        .where(F.col(SLICE) == time_slice(at))
-        .drop(SLICE, "_offset")
     )
+    for stage in [columns] if callable(columns) else columns:
+        sliced = sliced.withColumns(dict(stage(series)))
+    return sliced.where(F.col(SLICE) == time_slice(at)).drop(SLICE, "_offset")
 
 
 def with_previous(

@@ -15,7 +15,7 @@ from skysift.operators.features import run_window_features
 from skysift.operators.skew import GROUP_LIMIT
 from skysift.plain_sql import load_sql
 from skysift.schema import WINDOW_KEY
-from skysift.sources.dataset import read_telemetry
+from skysift.sources.dataset import read_table, read_telemetry
 from tests.brute_force import (
     area_under_curve,
     huber_loss,
@@ -191,13 +191,31 @@ def test_fused_attitude_holds_while_the_aircrafts_own_drifts(spark):
     assert list(fused["under_emi"]) == [False] * 140 + [True] * 10
 
 
-def test_a_skewed_mount_a_weak_gyro_and_iron_near_the_compass_are_calibrated_out(spark):
-    samples = [banked_turn(ms, roll_error=4.0) for ms in range(0, 24_000, 20)]
+@pytest.mark.parametrize(("own_roll", "offset"), [(50.0, 30.0), (None, math.nan)])
+def test_the_estimate_owes_nothing_to_the_aircrafts_own_angle(spark, own_roll, offset):
+    samples = [banked_turn(ms) | {"roll": own_roll} for ms in range(0, 4000, 20)]
+    fused = attitude.fuse_attitude(frame(spark, samples)).toPandas()
+    assert np.allclose(fused["fused_roll"], 20)
+    assert np.allclose(fused[["roll_drift", "roll_offset"]].astype(float), offset, equal_nan=True)
+    assert set(fused["drifting"]) == {own_roll is not None} and not fused["under_emi"].any()
+
+
+def test_a_weak_gyro_is_rescaled_and_bridges_a_burst_that_bends_the_field(spark):
+    samples = [banked_turn(ms) for ms in range(50_000, 74_000, 20)]
     for row in samples:
-        row |= {"gy": row["gy"] / 2, "gz": row["gz"] / 2, "mx": row["mx"] + 4}
+        row |= {"gy": row["gy"] / 2, "gz": row["gz"] / 2}
+    for row in samples[450:550]:
+        row |= {"mx": row["mx"] + 30, "emi_noise": 0.9}
     fused = attitude.fuse_attitude(frame(spark, samples)).toPandas()
-    assert fused["roll_error"].max() < 1e-6 and fused["yaw_error"].max() < 2
-    assert not fused["drifting"].any()
+    assert fused["roll_error"].max() < 1e-6 and fused["yaw_error"].max() < 0.5
+
+
+def test_in_trial_flights_the_own_attitude_is_confirmed_except_under_interference(spark):
+    trials = read_table(spark, dataset("sf0.1"), "trial_telemetry")
+    fused = attitude.fuse_attitude(trials).toPandas()
+    calm, disturbed = (windows for _, windows in fused.groupby(fused["emi_max"] > 0.8))
+    assert (calm[["roll_error", "pitch_error", "yaw_error"]].median() < 1).all()
+    assert calm["drifting"].mean() < 0.1 and disturbed["drifting"].mean() > 0.5
 
 
 def test_the_aircrafts_own_attitude_drifts_mostly_under_interference(spark):

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from skysift.models import attitude, background
 from skysift.operators import features, joins, quality
+from skysift.operators.timeline import with_nearby
 from skysift.plans.dedupe import dedupe_samples
 from skysift.reports import estimates, fleet, incidents, interference, link, motion, scores, sensors
 from skysift.reports.profile import run_sensor_profile
@@ -58,7 +60,12 @@ def test_samples_are_not_shuffled_to_meet_a_lookup_that_measures_small(plan):
 
 
 def test_a_join_on_the_flight_does_not_undo_its_slices(plan):
-    below_window = plan(attitude.run_fuse_attitude).rpartition("Window [")[2]
+    def job(spark, folder):
+        samples = read_telemetry(spark, folder)
+        joined = samples.join(samples.groupBy("flight_id").count(), "flight_id")
+        return with_nearby(joined, ["flight_id"], "timestamp", lambda s: {"n": F.lag("gx").over(s)})
+
+    below_window = plan(job).rpartition("Window [")[2]
     assert re.search(r"Exchange hashpartitioning\((\w+)", below_window)[1] == "_slice"
 
 
