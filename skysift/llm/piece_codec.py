@@ -62,7 +62,7 @@ class PieceCodec:
     def encode(self, strings: pa.Array) -> Pieces:
         """The pieces of each text, without begin and end ids."""
         source = Texts.of(strings)
-        normal, origins, text_ends = self.normalizer.normalize(source)
+        normal, origins, _, text_ends = self.normalizer.normalize(source)
         ids, sizes, bounds = self._segment_all(normal)
         text = owners(bounds)
         starts = origins[running_total(sizes)[:-1]]
