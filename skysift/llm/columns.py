@@ -32,7 +32,9 @@ def blocks_needed(docs: DataFrame, block_bytes: int) -> int:
     return max(cores(docs.sparkSession), total // block_bytes + 1)
 
 
-def with_computed(rows: DataFrame, source: Column, schema: str, compute: BatchFunction) -> DataFrame:
+def with_computed(
+    rows: DataFrame, source: Column, schema: str, compute: BatchFunction
+) -> DataFrame:
     """Add the columns of the schema. Only the source column travels to Python."""
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))

@@ -44,8 +44,8 @@ def _small_star(edges: DataFrame, work: Workspace) -> DataFrame:
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("root", "doc_id")).alias("is_leaf", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_leaf") == 1) & (F.col("degree") > 1)).count() == 0
+    is_inner = (F.max("is_leaf") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").count() == 0
 
 
 def local_roots(linked: np.ndarray) -> np.ndarray:

@@ -75,7 +75,8 @@ def with_tokens_and_topic(
     lowered = F.lower(F.coalesce("text", F.lit("")))
     return (
         docs.withColumn(words, F.regexp_extract_all(lowered, F.lit(r"[^\s\p{Punct}]+"), 0))
-        .withColumns({"n_tokens": F.size(words).cast("long"), marks: F.array_intersect(words, all_marks)})
+        .withColumn("n_tokens", F.size(words).cast("long"))
+        .withColumn(marks, F.array_intersect(words, all_marks))
         .withColumn("topic", topic)
         .drop(words, marks)
     )

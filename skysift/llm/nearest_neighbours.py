@@ -39,14 +39,15 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
         distinct, node = np.unique(_matrix(shard), axis=0, return_inverse=True)
         node, ids = np.unique(np.column_stack([node, shard["vec_id"].to_numpy()]), axis=0).T
         graph, nodes = build_graph(distinct, settings), np.arange(len(distinct))
-        used = graph.edges[nodes] != graph.none
+        edges = graph.edges[nodes].astype(np.int32)
+        used = edges != graph.none
         columns = {
             "dimensions": pa.repeat(key[0], len(nodes)),
             "shard": pa.repeat(key[1], len(nodes)),
             "node": nodes,
             "vec_ids": lists(ids, running_total(np.bincount(node))),
             "embedding": lists(distinct.ravel(), np.arange(len(nodes) + 1) * distinct.shape[1]),
-            "edges": lists(graph.edges[nodes][used].astype(np.int32), running_total(used.sum(axis=1))),
+            "edges": lists(edges[used], running_total(used.sum(axis=1))),
             "is_entry": np.isin(nodes, graph.entries),
         }
         return pa.table(columns)
@@ -79,8 +80,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 20, beam: int =
 
     tile = "dimensions", "shard", "block"
     blocks = _dealt(queries, _QUERIES_PER_BLOCK, "block")
-    nodes = index.join(lookup(blocks.select("dimensions", "block").distinct(), "blocks"), "dimensions")
-    asked = blocks.join(lookup(index.select("dimensions", "shard").distinct(), "shards"), "dimensions")
+    nodes, asked = _for_each(index, blocks, "block"), _for_each(blocks, index, "shard")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         nodes.groupBy(*tile)
@@ -108,6 +108,11 @@ def _dealt(vectors: DataFrame, size: int, part: str) -> DataFrame:
     return numbered.withColumn(part, F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
 
 
+def _for_each(rows: DataFrame, others: DataFrame, part: str) -> DataFrame:
+    """The rows once for every part that the other vectors of their length are dealt into."""
+    return rows.join(lookup(others.select("dimensions", part).distinct(), "parts"), "dimensions")
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
 
@@ -123,9 +128,13 @@ def _best(query_ids: np.ndarray, members: pa.ListArray, scores: np.ndarray, k: i
     """Each query's best ids among the members of the nodes that it found."""
     found, ids = pc.list_parent_indices(members).to_numpy(), members.flatten().to_numpy()
     pairs = pa.table({"query_id": query_ids[found], "vec_id": ids, "score": scores[found]})
-    pairs = pairs.filter(query_ids[found] != ids).group_by(["query_id", "vec_id"], use_threads=False)
-    pairs = pairs.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
-    pairs = pairs.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    pairs = (
+        pairs.filter(query_ids[found] != ids)
+        .group_by(["query_id", "vec_id"], use_threads=False)
+        .aggregate([("score", "max")])
+        .rename_columns({"score_max": "score"})
+        .sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    )
     _, first, count = np.unique(pairs["query_id"].to_numpy(), return_index=True, return_counts=True)
     return pairs.take(ranges(first, np.minimum(count, k)))
 

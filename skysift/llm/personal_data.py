@@ -24,7 +24,9 @@ from skysift.storage.scratch import materialize
 from skysift.storage.workspace import Workspace, workspace
 
 _MENTIONS = """
-    mentions array<struct<start: int, end: int, kind: string, instance: binary, context: array<string>>>
+    mentions array<struct<
+        start: int, end: int, kind: string, instance: binary, context: array<string>
+    >>
 """
 
 
@@ -58,8 +60,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     with workspace(docs.sparkSession, "personal-data") as work:
         mentions = work.store(scanned.select(*keys, F.inline("mentions")), "mentions")
         trusted = _trusted_instances(mentions, bootstrap, work)
-        kinds = F.lit([*FORMAT_KINDS, CANDIDATE_KIND])
-        span = F.struct("start", F.array_position(kinds, F.col("kind")).alias("order"), "end", "kind")
+        order = F.array_position(F.lit([*FORMAT_KINDS, CANDIDATE_KIND]), F.col("kind"))
+        span = F.struct("start", order.alias("order"), "end", "kind")
         in_order = F.transform(F.array_sort(F.collect_set(span)), lambda s: s.dropFields("order"))
         spans = mentions.join(trusted, "instance").groupBy(*keys).agg(in_order.alias("spans"))
         spans = materialize(spans, "personal-spans")
@@ -112,8 +114,8 @@ def _trusted_instances(mentions: DataFrame, bootstrap: Bootstrap, work: Workspac
     for _ in range(bootstrap.rounds):
         patterns = work.store(_score_patterns(edges, trusted, bootstrap), "patterns")
         discovered = _score_instances(uses.where(~F.col("is_seed")), patterns, bootstrap)
-        best = seeds.union(discovered).groupBy("instance").agg(F.max("confidence").alias("confidence"))
-        trusted = work.store(best, "instances")
+        both = seeds.union(discovered).groupBy("instance")
+        trusted = work.store(both.agg(F.max("confidence").alias("confidence")), "instances")
     return trusted
 
 

@@ -28,9 +28,9 @@ def encode_pieces(docs: DataFrame, model_path: str | Path, decode: bool = False)
     """Add each text's ``ids``, from the begin id to the end id, and their ``starts`` and ``ends``.
 
     Spans are half-open and count UTF-8 bytes of the text as it was before normalisation. If several
-    pieces come from one character, the last has its span and the others an empty one. ``packed_ids``
-    has the ids as little-endian 32-bit integers, the form that training jobs read. ``decode`` also
-    adds ``decoded``, the text that the ids spell, in the same pass.
+    pieces come from one character, the last has its span and the others an empty one.
+    ``packed_ids`` has the ids as little-endian 32-bit integers, the form that training jobs read.
+    ``decode`` also adds ``decoded``, the text that the ids spell, in the same pass.
 
     A null or empty text gives just the begin and end ids.
     """
@@ -53,7 +53,7 @@ def encode_pieces(docs: DataFrame, model_path: str | Path, decode: bool = False)
 
 
 def decode_pieces(rows: DataFrame, model_path: str | Path) -> DataFrame:
-    """Add ``decoded``, the text that ``ids`` spells. Null ids are skipped, and a null list is empty."""
+    """Add ``decoded``, the text that ``ids`` spells. Null ids and null lists spell nothing."""
     model = Path(model_path).read_bytes()
 
     def decode(batches: Iterator[pa.ListArray]) -> Iterator[dict]:

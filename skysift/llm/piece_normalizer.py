@@ -35,7 +35,9 @@ class Aligned(NamedTuple):
 def space_marks(texts: Texts) -> np.ndarray:
     """The position of every space mark."""
     found = np.flatnonzero(texts.data == SPACE_MARK[0])
-    return found[(texts.data[found + 1] == SPACE_MARK[1]) & (texts.data[found + 2] == SPACE_MARK[2])]
+    for offset, byte in enumerate(SPACE_MARK[1:], 1):
+        found = found[texts.data[found + offset] == byte]
+    return found
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,9 @@ class Normalizer:
         return others[np.searchsorted(others, texts.bounds[:-1])]
 
 
-def _longest_rules(trie: np.ndarray, texts: Texts, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _longest_rules(
+    trie: np.ndarray, texts: Texts, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The length of the longest rule at each start, or 0, and the offset of its replacement."""
     # The fields of a unit in the double-array format.
     label, has_leaf, value = trie & 0x800000FF, trie >> 8 & 1 == 1, trie & 0x7FFFFFFF

@@ -69,9 +69,8 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     repetitive = (covered > limits.max_covered_fraction) | (
         F.col("longest_repeat") > limits.max_repeat_chars
     )
-    return measured.withColumns(
-        {"covered_fraction": covered, "base_failed": base_failed, "kept": ~(base_failed | repetitive)}
-    )
+    verdicts = {"base_failed": base_failed, "kept": ~(base_failed | repetitive)}
+    return measured.withColumns({"covered_fraction": covered, **verdicts})
 
 
 def _measure(strings: pa.Array, limits: QualityLimits) -> dict:
@@ -126,7 +125,8 @@ def _repeated_lines(strings: pa.Array) -> np.ndarray:
     worded = has_word.to_numpy(zero_copy_only=False)[codes]
     text = pc.list_parent_indices(lines).to_numpy()[worded]
     different = sorted_distinct(text * len(distinct) + codes[worded]) // len(distinct)
-    return np.bincount(text, minlength=len(strings)) - np.bincount(different, minlength=len(strings))
+    all_lines, firsts = (np.bincount(part, minlength=len(strings)) for part in (text, different))
+    return all_lines - firsts
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

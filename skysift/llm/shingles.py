@@ -14,7 +14,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysift.llm.arrays import GOLDEN_GAMMA, owners, ranges, running_total, scramble, sorted_distinct
+from skysift.llm.arrays import (
+    GOLDEN_GAMMA,
+    owners,
+    ranges,
+    running_total,
+    scramble,
+    sorted_distinct,
+)
 from skysift.llm.columns import blocks_needed, text_bytes
 from skysift.llm.texts import Texts, packed
 

@@ -64,7 +64,8 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     """All maximal-scoring runs of the scores, in order."""
     totals, positive = running_total(scores), np.flatnonzero(scores > 0)
     found: list[Segment] = []
-    for at, low, high in zip(positive.tolist(), totals[positive].tolist(), totals[positive + 1].tolist()):
+    lows, highs = totals[positive].tolist(), totals[positive + 1].tolist()
+    for at, low, high in zip(positive.tolist(), lows, highs):
         start, lower = at, len(found) - 1
         while True:
             while lower >= 0 and found[lower].low >= low:
@@ -147,7 +148,9 @@ def _log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.sign(odds) * np.maximum(np.abs(odds) - doubt, 0)
 
 
-def _find_segments(strings: pa.Array, model: ToxicityModel, labels: np.ndarray | None = None) -> dict:
+def _find_segments(
+    strings: pa.Array, model: ToxicityModel, labels: np.ndarray | None = None
+) -> dict:
     """Scan texts. Training texts come with labels, and are scored without their own counts."""
     texts = Texts.of(strings)
     words, forms, codes = _tokenize(texts)

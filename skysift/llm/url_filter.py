@@ -30,6 +30,10 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
 
 SITE_RULES = (
     Rule("allow", "org", "/"),
@@ -98,16 +102,17 @@ def filter_urls(
     keys = {"host": F.col("host"), "shape": _plain_wildcards()}
     judged = attach(pages.withColumns(location), templates, keys)
     learned = F.when(F.col("purity") >= settings.reject_from, "block").otherwise("allow")
-    return judged.withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], learned)})
+    verdict = F.coalesce(rule["verdict"], learned)
+    return judged.withColumns({"rule": rule["name"], "verdict": verdict})
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     dotted = F.concat(F.lit("."), "host")
-    ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule.verdict), reverse=True)
+    ranked = sorted(rules, key=lambda rule: (len(rule.name), rule.verdict), reverse=True)
     fits = [
         F.when(
             dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in ranked
     ]
@@ -117,7 +122,8 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 def _plain_wildcards() -> Column:
     """The path with ``{id}`` for long hexadecimal keys, ``{n}`` for numbers, and single slashes."""
     keyless = F.regexp_replace("path", "(?<![0-9A-Za-z-])[0-9A-Fa-f-]{16,}+(?![0-9A-Za-z])", "{id}")
-    return F.btrim(F.regexp_replace(F.regexp_replace(keyless, "[0-9]+", "{n}"), "/+", "/"), F.lit("/"))
+    numberless = F.regexp_replace(keyless, "[0-9]+", "{n}")
+    return F.btrim(F.regexp_replace(numberless, "/+", "/"), F.lit("/"))
 
 
 def _grow_tree(labels: DataFrame, settings: TreeSettings, work: Workspace) -> DataFrame:
