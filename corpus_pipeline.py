@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a dataset's documents. Each result is written as Parquet and read back."""
+    """Apply the stages to a dataset's documents, writing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (last_name, last_stage) = STAGES
     with workspace(spark, "corpus") as work:
