@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skysift.session import SKEW_SETTINGS
 from skysift.storage.files import Files
 from skysift.storage.scratch import scratch_folder, write_and_read
 
@@ -23,9 +24,14 @@ def lookup(rows: DataFrame, label: str) -> DataFrame:
     """Write out the smaller side of a join, and have it broadcast if it measures small enough.
 
     The larger side is then not shuffled, however skewed it is. Beyond that size, both sides are,
-    and adaptive execution splits the partitions of hot keys.
+    and adaptive execution splits the partitions of hot keys. A session that has no settings of its
+    own for that is given them here, since the join runs only later.
     """
-    folder = scratch_folder(rows.sparkSession, label)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
     stored = write_and_read(rows, folder)
-    fits = Files(rows.sparkSession).size(folder) <= BROADCAST_BYTES
-    return F.broadcast(stored) if fits else stored
+    if Files(spark).size(folder) <= BROADCAST_BYTES:
+        return F.broadcast(stored)
+    for name, value in SKEW_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return stored

@@ -14,6 +14,7 @@ from skysift.functions.time import (
     arrival_delay_ms,
     floor_to,
 )
+from skysift.operators.joins import lookup
 from skysift.operators.samples import dated
 from skysift.operators.timeline import earlier
 from skysift.sources.dataset import read_telemetry
@@ -57,7 +58,7 @@ def lateness_tradeoff(
         )
 
     return (
-        arrivals.join(_latest_clocks(arrivals), "batch")
+        arrivals.join(lookup(_latest_clocks(arrivals), "latest-clocks"), "batch")
         .agg(F.array(*map(outcome, allowances_ms)).alias("outcomes"))
         .select(F.inline("outcomes"))
         .where("samples > 0")

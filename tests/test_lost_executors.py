@@ -60,10 +60,10 @@ def test_crowded_slices_keep_every_row_and_its_gap(spark, odd_dataset):
 
 def test_compaction_keeps_every_row(spark, odd_dataset, lake):
     samples, table = read_telemetry(spark, odd_dataset), lake.table("bronze")
-    table.replace(samples)
 
     def check() -> None:
-        assert_same_rows(compact_table(table, table, file_bytes=30_000).table.read(), samples)
+        table.replace(samples)
+        assert_same_rows(compact_table(table, file_bytes=30_000).table.read(), samples)
 
     check_despite_losses(spark, check)
 
