@@ -109,12 +109,14 @@ class _Layout:
     def slots(self, anchors: np.ndarray) -> np.ndarray:
         return (anchors % (self.buckets * _SLOTS_PER_BUCKET)).astype(np.int64)
 
-    def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def heavy_loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per batch, the slots that have more than half the share of a crowded one."""
         for docs in by_text_size(batches, _BUCKET_BYTES):
             stretches = cut_stretches(Texts.of(docs["text"]), self.width)
             slots, places = np.unique(self.slots(stretches.anchor), return_inverse=True)
             windows = np.bincount(places, stretches.windows).astype(np.int64)
-            yield pa.record_batch({"slot": slots, "windows": windows})
+            heavy = windows > windows.sum() / (8 * self.buckets)
+            yield pa.record_batch({"slot": slots[heavy], "windows": windows[heavy]})
 
     def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowded_slots = np.array(self.crowded, np.int64)
@@ -140,10 +142,13 @@ class _Layout:
 
 
 def _crowded_slots(texts: DataFrame, layout: _Layout) -> tuple[int, ...]:
-    """The slots that would each fill a quarter of a bucket: at most four times the buckets."""
-    loads = texts.mapInArrow(layout.loads, "slot long, windows long")
+    """Every slot that would fill a quarter of a bucket, among at most eight times the buckets.
+
+    What the batches leave unreported of a slot adds up to an eighth of a bucket at most.
+    """
+    loads = texts.mapInArrow(layout.heavy_loads, "slot long, windows long")
     totals = loads.groupBy("slot").agg(F.sum("windows").alias("windows"))
-    return tuple(row.slot for row in totals.where(F.col("windows") > _BUCKET_BYTES // 4).collect())
+    return tuple(row.slot for row in totals.where(F.col("windows") > _BUCKET_BYTES // 8).collect())
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
