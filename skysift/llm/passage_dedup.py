@@ -15,6 +15,7 @@ is never built in one piece:
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ _STRETCH = pa.schema(
 )
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 100) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, width: int = 100, waves: int = 2) -> DataFrame:
     """Cut out every byte that is covered by a string of ``width`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same one. Strings never
@@ -67,6 +68,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 100) -> DataFrame:
     Null, empty and short texts lose nothing. A row without ``doc_id`` has no place in the order, so
     it stays whole and affects no other. Rows equal in id and text are one document and get the same
     result. Different texts under one id are ordered by their checksum.
+
+    Stretches take about twice the bytes of the text. The buckets are worked off in so many
+    ``waves``, each of which reads the texts again and needs disk for only its own share.
     """
     if width < MIN_WIDTH:
         raise ValueError(f"width must be at least {MIN_WIDTH} bytes")
@@ -74,22 +78,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = 100) -> DataFrame:
     texts = docs.select(
         *[key.alias(name) for name, key in keys.items()], text_bytes().alias("text")
     ).where(F.col("doc_id").isNotNull())
-    with workspace(docs.sparkSession, "passages"):
-        layout = _Layout(width, blocks_needed(docs, _BUCKET_BYTES))
+    with workspace(docs.sparkSession, "passages") as work:
+        layout = _Layout(width, blocks_needed(docs, _BUCKET_BYTES), waves)
         layout = replace(layout, crowded=_crowded_slots(texts, layout))
-
-        def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in _search_bucket(parcels, width):
-                yield from found.select(_SPAN_COLUMNS).to_batches()
-
-        spans = (
-            texts.mapInArrow(layout.parcels, "bucket long, parcel binary")
-            .groupBy("bucket")
-            .applyInArrow(search, _SPANS)
-            .groupBy(*keys)
-            .agg(F.collect_list(F.struct("start", "length")).alias("removed"))
-        )
-        spans = materialize(spans, "repeated-spans")
+        found = [work.store(_repeated_spans(texts, layout, wave), "spans") for wave in range(waves)]
+        removed = F.collect_list(F.struct("start", "length")).alias("removed")
+        spans = materialize(reduce(DataFrame.union, found).groupBy(*keys).agg(removed), "repeats")
     return with_computed(
         attach(docs, spans, keys),
         F.struct(text_bytes().alias("text"), "removed"),
@@ -104,6 +98,7 @@ class _Layout:
 
     width: int
     buckets: int
+    waves: int
     crowded: tuple[int, ...] = ()
 
     def slots(self, anchors: np.ndarray) -> np.ndarray:
@@ -118,15 +113,34 @@ class _Layout:
             heavy = windows > windows.sum() / (8 * self.buckets)
             yield pa.record_batch({"slot": slots[heavy], "windows": windows[heavy]})
 
-    def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parcels(self, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What these texts send to the buckets of one wave."""
         crowded_slots = np.array(self.crowded, np.int64)
-        for table in _stretch_tables(batches, self.width):
+        for table in self._stretch_tables(wave, batches):
             crowded = np.isin(self.slots(table["anchor"].to_numpy()), crowded_slots)
             hot, hot_copies = _settle_copies(table.filter(crowded))
             yield self._pack([*_settle_copies(table.filter(~crowded)), hot_copies])
             for part in balanced_slices(hot["length"].to_numpy(), _WINDOWS_AT_ONCE):
                 yield self._pack(_settle_copies(_single_windows(hot[part], self.width)))
 
+    def _stretch_tables(self, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for docs in by_text_size(batches, _BUCKET_BYTES):
+            texts = Texts.of(docs["text"])
+            stretches = cut_stretches(texts, self.width)
+            due = np.flatnonzero(stretches.anchor % self.buckets % self.waves == wave)
+            for part in balanced_slices(stretches.windows[due] + self.width, 4 * _BUCKET_BYTES):
+                text, start, windows, anchor = (field[due[part]] for field in stretches)
+                length = windows + self.width - 1
+                columns = {
+                    "doc_id": docs["doc_id"].take(text),
+                    "variant": docs["variant"].take(text),
+                    "start": start - texts.bounds[text],
+                    "length": length,
+                    "anchor": anchor,
+                    "text": _slices(texts.data, start, start + length),
+                }
+                yield pa.table(columns, _STRETCH)
+
     def _pack(self, tables: list[pa.Table]) -> pa.RecordBatch:
         """One compressed parcel for each bucket. Rows would take twice the disk."""
         table = pa.concat_tables(tables)
@@ -141,6 +155,15 @@ class _Layout:
         return pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
 
 
+def _repeated_spans(texts: DataFrame, layout: _Layout, wave: int) -> DataFrame:
+    def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _search_bucket(parcels, layout.width):
+            yield from found.select(_SPAN_COLUMNS).to_batches()
+
+    parcels = texts.mapInArrow(partial(layout.parcels, wave), "bucket long, parcel binary")
+    return parcels.groupBy("bucket").applyInArrow(search, _SPANS)
+
+
 def _crowded_slots(texts: DataFrame, layout: _Layout) -> tuple[int, ...]:
     """Every slot that would fill a quarter of a bucket, among at most eight times the buckets.
 
@@ -156,24 +179,6 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[byte
     return [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def _stretch_tables(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Table]:
-    for docs in by_text_size(batches, _BUCKET_BYTES):
-        texts = Texts.of(docs["text"])
-        stretches = cut_stretches(texts, width)
-        lengths = stretches.windows + width - 1
-        for part in balanced_slices(lengths, 4 * _BUCKET_BYTES):
-            text, start = stretches.text[part], stretches.start[part]
-            columns = {
-                "doc_id": docs["doc_id"].take(text),
-                "variant": docs["variant"].take(text),
-                "start": start - texts.bounds[text],
-                "length": lengths[part],
-                "anchor": stretches.anchor[part],
-                "text": _slices(texts.data, start, start + lengths[part]),
-            }
-            yield pa.table(columns, _STRETCH)
-
-
 def _window_starts(texts: Texts, width: int) -> np.ndarray:
     return ranges(texts.bounds[:-1], np.diff(texts.bounds) - width + 1)
 
