@@ -73,7 +73,7 @@ def test_a_live_connector_gets_the_callers_options(spark, kind, columns, added):
 
 def test_new_sensors_reach_silver_without_touching_stored_files(lake, tmp_path):
     def bronze_files() -> dict[Path, float]:
-        return {f: f.stat().st_mtime for f in Path(lake.live(BRONZE).path).glob("*.parquet")}
+        return {f: f.stat().st_mtime for f in Path(lake.live(BRONZE).path).rglob("*.parquet")}
 
     feed = tmp_path / "feed"
     deliver(feed, HUB, 1, altitude=10)
