@@ -67,13 +67,14 @@ def fuse_attitude(
 
     A fused angle is null only where its sensors are missing. An angle's ``drift`` is the mean
     difference in degrees, its ``error`` the root mean square, and its ``offset`` the flight's mean
-    drift without interference, as a skewed mount would cause. ``drifting`` says that an error is
-    beyond its limit, and ``under_emi`` that during a spike it is so even apart from the offset.
+    drift without interference. ``drifting`` says that a drift is beyond its limit, and
+    ``under_emi`` that this is during a spike. The heading is judged apart from its offset, since
+    declination and the airframe's iron turn any compass away from true north.
     """
     calm = ~is_true(F.col("emi") > rules.spike_level)
-    steps = materialize(_changes(_steps(samples), bridge_ms), "attitude-steps")
-    steps = steps.join(lookup(_gyro_scales(steps.where(calm)), "gyro-scales"), "flight_id", "left")
-    fused = _smooth(steps.withColumn("calm", calm), radius_ms, bridge_ms)
+    steps = materialize(_changes(_steps(samples).withColumn("calm", calm), bridge_ms), "steps")
+    scales = lookup(_gyro_scales(steps.where("calm AND was_calm")), "gyro-scales")
+    fused = _smooth(steps.join(scales, "flight_id", "left"), radius_ms, bridge_ms)
 
     measures = [measure for axis in ATTITUDE for measure in _window_measures(axis)]
     windows = per_window(fused, *measures, F.max("emi").alias("emi"), rules=rules)
@@ -81,12 +82,10 @@ def fuse_attitude(
     offsets = [_mean_angle(F.col(f"{axis}_drift")).alias(f"{axis}_offset") for axis in ATTITUDE]
     offsets = lookup(windows.where(calm).groupBy("flight_id").agg(*offsets), "attitude-offsets")
 
-    drifting = beyond_offset = F.lit(False)
-    for axis, limit in zip(ATTITUDE, (tilt_limit, tilt_limit, heading_limit)):
-        drift, error, offset = (F.col(f"{axis}_{part}") for part in ("drift", "error", "offset"))
-        drifting |= error > limit
-        beyond_offset |= error**2 - drift**2 + turn(drift - offset) ** 2 > limit**2
-    flags = {"drifting": is_true(drifting), "under_emi": is_true(drifting & beyond_offset & ~calm)}
+    tilted = F.greatest(F.abs("roll_drift"), F.abs("pitch_drift")) > tilt_limit
+    veering = F.abs(turn(F.col("yaw_drift") - F.zeroifnull("yaw_offset"))) > heading_limit
+    drifting = is_true(tilted | veering)
+    flags = {"drifting": drifting, "under_emi": drifting & ~calm}
     judged = windows.join(offsets, "flight_id", "left").withColumns(flags)
     return judged.withColumnRenamed("emi", "emi_max")
 
@@ -125,7 +124,8 @@ def _changes(steps: DataFrame, bridge_ms: int) -> DataFrame:
     """Per step and angle: the change since the step before, as ``measured`` and ``by_gyro``."""
 
     def changes(series: WindowSpec) -> dict[str, Column]:
-        elapsed, columns = F.col("timestamp") - F.lag("timestamp").over(series), {}
+        elapsed = F.col("timestamp") - F.lag("timestamp").over(series)
+        columns = {"was_calm": F.lag("calm").over(series)}
         for axis in ATTITUDE:
             angle, rate = F.col(f"{axis}_measured"), F.col(f"{axis}_rate")
             earlier_rate = F.lag(rate).over(series)
