@@ -97,8 +97,8 @@ def fit_toxicity(
         .limit(max_examples)
     )
     with workspace(docs.sparkSession, "toxicity") as work:
-        examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        examples = _one_per_family(examples, work).select(text_bytes().alias("text"), "toxic")
+        sample = work.store(_one_per_family(_with_texts(sample, docs)), "examples")
+        examples = _with_texts(sample, docs).select(text_bytes().alias("text"), "toxic")
         model = _fit_words(examples, max_words, work)
 
         def scan(batches: Iterator[pa.StructArray]) -> Iterator[dict]:
@@ -183,7 +183,12 @@ def _find_segments(
     return {"n_words": np.diff(words.bounds), "passages": lists(passages, bounds)}
 
 
-def _one_per_family(examples: DataFrame, work: Workspace) -> DataFrame:
+def _with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
+    """A sample's size is bounded, so it goes to the documents and they stay where they are."""
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+
+
+def _one_per_family(examples: DataFrame) -> DataFrame:
     """One example per label and smallest shingle, lest a much-copied text taint all its words."""
 
     def families(batches: Iterator[pa.Array]) -> Iterator[dict]:
@@ -194,8 +199,7 @@ def _one_per_family(examples: DataFrame, work: Workspace) -> DataFrame:
             yield {"family": smallest}
 
     firsts = with_text_columns(examples, "family long", families).groupBy("family", "toxic")
-    firsts = work.store(firsts.agg(F.min("doc_id").alias("doc_id")), "examples")
-    return examples.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
+    return firsts.agg(F.min("doc_id").alias("doc_id")).drop("family")
 
 
 def _fit_words(examples: DataFrame, max_words: int, work: Workspace) -> ToxicityModel:
