@@ -295,8 +295,9 @@ def _cut_out(batches: Iterator[pa.StructArray]) -> Iterator[dict]:
             texts.data, np.append(0, ends - text), np.append(starts - text, len(texts.data))
         )
         kept_bounds = texts.bounds - running_total(ends - starts)[bounds]
+        removed = {"start": starts - origins[text], "end": ends - origins[text]}
         yield {
-            "removed": lists({"start": starts - origins[text], "end": ends - origins[text]}, bounds),
+            "removed": lists(removed, bounds),
             "kept": Texts(np.frombuffer(b"".join(remains), np.uint8), kept_bounds).to_arrow(),
         }
 
