@@ -10,7 +10,7 @@ from skysift.storage.workspace import Workspace
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """The ``root``, the smallest id of its component, of every linked ``doc_id`` but the roots.
 
-    Links have the same two columns, in either order. Rounds of large-star and small-star steps
+    Links have the same two columns, in either order. Alternating large-star and small-star steps
     (Kiveris et al., 2014) turn each component into a star. A step is a minimum and a join, so the
     neighbours of a hub are never gathered in one task.
     """

@@ -15,10 +15,11 @@ CANDIDATE_KIND = "identifier"
 
 # Trying an address only where its first run of characters begins keeps the search linear.
 _EMAIL_AT_RUN_START = re.compile(rf"(?<!{_MAILBOX}){_EMAIL.pattern}")
+_GROUP = r"(?:\([0-9]++\)|[0-9]++)"
 # Groups of digits, or a word with inner punctuation that holds a digit or an at sign.
 _CANDIDATE = re.compile(
-    r"(?<![\w.@%+/-])(?=[\w(.%+/-]*?[0-9@])"
-    r"(?:\+?(?:\([0-9]++\)|[0-9]++)(?:[ .-][0-9]++)+(?![\w@])|\w++(?:[.@%+/-]\w++)*+)"
+    r"(?<![\w.@%+/-])(?=\+?\(?[\w.%+/-]*?[0-9@])"
+    rf"(?:\+?{_GROUP}(?:[ .-]{_GROUP})+(?![\w@])|\w++(?:[.@%+/-]\w++)*+)"
 )
 # Dates, decimal numbers and versions, which look like identifiers and are none.
 _HARMLESS = re.compile(
@@ -43,7 +44,7 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """The valid matches of each known format, then the candidates that overlap none of them."""
+    """The valid matches of each known format, then the candidates in the text between them."""
     if not _DIGIT_OR_AT.search(text):
         return []
     formats: list[tuple[Iterator[re.Match], Callable[[str], bool]]] = [
@@ -58,14 +59,12 @@ def find_mentions(text: str) -> list[Mention]:
         for match in matches
         if is_valid(match[0])
     ]
-    taken = bytearray(len(text))
-    for start, end, _ in mentions:
-        taken[start:end] = b"\1" * (end - start)
-    return mentions + [
-        Mention(*match.span(), CANDIDATE_KIND)
-        for match in _CANDIDATE.finditer(text)
-        if _could_identify(match[0]) and taken.find(1, *match.span()) < 0
-    ]
+    candidates, done = [], 0
+    for start, end, _ in [*sorted(mentions), (len(text), len(text), None)]:
+        candidates += _CANDIDATE.finditer(text, done, start)
+        done = max(done, end)
+    plausible = (match for match in candidates if _could_identify(match[0]))
+    return mentions + [Mention(*match.span(), CANDIDATE_KIND) for match in plausible]
 
 
 def context_patterns(text: str, mention: Mention) -> list[str]:

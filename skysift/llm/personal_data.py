@@ -2,9 +2,9 @@
 
 Valid e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. They and all
 other identifier-like strings are the instances of a bipartite graph, whose other side is the
-lexical patterns around their mentions, such as ``call me at {}``. Each round scores a pattern by
-the confidence of its instances, and then an instance by the patterns of its contexts. Instances
-that pass lend confidence to new patterns in the next round, each time a little less.
+lexical patterns around their mentions, such as ``call me at {}``. Each pass scores a pattern by
+the confidence of its instances, and then an instance by the patterns of its contexts. Accepted
+instances lend confidence to new patterns in the next pass, each time a little less.
 
 Both sides of the graph stay in Spark, and copies of a document add nothing to it.
 """
@@ -34,7 +34,7 @@ _MENTIONS = """
 class Bootstrap:
     """How far confidence spreads from the seeds."""
 
-    rounds: int = 3
+    iterations: int = 3
     # A pattern needs this many different trusted instances.
     min_support: int = 3
     # A pattern is scored as if it also had this many instances that are not personal.
@@ -111,7 +111,7 @@ def _trusted_instances(mentions: DataFrame, bootstrap: Bootstrap, work: Workspac
     uses = contexts.withColumn("pattern", F.explode_outer("context"))
     edges = work.store(uses.select("instance", "pattern").dropna().distinct(), "edges")
     trusted = work.store(seeds.distinct(), "instances")
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         patterns = work.store(_score_patterns(edges, trusted, bootstrap), "patterns")
         discovered = _score_instances(uses.where(~F.col("is_seed")), patterns, bootstrap)
         both = seeds.union(discovered).groupBy("instance")

@@ -9,7 +9,7 @@ from skysift.llm.arrays import run_starts
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The start of every suffix in lexicographic order, by prefix doubling.
 
-    Each round sorts only the suffixes that are still tied (Larsson and Sadakane, 2007).
+    Each pass sorts only the suffixes that are still tied (Larsson and Sadakane, 2007).
     """
     size = len(symbols)
     order, places = np.arange(size), np.arange(size)
