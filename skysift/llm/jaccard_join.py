@@ -53,10 +53,11 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     with workspace(docs.sparkSession, "jaccard") as work:
         sets = work.store(ranked_sets(docs, shingle_words, threshold.min_overlap), "sets")
         linkable = sets.dropna(subset=["doc_id", "digest"])
-        firsts = work.store(linkable.groupBy("digest").agg(F.min("doc_id").alias("root")), "firsts")
-        copies = linkable.join(firsts, "digest").select("doc_id", "root")
-        distinct = linkable.join(firsts.withColumnRenamed("root", "doc_id"), ["doc_id", "digest"])
-        distinct = work.store(distinct.drop("digest"), "distinct")
+        first = [F.min(name).alias(name) for name in ("doc_id", "n_shingles", "tokens")]
+        firsts = work.store(linkable.groupBy("digest").agg(*first), "firsts")
+        copies = linkable.join(firsts.selectExpr("digest", "doc_id AS root"), "digest")
+        copies = work.store(copies.select("doc_id", "root"), "copies")
+        distinct = firsts.drop("digest")
 
         members = _circles(distinct, threshold, work)
         links = _verify(_leader_tiles(members), distinct, threshold, work)
