@@ -12,11 +12,11 @@
 Shingles are compared by 58-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.llm.arrays import owners
@@ -35,7 +35,11 @@ _TILE_SETS = 256
 # This many shingles are laid out as columns of a tile's matrix at once.
 _MATRIX_COLUMNS = 2**13
 
-_POSTINGS = "signature long, max_partner long, indexed boolean, doc_id long, size long, level double"
+_POSTINGS = """
+    signature long, max_partner long, indexed boolean, doc_id long, size long, level double
+"""
+_FOREST = "doc_id long, root long"
+_PAIRS = "doc_id long, other_id long, similarity double"
 
 
 def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -51,27 +55,48 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     """
     threshold = Threshold(percent)
     with workspace(docs.sparkSession, "jaccard") as work:
-        sets = work.store(ranked_sets(docs, shingle_words, threshold.min_overlap), "sets")
-        linkable = sets.dropna(subset=["doc_id", "digest"])
-        first = [F.min(name).alias(name) for name in ("doc_id", "n_shingles", "tokens")]
-        firsts = work.store(linkable.groupBy("digest").agg(*first), "firsts")
-        copies = linkable.join(firsts.selectExpr("digest", "doc_id AS root"), "digest")
-        copies = work.store(copies.select("doc_id", "root"), "copies")
-        distinct = firsts.drop("digest")
-
-        members = _circles(distinct, threshold, work)
-        links = _verify(_leader_tiles(members), distinct, threshold, work)
+        sets, copies, distinct = _distinct_sets(docs, shingle_words, threshold, work)
+        members, forest = _circles(distinct, threshold, work), _forest_finder(threshold)
+        links = _tiles(_leader_seats(members), distinct, work).applyInArrow(forest, _FOREST)
         roots = connected_components(links.unionByName(copies), work)
         outsiders = _outsiders(members, roots, work)
         if not outsiders.isEmpty():
-            links = _verify(_outsider_tiles(outsiders, members, work), distinct, threshold, work)
-            roots = connected_components(links.unionByName(roots), work)
+            grid = _tiles(_grid_seats(outsiders, members, work), distinct, work)
+            roots = connected_components(grid.applyInArrow(forest, _FOREST).union(roots), work)
 
         component = F.coalesce("root", "doc_id").alias("component_id")
         labelled = sets.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component)
         return materialize(labelled, "components")
 
 
+def jaccard_pairs(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80
+) -> tuple[DataFrame, DataFrame]:
+    """The links of ``jaccard_components`` themselves, with equal sets folded into one.
+
+    Returns the pairs of different sets as ``doc_id``, the larger ``other_id`` and ``similarity``,
+    and each further ``doc_id`` with an equal set beside the ``root`` that stands for it in those.
+    A family of near copies has quadratically many pairs. Use the components where they will do.
+    """
+    threshold = Threshold(percent)
+
+    def pairs(tile: pa.Table) -> pa.Table:
+        ids, sizes, overlaps, linked = _compare(tile, threshold)
+        one, other = np.nonzero(linked & (ids[:, None] < ids))
+        similarity = overlaps[one, other] / (sizes[one] + sizes[other] - overlaps[one, other])
+        return pa.table({"doc_id": ids[one], "other_id": ids[other], "similarity": similarity})
+
+    with workspace(docs.sparkSession, "jaccard") as work:
+        _, copies, distinct = _distinct_sets(docs, shingle_words, threshold, work)
+        members = _circles(distinct, threshold, work)
+        seatings = _leader_seats(members), _grid_seats(members.where("tiles > 1"), members, work)
+        near, far = (_tiles(s, distinct, work).applyInArrow(pairs, _PAIRS) for s in seatings)
+        return (
+            materialize(near.union(far).distinct(), "pairs"),
+            materialize(copies.where("doc_id != root").distinct(), "copies"),
+        )
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each component of ``jaccard_components``, with all its columns.
 
@@ -92,6 +117,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     )
 
 
+def _distinct_sets(
+    docs: DataFrame, shingle_words: int, threshold: Threshold, work: Workspace
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All sets, the first equal set of those that can link, and those first sets."""
+    sets = work.store(ranked_sets(docs, shingle_words, threshold.min_overlap), "sets")
+    linkable = sets.dropna(subset=["doc_id", "digest"])
+    first = [F.min(name).alias(name) for name in ("doc_id", "n_shingles", "tokens")]
+    firsts = work.store(linkable.groupBy("digest").agg(*first), "firsts")
+    copies = linkable.join(firsts.selectExpr("digest", "doc_id AS root"), "digest")
+    return sets, work.store(copies.select("doc_id", "root"), "copies"), firsts.drop("digest")
+
+
 def _circles(sets: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:
     """The members of each leader's circle, without the leader, and the tiles that they fill."""
 
@@ -126,7 +163,8 @@ def _postings(row: dict, threshold: Threshold) -> dict[str, np.ndarray]:
     tokens, size = np.frombuffer(row["tokens"], np.uint64), row["n_shingles"]
     posted = signatures(tokens, size, threshold)
     about = {"doc_id": row["doc_id"], "size": size, "level": (tokens >> HASH_BITS).sum() / size}
-    return posted | {name: np.full(len(posted["signature"]), value) for name, value in about.items()}
+    count = len(posted["signature"])
+    return posted | {name: np.full(count, value) for name, value in about.items()}
 
 
 def _tiles_per_circle(members: DataFrame, name: str, work: Workspace) -> DataFrame:
@@ -143,7 +181,7 @@ def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
-def _leader_tiles(members: DataFrame) -> DataFrame:
+def _leader_seats(members: DataFrame) -> DataFrame:
     """Each member in one tile, and the leader in all."""
     tile = F.struct("leader", _one_of("tiles").alias("column")).alias("tile")
     return members.select(tile, F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
@@ -162,7 +200,7 @@ def _outsiders(members: DataFrame, roots: DataFrame, work: Workspace) -> DataFra
     return work.store(outside.select(members.columns), "outsiders")
 
 
-def _outsider_tiles(outsiders: DataFrame, members: DataFrame, work: Workspace) -> DataFrame:
+def _grid_seats(outsiders: DataFrame, members: DataFrame, work: Workspace) -> DataFrame:
     """A grid in which every outsider meets every member of its circle."""
     rows = _tiles_per_circle(outsiders, "rows", work)
 
@@ -174,24 +212,34 @@ def _outsider_tiles(outsiders: DataFrame, members: DataFrame, work: Workspace) -
     return across.union(seats(members, _each_of("rows"), _one_of("tiles"))).distinct()
 
 
-def _verify(seats: DataFrame, sets: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:
-    """A spanning forest of the links within each tile."""
+def _tiles(seats: DataFrame, sets: DataFrame, work: Workspace) -> GroupedData:
+    return work.store(seats, "seats").join(sets, "doc_id").groupBy("tile")
+
+
+def _forest_finder(threshold: Threshold) -> Callable[[pa.Table], pa.Table]:
+    """A function from a tile to a spanning forest of the links within it."""
 
     def forest(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        ids, sizes = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
-        linked = threshold.max_partner(sizes[:, None], _overlaps(tile["tokens"])) >= sizes
+        ids, _, _, linked = _compare(tile, threshold)
         roots = ids[local_roots(linked | (ids[:, None] == ids))]
         return pa.table({"doc_id": ids[ids != roots], "root": roots[ids != roots]})
 
-    tiles = work.store(seats, "seats").join(sets, "doc_id")
-    return tiles.groupBy("tile").applyInArrow(forest, "doc_id long, root long")
+    return forest
+
+
+def _compare(tile: pa.Table, threshold: Threshold) -> tuple[np.ndarray, ...]:
+    """A tile's rising ids and their sizes, and each pair's overlap and whether it links."""
+    tile = tile.sort_by("doc_id")
+    sizes, overlaps = tile["n_shingles"].to_numpy(), _overlaps(tile["tokens"])
+    linked = threshold.max_partner(sizes[:, None], overlaps) >= sizes
+    return tile["doc_id"].to_numpy(), sizes, overlaps, linked
 
 
 def _overlaps(sets: pa.ChunkedArray) -> np.ndarray:
     """The size of the intersection of every two different sets, as a matrix product."""
     tokens = Texts.of(sets)
-    _, places, counts = np.unique(tokens.data.view(np.uint64), return_inverse=True, return_counts=True)
+    values = tokens.data.view(np.uint64)
+    _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
     shared = counts[places] > 1
     rows = owners(tokens.bounds // 8)[shared]
     columns = (np.cumsum(counts > 1) - 1)[places[shared]]

@@ -7,7 +7,12 @@ import pytest
 from skysift.llm import jaccard_join
 from skysift.llm.combination_prefixes import Threshold, signatures
 from skysift.llm.components import connected_components
-from skysift.llm.jaccard_join import drop_near_duplicates, jaccard_components, run_jaccard_join
+from skysift.llm.jaccard_join import (
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_pairs,
+    run_jaccard_join,
+)
 from skysift.llm.shingles import HASH_BITS
 from skysift.storage.workspace import workspace
 from tests.compare import dataset
@@ -71,6 +76,17 @@ def test_families_that_fill_many_tiles_match_brute_force(spark, monkeypatch, wid
     assert by_id(found) == brute_force(texts, width, percent)
 
 
+def test_pairs_and_copies_together_hold_every_link_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_SETS", 8)
+    sets = {doc_id: shingles(text, 5) for doc_id, text in families().items()}
+    pairs, copies = (rows.collect() for rows in jaccard_pairs(documents(spark, families().items())))
+    assert copies and all(sets.pop(doc_id) == sets[root] for doc_id, root in copies)
+    assert sorted(pairs) == [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in all_links(sets, 80)
+    ]
+
+
 def test_the_threshold_is_exact_and_long_texts_are_compared_whole(spark):
     words, long = prose(1, 103).split(), prose(2, 150_000)
     texts = [
