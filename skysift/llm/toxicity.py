@@ -29,9 +29,12 @@ _SEGMENTS = "n_words long, passages array<struct<start: long, end: long, score:
 # The mass of the prior on each word, in documents. The two classes share it by their sizes.
 _PRIOR_MASS = 4.0
 # Log-odds are moved towards zero by this many standard errors.
-_CAUTION = 2.0
+_CAUTION = 1.0
 # What every word costs, so that passages end where the toxic words do.
 _WORD_COST = 0.25
+# A word is also counted by its first letters, and scored by those where they tell more. Inflections
+# that training has hardly seen then share the evidence of the others.
+_STEM_CHARS = 4
 _FAMILY_SHINGLE_WORDS = 8
 
 
@@ -130,12 +133,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0
 
 
 def _tokenize(texts: Texts) -> tuple[Words, pa.Array, np.ndarray]:
-    """The words, their distinct lower-case forms, and the place of each word among those."""
+    """The words, their distinct tokens, and two rows that give each word's own and its stem's."""
     words = texts.words(WHITESPACE + PUNCTUATION)
     spellings, codes = words.spellings.distinct()
     bare = pc.replace_substring_regex(spellings.cast(pa.string()), r"\p{P}+", "")
-    forms = pc.utf8_lower(bare).dictionary_encode()
-    return words, forms.dictionary, forms.indices.to_numpy()[codes]
+    forms = pc.utf8_lower(bare)
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms, 0, _STEM_CHARS), "-", "")
+    tokens = pa.concat_arrays([forms, stems]).dictionary_encode()
+    return words, tokens.dictionary, tokens.indices.to_numpy().reshape(2, -1)[:, codes]
 
 
 def _log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -161,7 +166,7 @@ def _find_segments(
     else:
         without = np.maximum(counts - np.eye(2)[:, None], 0)
         odds = _log_odds(without, model.totals)[labels[owners(words.bounds)], codes]
-    scores = odds - _WORD_COST
+    scores = np.where(np.abs(odds[0]) >= np.abs(odds[1]), *odds) - _WORD_COST
     found = [
         (text, segment.start, segment.end - 1, segment.high - segment.low)
         for text in sorted_distinct(owners(words.bounds)[scores > 0])
@@ -206,7 +211,8 @@ def _fit_words(examples: DataFrame, max_words: int, work: Workspace) -> Toxicity
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in by_text_size(batches, 4 * BATCH_BYTES):
             words, forms, codes = _tokenize(Texts.of(rows["text"]))
-            text, form = np.divmod(sorted_distinct(owners(words.bounds) << 32 | codes), 2**32)
+            uses = owners(words.bounds) << 32 | codes
+            text, form = np.divmod(sorted_distinct(uses.ravel()), 2**32)
             both = np.bincount(2 * form + rows["toxic"].to_numpy()[text], minlength=2 * len(forms))
             yield pa.record_batch({"word": forms, "clean": both[::2], "toxic": both[1::2]})
 

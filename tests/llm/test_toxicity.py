@@ -75,6 +75,11 @@ def test_every_passage_is_located_even_at_the_end_of_a_long_text(spark, model):
     assert row.score > 0.9
 
 
+def test_an_unseen_inflection_is_scored_by_its_stem(spark, model):
+    text = f"{prose(1001, 80, 300)} flütziger"
+    assert score_toxicity(documents(spark, [(1, text)]), model).first().score > 0.5
+
+
 def test_clean_and_odd_rows_score_low_and_equal_texts_tie(spark, model):
     texts = [*ODD_TEXTS, "quiet meadow walk", prose(1000, 80, 300)]
     rows = [(doc_id, text) for text in texts for doc_id in (None, 1, 1)]
