@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysift.functions.numeric import is_true
 from skysift.llm.columns import attach, text_bytes, unused_name, with_computed, with_text_columns
 from skysift.llm.identifiers import CANDIDATE_KIND, FORMAT_KINDS, context_patterns, find_mentions
 from skysift.sources.dataset import read_table
@@ -55,8 +56,10 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     enough seeds nothing is discovered, and the known formats are still found.
     """
     keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
-    texts = docs.select(*[key.alias(name) for name, key in keys.items()], "text")
-    scanned = with_text_columns(texts.where(F.col("text").rlike("[0-9@]")), _MENTIONS, _scan)
+    # Every mention has a digit or an at sign. Other texts are neither scanned nor shuffled.
+    suspect = is_true(F.col("text").rlike("[0-9@]"))
+    texts = docs.where(suspect).select(*[key.alias(name) for name, key in keys.items()], "text")
+    scanned = with_text_columns(texts, _MENTIONS, _scan)
     with workspace(docs.sparkSession, "personal-data") as work:
         mentions = work.store(scanned.select(*keys, F.inline("mentions")), "mentions")
         trusted = _trusted_instances(mentions, bootstrap, work)
@@ -65,7 +68,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         in_order = F.transform(F.array_sort(F.collect_set(span)), lambda s: s.dropFields("order"))
         spans = mentions.join(trusted, "instance").groupBy(*keys).agg(in_order.alias("spans"))
         spans = materialize(spans, "personal-spans")
-    return attach(docs, spans, keys).withColumn("spans", F.coalesce("spans", F.array()))
+    clean = docs.where(~suspect).withColumn("spans", F.lit(None))
+    both = attach(docs.where(suspect), spans, keys).union(clean)
+    return both.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def redact(docs: DataFrame) -> DataFrame:
