@@ -13,7 +13,7 @@ import numpy as np
 
 from skysift.llm.arrays import ranges, sorted_distinct
 
-_BATCH = 512
+_BATCH = 256
 _ENTRY_POINTS = 16
 # Lengths and squared distances below this are rounding noise.
 _SHORTEST = 1e-7
@@ -57,21 +57,22 @@ class Graph:
         rows, visited = np.arange(len(targets)), []
         reached = np.tile(self.entries, (len(targets), 1))
         while len(rows):
-            fresh = ~seen[rows[:, None], reached]
-            searcher, point = rows[np.nonzero(fresh)[0]], reached[fresh]
-            seen[searcher, point] = True
-            cost = -np.einsum("ij,ij->i", points[point], targets[searcher])
+            cells = reached + (rows * seen.shape[1])[:, None]
+            fresh = np.flatnonzero(~seen.take(cells))
+            seen.put(cells.take(fresh), True)
+            searcher, point = rows.take(fresh // reached.shape[1]), reached.take(fresh)
+            cost = -np.einsum("ij,ij->i", points.take(point, 0), targets.take(searcher, 0))
             arrivals = np.full(reached.shape, vacant)
-            arrivals[fresh] = _sortable(cost) << 32 | point << 1
-            beams[rows] = np.sort(np.hstack([beams[rows], arrivals]), axis=1)[:, :width]
+            arrivals.put(fresh, _sortable(cost) << 32 | point << 1)
+            beams[rows] = ranked = np.sort(np.hstack([beams[rows], arrivals]), axis=1)[:, :width]
 
-            waiting = beams[rows] & 1 == 0
+            waiting = ranked & 1 == 0
             going = waiting.any(axis=1)
             rows, best = rows[going], waiting.argmax(axis=1)[going]
             beams[rows, best] |= 1
             visited.append(np.full(len(targets), self.none))
             visited[-1][rows] = (beams[rows, best] & 0xFFFFFFFF) >> 1
-            reached = self.edges[visited[-1][rows]]
+            reached = self.edges.take(visited[-1][rows], 0)
         return (beams & 0xFFFFFFFF) >> 1, np.column_stack(visited)
 
 
@@ -128,7 +129,7 @@ class _Builder:
         by_distance = np.argsort(distance, axis=1, kind="stable")
         candidates = np.take_along_axis(candidates, by_distance, axis=1)
         distance = np.maximum(np.take_along_axis(distance, by_distance, axis=1), _SHORTEST)
-        between = -self.points[candidates] @ self.targets[candidates].transpose(0, 2, 1)
+        between = -self.points.take(candidates, 0) @ self.targets.take(candidates, 0).swapaxes(1, 2)
         between = np.maximum(between, _SHORTEST)
         shadow = np.where(candidates == self.none, np.inf, 0)
         kept = np.zeros(len(nodes), np.int64)
