@@ -78,10 +78,11 @@ class Backlog:
     def waiting(self) -> list[Step]:
         """The steps that have not been delivered, in order."""
         steps = []
-        for marker in self._files.glob(f"{self._staged}/*/_SUCCESS"):
-            folders = self._files.glob(f"{marker.rpartition('/')[0]}/step=*")
-            steps += sorted(Step(int(folder.rpartition("=")[2]), folder) for folder in folders)
-        return steps
+        for folder in self._files.glob(f"{self._staged}/*/step=*"):
+            batch, _, number = folder.rpartition("/step=")
+            if self._files.exists(f"{batch}/_SUCCESS"):
+                steps.append((batch, Step(int(number), folder)))
+        return [step for _, step in sorted(steps)]
 
     def was_interrupted(self) -> bool:
         """Whether an earlier run may have delivered a step without seeing it through."""

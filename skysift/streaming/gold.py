@@ -84,6 +84,7 @@ def stream_gold(
     backlog = Backlog(lake, step_ms)
     if pace.every:
         windows = stream_windows(backlog.stream(), lake, _EAGER, rules, database)
+        _hand_over(backlog, windows)
         queries = [backlog.follow_silver(pace, partial(_hand_over, backlog, windows)), *windows]
     else:
         queries = [CATCH_UP.wait(backlog.follow_silver(CATCH_UP))]
