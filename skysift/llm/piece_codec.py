@@ -2,14 +2,13 @@
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
+from sentencepiece import SentencePieceProcessor
 
-from skysift.llm.arrays import owners, running_total
+from skysift.llm.arrays import owners, ranges, running_total, sorted_distinct
 from skysift.llm.piece_normalizer import SPACE_MARK, Normalizer, space_marks
 from skysift.llm.texts import Texts
 
@@ -21,9 +20,6 @@ _BPE = 2
 # A normaliser with an empty map and the three flags off. Appended to a model, it overrides its own.
 _NO_NORMALIZATION = bytes.fromhex("1a08 1200 1800 2000 2800")
 
-_CACHED_WORDS = 2**18
-_CACHED_WORD_BYTES = 64
-
 
 class Pieces(NamedTuple):
     """The pieces of a batch, their byte spans in their own texts, and each text's bounds."""
@@ -48,16 +44,15 @@ class PieceCodec:
             bool(rules.get(_DUMMY_PREFIX, 1)),
             bool(rules.get(_REMOVE_WHITESPACE, 1)),
         )
-        self._library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._segmenter = sentencepiece.SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
+        self._library = SentencePieceProcessor(model_proto=model)
+        self._segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
         ids = list(range(self._library.vocab_size()))
         pieces = self._library.id_to_piece(ids)
         self._sizes = np.where(self._library.is_byte(ids), 1, [len(p.encode()) for p in pieces])
-        # If no piece reaches from one word into the next, merges within a word never affect another.
+        # If no piece reaches from one word into the next, words can be segmented one by one.
         mark = SPACE_MARK.decode()
         crossing = any(map(re.compile(f"[^{mark}]{mark}").search, pieces))
         self._by_word = trainer.get(_MODEL_TYPE) == _BPE and mark in pieces and not crossing
-        self._segment_word = lru_cache(_CACHED_WORDS)(self._segment)
 
     def encode(self, strings: pa.Array) -> Pieces:
         """The pieces of each text, without begin and end ids."""
@@ -88,32 +83,25 @@ class PieceCodec:
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The text that each run of ids spells."""
-        return [self._library.decode(run) if len(run) else "" for run in np.split(ids, bounds[1:-1])]
+        runs = np.split(ids, bounds[1:-1])
+        return [self._library.decode(run) if len(run) else "" for run in runs]
 
     def _segment_all(self, normal: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The id and the normalised size of every piece, and the bounds of each text among them."""
         marks = space_marks(normal) if self._by_word else np.zeros(0, np.int64)
         parts, part_bounds = normal.cut(marks[np.diff(marks, prepend=-4) > len(SPACE_MARK)])
         distinct, codes = parts.distinct()
-        segmented = [
-            self._segment_word(part) if len(part) <= _CACHED_WORD_BYTES else self._segment(part)
-            for part in distinct.to_numpy(zero_copy_only=False)
-        ]
-        pairs = Texts.of(pa.array(segmented, pa.large_binary()).take(codes))
-        ids, sizes = pairs.data.view(np.int32).reshape(-1, 2).T
-        return ids, sizes, pairs.bounds[part_bounds] // 8
-
-    def _segment(self, normal: bytes) -> bytes:
-        """Pairs of id and size, packed. An unknown piece is as long as the text it stands for."""
-        ids = self._segmenter.encode(normal)
-        pairs = np.empty((len(ids), 2), np.int32)
-        pairs[:, 0] = ids
-        if self._segmenter.unk_id() in ids:
-            spelled = self._segmenter.encode(normal.decode(), out_type=str)
-            pairs[:, 1] = [len(piece.encode()) for piece in spelled]
-        else:
-            pairs[:, 1] = self._sizes[pairs[:, 0]]
-        return pairs.tobytes()
+        spelled = distinct.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._segmenter.encode(spelled, num_threads=1), pa.list_(pa.int32()))
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        sizes = self._sizes[ids]
+        # An unknown piece is as long as the text that it stands for.
+        for part in sorted_distinct(owners(bounds)[ids == self._segmenter.unk_id()]):
+            pieces = self._segmenter.encode(spelled[part].decode(), out_type=str)
+            sizes[bounds[part] : bounds[part + 1]] = [len(piece.encode()) for piece in pieces]
+        counts = np.diff(bounds)[codes]
+        in_order = ranges(bounds[codes], counts)
+        return ids[in_order], sizes[in_order], running_total(counts)[part_bounds]
 
 
 def _message(model: bytes, number: int) -> dict[int, int | bytes]:
