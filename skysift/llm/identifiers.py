@@ -11,7 +11,19 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 FORMAT_KINDS = ("email", "ip", "card", "phone")
-CANDIDATE_KIND = "identifier"
+# A credential, a valid number that ran into its neighbour, and a string that needs its context.
+SECRET_KIND, NUMBER_KIND, CANDIDATE_KIND = "secret", "number", "identifier"
+KINDS = (*FORMAT_KINDS, SECRET_KIND, NUMBER_KIND, CANDIDATE_KIND)
+
+# Cloud access keys, and values that are assigned to one of the usual names of a credential.
+_ACCESS_KEY = re.compile(r"A[KS]IA(?<!\w{5})[A-Z0-9]{16}(?!\w)")
+_ASSIGNED = re.compile(
+    r"""(?:password|passwd|secret|token|(?:api|access|secret)[_-]?key)"""
+    r"""["']? ?[=:] ?["']?([^\s"',;&]{7,}+)""",
+    re.IGNORECASE,
+)
+# A text without a match of this has no mentions. Java reads the pattern as Python does.
+SUSPECT = re.compile("[0-9@]|A[KS]IA")
 
 # Trying an address only where its first run of characters begins keeps the search linear.
 _EMAIL_AT_RUN_START = re.compile(rf"(?<!{_MAILBOX}){_EMAIL.pattern}")
@@ -44,8 +56,8 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """The valid matches of each known format, then the candidates in the text between them."""
-    if not _DIGIT_OR_AT.search(text):
+    """The valid matches of each known format, the secrets, and the candidates between them."""
+    if not SUSPECT.search(text):
         return []
     formats: list[tuple[Iterator[re.Match], Callable[[str], bool]]] = [
         (_emails(text), bool),
@@ -59,12 +71,13 @@ def find_mentions(text: str) -> list[Mention]:
         for match in matches
         if is_valid(match[0])
     ]
+    mentions += _secrets(text)
     candidates, done = [], 0
     for start, end, _ in [*sorted(mentions), (len(text), len(text), None)]:
         candidates += _CANDIDATE.finditer(text, done, start)
         done = max(done, end)
     plausible = (match for match in candidates if _could_identify(match[0]))
-    return mentions + [Mention(*match.span(), CANDIDATE_KIND) for match in plausible]
+    return mentions + [Mention(*match.span(), _candidate_kind(match[0])) for match in plausible]
 
 
 def context_patterns(text: str, mention: Mention) -> list[str]:
@@ -83,6 +96,19 @@ def _emails(text: str) -> Iterator[re.Match]:
         match = _EMAIL.match(text, match.end()) or _EMAIL_AT_RUN_START.search(text, match.end())
 
 
+def _secrets(text: str) -> list[Mention]:
+    keys = {match.span() for match in _ACCESS_KEY.finditer(text)}
+    values = {match.span(1) for match in _ASSIGNED.finditer(text) if _is_cryptic(match[1])}
+    return [Mention(*span, SECRET_KIND) for span in sorted(keys | values)]
+
+
+def _candidate_kind(match: str) -> str:
+    """Numbers side by side match a format as one and fail its check, so each is tried alone."""
+    phone = _PHONE.fullmatch(match) and _is_phone(match)
+    card = any(_CARD.fullmatch(part) and _is_card(part) for part in [match, *match.split()])
+    return NUMBER_KIND if phone or card else CANDIDATE_KIND
+
+
 def _is_address(match: str) -> bool:
     parts = (part.lstrip("0") for part in match.split("."))
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
@@ -101,5 +127,8 @@ def _is_phone(match: str) -> bool:
 
 
 def _could_identify(match: str) -> bool:
-    marked = len(match) in _CANDIDATE_LENGTHS and _DIGIT_OR_AT.search(match)
-    return bool(marked) and not _HARMLESS.fullmatch(match)
+    return len(match) in _CANDIDATE_LENGTHS and _is_cryptic(match)
+
+
+def _is_cryptic(match: str) -> bool:
+    return bool(_DIGIT_OR_AT.search(match)) and not _HARMLESS.fullmatch(match)

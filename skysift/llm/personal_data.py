@@ -1,6 +1,6 @@
 """Personal data, found by bootstrapping from known formats to the contexts that they appear in.
 
-Valid e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. They and all
+Valid e-mail and IP addresses, card and phone numbers, and credentials are the seeds. They and all
 other identifier-like strings are the instances of a bipartite graph, whose other side is the
 lexical patterns around their mentions, such as ``call me at {}``. Each pass scores a pattern by
 the confidence of its instances, and then an instance by the patterns of its contexts. Accepted
@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from skysift.functions.numeric import is_true
 from skysift.llm.columns import attach, text_bytes, unused_name, with_computed, with_text_columns
-from skysift.llm.identifiers import CANDIDATE_KIND, FORMAT_KINDS, context_patterns, find_mentions
+from skysift.llm.identifiers import (
+    CANDIDATE_KIND,
+    FORMAT_KINDS,
+    KINDS,
+    SUSPECT,
+    context_patterns,
+    find_mentions,
+)
 from skysift.sources.dataset import read_table
 from skysift.storage.scratch import materialize
 from skysift.storage.workspace import Workspace, workspace
@@ -49,21 +56,21 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """Add ``spans``: the ``start``, ``end`` and ``kind`` of each piece of personal data.
 
     Spans count code points and exclude their end. They are ordered by start, then by kind: email,
-    ip, card, phone, and identifier for what the patterns discovered. Matches of different formats
-    can overlap, while a discovered span overlaps nothing.
+    ip, card, phone, secret, number for a card or phone that ran into other digits, and identifier
+    for what the patterns discovered. Seeds can overlap, while a discovered span overlaps nothing.
 
     A null or empty text has no spans, and equal texts have equal spans whatever their ids. Without
     enough seeds nothing is discovered, and the known formats are still found.
     """
     keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
-    # Every mention has a digit or an at sign. Other texts are neither scanned nor shuffled.
-    suspect = is_true(F.col("text").rlike("[0-9@]"))
+    # Texts that cannot hold a mention are neither scanned nor shuffled.
+    suspect = is_true(F.col("text").rlike(SUSPECT.pattern))
     texts = docs.where(suspect).select(*[key.alias(name) for name, key in keys.items()], "text")
     scanned = with_text_columns(texts, _MENTIONS, _scan)
     with workspace(docs.sparkSession, "personal-data") as work:
         mentions = work.store(scanned.select(*keys, F.inline("mentions")), "mentions")
         trusted = _trusted_instances(mentions, bootstrap, work)
-        order = F.array_position(F.lit([*FORMAT_KINDS, CANDIDATE_KIND]), F.col("kind"))
+        order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
         span = F.struct("start", order.alias("order"), "end", "kind")
         in_order = F.transform(F.array_sort(F.collect_set(span)), lambda s: s.dropFields("order"))
         spans = mentions.join(trusted, "instance").groupBy(*keys).agg(in_order.alias("spans"))
@@ -107,7 +114,10 @@ def _mentions(text: str) -> list[tuple]:
 
 
 def _trusted_instances(mentions: DataFrame, bootstrap: Bootstrap, work: Workspace) -> DataFrame:
-    """The seeds and the discovered instances, with their confidence."""
+    """The seeds and the discovered instances, with their confidence.
+
+    A pass that discovers nothing is the last, since the next would start from the same seeds.
+    """
     is_seed = F.col("kind") != CANDIDATE_KIND
     contexts = work.store(
         mentions.groupBy("instance", "context").agg(F.max(is_seed).alias("is_seed")), "contexts"
@@ -116,11 +126,14 @@ def _trusted_instances(mentions: DataFrame, bootstrap: Bootstrap, work: Workspac
     uses = contexts.withColumn("pattern", F.explode_outer("context"))
     edges = work.store(uses.select("instance", "pattern").dropna().distinct(), "edges")
     trusted = work.store(seeds.distinct(), "instances")
+    n_seeds = trusted.count()
     for _ in range(bootstrap.iterations):
         patterns = work.store(_score_patterns(edges, trusted, bootstrap), "patterns")
         discovered = _score_instances(uses.where(~F.col("is_seed")), patterns, bootstrap)
         both = seeds.union(discovered).groupBy("instance")
         trusted = work.store(both.agg(F.max("confidence").alias("confidence")), "instances")
+        if trusted.count() == n_seeds:
+            break
     return trusted
 
 
