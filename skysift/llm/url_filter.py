@@ -12,6 +12,7 @@ so the URLs of a large host are never gathered in one task.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,8 +49,6 @@ SITE_RULES = (
 class TreeSettings:
     """When branches are generalised, merged and rejected."""
 
-    # The levels at which branches are compared. Deeper segments keep their plain wildcards.
-    levels: int = 4
     # A node's branches with fewer URLs than this are variable, if it has this many of them.
     rare_below: int = 3
     min_fan_out: int = 3
@@ -65,6 +64,7 @@ class TreeSettings:
 
 
 _RARE = -1
+_LAST_CHARACTER = "\U0010ffff"
 _COUNTS = ("urls", "labelled", "bad")
 
 
@@ -135,16 +135,39 @@ def _grow_tree(labels: DataFrame, settings: TreeSettings, work: Workspace) -> Da
     )
     segments = F.array_remove(F.split("shape", "/"), "")
     shapes = work.store(shapes.withColumns({"template": F.lit(""), "rest": segments}), "shapes")
-    depth = shapes.agg(F.max(F.size("rest"))).first()[0] or 0
-    for _ in range(min(depth, settings.levels)):
+    at_end = F.size("rest") == 0
+    finished = [shapes.where(at_end)]
+    while not (shapes := shapes.where(~at_end)).isEmpty():
+        # A branch without siblings keeps its name, unless one rare branch makes a wildcard.
+        if settings.min_fan_out > 1:
+            shapes = _skip_to_fork(shapes, work)
         shapes = _descend(shapes, settings, work)
-    whole = F.concat_ws("/", "template", "rest")
-    shapes = shapes.withColumn("template", F.coalesce(F.nullif(whole, F.lit("")), F.lit("/")))
+        finished.append(shapes.where(at_end))
+    rooted = F.coalesce(F.nullif("template", F.lit("")), F.lit("/"))
+    shapes = reduce(DataFrame.unionByName, finished).withColumn("template", rooted)
     leaves = _totals(shapes, "host", "template").withColumn("purity", _purity(settings))
     leaves = work.store(leaves.drop(*_COUNTS), "leaves")
     return shapes.join(leaves, ["host", "template"]).select("host", "shape", "template", "purity")
 
 
+def _skip_to_fork(shapes: DataFrame, work: Workspace) -> DataFrame:
+    """Move the segments before each node's next fork into its template, so only forks cost a pass.
+
+    The first and the last path of a node part at that fork, if paths that end earlier are neither.
+    """
+    node = ["host", "template"]
+    outermost = shapes.groupBy(*node).agg(
+        F.min(F.array_append("rest", _LAST_CHARACTER)).alias("first"), F.max("rest").alias("last")
+    )
+    agree = F.array_append(F.zip_with("first", "last", lambda a, b: a.eqNullSafe(b)), False)
+    forks = outermost.select(*node, F.array_position(agree, False).cast("int").alias("fork"))
+    moved = {
+        "template": F.concat_ws("/", "template", F.slice("rest", 1, F.col("fork") - 1)),
+        "rest": F.slice("rest", F.col("fork"), F.size("rest")),
+    }
+    return shapes.join(work.store(forks, "forks"), node).withColumns(moved).drop("fork")
+
+
 def _descend(shapes: DataFrame, settings: TreeSettings, work: Workspace) -> DataFrame:
     """Move each shape's next segment into its template, under the name of its merged branch."""
     node = ["host", "template"]

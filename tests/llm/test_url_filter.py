@@ -1,10 +1,12 @@
 """The hosts in this file are made up for the test."""
 
 import re
+from unittest import mock
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from skysift.llm import url_filter
 from skysift.llm.url_filter import SITE_RULES, Rule, filter_urls, run_url_filter
 from tests.compare import dataset
 from tests.llm.corpus import by_id, plan_of, with_clashes
@@ -89,5 +91,30 @@ def test_block_wins_between_rules_of_one_length(spark):
     assert filter_urls(pages(spark, [("x://a.test/xy", None)]), rules).first().verdict == "block"
 
 
+def test_a_bad_section_is_rejected_at_any_depth(spark):
+    sections = {
+        "a.test/blog/2024/05/17": "/blog/{n}/{n}/{n}/*",
+        "b.test" + "/x" * 300: "/x" * 300 + "/*",
+        "c.test" + "/x" * 5: "/x" * 5 + "/*",
+    }
+    rows = [(f"http://{section}/post{'s' * n}", True) for section in sections for n in range(12)]
+    rows += [(f"http://c.test{'/x' * depth}/about", False) for depth in range(5)]
+    rows += [(f"http://d.test/w/x/y/z/{part}/{n}", True) for part in "pq" for n in range(5)]
+    expected = {f"http://{section}/unseen": (name, "block") for section, name in sections.items()}
+    expected["http://d.test/w/x/y/z/p/77"] = "/w/x/y/z/{p..q}/{n}", "block"
+    expected["http://b.test/x/x"] = "/x/x", "allow"
+    table = pages(spark, rows + [(url, None) for url in expected])
+    judged = by_id(filter_urls(table, [], F.col("spam")), "url")
+    assert {url: (judged[url].template, judged[url].verdict) for url in expected} == expected
+
+
+def test_deep_paths_without_forks_add_no_passes(spark):
+    rows = [("http://a.test" + "/loop" * depth, None) for depth in (*range(1, 40), 5000)]
+    with mock.patch.object(url_filter, "_descend", wraps=url_filter._descend) as descend:
+        judged = filter_urls(pages(spark, rows), []).collect()
+    assert descend.call_count == 1
+    assert len(judged) == len(rows) and all(row.template == row.path for row in judged)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert filter_urls(pages(spark, []), []).collect() == []
