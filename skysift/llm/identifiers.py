@@ -38,7 +38,7 @@ _HARMLESS = re.compile(
     r"[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{2,4}"
     r"|[0-9]+\.[0-9]+|v?[0-9]{1,2}\.[0-9]{1,3}\.[0-9]{1,3}|[0-9]{4}-[12][0-9]{3}"
 )
-_CANDIDATE_LENGTHS = range(7, 257)
+MIN_CANDIDATE_CHARS = 7
 _CONTEXT_CHARS = 48
 _WORD_BEFORE = re.compile(r"(?<!\w)\w++\W*+\Z")
 _WORDS_BEFORE = re.compile(r"(?<!\w)\w++\W++\w++\W*+\Z")
@@ -127,7 +127,7 @@ def _is_phone(match: str) -> bool:
 
 
 def _could_identify(match: str) -> bool:
-    return len(match) in _CANDIDATE_LENGTHS and _is_cryptic(match)
+    return len(match) >= MIN_CANDIDATE_CHARS and _is_cryptic(match)
 
 
 def _is_cryptic(match: str) -> bool:
