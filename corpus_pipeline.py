@@ -44,10 +44,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into SentencePiece ids, from the begin id to the end id."""
-    encoded = encode_pieces(docs, vocabulary_path(PIECE_MODEL))
+    """Turn each text into SentencePiece ids, from the begin id to the end id, and decode them.
+
+    ``starts`` and ``ends`` count UTF-8 bytes of the text that this stage is given, after redaction.
+    """
+    encoded = encode_pieces(docs, vocabulary_path(PIECE_MODEL), decode=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "ids")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "ids", "starts", "ends", "decoded")
 
 
 STAGES = [

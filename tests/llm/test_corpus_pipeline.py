@@ -64,6 +64,14 @@ def test_a_dataset_ends_as_clean_distinct_token_ids(spark):
     assert any("[EMAIL]" in text for text in texts)
 
 
+def test_the_encoding_stage_returns_the_decoded_text_and_the_source_spans(spark):
+    for row, (_, text, *_) in zip(through(spark, "piece_encoding"), ROWS, strict=True):
+        source = (text or "").encode()
+        assert row.decoded == (text or "")
+        assert len(row.starts) == len(row.ends) == len(row.ids)
+        assert b"".join(source[start:end] for start, end in zip(row.starts, row.ends)) == source
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert run(spark, str(tmp_path)).collect() == []
