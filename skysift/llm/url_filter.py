@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from skysift.llm.columns import attach
 from skysift.operators.joins import lookup
-from skysift.sources.dataset import read_table
+from skysift.sources.dataset import read_table, table_path
+from skysift.storage.files import Files
 from skysift.storage.workspace import Workspace, workspace
 
 
@@ -66,6 +67,7 @@ class TreeSettings:
 _RARE = -1
 _LAST_CHARACTER = "\U0010ffff"
 _COUNTS = ("urls", "labelled", "bad")
+_DOCUMENT_NUMBER = r"^[^:]*://[^?#]*/([0-9]+)(?:\.[A-Za-z]+)?/?(?:[?#]|\z)"
 
 
 def filter_urls(
@@ -207,7 +209,23 @@ def _purity(settings: TreeSettings) -> Column:
     return (F.col("bad") + settings.prior_bad) / (F.col("labelled") + imagined)
 
 
+def _with_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``is_bad``: whether any label calls the page's document poor or toxic."""
+    is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
+    documents = labels.dropna(subset="doc_id").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    verdicts = lookup(documents.agg(F.max(is_bad).alias("is_bad")), "url-labels")
+    doc_id = F.regexp_extract("url", _DOCUMENT_NUMBER, 1).try_cast("long")
+    return attach(pages, verdicts, {"doc_id": doc_id})
+
+
 def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every page's URL. Pages carry no labels, so the tree learns from the rules."""
-    judged = filter_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+    """The verdict on every page's URL.
+
+    The number that ends a path is the ``doc_id`` of the page's text. The tree learns from that
+    document's row in ``labels``, and from the page's rule where the dataset has no such row.
+    """
+    pages, is_bad = read_table(spark, data_dir, "pages"), None
+    if Files(spark).exists(table_path(data_dir, "labels")):
+        pages, is_bad = _with_labels(pages, read_table(spark, data_dir, "labels")), F.col("is_bad")
+    judged = filter_urls(pages, SITE_RULES, is_bad)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")

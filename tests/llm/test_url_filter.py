@@ -116,5 +116,21 @@ def test_deep_paths_without_forks_add_no_passes(spark):
     assert len(judged) == len(rows) and all(row.template == row.path for row in judged)
 
 
+def test_the_labels_of_a_dataset_teach_the_tree(spark, tmp_path):
+    endings = ["", "/", ".html", "#top", "?page=2", "?next=/25"]
+    hosts = ["poor.test", "toxic.test", "good.test", "unlabelled.test"]
+    urls = [f"http://{hosts[n // 50]}/en/{n}{endings[n % 6]}" for n in range(200)]
+    urls += [None, "http://good.test/about", "http://good.test/en/" + "9" * 30]
+    labels = [(n, int(n >= 50), int(50 <= n < 100)) for n in range(150) if n % 50 < 36]
+    labels += [(2, 1, 0), (None, 0, 1)]
+    table = spark.createDataFrame(list(enumerate(urls, 100)), "page_id long, url string")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    table = spark.createDataFrame(labels, "doc_id long, quality long, toxic long")
+    table.write.parquet(f"{tmp_path}/labels.parquet")
+    judged = sorted(run_url_filter(spark, str(tmp_path)).collect())
+    assert [row.verdict for row in judged] == ["block"] * 100 + ["allow"] * 103
+    assert {row.purity for row in judged[:100]} == {31 / 34, 7 / 10}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert filter_urls(pages(spark, []), []).collect() == []
