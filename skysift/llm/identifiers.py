@@ -22,16 +22,19 @@ _ASSIGNED = re.compile(
     r"""["']? ?[=:] ?["']?([^\s"',;&]{7,}+)""",
     re.IGNORECASE,
 )
-# A text without a match of this has no mentions. Java reads the pattern as Python does.
-SUSPECT = re.compile("[0-9@]|A[KS]IA")
+# Prose also puts a word after "secret:", but not after an equals sign or a colon and a quote.
+_ASSIGNMENT = re.compile(r"""=|: ?["']""")
+# Without a match of this, ``find_mentions`` finds nothing. Java reads the pattern as Python does.
+SUSPECT = re.compile(f"[0-9@]|A[KS]IA|{_ASSIGNMENT.pattern}")
 
 # Trying an address only where its first run of characters begins keeps the search linear.
 _EMAIL_AT_RUN_START = re.compile(rf"(?<!{_MAILBOX}){_EMAIL.pattern}")
 _GROUP = r"(?:\([0-9]++\)|[0-9]++)"
+TOKEN = re.compile(r"\w++(?:[.@%+/-]\w++)*+")
 # Groups of digits, or a word with inner punctuation that holds a digit or an at sign.
 _CANDIDATE = re.compile(
     r"(?<![\w.@%+/-])(?=\+?\(?[\w.%+/-]*?[0-9@])"
-    rf"(?:\+?{_GROUP}(?:[ .-]{_GROUP})+(?![\w@])|\w++(?:[.@%+/-]\w++)*+)"
+    rf"(?:\+?{_GROUP}(?:[ .-]{_GROUP})+(?![\w@])|{TOKEN.pattern})"
 )
 # Dates, decimal numbers and versions, which look like identifiers and are none.
 _HARMLESS = re.compile(
@@ -43,7 +46,8 @@ _CONTEXT_CHARS = 48
 _WORD_BEFORE = re.compile(r"(?<!\w)\w++\W*+\Z")
 _WORDS_BEFORE = re.compile(r"(?<!\w)\w++\W++\w++\W*+\Z")
 _WORD_AFTER = re.compile(r"\A\W*+\w+")
-_DIGIT_OR_AT = re.compile("[0-9@]")
+DIGIT_OR_AT = re.compile("[0-9@]")
+_NUMBER = re.compile(r"\d\d*")
 _NOT_DIGITS = re.compile("[^0-9]+")
 
 
@@ -72,21 +76,32 @@ def find_mentions(text: str) -> list[Mention]:
         if is_valid(match[0])
     ]
     mentions += _secrets(text)
-    candidates, done = [], 0
-    for start, end, _ in [*sorted(mentions), (len(text), len(text), None)]:
-        candidates += _CANDIDATE.finditer(text, done, start)
-        done = max(done, end)
+    candidates = (m for gap in gaps(text, mentions) for m in _CANDIDATE.finditer(text, *gap))
     plausible = (match for match in candidates if _could_identify(match[0]))
     return mentions + [Mention(*match.span(), _candidate_kind(match[0])) for match in plausible]
 
 
+def gaps(text: str, mentions: list[Mention]) -> Iterator[tuple[int, int]]:
+    """The spans of the text that no mention covers."""
+    done = 0
+    for start, end, _ in [*sorted(mentions), (len(text), len(text), None)]:
+        if done < start:
+            yield done, start
+        done = max(done, end)
+
+
 def context_patterns(text: str, mention: Mention) -> list[str]:
     """The one and two words before a mention and the word after it, with ``{}`` in its place."""
     before = text[max(0, mention.start - _CONTEXT_CHARS) : mention.start].rpartition("\n")[2]
     after = text[mention.end : mention.end + _CONTEXT_CHARS].partition("\n")[0]
     lefts = filter(None, (_WORD_BEFORE.search(before), _WORDS_BEFORE.search(before)))
     patterns = [left[0] + "{}" for left in lefts] + ["{}" + w for w in _WORD_AFTER.findall(after)]
-    return [re.sub(r"\d+", "0", " ".join(pattern.lower().split())) for pattern in patterns]
+    return [normalized(pattern) for pattern in patterns]
+
+
+def normalized(line: str) -> str:
+    """The line as patterns spell it: in lower case, with single spaces and 0 for any number."""
+    return _NUMBER.sub("0", " ".join(line.lower().split()))
 
 
 def _emails(text: str) -> Iterator[re.Match]:
@@ -98,10 +113,16 @@ def _emails(text: str) -> Iterator[re.Match]:
 
 def _secrets(text: str) -> list[Mention]:
     keys = {match.span() for match in _ACCESS_KEY.finditer(text)}
-    values = {match.span(1) for match in _ASSIGNED.finditer(text) if _is_cryptic(match[1])}
+    values = {match.span(1) for match in _ASSIGNED.finditer(text) if _is_credential(match)}
     return [Mention(*span, SECRET_KIND) for span in sorted(keys | values)]
 
 
+def _is_credential(match: re.Match) -> bool:
+    if DIGIT_OR_AT.search(match[1]):
+        return _is_cryptic(match[1])
+    return bool(_ASSIGNMENT.search(match.string, match.start(), match.start(1)))
+
+
 def _candidate_kind(match: str) -> str:
     """Numbers side by side match a format as one and fail its check, so each is tried alone."""
     phone = _PHONE.fullmatch(match) and _is_phone(match)
@@ -131,4 +152,4 @@ def _could_identify(match: str) -> bool:
 
 
 def _is_cryptic(match: str) -> bool:
-    return bool(_DIGIT_OR_AT.search(match)) and not _HARMLESS.fullmatch(match)
+    return bool(DIGIT_OR_AT.search(match)) and not _HARMLESS.fullmatch(match)

@@ -6,16 +6,26 @@ lexical patterns around their mentions, such as ``call me at {}``. Each pass sco
 the confidence of its instances, and then an instance by the patterns of its contexts. Accepted
 instances lend confidence to new patterns in the next pass, each time a little less.
 
-Both sides of the graph stay in Spark, and copies of a document add nothing to it.
+A plain word, such as ``jane_doe``, joins the graph through a reliable pattern. These patterns are
+matched against all texts, and scored again with every word in their slot, which rules out the likes
+of ``the {}``. The words of those that remain are looked up in all texts and judged by all their
+contexts, so that an ordinary word that once follows ``login:`` stays.
+
+The graph is kept in Spark, and copies of a document add nothing to it. Only the patterns and words
+to search for pass through this process, a portion at a time.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skysift.functions.numeric import is_true
 from skysift.llm.columns import attach, text_bytes, unused_name, with_computed, with_text_columns
@@ -23,10 +33,14 @@ from skysift.llm.identifiers import (
     CANDIDATE_KIND,
     FORMAT_KINDS,
     KINDS,
+    MIN_CANDIDATE_CHARS,
     SUSPECT,
+    Mention,
     context_patterns,
     find_mentions,
 )
+from skysift.llm.pattern_slots import SlotFinder, find_words, instance_of
+from skysift.operators.joins import lookup
 from skysift.sources.dataset import read_table
 from skysift.storage.scratch import materialize
 from skysift.storage.workspace import Workspace, workspace
@@ -36,6 +50,9 @@ _MENTIONS = """
         start: int, end: int, kind: string, instance: binary, context: array<string>
     >>
 """
+_SLOT = "instance binary, pattern string, is_candidate boolean, at_least long"
+# So many patterns or words are searched for in one scan of the texts. More take further scans.
+_TERMS_PER_SCAN = 500_000
 
 
 @dataclass(frozen=True)
@@ -63,20 +80,21 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     enough seeds nothing is discovered, and the known formats are still found.
     """
     keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
-    # Texts that cannot hold a mention are neither scanned nor shuffled.
     suspect = is_true(F.col("text").rlike(SUSPECT.pattern))
-    texts = docs.where(suspect).select(*[key.alias(name) for name, key in keys.items()], "text")
-    scanned = with_text_columns(texts, _MENTIONS, _scan)
+    texts = docs.select("doc_id", "text").withColumns({**keys, "suspect": suspect})
     with workspace(docs.sparkSession, "personal-data") as work:
-        mentions = work.store(scanned.select(*keys, F.inline("mentions")), "mentions")
-        trusted = _trusted_instances(mentions, bootstrap, work)
+        mentions = work.store(_scan(texts.where("suspect"), find_mentions), "mentions")
+        words = _PlainWords(texts, mentions.limit(0), bootstrap, work)
+        trusted = _trusted_instances(mentions, words, bootstrap, work)
         order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
         span = F.struct("start", order.alias("order"), "end", "kind")
         in_order = F.transform(F.array_sort(F.collect_set(span)), lambda s: s.dropFields("order"))
-        spans = mentions.join(trusted, "instance").groupBy(*keys).agg(in_order.alias("spans"))
-        spans = materialize(spans, "personal-spans")
-    clean = docs.where(~suspect).withColumn("spans", F.lit(None))
-    both = attach(docs.where(suspect), spans, keys).union(clean)
+        found = mentions.union(words.mentions).join(trusted, "instance")
+        spans = found.groupBy(*keys, "suspect").agg(in_order.alias("spans"))
+        many = materialize(spans.where("suspect").drop("suspect"), "personal-spans")
+        # Most texts are not suspect and few of those have spans, so these are sent to the texts.
+        few = lookup(spans.where("not suspect").drop("suspect"), "personal-word-spans")
+    both = attach(docs.where(suspect), many, keys).union(attach(docs.where(~suspect), few, keys))
     return both.withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -96,24 +114,107 @@ def redact(docs: DataFrame) -> DataFrame:
     return redacted.withColumn("text", F.coalesce(masked, "text")).drop(masked)
 
 
-def _scan(batches: Iterator[pa.Array]) -> Iterator[dict]:
-    for texts in batches:
-        yield {"mentions": [_mentions(text.decode()) for text in texts.to_pylist()]}
+def _scan(texts: DataFrame, find: Callable[[str], list[Mention]]) -> DataFrame:
+    def scan(batches: Iterator[pa.Array]) -> Iterator[dict]:
+        for batch in batches:
+            yield {"mentions": [_mentions(text.decode(), find) for text in batch.to_pylist()]}
+
+    scanned = with_text_columns(texts, _MENTIONS, scan)
+    return scanned.select("doc_id", "text_hash", "suspect", F.inline("mentions"))
 
 
-def _mentions(text: str) -> list[tuple]:
-    # Instances travel as hashes, so intermediate tables do not spell them out.
+def _mentions(text: str, find: Callable[[str], list[Mention]]) -> list[tuple]:
     return [
-        (
-            *mention,
-            xxhash.xxh3_128_digest(text[mention.start : mention.end].encode()),
-            context_patterns(text, mention),
-        )
-        for mention in find_mentions(text)
+        (*mention, instance_of(text[mention.start : mention.end]), context_patterns(text, mention))
+        for mention in find(text)
     ]
 
 
-def _trusted_instances(mentions: DataFrame, bootstrap: Bootstrap, work: Workspace) -> DataFrame:
+class _PlainWords:
+    """The part of the graph that grows with the patterns: words without a digit or an at sign."""
+
+    def __init__(self, texts: DataFrame, empty: DataFrame, bootstrap: Bootstrap, work: Workspace):
+        self._texts, self._bootstrap, self._work = texts, bootstrap, work
+        self._slots = texts.sparkSession.createDataFrame([], _SLOT).limit(0)
+        self._complete = self._slots.select("pattern")
+        self.mentions, self.uses = empty, _uses(empty)
+
+    def discover(self, edges: DataFrame, scored: DataFrame) -> DataFrame:
+        """The accepted words with their confidence. Their mentions are added to ``mentions``."""
+        patterns = self._reliable(edges, scored)
+        pending = patterns.join(self._complete, "pattern", "anti").select("pattern", "capacity")
+        for portion in _portions(self._work.store(pending, "new-patterns")):
+            slots = self._slots.union(_fill_slots(self._texts, dict(portion)))
+            self._slots = self._work.store(slots.distinct(), "slots")
+            patterns = self._reliable(edges, scored)
+        # The search for any other pattern may have ended early, and is repeated if it gains trust.
+        self._complete = self._complete.union(patterns.select("pattern"))
+        proposed = self._slots.where("is_candidate").join(patterns, "pattern", "semi")
+        unseen = proposed.select("instance").subtract(self.mentions.select("instance"))
+        for portion in _portions(self._work.store(unseen, "new-words")):
+            find = partial(find_words, instances={bytes(row.instance) for row in portion})
+            mentions = self._work.store(_scan(self._texts, find), "word-mentions")
+            self.mentions = self.mentions.union(mentions)
+            self.uses = self.uses.union(self._work.store(_uses(mentions), "word-uses"))
+        return _score_instances(self.uses, patterns, self._bootstrap)
+
+    def _reliable(self, edges: DataFrame, scored: DataFrame) -> DataFrame:
+        """The patterns that can carry a word, when the words found so far count as instances."""
+        bootstrap = self._bootstrap
+        known = self._slots.drop("is_candidate").unionByName(edges, allowMissingColumns=True)
+        instances = F.greatest(F.count("instance"), F.max("at_least")).alias("instances")
+        reliability = F.col("total") / (F.col("instances") + bootstrap.smoothing)
+        # With more instances than this, a pattern lends less than the least confidence.
+        capacity = F.try_divide(bootstrap.damping * F.col("total"), F.lit(bootstrap.min_confidence))
+        capacity = F.coalesce(capacity + 1, F.lit(float("inf")))
+        reliable = (
+            scored.join(known.distinct().groupBy("pattern").agg(instances), "pattern")
+            .withColumns({"reliability": reliability, "capacity": capacity})
+            .where(F.round(bootstrap.damping * F.col("reliability"), 9) >= bootstrap.min_confidence)
+        )
+        return self._work.store(reliable, "word-patterns")
+
+
+def _uses(mentions: DataFrame) -> DataFrame:
+    contexts = mentions.select("instance", "context").distinct()
+    return contexts.withColumn("pattern", F.explode_outer("context"))
+
+
+def _portions(rows: DataFrame) -> Iterator[list[Row]]:
+    remaining = rows.toLocalIterator()
+    while portion := list(islice(remaining, _TERMS_PER_SCAN)):
+        yield portion
+
+
+def _fill_slots(texts: DataFrame, capacities: dict[str, float]) -> DataFrame:
+    """The words in each pattern's slot, or only their number once that proves it unreliable."""
+    schema = to_arrow_schema(StructType.fromDDL(_SLOT))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder, seen, refuted = SlotFinder(capacities), defaultdict(set), []
+        for text in (text for batch in batches for text in batch["text"]):
+            for pattern, word in finder.find(text.as_py().decode()):
+                seen[pattern].add(word)
+                if len(seen[pattern]) > capacities[pattern]:
+                    finder.discard(pattern)
+                    refuted.append({"pattern": pattern, "at_least": len(seen.pop(pattern))})
+        slots = [
+            {
+                "instance": instance_of(word),
+                "pattern": pattern,
+                "is_candidate": len(word) >= MIN_CANDIDATE_CHARS,
+            }
+            for pattern, words in seen.items()
+            for word in words
+        ]
+        yield pa.RecordBatch.from_pylist(refuted + slots, schema)
+
+    return texts.select(text_bytes().alias("text")).mapInArrow(scan, _SLOT)
+
+
+def _trusted_instances(
+    mentions: DataFrame, words: _PlainWords, bootstrap: Bootstrap, work: Workspace
+) -> DataFrame:
     """The seeds and the discovered instances, with their confidence.
 
     A pass that discovers nothing is the last, since the next would start from the same seeds.
@@ -124,13 +225,15 @@ def _trusted_instances(mentions: DataFrame, bootstrap: Bootstrap, work: Workspac
     )
     seeds = contexts.where("is_seed").select("instance", F.lit(1.0).alias("confidence"))
     uses = contexts.withColumn("pattern", F.explode_outer("context"))
-    edges = work.store(uses.select("instance", "pattern").dropna().distinct(), "edges")
+    first_edges = work.store(uses.select("instance", "pattern").dropna().distinct(), "edges")
     trusted = work.store(seeds.distinct(), "instances")
     n_seeds = trusted.count()
     for _ in range(bootstrap.iterations):
+        accepted = words.uses.join(trusted, "instance", "semi")
+        edges = first_edges.union(accepted.select("instance", "pattern").dropna().distinct())
         patterns = work.store(_score_patterns(edges, trusted, bootstrap), "patterns")
         discovered = _score_instances(uses.where(~F.col("is_seed")), patterns, bootstrap)
-        both = seeds.union(discovered).groupBy("instance")
+        both = seeds.union(discovered).union(words.discover(edges, patterns)).groupBy("instance")
         trusted = work.store(both.agg(F.max("confidence").alias("confidence")), "instances")
         if trusted.count() == n_seeds:
             break
@@ -143,7 +246,11 @@ def _score_patterns(edges: DataFrame, trusted: DataFrame, bootstrap: Bootstrap)
     return (
         edges.join(trusted, "instance", "left")
         .groupBy("pattern")
-        .agg(reliability.alias("reliability"), F.count("confidence").alias("support"))
+        .agg(
+            reliability.alias("reliability"),
+            F.count("confidence").alias("support"),
+            F.sum("confidence").alias("total"),
+        )
         .where(F.col("support") >= bootstrap.min_support)
     )
 
