@@ -37,7 +37,7 @@ class QualityLimits:
 
     min_words: int = 50
     max_repeat_word_percent: int = 50
-    # Shorter repeats, such as a heading or a footer line that occurs twice, are normal in prose.
+    # Words and pairs of words recur in any prose, so they count as repeats only from this length.
     min_repeat_chars: int = 100
     max_covered_fraction: float = 0.3
     max_repeat_chars: int = 2000
@@ -50,8 +50,9 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     - ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words``
       the words in three-word windows that occur twice or more.
     - ``base_failed``: there are too few words, or too many of them are repeated.
-    - ``repeats`` is the union of the long maximal repeats, as half-open spans of word numbers.
-      ``covered_chars`` and ``covered_fraction`` give its size.
+    - ``repeats`` is the union of the maximal repeats that reach three words or
+      ``min_repeat_chars``, as half-open spans of word numbers. ``covered_chars`` and
+      ``covered_fraction`` give its size.
     - ``longest_repeat`` is the longest repeated run of words, in characters.
     - ``kept``: the base rules hold, and so do the limits on the last two measures.
 
@@ -88,9 +89,10 @@ def _measure(strings: pa.Array, limits: QualityLimits) -> dict:
         bounds = np.searchsorted(low, words.bounds + np.arange(len(texts) + 1))
         return low - owners(bounds), high - owners(bounds), bounds
 
-    low, high, bounds = union(ends - starts >= WINDOW_WORDS)
+    is_phrase = ends - starts >= WINDOW_WORDS
+    low, high, bounds = union(is_phrase)
     repeated_words = np.diff(running_total(high - low)[bounds])
-    low, high, bounds = union(chars >= limits.min_repeat_chars)
+    low, high, bounds = union(is_phrase | (chars >= limits.min_repeat_chars))
     first_word = words.bounds[owners(bounds)]
     return {
         "n_words": np.diff(words.bounds),

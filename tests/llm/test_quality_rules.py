@@ -61,7 +61,8 @@ def test_repeats_match_a_search_over_all_lengths(spark):
         words, row = text.split(), judged[doc_id]
         spans = [span for width in range(1, len(words)) for span in repeated_windows(words, width)]
         chars = {span: sum(len(words[at]) for at in span) for span in spans}
-        covered = sorted(set().union(*(span for span in spans if chars[span] >= 100)))
+        counted = [span for span in spans if len(span) >= 3 or chars[span] >= 100]
+        covered = sorted(set().union(*counted))
         assert row.longest_repeat == max(chars.values())
         assert [at for span in row.repeats for at in range(*span)] == covered
         assert row.covered_chars == sum(len(words[at]) for at in covered)
@@ -87,6 +88,17 @@ def test_repeated_rows_null_ids_and_clashing_columns_are_judged_alone(spark):
     assert outcomes == [(True, 60, "extra")] * 3
 
 
+def test_short_repeated_lines_count_towards_the_covered_fraction(spark):
+    # These advertising lines are made up for the test.
+    lines = {"subscribe right today": 4, "click here for more offers": 7}
+    texts = ["\n".join(f"{prose(n, lines[line])}\n{line}" for n in range(20)) for line in lines]
+    judged = by_id(judge_quality(documents(spark, enumerate(texts))))
+    for doc_id, line in enumerate(lines):
+        row = judged[doc_id]
+        assert row.covered_chars == 20 * len(line.replace(" ", ""))
+        assert row.longest_repeat < 100 and not (row.base_failed or row.kept)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
